@@ -12,7 +12,7 @@ from feedgauge.operators.calendar import distinct_days
 from feedgauge.operators.filters import filter_date_range, filter_days, filter_previous_day, log_day
 from feedgauge.operators.slices import changed_slices, engagement_slices, repair_slices
 from feedgauge.sources.readers import scan_logs, scan_slices
-from feedgauge.sources.slice_table import create_slice_table
+from feedgauge.sources.slice_table import cast_measures, create_slice_table
 
 
 def load_daily_slices(
@@ -57,7 +57,7 @@ def restate_slices(
     """
     logs = [log if period is None else filter_date_range(log, period) for log in scan_logs(spark, feed, messages)]
     target = create_slice_table(spark, table, name)
-    restated = checkpoint(changed_slices(engagement_slices(*logs), target.read()))
+    restated = checkpoint(changed_slices(cast_measures(engagement_slices(*logs)), target.read()))
     target.upsert(restated)
     return restated
 

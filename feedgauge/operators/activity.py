@@ -16,6 +16,7 @@ from feedgauge.operators.engagement import USER_DAY, USER_PROFILE_DAY, feed_tall
 from feedgauge.operators.filters import filter_date_range
 
 ACTIVITY = ("views", "likes", "messages")
+ROW_COUNTS = ("feed_rows", *ACTIVITY)
 FEED_KPIS = ("users", "views", "likes", "ctr")
 
 # Every subset of the profile columns, under the name that results give it.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import broadcast_if_small, checkpoint
 from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, labelled_rows
 from feedgauge.functions.measures import TOLERANCE, ratio, total, totals
-from feedgauge.operators.activity import ACTIVITY, PROFILE_SUBSETS, activity_rows, by_slice
+from feedgauge.operators.activity import ACTIVITY, PROFILE_SUBSETS, ROW_COUNTS, activity_rows, by_slice
 from feedgauge.operators.buckets import bucketed, in_both_logs, join_bucket_metrics, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
 
@@ -32,7 +32,7 @@ def alert_drilldown(
 
     These metrics add up, so one scan into counts per bucket and profile yields the alerts as well.
     """
-    counts = totals(("feed_rows", *ACTIVITY))
+    counts = totals(ROW_COUNTS)
     profiles = checkpoint(bucketed(activity_rows(feed, messages)).groupBy("ts", *PROFILE).agg(*counts))
     overall = profiles.groupBy("ts").agg(*counts).where(in_both_logs()).drop("feed_rows")
     alerts = raised(judge(unpivot_metrics(overall, ACTIVITY), tuning)).select(*ALERT, "baseline_ts")
@@ -106,7 +106,7 @@ def _contributions(feed: DataFrame, messages: DataFrame, compared: DataFrame) ->
     users = (
         events.join(compared, "bucket", "left_semi")
         .groupBy("bucket", "user_id", *PROFILE)
-        .agg(*totals(("feed_rows", *ACTIVITY)))
+        .agg(*totals(ROW_COUNTS))
     )
 
     def head(count: str) -> Column:

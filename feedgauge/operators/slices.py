@@ -62,10 +62,7 @@ def engagement_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def changed_slices(current: DataFrame, stored: DataFrame) -> DataFrame:
     """The current slices that are not stored (``is_new``) or are stored with other figures."""
-    before = stored.select(
-        F.struct(*SLICE_KEY).alias("stored_key"),
-        F.struct(*(F.col(name).cast("long").alias(name) for name in MEASURES)).alias("stored_measures"),
-    )
+    before = stored.select(F.struct(*SLICE_KEY).alias("stored_key"), F.struct(*MEASURES).alias("stored_measures"))
     paired = current.join(before, F.struct(*SLICE_KEY) == F.col("stored_key"), "left")
     differing = paired.where(~F.struct(*MEASURES).eqNullSafe(F.col("stored_measures")))
     return differing.select(*SLICE_KEY, *MEASURES, F.col("stored_key").isNull().alias("is_new")).distinct()

@@ -48,11 +48,10 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 def parse_message_lines(lines: DataFrame) -> DataFrame:
     """Validate lines of one JSON object. Integers may be quoted, and unknown keys are ignored."""
     record = F.get("records", 0)
-    os_is_text = F.schema_of_variant(record["os"]).isin("STRING", "VOID")
-    texts = [record[key].try_cast("string") for key in MESSAGE_KEYS]
+    texts = [record[key] for key in MESSAGE_KEYS]
     reason = (
         F.when(~F.col("well_formed"), "shape")
-        .when(F.col("mistyped") | ~os_is_text, "type")
+        .when(F.col("mistyped") | ~_is_string_or_null(record["os"], "os"), "type")
         .when(_any_null("user_id", "receiver_id", "time"), "missing")
     )
     typed = _with_typed_columns(_with_json_records(lines), texts, MESSAGE_EVENT)
@@ -68,12 +67,18 @@ def _with_json_records(lines: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("line").cast("string")
     sealed = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    fields = ", ".join(f"{key} {'variant' if key == 'os' else 'string'}" for key in (*MESSAGE_KEYS, "seal"))
+    fields = ", ".join(f"{key} string" for key in (*MESSAGE_KEYS, "seal"))
     parsed = lines.withColumn("records", F.from_json(sealed, f"array<struct<{fields}>>", STRICT_JSON))
     intact = F.get("records", 0).isNotNull() & F.get("records", 1)["seal"].eqNullSafe(seal)
     return parsed.withColumn("well_formed", intact)
 
 
+def _is_string_or_null(text: Column, key: str) -> Column:
+    """Read as a string, any JSON value turns into its text. Where that is ambiguous, look up its real type."""
+    is_word = text.rlike(r"\A[A-Za-z]") & ~text.isin("true", "false")
+    return text.isNull() | is_word | F.schema_of_variant(F.from_json("line", f"{key} variant")[key]).eqNullSafe("STRING")
+
+
 def _with_typed_columns(rows: DataFrame, texts: list[Column], event: StructType) -> DataFrame:
     typed = rows.withColumns({field.name: _typed(text, field.dataType) for field, text in zip(event, texts)})
     failures = (text.isNotNull() & F.col(name).isNull() for name, text in zip(event.names, texts))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.clock import BUCKET_MINUTES, as_instant, minutes_long
+from feedgauge.functions.clock import BUCKET_MINUTES, as_instant, bucket_start, minutes_long, moment
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.activity import ACTIVITY, activity_rows
+from feedgauge.operators.activity import ROW_COUNTS, activity_rows
 from feedgauge.operators.alerts import DASHBOARD, alert_messages
-from feedgauge.operators.buckets import METRICS, bucketed, in_both_logs, unpivot_metrics
+from feedgauge.operators.buckets import METRICS, in_both_logs, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
 from feedgauge.sources.outbox import Outbox, recipient
 from feedgauge.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
@@ -21,6 +22,8 @@ from feedgauge.streaming.runtime import BATCH_ID, FileStreams, cached, with_batc
 
 LATENESS_MINUTES = 15
 LIVE_ALERT = "live_alert"
+NEVER = date(9999, 1, 1)
+WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 BUCKETS = columns(ts=TIMESTAMP, **{name: DOUBLE if name == "ctr" else BIGINT for name in METRICS}, batch_id=BIGINT)
 ALERTS = columns(
@@ -40,27 +43,30 @@ def closed_buckets(
 
     State is one row per open bucket and user, so no state row grows with a bucket's audience.
     """
+    if feed.sparkSession.conf.get(WATERMARK_POLICY) != "min":
+        raise ValueError(f"closing buckets needs the default {WATERMARK_POLICY}, min")
     events = activity_rows(feed, messages)
-    closes_at = F.col("ts") + minutes_long(BUCKET_MINUTES + lateness)
-    counts = totals(("feed_rows", *ACTIVITY))
-    in_time = (
-        bucketed(events)
-        .where(F.col("received_at") < closes_at)
-        .select(as_instant(closes_at).alias("closes_at"), "ts", "user_id", "feed_rows", *ACTIVITY)
-        .withWatermark("closes_at", "0 seconds")
+    received, closes_at = F.col("received_at"), F.col("ts") + minutes_long(BUCKET_MINUTES + lateness)
+    in_time = F.col("time").isNotNull() & (received < closes_at)
+    # Rows that do not count are blanked into one group that never closes. Dropping them would let the first
+    # watermark lag behind the clock after a restart that brings only such rows.
+    pending = events.withColumn("ts", bucket_start(F.coalesce("time", received))).select(
+        as_instant(F.when(in_time, closes_at).otherwise(moment(NEVER))).alias("closes_at"),
+        *(F.when(in_time, F.col(name)).alias(name) for name in ("ts", "user_id", *ROW_COUNTS)),
     )
-    clock = events.select(as_instant(F.col("received_at")).alias("clock")).withWatermark("clock", landing_delay)
-    ticks_only = clock.where(F.col("clock").isNull()).drop("clock")
+    clock = events.select(as_instant(received).alias("clock")).withWatermark("clock", landing_delay)
+    clock_without_rows = clock.where(F.col("clock").isNull()).drop("clock")
 
     def users(count: str) -> Column:
         return F.count(F.when(F.col(count) > 0, F.col("user_id")))
 
     return (
-        in_time.unionByName(ticks_only, allowMissingColumns=True)
+        pending.withWatermark("closes_at", "0 seconds")
+        .unionByName(clock_without_rows, allowMissingColumns=True)
         .groupBy("closes_at", "ts", "user_id")
-        .agg(*counts)
+        .agg(*totals(ROW_COUNTS))
         .groupBy("closes_at", "ts")
-        .agg(users("feed_rows").alias("feed_users"), users("messages").alias("message_users"), *counts)
+        .agg(users("feed_rows").alias("feed_users"), users("messages").alias("message_users"), *totals(ROW_COUNTS))
         .where(in_both_logs())
         .withColumn("ctr", ctr())
         .select("ts", *METRICS)

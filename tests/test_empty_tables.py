@@ -1,0 +1,34 @@
+"""Every named query copes with tables that have no rows."""
+
+import pytest
+
+from feedgauge.plans.catalog import named_queries
+from tests.support import write_folder
+
+QUERIES = named_queries()
+NEED_A_SAMPLE = {"aa_test", "aa_pvalues", "aa_false_positive_rate", "pvalue_histogram", "repeated_subsamples"}
+FIXED_ROWS = {
+    "ab_test": 1,
+    "bucket_forecast": 2016,
+    "compare_bootstrap": 1,
+    "compare_sensitivity": 4,
+    "detector_sweep": 144,
+    "linearized_test": 4,
+    "sample_size_plan": 12,
+}
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_A_SAMPLE))
+def test_only_the_fixed_rows_remain(spark, empty, name):
+    assert len(QUERIES[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+
+
+@pytest.mark.parametrize("name", sorted(NEED_A_SAMPLE))
+def test_sampling_fails_plainly(spark, empty, name):
+    with pytest.raises(ValueError, match="too few for a sample"):
+        QUERIES[name](spark, empty)

@@ -1,0 +1,14 @@
+"""Every named query that has a SQL definition returns what that SQL returns."""
+
+import pytest
+
+from feedgauge.plans.catalog import named_queries, sql_definitions
+from tests.support import assert_same_rows, run_sql
+
+QUERIES = named_queries()
+DEFINITIONS = sql_definitions()
+
+
+@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, DEFINITIONS[name]))
