@@ -41,6 +41,7 @@ COMMANDS = {
     "load-feed-export": logs.load_feed_export,
     "load-message-export": logs.load_message_export,
     "audit-logs": logs.audit_logs,
+    "store-by-day": logs.store_logs_by_day,
     "compact-feed": logs.compact_feed_log,
     "merge-totals": summaries.merge_user_totals,
     "store-sketches": summaries.store_audience_sketches,

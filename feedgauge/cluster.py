@@ -1,9 +1,11 @@
-"""What jobs need from the cluster: durable scratch space, and broadcasts of a checked size."""
+"""What jobs need from the cluster: durable scratch space, broadcasts of a checked size, and settings."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_summary(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for at most a few thousand rows, such as a week of daily figures.
+
+    They are kept in one partition, so that the steps after it need no shuffles.
+    """
+    return checkpoint(rows).coalesce(1)
+
+
 class Spill:
     """The ``rows`` of one pass of a loop and their ``count``, written to the shared folder as Parquet.
 
@@ -68,3 +78,16 @@ def broadcast_if_small(side: DataFrame, rows: int) -> DataFrame:
     A larger side is joined by sort and merge, which spills and lets adaptive execution split hot keys.
     """
     return F.broadcast(side) if rows <= BROADCAST_ROWS else side.hint("merge")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use a value for the length of a block, unless the session has chosen its own."""
+    chosen = spark.conf.get(key, None) is not None
+    if not chosen:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(key)

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BUCKET_MINUTES = 15
-BUCKETS_PER_DAY = 24 * 60 // BUCKET_MINUTES
+MINUTES_PER_DAY = 24 * 60
+BUCKETS_PER_DAY = MINUTES_PER_DAY // BUCKET_MINUTES
 DAYS_PER_WEEK = 7
 EPOCH = datetime(1970, 1, 1)
 
@@ -64,6 +65,11 @@ def bucket_start(time: Column | str = "time", minutes: int = BUCKET_MINUTES) ->
     return F.window(time, f"{minutes:d} minutes").start
 
 
+def bucket_end(time: Column | str = "time", minutes: int = BUCKET_MINUTES) -> Column:
+    """The end of that bucket. Per row this is far cheaper than adding an interval to its start."""
+    return F.window(time, f"{minutes:d} minutes").end
+
+
 def open_bucket(as_of: datetime, minutes: int = BUCKET_MINUTES) -> datetime:
     """The start of the bucket that is still filling at ``as_of``."""
     return as_of - (as_of - EPOCH) % timedelta(minutes=minutes)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint
+from feedgauge.cluster import checkpoint_summary
 from feedgauge.operators.alerts import (
     DASHBOARD,
     alert_band_series,
@@ -40,9 +40,9 @@ def check_alerts(
     outage leaves with the same bucket, stores no second copy. Returns one verdict per metric.
     """
     recent = (filter_closed_buckets(log, now) for log in scan_logs(spark, feed, messages))
-    series = checkpoint(metric_series(*recent))
+    series = checkpoint_summary(metric_series(*recent))
     judged = latest_point(judge(series, tuning)).select("metric", *ALERT_COLUMNS)
-    verdicts = checkpoint(alert_messages(judged, dashboard))
+    verdicts = checkpoint_summary(alert_messages(judged, dashboard))
     alerts = raised(verdicts)
     if not alerts.isEmpty():
         charted = alert_chart_series(series, tuning)

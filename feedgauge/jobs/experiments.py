@@ -15,12 +15,10 @@ from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import Period
 from feedgauge.operators import bootstrap, histograms, subsampling
 from feedgauge.operators.experiments import compare_sensitivity
-from feedgauge.operators.units import compare_arms, side_totals, user_experiment_metrics
+from feedgauge.operators.units import ArmPair, compare_arms, side_totals, user_experiment_metrics
 from feedgauge.sources.readers import scan_feed_actions
 from feedgauge.sources.tables import PartitionedTable
 
-ArmPair = tuple[int, int]
-
 
 def run_aa_test(
     spark: SparkSession,
@@ -62,12 +60,11 @@ def run_ab_test(
     Writes ``user_ctr_histogram`` and ``bootstrap_histogram``.
     """
     units = checkpoint(user_experiment_metrics(scan_feed_actions(spark, feed), period, arms))
-    compared = compare_arms(units, [arms])
     resampled = checkpoint(bootstrap.bootstrap_ctr(units, replicates, seed))
-    _store(histograms.metric_histogram(compared, ["ctr"]), f"{output}/user_ctr_histogram", period, [arms])
+    _store(histograms.metric_histogram(units, [arms], ["ctr"]), f"{output}/user_ctr_histogram", period, [arms])
     _store(histograms.bootstrap_histogram(resampled), f"{output}/bootstrap_histogram", period, [arms])
     difference = bootstrap.compare_bootstrap(resampled, *arms).select(F.struct("*")).scalar()
-    observed = compared.select(*side_totals())
+    observed = compare_arms(units, [arms]).select(*side_totals())
     return observed.withColumn("difference", difference).select(*observed.columns, "difference.*")
 
 
@@ -80,7 +77,7 @@ def run_linearized_test(
     """
     arms = {arm for pair in pairs for arm in pair}
     units = checkpoint(user_experiment_metrics(scan_feed_actions(spark, feed), period, arms))
-    _store(histograms.sensitivity_histograms(units, pairs), f"{output}/metric_histogram", period, pairs)
+    _store(histograms.metric_histogram(units, pairs), f"{output}/metric_histogram", period, pairs)
     return compare_sensitivity(units, pairs)
 
 

@@ -9,17 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.clock import Period, event_day
+from feedgauge.operators.activity import stack_logs
 from feedgauge.operators.filters import filter_date_range
 from feedgauge.operators.quality import collapse_deliveries, log_quality_audit
 from feedgauge.sources import schemas
 from feedgauge.sources.exports import parse_feed_lines, parse_message_lines
 from feedgauge.sources.readers import scan_feed_actions, scan_logs
 from feedgauge.sources.schemas import BIGINT, DATE, LOG_DATE, STRING, TIMESTAMP, columns
-from feedgauge.sources.tables import EventTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, cached, with_batch_id
+from feedgauge.sources.tables import EventTable, LandingTable
+from feedgauge.streaming.runtime import BATCH_ID, FileStreams, with_batch_id
 
 COMPACTED_FEED = columns(schemas.FEED_LOG, deliveries=BIGINT, log_date=DATE)
-QUARANTINE = columns(source_file=STRING, line_id=BIGINT, line=STRING, reason=STRING, batch_id=BIGINT)
+LOAD_RECORD = columns(
+    schemas.EXPORT_LINES,
+    source_file=STRING,
+    reason=STRING,
+    received_at=TIMESTAMP,
+    to=STRING,
+    log_date=DATE,
+    batch_id=BIGINT,
+)
 
 
 def load_feed_export(spark: SparkSession, export: str, target: str, text: bool = False) -> DataFrame:
@@ -40,26 +49,28 @@ def _load_export(
     parse: Callable[[DataFrame], DataFrame],
     event: StructType,
 ) -> DataFrame:
-    """Sort the lines of new export files into ``log`` and ``quarantine`` under ``target``.
+    """Sort the lines of new export files into ``lines/to=log`` and ``lines/to=quarantine`` under ``target``.
 
-    The files are plain ``text`` or Parquet with ``line_id`` and ``line``. They are read as a stream that
-    stops when it has caught up: its checkpoint remembers them, so loading them again adds nothing.
+    The two are partitions of one table, so a line is parsed once and lands in exactly one of them. The files
+    are plain ``text``, or Parquet with ``line_id`` and ``line``. They are read as a stream that stops when it
+    has caught up: its checkpoint remembers them, so loading them again adds nothing.
     Returns the outcome of every line loaded so far.
     """
-    loaded = columns(event, received_at=TIMESTAMP, line_id=BIGINT, log_date=DATE, batch_id=BIGINT)
-    log = EventTable(spark, f"{target}/log", loaded, LOG_DATE, BATCH_ID)
-    quarantine = EventTable(spark, f"{target}/quarantine", QUARANTINE, BATCH_ID)
-    stamps = {"received_at": F.localtimestamp(), LOG_DATE: event_day()}
+    table = LandingTable(spark, f"{target}/lines", columns(event, LOAD_RECORD), "to", LOG_DATE, BATCH_ID)
+    rejected = F.col("reason").isNotNull()
+    record = {
+        "to": F.when(rejected, "quarantine").otherwise("log"),
+        "line": F.when(rejected, F.col("line")),
+        "received_at": F.localtimestamp(),
+        LOG_DATE: event_day(),
+    }
 
     def sort_lines(lines: DataFrame, batch_id: int) -> None:
-        with cached(with_batch_id(parse(lines), batch_id)) as parsed:
-            log.replace_partitions(parsed.where(F.col("reason").isNull()).withColumns(stamps))
-            quarantine.replace_partitions(parsed.where(F.col("reason").isNotNull()))
+        table.replace_partitions(with_batch_id(parse(lines).withColumns(record), batch_id))
 
     streams = FileStreams(spark, target)
     streams.start(streams.lines(export, text), sort_lines).awaitTermination()
-    outcomes = log.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    return outcomes.select("line_id", *event.names, "reason")
+    return table.read().select("line_id", *event.names, "reason")
 
 
 def audit_logs(spark: SparkSession, feed: str, messages: str) -> DataFrame:
@@ -67,6 +78,23 @@ def audit_logs(spark: SparkSession, feed: str, messages: str) -> DataFrame:
     return log_quality_audit(*scan_logs(spark, feed, messages))
 
 
+def store_logs_by_day(spark: SparkSession, feed: str, messages: str, target: str) -> DataFrame:
+    """Copy both logs, row for row, into a data folder in which they are stored by event day.
+
+    Spark cannot skip Parquet row groups by a zoneless timestamp, so only this layout lets a daily job read
+    just its days. Returns the number of rows per log and day.
+    """
+
+    def stored(log: DataFrame, schema: StructType, name: str) -> DataFrame:
+        table = EventTable(spark, f"{target}/{name}.parquet", columns(schema, log_date=DATE), LOG_DATE)
+        table.replace_partitions(log.withColumn(LOG_DATE, event_day()))
+        return table.read().groupBy(LOG_DATE).agg(F.count("*").alias("rows"))
+
+    logs = scan_logs(spark, feed, messages)
+    counts = map(stored, logs, (schemas.FEED_LOG, schemas.MESSAGE_LOG), ("feed_actions", "message_actions"))
+    return stack_logs(*counts, label="log_name")
+
+
 def compact_feed_log(spark: SparkSession, feed: str, target: str, period: Period | None = None) -> DataFrame:
     """Rewrite the feed log by event day with repeated deliveries collapsed, all of it or some days.
 

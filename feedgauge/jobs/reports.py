@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint
+from feedgauge.cluster import checkpoint, checkpoint_summary
 from feedgauge.operators import reports
-from feedgauge.operators.activity import FEED_KPIS, daily_feed_kpis, join_daily_activity
-from feedgauge.operators.audience import audience_by_service
+from feedgauge.operators.activity import FEED_KPIS, daily_feed_kpis
 from feedgauge.operators.filters import filter_trailing_days
 from feedgauge.operators.replay import replay_feed_reports
 from feedgauge.sources.outbox import Outbox, recipient
@@ -24,7 +23,7 @@ def send_feed_report(
     spark: SparkSession, feed: str, outbox: str, run_date: date, chat: str | None = None
 ) -> DataFrame:
     """Report the feed's latest day and its trends over the seven days before the run date."""
-    kpis = checkpoint(daily_feed_kpis(filter_trailing_days(scan_feed_actions(spark, feed), run_date)))
+    kpis = checkpoint_summary(daily_feed_kpis(filter_trailing_days(scan_feed_actions(spark, feed), run_date)))
     summary = reports.feed_report_summary(kpis)
     return _send(Outbox(spark, outbox), FEED_REPORT, run_date, chat, summary, reports.kpi_trend_series(kpis))
 
@@ -33,11 +32,9 @@ def send_app_report(
     spark: SparkSession, feed: str, messages: str, outbox: str, run_date: date, chat: str | None = None
 ) -> DataFrame:
     """Report the audience and activity of both services over the seven days before the run date."""
-    week = [filter_trailing_days(log, run_date) for log in scan_logs(spark, feed, messages)]
-    audience, activity = checkpoint(audience_by_service(*week)), checkpoint(join_daily_activity(*week))
-    summary = checkpoint(reports.app_report_summary(audience, activity))
-    trends = reports.audience_trend_series(audience).unionByName(reports.activity_trend_series(activity))
-    return _send(Outbox(spark, outbox), APP_REPORT, run_date, chat, summary, trends)
+    week = reports.Overview(*(filter_trailing_days(log, run_date) for log in scan_logs(spark, feed, messages)))
+    summary = checkpoint_summary(reports.app_report_summary(week.audience(), week.activity()))
+    return _send(Outbox(spark, outbox), APP_REPORT, run_date, chat, summary, week.app_trend_series())
 
 
 def _send(

@@ -34,6 +34,7 @@ THRESHOLDS = {
     "earlier_messages": (1,),
 }
 HALVES = ("search", "holdout")
+FINDING = ("experiment_id", "direction")
 
 
 def harmed_segment_search(
@@ -48,42 +49,53 @@ def harmed_segment_search(
     """Per experiment, the rules of up to two conditions under which user CTR falls or rises most clearly.
 
     Rules are ranked by Welch's t on the search half, where they need ``min_users`` on each side. A rule
-    must beat every shorter rule that it refines, so an effect on all users comes out as ``everyone``.
+    must not be weaker than a shorter one that it refines, so an effect on all users comes out as ``everyone``.
     The best of so many effects is bound to be exaggerated. The holdout half therefore gives an unbiased
     ``holdout_effect``, and a rule is ``confirmed`` if that has the same sign and survives Holm's correction.
     """
-    half = F.when(seeded_uniform(seed, "user_id") < 0.5, HALVES[0]).otherwise(HALVES[1])
+    half = F.when(seeded_uniform(seed, "user_id") < 0.5, "search").otherwise("holdout")
     tests = _rule_tests(_described_units(feed, messages, experiments).withColumn("half", half))
     search, holdout = map(F.col, HALVES)
-    strength, first, second = F.abs(search["t"]), F.col("first"), F.col("second")
-    kind = ("experiment_id", "direction")
-
-    def beats(shorter: Column, *sharing: Column) -> Column:
-        return F.coalesce(strength >= F.max(F.when(shorter, strength)).over(Window.partitionBy(*kind, *sharing)), F.lit(True))
-
-    single = second.isNull()
-    shortlist = (
-        tests.where((F.least(search["users_control"], search["users_treatment"]) >= min_users) & (strength > 0))
+    candidates = (
+        tests.where((search["smaller_side"] >= min_users) & (search["t"] != 0))
         .withColumn("direction", F.when(search["t"] < 0, "harmed").otherwise("helped"))
-        .withColumn("adds", beats(first.isNull()) & beats(single, first) & beats(single, F.coalesce(second, first)))
-        .where("adds")
-        .withColumn("rule", F.concat_ws(" and ", F.coalesce(first, F.lit("everyone")), second))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*kind).orderBy(strength.desc(), F.length("rule"), "rule")))
+        .withColumn("strength", F.abs(search["t"]))
+        .withColumn("rule", F.concat_ws(" and ", F.coalesce("first", F.lit("everyone")), "second"))
+    )
+    ranking = Window.partitionBy(*FINDING).orderBy(F.desc("strength"), F.length("rule"), "rule")
+    shortlist = (
+        _without_idle_conditions(candidates)
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .withColumn("p_value", holdout["p_value"])
     )
     confirmed = (F.col("p_adjusted") <= level) & (search["t"] * holdout["t"] > 0)
     return with_holm(shortlist, family=["experiment_id"]).select(
-        *kind,
+        *FINDING,
         "place",
         "rule",
-        *((F.col(name)["users_control"] + F.col(name)["users_treatment"]).alias(f"{name}_users") for name in HALVES),
-        *(F.col(name)["difference"].alias(f"{name}_effect") for name in HALVES),
+        *(F.col(name)[figure].alias(f"{name}_{figure}") for figure in ("users", "effect") for name in HALVES),
         "p_adjusted",
         confirmed.eqNullSafe(True).alias("confirmed"),
     )
 
 
+def _without_idle_conditions(rules: DataFrame) -> DataFrame:
+    """Drop each rule that is weaker than ``everyone`` or than one of its conditions alone."""
+    strength, first, second = F.col("strength"), F.col("first"), F.col("second")
+
+    def strength_of(shorter: Column, *sharing: Column) -> Column:
+        return F.max(F.when(shorter, strength)).over(Window.partitionBy(*FINDING, *sharing))
+
+    to_beat = F.greatest(
+        strength_of(first.isNull()),
+        strength_of(second.isNull(), first),
+        strength_of(second.isNull(), F.coalesce(second, first)),
+        F.lit(0.0),
+    )
+    return rules.withColumn("to_beat", to_beat).where(strength >= F.col("to_beat"))
+
+
 def _described_units(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
     """Units with views, under the profile they viewed most with, and with their earlier behaviour."""
     main_profile = F.max(F.struct("views", *PROFILE)).alias("profile")
@@ -137,6 +149,12 @@ def _rule_tests(units: DataFrame) -> DataFrame:
         .groupBy("experiment_id", F.get("met", 0).alias("first"), F.get("met", 1).alias("second"), "half")
         .agg(*map(summary, SIDES))
     )
-    test = F.struct("users_control", "users_treatment", "difference", F.round("t", 9).alias("t"), "p_value")
+    test = F.struct(
+        (F.col("users_control") + F.col("users_treatment")).alias("users"),
+        F.least("users_control", "users_treatment").alias("smaller_side"),
+        F.col("difference").alias("effect"),
+        F.round("t", 9).alias("t"),
+        "p_value",
+    )
     halves = (F.max(F.when(F.col("half") == name, test)).alias(name) for name in HALVES)
     return with_welch(summaries).groupBy("experiment_id", "first", "second").agg(*halves)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import Period, event_day, moment
-from feedgauge.functions.labels import PROFILE, SLICE, each_slice, labelled_rows
+from feedgauge.functions.labels import PROFILE, SLICE, dimension_value
 from feedgauge.functions.measures import action_counts, action_flags, ctr, ratio, total, totals
 from feedgauge.functions.sketches import distinct_count
 from feedgauge.operators.engagement import USER_DAY, USER_PROFILE_DAY, feed_tallies, message_tallies
@@ -32,9 +32,15 @@ def dated(events: DataFrame) -> DataFrame:
     return events.where(F.col("time").isNotNull()).withColumn("date", event_day())
 
 
-def by_slice(rows: DataFrame) -> DataFrame:
-    """Each row once per known value of its profile, as ``dimension`` and ``dimension_value``."""
-    return rows.select("*", each_slice()).where(F.col("dimension_value").isNotNull()).drop(*PROFILE)
+def per_slice(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate per group and known value of each profile column, named in ``dimension`` and ``dimension_value``.
+
+    Grouping sets keep the keys in their own types; they become text only after the aggregation.
+    """
+    sets = rows.groupingSets([[*by, name] for name in PROFILE], *by, *PROFILE).agg(*aggregates)
+    dimension = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in PROFILE)).alias("dimension")
+    labelled = sets.select(dimension, F.coalesce(*map(dimension_value, PROFILE)).alias("dimension_value"), "*")
+    return labelled.dropna("all", subset=list(PROFILE)).drop(*PROFILE)
 
 
 def stack_logs(feed: DataFrame, messages: DataFrame, label: str) -> DataFrame:
@@ -52,6 +58,11 @@ def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return from_feed.unionByName(messages.select(*shared).withColumns(counts))
 
 
+def in_both_logs() -> Column:
+    """Whether a sum of ``activity_rows`` has rows of each log."""
+    return (F.col("feed_rows") > 0) & (F.col("messages") > 0)
+
+
 def distinct_users(events: DataFrame, by: Sequence[str], approximate: bool = False) -> DataFrame:
     """Distinct ``users`` per group."""
     return events.groupBy(*by).agg(distinct_count("user_id", approximate).alias("users"))
@@ -62,10 +73,14 @@ def count_actions(feed: DataFrame, by: Sequence[str]) -> DataFrame:
     return feed.groupBy(*by).agg(*action_counts())
 
 
+def kpi_counts(approximate: bool = False) -> list[Column]:
+    """The aggregates ``users``, which are distinct and of any action, ``views`` and ``likes``."""
+    return [distinct_count("user_id", approximate).alias("users"), *action_counts()]
+
+
 def feed_kpis(feed: DataFrame, by: Sequence[str], approximate: bool = False) -> DataFrame:
-    """Distinct ``users`` of any action, ``views``, ``likes`` and ``ctr`` per group."""
-    counts = feed.groupBy(*by).agg(distinct_count("user_id", approximate).alias("users"), *action_counts())
-    return counts.withColumn("ctr", ctr())
+    """``users``, ``views``, ``likes`` and ``ctr`` per group."""
+    return feed.groupBy(*by).agg(*kpi_counts(approximate)).withColumn("ctr", ctr())
 
 
 def daily_feed_kpis(feed: DataFrame, approximate: bool = False) -> DataFrame:
@@ -96,17 +111,21 @@ def profile_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """
     tallies = feed_tallies(feed).unionByName(message_tallies(messages), allowMissingColumns=True)
     profiles = tallies.groupBy(*USER_PROFILE_DAY).agg(*totals(ACTIVITY)).repartition(*USER_DAY)
-    subsets = {
-        name: {column: F.when(F.lit(column in subset), F.col(column)) for column in PROFILE}
-        for name, subset in PROFILE_SUBSETS.items()
-    }
-    cell = ("event_date", "dimensions", *PROFILE)
+    subset = F.col("subset")
+
+    def masked(column: str) -> Column:
+        containing = [at for at, columns in enumerate(PROFILE_SUBSETS.values()) if column in columns]
+        return F.when(subset.isin(containing), F.col(column))
+
+    cell = ("event_date", "subset", *PROFILE)
     return (
-        profiles.select(*USER_DAY, labelled_rows("dimensions", subsets), *ACTIVITY)
+        profiles.withColumn("subset", F.explode(F.lit(list(range(len(PROFILE_SUBSETS))))))
+        .withColumns({column: masked(column) for column in PROFILE})
         .groupBy("user_id", *cell)
         .agg(*totals(ACTIVITY))
         .groupBy(*cell)
         .agg(F.count("*").alias("users"), *totals(ACTIVITY))
+        .select("event_date", F.lit(list(PROFILE_SUBSETS))[subset].alias("dimensions"), *PROFILE, "users", *ACTIVITY)
     )
 
 
@@ -114,7 +133,7 @@ def slice_period_over_period(feed: DataFrame, period: Period) -> DataFrame:
     """Each slice's feed audience and CTR in ``period``, beside those of the equally long one before it."""
     both = filter_date_range(feed, Period(period.shifted(-period.days).first, period.last))
     marked = both.withColumn("is_current", F.col("time") >= moment(period.first))
-    kpis = feed_kpis(by_slice(marked), [*SLICE, "is_current"])
+    kpis = per_slice(marked, ["is_current"], *kpi_counts()).withColumn("ctr", ctr())
 
     def figure(name: str, current: bool) -> Column:
         return F.when(F.col("is_current") == current, F.col(name))
@@ -141,24 +160,23 @@ def top_users_daily(feed: DataFrame, messages: DataFrame, places: int = 10) -> D
 
     Spark keeps only the leading rows of each task before it shuffles for the ranking.
     """
-    both_ends = {
-        "messages_sent": {"user_id": F.col("user_id"), "amount": F.col("messages")},
-        "messages_received": {"user_id": F.col("receiver_id"), "amount": F.col("messages")},
-    }
-    from_feed = feed_tallies(feed).select(
-        *USER_DAY,
-        F.when(F.col("views") > 0, "views").otherwise("likes").alias("measure"),
-        (F.col("views") + F.col("likes")).alias("amount"),
+    measures = ["views", "likes", "messages_sent", "messages_received"]
+    ends = message_tallies(messages).select(
+        "event_date", F.posexplode(F.array("user_id", "receiver_id")).alias("messages_received", "user_id")
     )
     amounts = (
-        from_feed.unionByName(message_tallies(messages).select("event_date", labelled_rows("measure", both_ends)))
-        .where(F.col("user_id").isNotNull() & (F.col("amount") > 0))
-        .groupBy(F.col("event_date").alias("date"), "measure", "user_id")
-        .agg(total("amount").alias("amount"))
+        ends.where(F.col("user_id").isNotNull())
+        .withColumn("messages_sent", 1 - F.col("messages_received"))
+        .unionByName(feed_tallies(feed), allowMissingColumns=True)
+        .groupBy("user_id", F.col("event_date").alias("date"))
+        .agg(*totals(measures))
+        .unpivot(["user_id", "date"], measures, "measure", "amount")
+        .where(F.col("amount") > 0)
     )
     ranking = Window.partitionBy("date", "measure").orderBy(F.desc("amount"), "user_id")
     leaders = amounts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    overall = amounts.groupBy("date", "measure").agg(total("amount").alias("overall"))
-    return leaders.join(overall, ["date", "measure"]).select(
-        "date", "measure", "place", "user_id", "amount", ratio("amount", "overall").alias("share")
-    )
+    # A struct key is never null, so the join adds no filter to either side and both reuse one shuffle.
+    group = F.struct("date", "measure")
+    overall = amounts.groupBy(group.alias("group")).agg(total("amount").alias("overall"))
+    shares = leaders.join(overall, group == F.col("group")).withColumn("share", ratio("amount", "overall"))
+    return shares.select("date", "measure", "place", "user_id", "amount", "share")

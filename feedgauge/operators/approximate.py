@@ -7,32 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint
+from feedgauge.cluster import checkpoint, setting
 from feedgauge.functions.clock import days_between, seconds_between
-from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, labelled_rows
+from feedgauge.functions.labels import PROFILE, SLICE
 from feedgauge.functions.sketches import estimate, sketch
-from feedgauge.operators.activity import dated, stack_logs
+from feedgauge.operators.activity import dated, per_slice, stack_logs
 from feedgauge.operators.audience import SERVICES, visits
-from feedgauge.operators.calendar import every_day, last_day
+from feedgauge.operators.calendar import every_day
 from feedgauge.operators.engagement import message_tallies
-from feedgauge.operators.experiments import FEED_METRICS
 from feedgauge.operators.filters import filter_attributed
+from feedgauge.operators.units import FEED_METRICS
 
-# An approximate percentile is off by at most this fraction of the ranks, inverted.
+# An approximate percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
 
+# By default a task sorts its events once it has 128 sketches open. This many take at most 128 MB.
+OPEN_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+OPEN_SKETCHES = 8192
+
 
 def approx_daily_users(feed: DataFrame) -> DataFrame:
-    """Estimated ``users`` and exact ``actions`` per day, for each slice and for ``all``."""
-    values = {"all": F.lit("all")} | {name: dimension_value(name) for name in PROFILE}
-    slices = labelled_rows("dimension", {name: {"dimension_value": value} for name, value in values.items()})
-    return (
-        dated(filter_attributed(feed))
-        .select("date", slices, "user_id")
-        .where(F.col("dimension_value").isNotNull())
-        .groupBy("date", *SLICE)
-        .agg(estimate(sketch("user_id")).alias("users"), F.count("*").alias("actions"))
-    )
+    """Estimated ``users`` and exact ``actions`` per day, for each slice and for ``all``.
+
+    An event updates one sketch, that of its day and profile, and no user id is shuffled. The slices are
+    unions of those sketches.
+    """
+    profiles = dated(filter_attributed(feed)).groupBy("date", *PROFILE)
+    with setting(feed.sparkSession, OPEN_GROUPS_SETTING, OPEN_SKETCHES):
+        sketches = checkpoint(profiles.agg(sketch("user_id").alias("sketch"), F.count("*").alias("actions")))
+    figures = estimate(F.hll_union_agg("sketch")).alias("users"), F.sum("actions").alias("actions")
+    overall = sketches.groupBy("date", *(F.lit("all").alias(name) for name in SLICE)).agg(*figures)
+    return overall.unionByName(per_slice(sketches, ["date"], *figures))
 
 
 def approx_user_contacts(messages: DataFrame) -> DataFrame:
@@ -40,21 +45,20 @@ def approx_user_contacts(messages: DataFrame) -> DataFrame:
 
     An account with millions of contacts contributes one sketch of bounded size per task.
     """
-    sender, receiver, nobody = F.col("user_id"), F.col("receiver_id"), F.lit(None)
-    ends = {
-        "sent": {"user_id": sender, "receiver": receiver, "sender": nobody},
-        "received": {"user_id": receiver, "receiver": nobody, "sender": sender},
-    }
+    sender, receiver, sends = F.col("user_id"), F.col("receiver_id"), F.col("end") == 0
     return (
         message_tallies(messages)
-        .select("event_date", labelled_rows("direction", ends))
-        .where(F.col("user_id").isNotNull())
-        .groupBy("event_date", "user_id")
+        .select("*", F.posexplode(F.array(sender, receiver)).alias("end", "party"))
+        .where(F.col("party").isNotNull())
+        .groupBy("party", "event_date")
         .agg(
-            *(F.count_if(F.col("direction") == end).alias(f"messages_{end}") for end in ends),
-            estimate(sketch("receiver")).alias("users_sent"),
-            estimate(sketch("sender")).alias("users_received"),
+            F.count_if(sends).alias("messages_sent"),
+            F.count_if(~sends).alias("messages_received"),
+            estimate(sketch(F.when(sends, receiver))).alias("users_sent"),
+            estimate(sketch(F.when(~sends, sender))).alias("users_received"),
         )
+        .withColumnRenamed("party", "user_id")
+        .select("event_date", "user_id", "messages_sent", "messages_received", "users_sent", "users_received")
     )
 
 
@@ -89,9 +93,9 @@ def audience_overlap(sketches: DataFrame) -> DataFrame:
     either = estimate(F.hll_union("sketch_a", "sketch_b"))
     shared = F.col("users_a") + F.col("users_b") - F.col("users_either")
     return (
-        first.withColumn("date_b", F.explode(days_between(F.col("date_a"), last_day(sized))))
+        first.withColumn("date_b", F.explode(sized.select(F.collect_set("date")).scalar()))
         .join(second, "date_b")
-        .where((F.col("date_a") < F.col("date_b")) | (F.col("service_a") < F.col("service_b")))
+        .where(F.struct("date_a", "service_a") < F.struct("date_b", "service_b"))
         .withColumn("users_either", either)
         .withColumn("users_both", F.greatest(F.least(shared, "users_a", "users_b", "users_either"), F.lit(0)))
         .select("date_a", "service_a", "date_b", "service_b", "users_either", "users_both")

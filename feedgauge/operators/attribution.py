@@ -9,38 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import bucket_start, minutes_long, seconds_between
+from feedgauge.functions.clock import bucket_end, bucket_start, minutes_long, seconds_between
 from feedgauge.functions.measures import is_like, is_view
 
 LOOKBACK_MINUTES = 60
+
+# A whole number of lookbacks, and a whole fraction of a day.
 SLOT_MINUTES = 360
+
 READER = ("user_id", "post_id")
 
 
 def reactions(feed: DataFrame) -> DataFrame:
     """The views and likes that have a user, a post and a time, once for each ``slot`` that they count in."""
-    slot, following = F.col("slot"), F.col("slot") + minutes_long(SLOT_MINUTES)
-    reaches_on = is_view() & (F.col("time") + minutes_long(LOOKBACK_MINUTES) >= following)
+    slot, following = F.col("slot"), F.col("following")
+    bounds = {"slot": bucket_start(minutes=SLOT_MINUTES), "following": bucket_end(minutes=SLOT_MINUTES)}
     return (
         feed.where(is_view() | is_like())
         .dropna(subset=[*READER, "time"])
-        .withColumn("slot", bucket_start("time", SLOT_MINUTES))
-        .withColumn("slot", F.explode(F.when(reaches_on, F.array(slot, following)).otherwise(F.array(slot))))
+        .withColumns(bounds)
+        .withColumn("reaches_on", is_view() & (bucket_end(minutes=LOOKBACK_MINUTES) == following))
+        .withColumn("slot", F.explode(F.when(F.col("reaches_on"), F.array(slot, following)).otherwise(F.array(slot))))
         .select(*READER, "slot", "time", is_like().alias("is_like"))
     )
 
 
 def attribute_likes(events: DataFrame) -> DataFrame:
-    """From ``reactions``, each distinct like with its ``view_time`` and ``delay_seconds``, or nulls.
-
-    Pass distinct reactions, so that a flood of copies is gone before the sort.
-    """
+    """From ``reactions``, each distinct like with its ``view_time`` and ``delay_seconds``, or nulls."""
     liked, time, viewed = F.col("is_like"), F.col("time"), F.col("view_time")
     so_far = Window.partitionBy(*READER, "slot").orderBy("time")
     return (
-        events.select(*READER, "slot", time, liked, F.max(F.when(~liked, time)).over(so_far).alias("view_time"))
-        .where(liked)
+        events.select(*READER, "slot", time, liked)
         .distinct()
+        .withColumn("view_time", F.max(F.when(~liked, time)).over(so_far))
+        .where(liked)
         .withColumn("view_time", F.when(viewed + minutes_long(LOOKBACK_MINUTES) >= time, viewed))
         .select(*READER, time.alias("like_time"), viewed, seconds_between(viewed, time).alias("delay_seconds"))
     )

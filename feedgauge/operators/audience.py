@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import DAYS_PER_WEEK, days_between, event_day
-from feedgauge.functions.labels import labelled_rows, service_label
+from feedgauge.functions.labels import service_label
 from feedgauge.functions.measures import ratio, total
 from feedgauge.operators.calendar import every_day, first_day, last_day
 from feedgauge.operators.filters import filter_attributed

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET_MINUTES, bucket_start, buckets_between, minutes_long
-from feedgauge.functions.labels import labelled_rows
-from feedgauge.functions.measures import total, totals
-from feedgauge.operators.activity import activity_rows, feed_kpis
+from feedgauge.functions.labels import SLICE, labelled_rows
+from feedgauge.functions.measures import ctr, total, totals
+from feedgauge.operators.activity import activity_rows, feed_kpis, kpi_counts, per_slice
 
 METRICS = ("feed_users", "views", "likes", "ctr", "message_users", "messages")
 
@@ -24,27 +24,30 @@ def bucketed(events: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     return events.withColumn("ts", bucket_start("time", minutes))
 
 
-def in_both_logs() -> Column:
-    """Whether a sum of ``activity_rows`` has rows of each log, as a bucket needs to enter the series."""
-    return (F.col("feed_rows") > 0) & (F.col("messages") > 0)
+def _message_counts() -> list[Column]:
+    return [F.count_distinct("user_id").alias("message_users"), F.count("*").alias("messages")]
 
 
-def feed_buckets(feed: DataFrame, by: Sequence[str] = (), minutes: int = BUCKET_MINUTES) -> DataFrame:
+def feed_buckets(feed: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Exact ``feed_users``, ``views``, ``likes`` and ``ctr`` per bucket."""
-    return feed_kpis(bucketed(feed, minutes), [*by, "ts"]).withColumnRenamed("users", "feed_users")
+    return feed_kpis(bucketed(feed, minutes), ["ts"]).withColumnRenamed("users", "feed_users")
 
 
-def message_buckets(messages: DataFrame, by: Sequence[str] = (), minutes: int = BUCKET_MINUTES) -> DataFrame:
+def message_buckets(messages: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Exact distinct senders (``message_users``) and ``messages`` per bucket."""
-    grouped = bucketed(messages, minutes).groupBy(*by, "ts")
-    return grouped.agg(F.count_distinct("user_id").alias("message_users"), F.count("*").alias("messages"))
+    return bucketed(messages, minutes).groupBy("ts").agg(*_message_counts())
 
 
-def join_bucket_metrics(
-    feed: DataFrame, messages: DataFrame, by: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
+def join_bucket_metrics(feed: DataFrame, messages: DataFrame, how: str = "inner") -> DataFrame:
     """All six metrics of the buckets that are present in both logs or, with ``how="full"``, in either."""
-    return feed_buckets(feed, by).join(message_buckets(messages, by), [*by, "ts"], how)
+    return feed_buckets(feed).join(message_buckets(messages), "ts", how)
+
+
+def slice_bucket_metrics(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """``join_bucket_metrics`` for every system, gender and age by itself."""
+    of_feed = per_slice(bucketed(feed), ["ts"], *kpi_counts()).withColumnRenamed("users", "feed_users")
+    of_messages = per_slice(bucketed(messages), ["ts"], *_message_counts())
+    return of_feed.withColumn("ctr", ctr()).join(of_messages, [*SLICE, "ts"])
 
 
 def unpivot_metrics(wide: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -54,9 +57,9 @@ def unpivot_metrics(wide: DataFrame, metrics: Sequence[str] = METRICS) -> DataFr
     return series.withColumn("value", F.col("value").cast("double"))
 
 
-def metric_series(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def metric_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The series that the detectors read. A bucket that is empty in either log is not in them."""
-    return unpivot_metrics(join_bucket_metrics(feed, messages, by))
+    return unpivot_metrics(join_bucket_metrics(feed, messages))
 
 
 def order_series(series: DataFrame) -> DataFrame:

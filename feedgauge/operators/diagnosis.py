@@ -6,23 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import broadcast_if_small, checkpoint
-from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, labelled_rows
+from feedgauge.functions.labels import PROFILE, dimension_value, labelled_rows
 from feedgauge.functions.measures import TOLERANCE, ratio, total, totals
-from feedgauge.operators.activity import ACTIVITY, PROFILE_SUBSETS, ROW_COUNTS, activity_rows, by_slice
-from feedgauge.operators.buckets import bucketed, in_both_logs, join_bucket_metrics, unpivot_metrics
+from feedgauge.operators.activity import ACTIVITY, PROFILE_SUBSETS, ROW_COUNTS, activity_rows, in_both_logs, per_slice
+from feedgauge.operators.buckets import bucketed, join_bucket_metrics, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
 
 ALERT = ("metric", "ts")
-
-
-def _compared_buckets(alerts: DataFrame) -> DataFrame:
-    """Two rows per alert: its own ``bucket`` as side ``value`` and the quoted one as side ``baseline``."""
-    sides = {"value": {"bucket": F.col("ts")}, "baseline": {"bucket": F.col("baseline_ts")}}
-    return alerts.select("*", labelled_rows("side", sides))
-
-
-def _on_side(side: str, amount: Column) -> Column:
-    return total(F.when(F.col("side") == side, amount))
+SHARES = ("explained_share", "usual_share")
+PARTS = ("contribution", *SHARES)
 
 
 def alert_drilldown(
@@ -39,13 +31,12 @@ def alert_drilldown(
     amounts = (
         profiles.withColumnRenamed("ts", "bucket")
         .unpivot(["bucket", *PROFILE], list(ACTIVITY), "metric", "amount")
-        .where(F.col("amount") > 0)
+        .join(_compared_buckets(alerts), ["metric", "bucket"])
     )
+    sides = (total(F.when(F.col("side") == side, F.col("amount"))).alias(side) for side in ("value", "baseline"))
     ranking = Window.partitionBy(*ALERT, "dimension").orderBy(F.abs("change").desc(), "dimension_value")
     return (
-        by_slice(amounts.join(_compared_buckets(alerts), ["metric", "bucket"]))
-        .groupBy(*ALERT, *SLICE)
-        .agg(*(_on_side(side, F.col("amount")).alias(side) for side in ("value", "baseline")))
+        per_slice(amounts, ALERT, *sides)
         .withColumn("change", F.col("value") - F.col("baseline"))
         .where(F.col("change") != 0)
         .withColumn("place", F.row_number().over(ranking))
@@ -73,54 +64,53 @@ def alert_root_causes(
     There is a row per cause, largest first. ``explained_share`` and ``usual_share`` add up along ``place``.
     """
     wide = checkpoint(join_bucket_metrics(feed, messages))
-    alerts = raised(judge(unpivot_metrics(wide), tuning))
     views = wide.select(F.col("ts").alias("bucket"), F.col("views").alias("bucket_views"))
-    compared = checkpoint(_compared_buckets(alerts).join(views, "bucket"))
-    parts = _contributions(feed, messages, broadcast_if_small(compared, compared.count()))
-    members = (
-        parts.select("*", _each_cut())
-        .groupBy(*ALERT, "cut", "cause")
-        .agg(*(F.round(F.sum(name), 9).alias(name) for name in ("contribution", "explained_share", "usual_share")))
-    )
-    explained, usual, place = F.col("explained_share"), F.col("usual_share"), F.col("place")
-    ranking = Window.partitionBy(*ALERT, "cut").orderBy(explained.desc(), usual, "cause")
-    leading = members.withColumn("place", F.row_number().over(ranking)).where(place <= max_causes)
-    sets = leading.withColumns({name: F.sum(name).over(ranking) for name in ("explained_share", "usual_share")})
-    broad = F.col("cut") == "all"
+    compared = checkpoint(_compared_buckets(raised(judge(unpivot_metrics(wide), tuning))).join(views, "bucket"))
+    members = _members(_contributions(feed, messages, broadcast_if_small(compared, compared.count())))
+
+    explained, usual, place, cut = map(F.col, (*SHARES, "place", "cut"))
+    ranking = Window.partitionBy(*ALERT, cut).orderBy(explained.desc(), usual, "cause")
     explains = (explained > coverage - TOLERANCE) & (F.least(explained, F.lit(1.0)) - usual > excess - TOLERANCE)
-    best = F.min(F.when(explains | broad, F.struct(broad, place, usual, "cut"))).over(Window.partitionBy(*ALERT))
+    candidate = F.when(explains | (cut == "all"), F.struct(cut == "all", place, usual, cut))
     return (
-        sets.withColumn("best", best)
-        .where((F.col("cut") == F.col("best.cut")) & (place <= F.col("best.place")))
-        .select(*ALERT, "cut", "place", "cause", "contribution", "explained_share", "usual_share")
+        members.withColumn("place", F.row_number().over(ranking))
+        .where(place <= max_causes)
+        .withColumns({name: F.sum(name).over(ranking) for name in SHARES})
+        .withColumn("best", F.min(candidate).over(Window.partitionBy(*ALERT)))
+        .where((cut == F.col("best.cut")) & (place <= F.col("best.place")))
+        .select(*ALERT, cut, place, "cause", *PARTS)
     )
 
 
+def _compared_buckets(alerts: DataFrame) -> DataFrame:
+    """Two rows per alert: its own ``bucket`` as side ``value`` and the quoted one as side ``baseline``."""
+    sides = {"value": {"bucket": F.col("ts")}, "baseline": {"bucket": F.col("baseline_ts")}}
+    return alerts.select("*", labelled_rows("side", sides))
+
+
 def _contributions(feed: DataFrame, messages: DataFrame, compared: DataFrame) -> DataFrame:
     """Each user and profile's part in the change of each alert. An alert's parts add up to its change.
 
     A user who shows several profiles in a bucket is split evenly between them for the distinct counts.
     CTR is linearized: a part is the likes beyond what the baseline predicts, over the bucket's views.
     """
-    events = bucketed(activity_rows(feed, messages)).withColumnRenamed("ts", "bucket")
-    users = (
-        events.join(compared, "bucket", "left_semi")
-        .groupBy("bucket", "user_id", *PROFILE)
-        .agg(*totals(ROW_COUNTS))
-    )
 
     def head(count: str) -> Column:
         present = (F.col("user_id").isNotNull() & (F.col(count) > 0)).cast("int")
-        return F.coalesce(ratio(present, F.sum(present).over(Window.partitionBy("bucket", "user_id"))), F.lit(0.0))
+        return ratio(present, F.sum(present).over(Window.partitionBy("user_id", "bucket")))
 
-    metric, baseline = F.col("metric"), F.col("baseline")
+    metric, baseline, before = F.col("metric"), F.col("baseline"), F.col("side") == "baseline"
     amount = F.when(metric == "ctr", ratio(F.col("likes") - baseline * F.col("views"), "bucket_views"))
     for name in ("feed_users", "message_users", *ACTIVITY):
         amount = amount.when(metric == name, F.col(name))
     traffic = F.when(metric == "ctr", ratio("views", "bucket_views")).otherwise(ratio(amount, baseline))
-    before = F.col("side") == "baseline"
     return (
-        users.withColumns({"feed_users": head("feed_rows"), "message_users": head("messages")})
+        bucketed(activity_rows(feed, messages))
+        .withColumnRenamed("ts", "bucket")
+        .join(compared, "bucket", "left_semi")
+        .groupBy("bucket", "user_id", *PROFILE)
+        .agg(*totals(ROW_COUNTS))
+        .withColumns({"feed_users": head("feed_rows"), "message_users": head("messages")})
         .join(compared, "bucket")
         .withColumn("contribution", F.when(before, -amount).otherwise(amount))
         .withColumn("explained_share", ratio("contribution", F.col("value") - baseline))
@@ -128,12 +118,24 @@ def _contributions(feed: DataFrame, messages: DataFrame, compared: DataFrame) ->
     )
 
 
-def _each_cut() -> Column:
-    """A generator of every ``cut`` with the name of the row's member in it, such as ``os=iOS, age=25``."""
+def _members(parts: DataFrame) -> DataFrame:
+    """The ``PARTS`` of each alert per ``cut`` and ``cause``, a name such as ``os=iOS, age=25``."""
+
+    def cause(*columns: str) -> Column:
+        named = (F.concat_ws("=", F.lit(name), F.coalesce(dimension_value(name), F.lit("unknown"))) for name in columns)
+        return F.concat_ws(", ", *named) if columns else F.lit("everyone")
 
-    def named(column: str) -> Column:
-        return F.coalesce(F.concat(F.lit(f"{column}="), dimension_value(column)), F.lit(f"{column} unknown"))
+    def member_of(cuts: dict[str, tuple[str, ...]]) -> Column:
+        return F.create_map(*(entry for cut, columns in cuts.items() for entry in (F.lit(cut), cause(*columns))))
 
-    causes = {cut: F.concat_ws(", ", *map(named, columns)) for cut, columns in PROFILE_SUBSETS.items() if columns}
-    causes |= {"account": named("user_id"), "all": F.lit("everyone")}
-    return labelled_rows("cut", {cut: {"cause": cause} for cut, cause in causes.items()})
+    by_account = F.col("by_account")
+    sums = parts.groupingSets([[*ALERT, "user_id"], [*ALERT, *PROFILE]], *ALERT, "user_id", *PROFILE).agg(
+        (F.grouping("user_id") == 0).alias("by_account"), *(F.sum(name).alias(name) for name in PARTS)
+    )
+    memberships = F.when(by_account, member_of({"account": ("user_id",)})).otherwise(member_of(PROFILE_SUBSETS))
+    return (
+        sums.where(~by_account | (F.col("explained_share") > 0))
+        .select(*ALERT, F.explode(memberships).alias("cut", "cause"), *PARTS)
+        .groupBy(*ALERT, "cut", "cause")
+        .agg(*(F.round(F.sum(name), 9).alias(name) for name in PARTS))
+    )

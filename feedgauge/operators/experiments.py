@@ -15,7 +15,7 @@ from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import DAYS_PER_WEEK, days_between
 from feedgauge.functions.distributions import normal_two_sided
 from feedgauge.functions.labels import SLICE, labelled_rows
-from feedgauge.functions.measures import is_like, ratio, total
+from feedgauge.functions.measures import action_counts, ctr, is_like, ratio, total
 from feedgauge.functions.moments import (
     merge_sums,
     pair_sums,
@@ -24,13 +24,17 @@ from feedgauge.functions.moments import (
     residual_summary,
     summarize,
 )
-from feedgauge.operators.activity import by_slice, count_actions
+from feedgauge.operators.activity import count_actions, per_slice
 from feedgauge.operators.filters import filter_arms, filter_attributed
 from feedgauge.operators.ranking import value_block, with_preceding
 from feedgauge.operators.units import (
     EXPERIMENT,
+    FEED_METRICS,
+    LINEARIZED,
     SIDES,
     UNIT,
+    ArmPair,
+    assigned,
     compare_arms,
     each_pair,
     experiment_events,
@@ -38,14 +42,10 @@ from feedgauge.operators.units import (
     is_on,
     lead_in_periods,
     side_totals,
-    unit_metrics,
     within_periods,
 )
 from feedgauge.operators.welch import STATISTICS, TEST_COLUMNS, side_summaries, welch_ttest, with_welch
 
-LINEARIZED = "linearized_likes"
-FEED_METRICS = ("views", "likes", "ctr")
-
 # The normal quantiles of a two-sided level of 0.05 and of a power of 0.8, added.
 LEVEL_AND_POWER = 2.801585
 
@@ -88,7 +88,7 @@ def scorecard(compared: DataFrame, comparisons: DataFrame, metrics: Sequence[str
     return with_welch(listed).select(*keys, "metric", "control_ctr", *TEST_COLUMNS)
 
 
-def compare_sensitivity(units: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+def compare_sensitivity(units: DataFrame, pairs: Sequence[ArmPair]) -> DataFrame:
     """For each pair of control and treatment arm, the test on user CTR beside that on linearized likes."""
     comparisons = units.sparkSession.range(1).select(each_pair(pairs))
     return scorecard(compare_arms(units, pairs), comparisons, ("ctr", LINEARIZED))
@@ -120,8 +120,9 @@ def messaging_guardrail_test(feed: DataFrame, messages: DataFrame, experiments:
 
 def segment_effects(feed: DataFrame, control: int, treatment: int) -> DataFrame:
     """Test user CTR within each system, gender and age. A user with two systems is a unit under each."""
-    units = unit_metrics(by_slice(filter_arms(feed, (control, treatment))), by=SLICE)
-    return welch_ttest(compare_arms(units.where(F.col("views") > 0), [(control, treatment)]), "ctr", by=SLICE)
+    units = per_slice(filter_arms(assigned(feed), (control, treatment)), UNIT, *action_counts())
+    viewers = units.where(F.col("views") > 0).withColumn("ctr", ctr())
+    return welch_ttest(compare_arms(viewers, [(control, treatment)]), "ctr", by=SLICE)
 
 
 def cumulative_test(feed: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def filter_date_range(events: DataFrame, period: Period) -> DataFrame:
 
 def filter_days(events: DataFrame, days: Collection[date]) -> DataFrame:
     """The events of the listed days, of which there must be at least one."""
-    return filter_date_range(events, Period(min(days), max(days))).where(log_day(events).isin(*days))
+    listed = log_day(events).isin([relative_day(day) for day in days])
+    return filter_date_range(events, Period(min(days), max(days))).where(listed)
 
 
 def filter_trailing_days(events: DataFrame, as_of: date | datetime, days: int = DAYS_PER_WEEK) -> DataFrame:

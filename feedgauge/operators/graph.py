@@ -170,7 +170,8 @@ def treatment_spillover_hops(
     Both are null if no chain leads to the user; ``hops`` is 0 for a user who was also treated.
     """
     arm = F.col("exp_group")
-    units = Spill(filter_arms(assigned(feed), (control, treatment)).select(arm, F.col("user_id").alias("node")).distinct())
+    events = filter_arms(assigned(feed), (control, treatment))
+    units = Spill(events.select(arm, F.col("user_id").alias("node")).distinct())
     nearest = nearest_sources(_deliveries(messages).distinct(), units.rows.where(arm == treatment), finish_below)
     return (
         units.rows.where(arm == control)

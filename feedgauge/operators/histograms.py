@@ -7,25 +7,102 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import broadcast_if_small, checkpoint
 from feedgauge.functions.measures import TOLERANCE, ratio, total
-from feedgauge.operators.ranking import exact_quantiles, frequencies
-from feedgauge.operators.units import ARM_PAIR, compare_arms, compared_arms, linearize
+from feedgauge.operators.ranking import exact_quantiles
+from feedgauge.operators.units import (
+    ARM_PAIR,
+    LINEARIZED,
+    SIDES,
+    ArmPair,
+    compare_arms,
+    compared_arms,
+    is_on,
+    linearize,
+)
 
 MAX_BINS = 1000
 PVALUE_BINS = 40
 LANDMARKS = {"least": 0.0, "q25": 0.25, "q75": 0.75, "greatest": 1.0}
 
 
-def _automatic_bins() -> Column:
-    """The larger of Sturges' and Freedman and Diaconis' numbers of bins."""
-    sturges = F.log2("n") + 1
+def metric_histogram(
+    units: DataFrame, pairs: Sequence[ArmPair], metrics: Sequence[str] = ("ctr", LINEARIZED), bins: int | None = None
+) -> DataFrame:
+    """The distribution of ``users`` over each metric by arm, on bins that the two arms of a pair share.
+
+    A metric is a column of the units or ``linearized_likes``, for which the units are read twice.
+    """
+    compared = compare_arms(units, pairs)
+    if LINEARIZED in metrics:
+        compared = linearize(compared, ARM_PAIR, len(pairs))
+    by = [*ARM_PAIR, "metric"]
+    counted = checkpoint(
+        compared.unpivot([*ARM_PAIR, "exp_group"], list(metrics), "metric", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(*by, F.col("value").cast("double").alias("value"))
+        .agg(F.count("*").alias("frequency"), *(F.count_if(is_on(side)).alias(side) for side in SIDES))
+    )
+    layouts = _with_bins(exact_quantiles(counted, by, LANDMARKS), bins)
+    laid_out = counted.join(broadcast_if_small(layouts, len(pairs) * len(metrics)), by)
+    users = F.when(is_on("control"), F.col("control")).otherwise(F.col("treatment"))
+    return (
+        _count_into_bins(laid_out, by, SIDES, margin=TOLERANCE)
+        .withColumn("exp_group", compared_arms())
+        .select(*by, "exp_group", "bin", "bin_low", "bin_high", users.alias("users"))
+    )
+
+
+def pvalue_histogram(tests: DataFrame, bins: int = PVALUE_BINS) -> DataFrame:
+    """The distribution of ``replicates`` over their defined p-values; about flat if the split is fair."""
+    values = tests.unpivot([], "p_value", "statistic", "value")
+    return _replicate_histogram(values, "statistic", bins).drop("statistic")
+
+
+def bootstrap_histogram(replicates: DataFrame, bins: int | None = None) -> DataFrame:
+    """The distribution of each arm's ``replicates`` over their CTR, on bins of the arm's own."""
+    return _replicate_histogram(replicates.select("exp_group", F.col("ctr").alias("value")), "exp_group", bins)
+
+
+def _replicate_histogram(values: DataFrame, by: str, bins: int | None) -> DataFrame:
+    """The number of replicates is a parameter, so here a window over all of them is safe."""
+    whole = Window.partitionBy(by)
+    landmarks = {name: F.percentile("value", fraction).over(whole) for name, fraction in LANDMARKS.items()}
+    defined = values.where(F.col("value").isNotNull())
+    marked = defined.withColumns(landmarks | {"n": F.count("*").over(whole), "replicates": F.lit(1)})
+    return _count_into_bins(_with_bins(marked, bins), [by], ["replicates"])
+
+
+def _with_bins(marked: DataFrame, bins: int | None) -> DataFrame:
+    """Add the number of ``bins``: by default the larger of Sturges' and of Freedman and Diaconis' number."""
     spread = F.col("greatest") - F.col("least")
+    sturges = F.log2("n") + 1
     freedman_diaconis = ratio(spread * F.cbrt("n"), 2 * (F.col("q75") - F.col("q25")))
-    return F.ceil(F.round(F.least(F.greatest(sturges, freedman_diaconis), F.lit(MAX_BINS)), 11))
+    automatic = F.ceil(F.round(F.least(F.greatest(sturges, freedman_diaconis), F.lit(MAX_BINS)), 11))
+    return marked.withColumn("bins", F.when(spread > 0, automatic if bins is None else bins).otherwise(1).cast("int"))
+
+
+def _count_into_bins(values: DataFrame, by: Sequence[str], counts: Sequence[str], margin: float = 0.0) -> DataFrame:
+    """Add up the ``counts`` of each bin. Every row carries ``least``, ``greatest`` and ``bins`` of its histogram."""
+    layout, number = [*by, "least", "greatest", "bins"], F.col("bin")
+    found = F.try_element_at("filled", number)
+    return (
+        values.groupBy(*layout, _bin_of(F.col("value") + margin).alias("bin"))
+        .agg(F.struct(*(total(name).alias(name) for name in counts)).alias("sums"))
+        .groupBy(*layout)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "sums"))).alias("filled"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(1), "bins")))
+        .select(
+            *by,
+            number,
+            _edge(number - 1).alias("bin_low"),
+            _edge(number).alias("bin_high"),
+            *(F.coalesce(found[name], F.lit(0)).alias(name) for name in counts),
+        )
+    )
 
 
 def _edge(after_bin: Column) -> Column:
@@ -39,57 +116,3 @@ def _bin_of(value: Column) -> Column:
     guess = F.floor(F.least(ratio((value - least) * bins, F.col("greatest") - least), bins))
     reached = (value >= _edge(guess)).cast("int") + (value >= _edge(guess + 1)).cast("int")
     return F.least(guess + reached, bins).cast("int")
-
-
-def _count_into_bins(
-    counted: DataFrame, ranges: DataFrame, by: Sequence[str], bins: int | None, margin: float = 0.0
-) -> DataFrame:
-    """Add up ``frequencies`` per bin. ``ranges`` has the ``n`` and ``LANDMARKS`` of each histogram."""
-    wanted = _automatic_bins() if bins is None else F.lit(bins)
-    number = F.when(F.col("greatest") > F.col("least"), wanted).otherwise(1).cast("int")
-    layouts = checkpoint(ranges.select(*by, "least", "greatest", number.alias("bins")))
-    filled = counted.join(broadcast_if_small(layouts, layouts.count()), list(by))
-    empty = layouts.withColumn("bin", F.explode(F.sequence(F.lit(1), "bins")))
-    return (
-        filled.withColumn("bin", _bin_of(F.col("value") + margin))
-        .unionByName(empty, allowMissingColumns=True)
-        .groupBy(*layouts.columns, "bin")
-        .agg(total("frequency").alias("frequency"))
-        .withColumns({"bin_low": _edge(F.col("bin") - 1), "bin_high": _edge(F.col("bin"))})
-        .select(*by, "bin", "bin_low", "bin_high", "frequency")
-    )
-
-
-def metric_histogram(compared: DataFrame, metrics: Sequence[str], bins: int | None = None) -> DataFrame:
-    """The distribution of ``users`` over each metric by arm, on bins that the two arms of a pair share."""
-    shared = [*ARM_PAIR, "metric"]
-    values = compared.unpivot([*ARM_PAIR, "exp_group"], list(metrics), "metric", "value")
-    counted = checkpoint(frequencies(values, [*shared, "exp_group"]))
-    pooled = counted.groupBy(*shared, "value").agg(total("frequency").alias("frequency"))
-    ranges = exact_quantiles(pooled, shared, LANDMARKS).withColumn("exp_group", compared_arms())
-    histogram = _count_into_bins(counted, ranges, [*shared, "exp_group"], bins, margin=TOLERANCE)
-    return histogram.withColumnRenamed("frequency", "users")
-
-
-def sensitivity_histograms(units: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """``metric_histogram`` of user CTR and of linearized likes for pairs of control and treatment arm."""
-    compared = linearize(compare_arms(units, pairs), by=ARM_PAIR, comparisons=len(pairs))
-    return metric_histogram(compared, ["ctr", "linearized_likes"])
-
-
-def _replicate_histogram(replicates: DataFrame, by: str, value: str, bins: int | None) -> DataFrame:
-    """The number of replicates is a parameter, so here the built-in exact percentile is safe."""
-    counted = checkpoint(frequencies(replicates, [by], value))
-    quantiles = (F.percentile("value", at, F.col("frequency")).alias(name) for name, at in LANDMARKS.items())
-    ranges = counted.groupBy(by).agg(total("frequency").alias("n"), *quantiles)
-    return _count_into_bins(counted, ranges, [by], bins).withColumnRenamed("frequency", "replicates")
-
-
-def pvalue_histogram(tests: DataFrame, bins: int = PVALUE_BINS) -> DataFrame:
-    """The distribution of ``replicates`` over their defined p-values; about flat if the split is fair."""
-    return _replicate_histogram(tests.withColumn("chart", F.lit("p_value")), "chart", "p_value", bins).drop("chart")
-
-
-def bootstrap_histogram(replicates: DataFrame, bins: int | None = None) -> DataFrame:
-    """The distribution of each arm's ``replicates`` over their CTR, on bins of the arm's own."""
-    return _replicate_histogram(replicates, "exp_group", "ctr", bins)

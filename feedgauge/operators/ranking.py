@@ -48,14 +48,8 @@ def with_preceding(rows: DataFrame, by: Sequence[str], block: Column, order: str
     )
 
 
-def frequencies(values: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """The ``frequency`` of each non-null ``value`` per group. A value that most rows share becomes one row."""
-    present = values.where(F.col(value).isNotNull())
-    return present.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
-
-
 def exact_quantiles(counted: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """From ``frequencies``, each group's ``n`` and its linearly interpolated quantiles, by name."""
+    """Each group's ``n`` and its linearly interpolated quantiles, from the ``frequency`` of each ``value``."""
     ranked = with_preceding(counted, by, value_block("value"), "value", F.col("frequency"))
 
     def at(position: Column) -> Column:

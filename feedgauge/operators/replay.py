@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import (
     BUCKET_MINUTES,
     DAYS_PER_WEEK,
+    MINUTES_PER_DAY,
+    bucket_end,
     bucket_start,
     days_between,
     minutes_long,
     relative_day,
 )
 from feedgauge.functions.measures import action_flags, ctr, totals
-from feedgauge.operators.activity import FEED_KPIS, activity_rows, dated
-from feedgauge.operators.buckets import METRICS, bucketed, in_both_logs
+from feedgauge.operators.activity import FEED_KPIS, ROW_COUNTS, activity_rows, dated, in_both_logs
+from feedgauge.operators.buckets import METRICS, bucketed
 from feedgauge.operators.detectors import ALERT_COLUMNS, DEFAULT_TUNING, Tuning, judge_latest, raised
 
 
@@ -94,10 +96,10 @@ def replay_feed_reports(job_runs: DataFrame, feed: DataFrame) -> DataFrame:
     started = F.col("started_at")
     week = days_between(relative_day(started, -DAYS_PER_WEEK), relative_day(started, -1))
     seen = totals_as_seen(
-        dated(feed).select("date", "user_id", "received_at", F.lit(1).alias("feed_rows"), *action_flags()),
+        dated(feed).select("*", F.lit(1).alias("feed_rows"), *action_flags()),
         runs.select("due_at", "earliest.*").withColumn("date", F.explode(week)),
         period="date",
-        period_end=F.date_add("date", 1).cast("timestamp_ntz"),
+        period_end=bucket_end(minutes=MINUTES_PER_DAY),
         counts=["feed_rows", "views", "likes"],
         audiences={"users": "feed_rows"},
     )
@@ -123,8 +125,8 @@ def replay_alert_polls(
         bucketed(activity_rows(feed, messages)),
         runs.withColumn("ts", F.explode(F.sequence(since, F.col("last_closed"), step))),
         period="ts",
-        period_end=F.col("ts") + step,
-        counts=["feed_rows", "views", "likes", "messages"],
+        period_end=bucket_end(),
+        counts=ROW_COUNTS,
         audiences={"feed_users": "feed_rows", "message_users": "messages"},
     )
     kept = seen.where(in_both_logs()).withColumn("ctr", ctr())

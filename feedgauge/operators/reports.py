@@ -10,14 +10,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.labels import format_metric
-from feedgauge.operators.activity import ACTIVITY, FEED_KPIS
+from feedgauge.cluster import checkpoint_summary
+from feedgauge.functions.labels import format_metric, service_label
+from feedgauge.functions.measures import ctr, totals
+from feedgauge.operators.activity import ACTIVITY, FEED_KPIS, ROW_COUNTS, activity_rows, dated, in_both_logs
 from feedgauge.operators.calendar import last_day
 
 FEED_REPORT_TEXT = "Feed report for %s\nActive users: %s\nViews: %s\nLikes: %s\nCTR: %s"
 APP_REPORT_TEXT = "App report for %s\nActive users: %s\nViews: %s\nLikes: %s\nMessages: %s"
 
 
+class Overview:
+    """All daily figures of the reports, from one scan of some days of both logs."""
+
+    def __init__(self, feed: DataFrame, messages: DataFrame) -> None:
+        user_days = dated(activity_rows(feed, messages)).groupBy("user_id", "date").agg(*totals(ROW_COUNTS))
+        app = service_label(F.col("feed_rows") > 0, F.col("messages") > 0).alias("app")
+        segments = user_days.groupBy("date", app).agg(F.count("user_id").alias("users"), *totals(ROW_COUNTS))
+        self._segments = checkpoint_summary(segments)
+
+    def audience(self) -> DataFrame:
+        """The same as ``audience_by_service``."""
+        return self._segments.where(F.col("users") > 0).select("date", "app", "users")
+
+    def activity(self) -> DataFrame:
+        """The same as ``join_daily_activity``."""
+        return self._segments.groupBy("date").agg(*totals(ROW_COUNTS)).where(in_both_logs()).drop("feed_rows")
+
+    def feed_kpis(self) -> DataFrame:
+        """The same as ``daily_feed_kpis``."""
+        readers = self._segments.where(F.col("feed_rows") > 0)
+        return readers.groupBy("date").agg(*totals(("users", "views", "likes"))).withColumn("ctr", ctr())
+
+    def app_trend_series(self) -> DataFrame:
+        """The app report's charts."""
+        return audience_trend_series(self.audience()).unionByName(activity_trend_series(self.activity()))
+
+
 def latest_day(daily: DataFrame) -> DataFrame:
     """The row of the newest day present, which need not be yesterday."""
     return daily.orderBy(F.desc("date")).limit(1)

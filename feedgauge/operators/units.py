@@ -22,6 +22,11 @@ UNIT = ("exp_group", "user_id")
 ARM_PAIR = ("control_arm", "treatment_arm")
 EXPERIMENT = ("experiment_id", *ARM_PAIR)
 SIDES = ("control", "treatment")
+FEED_METRICS = ("views", "likes", "ctr")
+LINEARIZED = "linearized_likes"
+
+# A control arm and a treatment arm.
+ArmPair = tuple[int, int]
 
 
 def is_on(side: str) -> Column:
@@ -50,13 +55,13 @@ def user_experiment_metrics(feed: DataFrame, period: Period, arms: Iterable[int]
     return unit_metrics(events if arms is None else filter_arms(events, arms))
 
 
-def each_pair(pairs: Sequence[tuple[int, int]]) -> Column:
+def each_pair(pairs: Sequence[ArmPair]) -> Column:
     """A generator of the ``control_arm`` and ``treatment_arm`` of each listed pair."""
     listed = (F.struct(*(F.lit(arm).alias(name) for name, arm in zip(ARM_PAIR, pair))) for pair in pairs)
     return F.inline(F.array_distinct(F.array(*listed)))
 
 
-def compare_arms(units: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+def compare_arms(units: DataFrame, pairs: Sequence[ArmPair]) -> DataFrame:
     """Compared units for some pairs of control and treatment arm."""
     return units.select(each_pair(pairs), "*").where(is_on("control") | is_on("treatment"))
 

@@ -8,7 +8,6 @@ from feedgauge.cluster import scratch_location
 from feedgauge.functions.labels import SLICE
 from feedgauge.jobs.alerts import check_alerts
 from feedgauge.operators import alerts, buckets, detectors, diagnosis
-from feedgauge.operators.activity import by_slice
 from feedgauge.operators.filters import filter_closed_buckets
 from feedgauge.operators.replay import replay_alert_polls
 from feedgauge.plans.inputs import ALERT_CLOCK, DataFolder
@@ -63,7 +62,7 @@ def alert_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade on every system, gender and age by itself, for faults that the totals hide."""
-    series = buckets.metric_series(*map(by_slice, DataFolder(spark, data_dir).logs()), by=SLICE)
+    series = buckets.unpivot_metrics(buckets.slice_bucket_metrics(*DataFolder(spark, data_dir).logs()))
     return detectors.alert_cascade(series, by=(*SLICE, "metric"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.cluster import scratch_location
+from feedgauge.cluster import checkpoint, scratch_location
 from feedgauge.jobs.experiments import run_linearized_test
 from feedgauge.operators import experiments, histograms, splits, units, welch
 from feedgauge.operators.filters import filter_date_range
@@ -35,8 +35,8 @@ def linearized_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of user CTR and linearized likes by arm, on bins that each pair shares."""
-    tested = user_experiment_metrics(spark, data_dir)
-    return histograms.sensitivity_histograms(tested, TESTED_PAIRS).drop("treatment_arm")
+    tested = checkpoint(user_experiment_metrics(spark, data_dir))
+    return histograms.metric_histogram(tested, TESTED_PAIRS).drop("treatment_arm")
 
 
 def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,8 @@ METRIC_HISTOGRAM_SQL = f"""
     layouts AS (
         SELECT control_arm, treatment_arm, metric, min(value) AS low, max(value) - low AS width, count(*) AS n,
             quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,
-            if(width < 1e-12, 1, ceil(least(greatest(log2(n) + 1, if(iqr < 1e-12, 0, width * cbrt(n) / (2 * iqr))), 1000)
-                - 1e-11))::INTEGER AS bins
+            greatest(log2(n) + 1, if(iqr < 1e-12, 0, width * cbrt(n) / (2 * iqr))) AS wanted,
+            if(width < 1e-12, 1, ceil(least(wanted, 1000) - 1e-11))::INTEGER AS bins
         FROM defined GROUP BY control_arm, treatment_arm, metric
     ), edges AS (
         SELECT *, low + width * (bin - 1) / bins AS bin_low, low + width * bin / bins AS bin_high,

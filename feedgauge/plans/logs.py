@@ -31,6 +31,11 @@ def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_logs(spark, *DataFolder(spark, data_dir).log_paths)
 
 
+def logs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per day after both logs have been copied into the layout that daily jobs can prune."""
+    return jobs.store_logs_by_day(spark, *DataFolder(spark, data_dir).log_paths, scratch_location(spark, "by-day"))
+
+
 def feed_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log rewritten by event day, with repeated deliveries collapsed."""
     return jobs.compact_feed_log(spark, DataFolder(spark, data_dir).feed_path, scratch_location(spark, "compacted"))

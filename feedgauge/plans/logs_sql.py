@@ -25,6 +25,10 @@ LOG_QUALITY_AUDIT_SQL = f"""
     {audit("feed", "feed_actions", FEED_EVENT, "action IS NULL OR action NOT IN ('view', 'like')")}
     UNION ALL {audit("messages", "message_actions", MESSAGE_EVENT, "receiver_id IS NULL")}"""
 
+LOGS_BY_DAY_SQL = """
+    SELECT 'feed' AS log_name, time::DATE AS log_date, count(*) AS rows FROM feed_actions GROUP BY ALL
+    UNION ALL SELECT 'messages', time::DATE, count(*) FROM message_actions GROUP BY ALL"""
+
 FEED_LOG_COMPACTION_SQL = f"""
     SELECT {FEED_EVENT}, min(received_at) AS received_at, count(*) AS deliveries FROM feed_actions GROUP BY ALL"""
 

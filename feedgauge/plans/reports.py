@@ -31,12 +31,8 @@ def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven-day trend lines of the two reports as one chart table."""
-    feed, messages = (filter_trailing_days(log, RUN_DATE) for log in DataFolder(spark, data_dir).logs())
-    return (
-        reports.kpi_trend_series(activity.daily_feed_kpis(feed))
-        .unionByName(reports.activity_trend_series(activity.join_daily_activity(feed, messages)))
-        .unionByName(reports.audience_trend_series(audience.audience_by_service(feed, messages)))
-    )
+    week = reports.Overview(*(filter_trailing_days(log, RUN_DATE) for log in DataFolder(spark, data_dir).logs()))
+    return reports.kpi_trend_series(week.feed_kpis()).unionByName(week.app_trend_series())
 
 
 def daily_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

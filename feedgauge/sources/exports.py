@@ -76,7 +76,8 @@ def _with_json_records(lines: DataFrame) -> DataFrame:
 def _is_string_or_null(text: Column, key: str) -> Column:
     """Read as a string, any JSON value turns into its text. Where that is ambiguous, look up its real type."""
     is_word = text.rlike(r"\A[A-Za-z]") & ~text.isin("true", "false")
-    return text.isNull() | is_word | F.schema_of_variant(F.from_json("line", f"{key} variant")[key]).eqNullSafe("STRING")
+    real_type = F.schema_of_variant(F.from_json("line", f"{key} variant")[key])
+    return text.isNull() | is_word | real_type.eqNullSafe("STRING")
 
 
 def _with_typed_columns(rows: DataFrame, texts: list[Column], event: StructType) -> DataFrame:

@@ -39,7 +39,7 @@ class SliceTable:
         """Create the empty table, or check that what is there already is a slice table."""
         folder = Folder(self._spark, self._table.location)
         if days := self._table.partitions():
-            newest = self._spark.read.option("basePath", folder.location).parquet(self._day_folder(days[-1]))
+            newest = self._spark.read.option("basePath", folder.location).parquet(self._table.folder_of(days[-1]))
             check_schema(newest.schema, SLICES, folder.location)
         elif folder.holds_data():
             raise SchemaMismatch(f"{folder.location} holds data that is not partitioned by event_date")
@@ -73,7 +73,7 @@ class SliceTable:
             slices = checkpoint(slices)
             if slices.isEmpty():
                 blank = no_rows(self._spark, SLICES).drop("event_date")
-                blank.write.mode("overwrite").parquet(self._day_folder(day))
+                blank.write.mode("overwrite").parquet(self._table.folder_of(day))
         self.replace_days(slices)
 
     def upsert(self, slices: DataFrame) -> None:
@@ -83,9 +83,6 @@ class SliceTable:
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in SLICE_KEY]
         self.replace_days(same_days.join(changed, same_key, "left_anti").unionByName(changed))
 
-    def _day_folder(self, day: date | str) -> str:
-        return f"{self._table.location}/event_date={day}"
-
     def _sync_catalog(self) -> None:
         if self._name:
             self._spark.catalog.recoverPartitions(self._name)

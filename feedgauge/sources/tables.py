@@ -34,9 +34,17 @@ class PartitionedTable:
         self.schema = schema
         self.partition_by = partition_by
 
-    def partitions(self) -> list[str]:
-        """The stored values of the first partition column, as text."""
-        return Folder(self.spark, self.location).partition_values(self.partition_by[0])
+    def partitions(self, holding: object = None) -> list[str]:
+        """The stored values of the first partition column as text: all, or those ``holding`` one of the second."""
+        values = Folder(self.spark, self.location).partition_values(self.partition_by[0])
+        if holding is None:
+            return values
+        inner = f"{self.partition_by[1]}={holding}"
+        return [value for value in values if Folder(self.spark, f"{self.folder_of(value)}/{inner}").exists()]
+
+    def folder_of(self, value: object) -> str:
+        """Where the rows with one value of the first partition column lie."""
+        return f"{self.location}/{self.partition_by[0]}={value}"
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
@@ -49,7 +57,7 @@ class PartitionedTable:
         stored = sorted(set(map(str, values)).intersection(self.partitions()))
         if not stored:
             return no_rows(self.spark, self.schema)
-        return self._load([f"{self.location}/{self.partition_by[0]}={value}" for value in stored])
+        return self._load([self.folder_of(value) for value in stored])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave the others alone.
@@ -76,6 +84,13 @@ class PartitionedTable:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
 
 
+class LandingTable(PartitionedTable):
+    """A table for rows in their order of arrival, of which a task holds few days. They need no shuffle."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 class EventTable(PartitionedTable):
     """A table that grows with the logs. Adaptive execution splits each partition into even files."""
 

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.clock import event_day
 from feedgauge.operators.attribution import READER, attribute_likes, reactions
-from feedgauge.operators.calendar import distinct_days
 from feedgauge.sources.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
-from feedgauge.sources.tables import EventTable
+from feedgauge.sources.tables import EventTable, LandingTable
 from feedgauge.streaming.runtime import BATCH_ID, FileStreams, with_batch_id
 
 LIKES = columns(
@@ -34,13 +33,13 @@ def start_like_attribution(
     kept in a table by day instead, and a micro-batch matches again only the users and posts that it names.
     A day missing from the result, because it is new or a write was cut short, is matched whole.
     """
-    state = EventTable(spark, f"{target}/state", REACTIONS, "date", BATCH_ID)
+    state = LandingTable(spark, f"{target}/state", REACTIONS, "date", BATCH_ID)
     likes = like_table(spark, target)
     keys = ["date", *READER]
 
     def rematch(arrived: DataFrame, batch_id: int) -> None:
-        state.replace_partitions(with_batch_id(arrived.distinct(), batch_id))
-        days = {str(day) for day in distinct_days(arrived, "date")}
+        state.replace_partitions(with_batch_id(arrived, batch_id))
+        days = set(state.partitions(holding=batch_id))
         stored = days.intersection(likes.partitions())
         readers = arrived.select(*keys).distinct()
         named = state.read_partitions(stored).join(readers, keys, "left_semi")

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.clock import BUCKET_MINUTES, as_instant, bucket_start, minutes_long, moment
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.activity import ROW_COUNTS, activity_rows
+from feedgauge.operators.activity import ROW_COUNTS, activity_rows, in_both_logs
 from feedgauge.operators.alerts import DASHBOARD, alert_messages
-from feedgauge.operators.buckets import METRICS, in_both_logs, unpivot_metrics
+from feedgauge.operators.buckets import METRICS, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
 from feedgauge.sources.outbox import Outbox, recipient
 from feedgauge.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
@@ -22,6 +22,7 @@ from feedgauge.streaming.runtime import BATCH_ID, FileStreams, cached, with_batc
 
 LATENESS_MINUTES = 15
 LIVE_ALERT = "live_alert"
+NO_DELAY = "0 seconds"
 NEVER = date(9999, 1, 1)
 WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
@@ -32,38 +33,34 @@ ALERTS = columns(
 
 
 def closed_buckets(
-    feed: DataFrame, messages: DataFrame, lateness: int = LATENESS_MINUTES, landing_delay: str = "0 seconds"
+    feed: DataFrame,
+    messages: DataFrame,
+    lateness: int = LATENESS_MINUTES,
+    landing_delay: str = NO_DELAY,
+    in_step: bool = True,
 ) -> DataFrame:
     """A stream of each bucket's metrics, emitted once, when it closes ``lateness`` minutes after its end.
 
     Whether a row is too late is read from its own ``received_at``, so it does not depend on the batching.
-    Device clocks can run ahead, so buckets are closed by the collector's clock: Spark goes by the lower of
-    two watermarks, and the second one here follows the ``received_at`` of all rows. ``landing_delay`` holds
-    it back for files that land out of order.
+    Device clocks can run ahead, so buckets are closed by the collector's clock: Spark goes by the lowest of
+    a query's watermarks, and one here follows the ``received_at`` of all rows. If the logs are not read
+    ``in_step``, each has such a clock and the slower one counts. ``landing_delay`` holds the clocks back
+    for files that land out of order.
 
     State is one row per open bucket and user, so no state row grows with a bucket's audience.
     """
     if feed.sparkSession.conf.get(WATERMARK_POLICY) != "min":
         raise ValueError(f"closing buckets needs the default {WATERMARK_POLICY}, min")
     events = activity_rows(feed, messages)
-    received, closes_at = F.col("received_at"), F.col("ts") + minutes_long(BUCKET_MINUTES + lateness)
-    in_time = F.col("time").isNotNull() & (received < closes_at)
-    # Rows that do not count are blanked into one group that never closes. Dropping them would let the first
-    # watermark lag behind the clock after a restart that brings only such rows.
-    pending = events.withColumn("ts", bucket_start(F.coalesce("time", received))).select(
-        as_instant(F.when(in_time, closes_at).otherwise(moment(NEVER))).alias("closes_at"),
-        *(F.when(in_time, F.col(name)).alias(name) for name in ("ts", "user_id", *ROW_COUNTS)),
-    )
-    clock = events.select(as_instant(received).alias("clock")).withWatermark("clock", landing_delay)
-    clock_without_rows = clock.where(F.col("clock").isNull()).drop("clock")
+    pending = _pending(events, lateness).withWatermark("closes_at", NO_DELAY)
+    for log in [events] if in_step else [feed, messages]:
+        pending = pending.unionByName(_collector_clock(log, landing_delay), allowMissingColumns=True)
 
     def users(count: str) -> Column:
         return F.count(F.when(F.col(count) > 0, F.col("user_id")))
 
     return (
-        pending.withWatermark("closes_at", "0 seconds")
-        .unionByName(clock_without_rows, allowMissingColumns=True)
-        .groupBy("closes_at", "ts", "user_id")
+        pending.groupBy("closes_at", "ts", "user_id")
         .agg(*totals(ROW_COUNTS))
         .groupBy("closes_at", "ts")
         .agg(users("feed_rows").alias("feed_users"), users("messages").alias("message_users"), *totals(ROW_COUNTS))
@@ -73,6 +70,26 @@ def closed_buckets(
     )
 
 
+def _pending(events: DataFrame, lateness: int) -> DataFrame:
+    """Each row with the instant at which its bucket closes.
+
+    Late and undated rows are blanked into one group that never closes. Dropping them would let the watermark
+    on ``closes_at`` lag behind the clock after a restart that brings only such rows.
+    """
+    received, closes_at = F.col("received_at"), F.col("ts") + minutes_long(BUCKET_MINUTES + lateness)
+    in_time = F.col("time").isNotNull() & (received < closes_at)
+    return events.withColumn("ts", bucket_start(F.coalesce("time", received))).select(
+        as_instant(F.when(in_time, closes_at).otherwise(moment(NEVER))).alias("closes_at"),
+        *(F.when(in_time, F.col(name)).alias(name) for name in ("ts", "user_id", *ROW_COUNTS)),
+    )
+
+
+def _collector_clock(log: DataFrame, delay: str) -> DataFrame:
+    """A stream that moves a watermark to the latest ``received_at`` and passes no rows on."""
+    ticks = log.select(as_instant(F.col("received_at")).alias("clock")).withWatermark("clock", delay)
+    return ticks.where(F.col("clock").isNull()).drop("clock")
+
+
 def bucket_table(spark: SparkSession, target: str) -> PartitionedTable:
     """The closed buckets, by the micro-batch that closed them."""
     return PartitionedTable(spark, f"{target}/buckets", BUCKETS, BATCH_ID)
@@ -89,10 +106,12 @@ def start_bucket_metrics(
     messages: str,
     target: str,
     interval: str | None = None,
-    landing_delay: str = "0 seconds",
+    files_per_batch: int | None = None,
+    landing_delay: str = NO_DELAY,
 ) -> StreamingQuery:
     """Append each closed bucket once to ``bucket_table``."""
-    return _start(FileStreams(spark, target, interval), feed, messages, landing_delay, lambda batch_id: None)
+    streams = FileStreams(spark, target, interval, files_per_batch)
+    return _start(streams, feed, messages, landing_delay, after_storing=lambda batch_id: None)
 
 
 def start_alerts(
@@ -104,7 +123,8 @@ def start_alerts(
     chat: str | None = None,
     dashboard: str = DASHBOARD,
     interval: str | None = None,
-    landing_delay: str = "0 seconds",
+    files_per_batch: int | None = None,
+    landing_delay: str = NO_DELAY,
     tuning: Tuning = DEFAULT_TUNING,
 ) -> StreamingQuery:
     """Judge each bucket as it closes, and store every alert once, in ``alert_table`` and in the outbox."""
@@ -121,18 +141,20 @@ def start_alerts(
             addressed = alert_messages(new, dashboard).withColumn("recipient", recipient(chat))
             texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), addressed)
 
-    return _start(FileStreams(spark, target, interval), feed, messages, landing_delay, judge_closed)
+    streams = FileStreams(spark, target, interval, files_per_batch)
+    return _start(streams, feed, messages, landing_delay, after_storing=judge_closed)
 
 
 def _start(
     streams: FileStreams, feed: str, messages: str, landing_delay: str, after_storing: Callable[[int], None]
 ) -> StreamingQuery:
-    """Each trigger takes all files that have landed; a limit per log would let one log run ahead."""
+    """A limit on the files per batch keeps the state small on a long backlog, but lets one log run ahead."""
     table = bucket_table(streams.spark, streams.target)
 
     def store(buckets: DataFrame, batch_id: int) -> None:
         table.replace_partitions(with_batch_id(buckets, batch_id))
         after_storing(batch_id)
 
-    stream = closed_buckets(streams.feed(feed), streams.messages(messages), landing_delay=landing_delay)
-    return streams.start(stream, store)
+    logs = streams.feed(feed), streams.messages(messages)
+    in_step = streams.files_per_batch is None
+    return streams.start(closed_buckets(*logs, landing_delay=landing_delay, in_step=in_step), store)

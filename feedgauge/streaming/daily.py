@@ -19,7 +19,7 @@ from feedgauge.operators.slices import slices_from_tallies
 from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from feedgauge.sources.slice_table import create_slice_table
 from feedgauge.sources.tables import EventTable, PartitionedTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, before_batch, cached, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, FileStreams, before_batch, with_batch_id
 
 KPIS = columns(date=DATE, users=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE)
 
@@ -78,10 +78,10 @@ def start_daily_slices(
     slices = create_slice_table(spark, table)
 
     def upsert_days(tallies: DataFrame, batch_id: int) -> None:
-        with cached(tallies.groupBy(*USER_PROFILE_DAY, "receiver_id").agg(*totals(ACTIVITY))) as gains:
-            days = distinct_days(gains, "event_date")
-            state.replace_partitions(with_batch_id(gains, batch_id))
-        known, is_message = state.read_partitions(days), F.col("user_id").isNotNull()
+        gains = tallies.groupBy(*USER_PROFILE_DAY, "receiver_id").agg(*totals(ACTIVITY))
+        state.replace_partitions(with_batch_id(gains, batch_id))
+        known = state.read_partitions(state.partitions(holding=batch_id))
+        is_message = F.col("user_id").isNotNull()
         slices.replace_days(slices_from_tallies(known.where(~is_message), known.where(is_message)))
 
     streams = FileStreams(spark, target, interval, files_per_batch)

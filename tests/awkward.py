@@ -93,7 +93,8 @@ def _feed(chance):
 
 def _messages(chance):
     receivers = [*USERS, *[HOT_USER] * 30, 1000, 1001]
-    return _redelivered(chance, [message_row(receiver_id=chance.choice(receivers), **_event(chance)) for _ in range(3000)])
+    rows = [message_row(receiver_id=chance.choice(receivers), **_event(chance)) for _ in range(3000)]
+    return _redelivered(chance, rows)
 
 
 def _job_runs(chance):

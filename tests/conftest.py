@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
@@ -48,7 +49,7 @@ def awkward(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)

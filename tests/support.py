@@ -119,8 +119,12 @@ def assert_same_rows(actual, expected):
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(tuples(actual), tuples(expected)):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
+    doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    actual, expected = (side.sort_by([(f.name, "ascending") for f in doubles_last]) for side in (actual, expected))
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for at, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _close(*pair), f"{records(actual.slice(at, 1))} != {records(expected.slice(at, 1))}"
 
 
 def _close(found, wanted):

@@ -142,9 +142,9 @@ def test_root_causes_name_what_was_planted(spark):
         for user in range(60):
             profile = {"os": ["iOS", "Android", "Web"][user % 3], "gender": user % 2, "age": 20 + user % 5}
             likes = 0 if at == 30 and profile["os"] == "iOS" and profile["gender"] == 1 else 1
-            views = 8 if at == 40 else 4
+            actions = ["view"] * (8 if at == 40 else 4) + ["like"] * likes
             if not (at == 20 and profile["os"] == "Web"):
-                feed += [feed_row(user, action, bucket(at), **profile) for action in ["view"] * views + ["like"] * likes]
+                feed += [feed_row(user, action, bucket(at), **profile) for action in actions]
             messages.append(message_row(user, 1, bucket(at), **profile))
     causes = alert_root_causes(feed_frame(spark, feed), message_frame(spark, messages))
     assert sorted(tuples(causes, "ts", "metric", "cause", "contribution")) == [

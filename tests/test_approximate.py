@@ -46,19 +46,22 @@ def test_daily_users(spark, data_dir):
         SELECT time::DATE AS date, dimension, dimension_value, count(DISTINCT user_id) AS users, count(*) AS actions
         FROM ({slices}) WHERE {common_sql.ATTRIBUTED} GROUP BY ALL"""
     keys = ["date", "dimension", "dimension_value"]
-    assert_estimates(queries.approx_daily_users(spark, data_dir), run_sql(data_dir, exact), keys, ["users"], ["actions"])
+    found = queries.approx_daily_users(spark, data_dir)
+    assert_estimates(found, run_sql(data_dir, exact), keys, ["users"], ["actions"])
 
 
 def test_user_contacts(spark, data_dir):
     one_profile = "(SELECT * REPLACE (0 AS os, 0 AS gender, 0 AS age) FROM main.message_actions)"
     exact = run_sql(data_dir, f"WITH message_actions AS {one_profile} {engagement_sql.USER_MESSAGE_DAILY_SQL}")
     estimated, counted = ["users_sent", "users_received"], ["messages_sent", "messages_received"]
-    assert_estimates(queries.approx_user_contacts(spark, data_dir), exact, ["event_date", "user_id"], estimated, counted)
+    found = queries.approx_user_contacts(spark, data_dir)
+    assert_estimates(found, exact, ["event_date", "user_id"], estimated, counted)
 
 
 def test_rolling_users(spark, data_dir):
     exact = run_sql(data_dir, reports_sql.EXACT_ROLLING_USERS)
-    assert_estimates(queries.approx_rolling_users(spark, data_dir), exact, ["service", "window_days", "date"], ["users"])
+    found = queries.approx_rolling_users(spark, data_dir)
+    assert_estimates(found, exact, ["service", "window_days", "date"], ["users"])
 
 
 def test_audience_overlap(spark, data_dir):

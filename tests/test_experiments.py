@@ -15,9 +15,9 @@ from feedgauge.sources.schemas import DOUBLE, EXPERIMENTS, INT, STRING, columns
 from tests.support import assert_same_rows, feed_frame, feed_row, frame, log_paths, run_sql, tuples, unit_frame
 
 
-def compared_values(spark, control, treatment):
+def scored_units(spark, control, treatment):
     rows = [(arm, value) for arm, values in ((1, control), (2, treatment)) for value in values]
-    return units.compare_arms(frame(spark, rows, columns(exp_group=INT, score=DOUBLE)), [(1, 2)])
+    return frame(spark, rows, columns(exp_group=INT, score=DOUBLE))
 
 
 @pytest.mark.parametrize(
@@ -31,7 +31,8 @@ def compared_values(spark, control, treatment):
     ],
 )
 def test_welch(spark, control, treatment, expected):
-    (found,) = tuples(welch.welch_ttest(compared_values(spark, control, treatment), "score"))
+    compared = units.compare_arms(scored_units(spark, control, treatment), [(1, 2)])
+    (found,) = tuples(welch.welch_ttest(compared, "score"))
     assert found == pytest.approx(expected, abs=1e-6)
 
 
@@ -62,8 +63,9 @@ def test_exact_quantiles_match_numpy(spark):
         "tied": [chance.choice([0.0, -0.0, 0.0, 0.5, 1.0]) for _ in range(1002)],
         "single": [7.0],
     }
-    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    counted = ranking.frequencies(frame(spark, rows, columns(name=STRING, value=DOUBLE)), ["name"])
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    values = frame(spark, rows, columns(name=STRING, value=DOUBLE))
+    counted = values.groupBy("name", "value").agg(F.count("*").alias("frequency"))
     fractions = {"a": 0.0, "b": 0.25, "c": 0.601, "d": 1.0}
     for name, n, *found in tuples(ranking.exact_quantiles(counted, ["name"], fractions)):
         assert (n, found) == (len(groups[name]), pytest.approx(np.quantile(groups[name], list(fractions.values()))))
@@ -79,7 +81,7 @@ def test_bins_include_their_start_and_the_last_one_its_end(spark, values, counts
 
 
 def test_an_arm_without_values_gets_empty_bins_and_an_outlier_not_too_many(spark):
-    histogram = histograms.metric_histogram(compared_values(spark, [*range(20), 1e9], []), ["score"])
+    histogram = histograms.metric_histogram(scored_units(spark, [*range(20), 1e9], []), [(1, 2)], ["score"])
     assert tuples(histogram.groupBy("exp_group").agg(F.count("*"), F.sum("users"))) == [(1, 1000, 21), (2, 1000, 0)]
 
 

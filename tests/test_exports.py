@@ -23,7 +23,10 @@ ODD_TEXTS = [
     *("2022-03-13 02:30:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"),
     *("like", "Like", "true", "{}", '"view"', "Télé \U0001f4f1"),
 ]
-ODD_JSON = ["null", "true", "1.0", "1e2", "1e999", "-0", "01", "NaN", "[]", "[1]", "{}", '{"a":1,"a":2}', "'x'", "9" * 50, '"\\u0031"']
+ODD_JSON = [
+    *("null", "true", "1.0", "1e2", "1e999", "-0", "01", "NaN", "9" * 50),
+    *("[]", "[1]", "{}", '{"a":1,"a":2}', "'x'", '"\\u0031"'),
+]
 
 
 def feed_lines():
@@ -118,8 +121,9 @@ def test_text_files_are_loaded_once_into_a_log_that_jobs_can_read(spark, tmp_pat
     assert [load_feed_export(spark, str(landing), target, text=True).count() for _ in range(2)] == [3, 3]
     (landing / "second.tsv").write_text(good.replace("11-16", "11-17"))
     assert load_feed_export(spark, str(landing), target, text=True).count() == 4
-    assert [day.day for (day,) in tuples(scan_feed_actions(spark, f"{target}/log"), "log_date")] == [16, 16, 17]
-    (rejected,) = records(spark.read.parquet(f"{target}/quarantine"))
+    log = scan_feed_actions(spark, f"{target}/lines/to=log")
+    assert [day.day for (day,) in tuples(log, "log_date")] == [16, 16, 17]
+    (rejected,) = records(spark.read.parquet(f"{target}/lines/to=quarantine"))
     assert (rejected["line"], rejected["reason"]) == ("broken", "shape")
     assert rejected["source_file"].endswith("first.tsv")
 

@@ -8,12 +8,12 @@ import pytest
 
 from feedgauge.operators.graph import message_circles, treatment_spillover_hops
 from feedgauge.plans import models as queries
-from feedgauge.plans.inputs import TEST_WEEK
-from tests.support import feed_frame, feed_row, message_frame, message_row, read_rows, tuples
+from feedgauge.plans.common_sql import TEST_WEEK
+from tests.support import feed_frame, feed_row, message_frame, message_row, read_rows, records, run_sql, tuples
 
 
 def edges_of(messages):
-    return {(row["user_id"], row["receiver_id"]) for row in messages if None not in (row["user_id"], row["receiver_id"])}
+    return {edge for row in messages if None not in (edge := (row["user_id"], row["receiver_id"]))}
 
 
 def search(edges, sources):
@@ -62,10 +62,8 @@ def test_circles_with_a_long_chain_a_hub_and_huge_ids(spark, finish_below):
 
 
 def test_hops_in_the_logs(spark, data_dir):
-    feed, messages = (
-        [row for row in read_rows(data_dir, table) if row["time"] and TEST_WEEK.first <= row["time"].date() <= TEST_WEEK.last]
-        for table in ("feed_actions", "message_actions")
-    )
+    logs = ("feed_actions", "message_actions")
+    feed, messages = (records(run_sql(data_dir, f"SELECT * FROM {log} WHERE {TEST_WEEK}")) for log in logs)
     assert sorted(tuples(queries.treatment_spillover_hops(spark, data_dir))) == expected_hops(feed, messages)
 
 

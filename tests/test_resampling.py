@@ -40,8 +40,8 @@ def arms_of(spark, first, second):
 
 def test_every_pair_of_subsets_is_equally_likely(spark):
     """Two of five are drawn by rejecting repeats, and two of three by shuffling."""
-    replicates = 9000
-    drawn = members(subsampling.repeated_subsamples(subsampling.population(arms_of(spark, 5, 3), (2, 3)), 2, replicates))
+    source, replicates = subsampling.population(arms_of(spark, 5, 3), (2, 3)), 9000
+    drawn = members(subsampling.repeated_subsamples(source, 2, replicates))
     outcomes = Counter((*drawn[2, replicate], *drawn[3, replicate]) for replicate in range(1, replicates + 1))
     assert set(outcomes) == {(*a, *b) for a in combinations(range(5), 2) for b in combinations(range(3), 2)}
     expected = replicates / 30

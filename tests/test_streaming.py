@@ -88,6 +88,16 @@ def test_only_the_collector_clock_closes_a_bucket(spark, landing):
     assert emitted_after(feed=[feed_row(3, received_at=minutes(30))]) == [(NOON, 2, 3, 1)]
 
 
+def test_a_log_that_runs_ahead_in_small_batches_closes_nothing_early(spark, landing):
+    landing.deliver(messages=[message_row(1, 2, minutes(15 * step)) for step in range(8)])
+    for step in range(4):
+        landing.deliver(feed=[feed_row(1, time=minutes(15 * step))])
+    query = buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, files_per_batch=1)
+    query.awaitTermination()
+    closed = buckets.bucket_table(spark, landing.target).read()
+    assert tuples(closed, "ts", "views", "messages") == [(NOON, 1, 1), (minutes(15), 1, 1)]
+
+
 def test_daily_slices(spark, awkward, landing):
     table = f"{landing.target}/slices"
 
@@ -120,8 +130,10 @@ def test_a_running_stream_rewrites_only_the_days_that_changed(spark, landing, tm
 
 
 def test_experiment_monitor(spark, awkward, landing):
+    registry = f"{awkward}/experiments.parquet"
+
     def start():
-        return experiments.start_experiment_monitor(spark, landing.feed, f"{awkward}/experiments.parquet", landing.target)
+        return experiments.start_experiment_monitor(spark, landing.feed, registry, landing.target)
 
     landing.replay(awkward, start, stops=(1,))
     standings = experiments.standings_table(spark, landing.target).read()
