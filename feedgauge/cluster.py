@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.sources.folders import Folder
+from feedgauge.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,9 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    return ScratchFolder(spark, f"{shared_folder(spark).rstrip('/')}/feedgauge", label)
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/feedgauge/{label}-{uuid.uuid4().hex}"
+    return _scratch_folder(spark, label).location
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ class Spill:
 
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        self._folder = Folder(spark, scratch_location(spark, "spill"))
+        self._folder = _scratch_folder(spark, "spill")
         rows.write.parquet(self._folder.location)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
         self.count = self.rows.count()

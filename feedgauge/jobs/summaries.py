@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,35 +30,27 @@ class TotalsTable:
     change in one step. Old versions are left for the storage's retention rules to expire.
     """
 
-    VERSION = "received_before"
-    LABEL = "%Y%m%dT%H%M%S.%f"
+    VERSION = "version"
+    MOMENT = "%Y%m%dT%H%M%S.%f"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location
 
-    def received_before(self) -> datetime | None:
-        """How far the newest complete version reaches; ``None`` before the first load."""
-        for label in reversed(Folder(self._spark, self._location).partition_values(self.VERSION)):
-            reach = datetime.strptime(label, self.LABEL)
-            if Folder(self._spark, f"{self._version(reach)}/_SUCCESS").exists():
-                return reach
-        return None
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        reach = self.received_before()
-        if reach is None:
-            return no_rows(self._spark, UNIT_TOTALS)
-        return self._spark.read.schema(UNIT_TOTALS).parquet(self._version(reach))
+    def current(self) -> tuple[DataFrame, datetime]:
+        """The totals of the newest complete version, and the moment that they reach to."""
+        for version in reversed(Folder(self._spark, self._location).partition_values(self.VERSION)):
+            folder = f"{self._location}/{self.VERSION}={version}"
+            if Folder(self._spark, f"{folder}/_SUCCESS").exists():
+                reach = datetime.strptime(version.partition("-")[0], self.MOMENT)
+                return self._spark.read.schema(UNIT_TOTALS).parquet(folder), reach
+        return no_rows(self._spark, UNIT_TOTALS), datetime.min
 
     def commit(self, totals: DataFrame, received_before: datetime) -> None:
-        """Add a version, in place of whatever an interrupted attempt at it left."""
+        """Add a version. Every attempt gets a folder of its own, so nothing is ever written over."""
+        version = f"{received_before.strftime(self.MOMENT)}-{uuid.uuid4().hex}"
         writer = totals.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._version(received_before))
-
-    def _version(self, reach: datetime) -> str:
-        return f"{self._location}/{self.VERSION}={reach.strftime(self.LABEL)}"
+        writer.parquet(f"{self._location}/{self.VERSION}={version}")
 
 
 def merge_user_totals(
@@ -68,16 +61,18 @@ def merge_user_totals(
     The batch ends at ``received_before``, or else with the newest arrival. No more rows received before
     that end may turn up afterwards. The first call is the initial load, and a replayed call changes nothing.
     """
-    totals, arrivals, received = TotalsTable(spark, table), scan_feed_actions(spark, feed), F.col("received_at")
-    reached = totals.received_before() or datetime.min
-    arrivals = arrivals.where(received >= moment(reached))
+    totals, received = TotalsTable(spark, table), F.col("received_at")
+    known, reached = totals.current()
+    arrivals = scan_feed_actions(spark, feed).where(received >= moment(reached))
     if received_before is None:
         (newest,) = arrivals.select(F.max(received)).first()
         received_before = newest + timedelta.resolution if newest else reached
-    if received_before > reached:
-        batch = unit_tallies(arrivals.where(received < moment(received_before)))
-        totals.commit(merge_unit_totals(totals.read().drop("ctr").unionByName(batch)), received_before)
-    return totals.read()
+    if received_before <= reached:
+        return known
+    batch = unit_tallies(arrivals.where(received < moment(received_before)))
+    totals.commit(merge_unit_totals(known.drop("ctr").unionByName(batch)), received_before)
+    merged, _ = totals.current()
+    return merged
 
 
 def store_audience_sketches(

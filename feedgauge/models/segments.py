@@ -26,6 +26,9 @@ from feedgauge.operators.welch import SIGNIFICANCE, with_holm, with_welch
 
 SEED = 7
 
+# What a further condition must add to the t statistic to be worth a longer rule.
+CONDITION_COST = 1.0
+
 # Where the numeric traits are cut. Earlier behaviour is that of the week before the experiment.
 THRESHOLDS = {
     "age": (20, 25, 35),
@@ -49,17 +52,18 @@ def harmed_segment_search(
     """Per experiment, the rules of up to two conditions under which user CTR falls or rises most clearly.
 
     Rules are ranked by Welch's t on the search half, where they need ``min_users`` on each side. A rule
-    must not be weaker than a shorter one that it refines, so an effect on all users comes out as ``everyone``.
+    must clearly beat the shorter ones that it refines, so an effect on all users comes out as ``everyone``.
     The best of so many effects is bound to be exaggerated. The holdout half therefore gives an unbiased
     ``holdout_effect``, and a rule is ``confirmed`` if that has the same sign and survives Holm's correction.
     """
     half = F.when(seeded_uniform(seed, "user_id") < 0.5, "search").otherwise("holdout")
     tests = _rule_tests(_described_units(feed, messages, experiments).withColumn("half", half))
     search, holdout = map(F.col, HALVES)
+    conditions = F.size(F.array_compact(F.array("first", "second")))
     candidates = (
         tests.where((search["smaller_side"] >= min_users) & (search["t"] != 0))
         .withColumn("direction", F.when(search["t"] < 0, "harmed").otherwise("helped"))
-        .withColumn("strength", F.abs(search["t"]))
+        .withColumn("strength", F.abs(search["t"]) - CONDITION_COST * conditions)
         .withColumn("rule", F.concat_ws(" and ", F.coalesce("first", F.lit("everyone")), "second"))
     )
     ranking = Window.partitionBy(*FINDING).orderBy(F.desc("strength"), F.length("rule"), "rule")

@@ -15,6 +15,10 @@ from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
 ALERT = ("metric", "ts")
 SHARES = ("explained_share", "usual_share")
 PARTS = ("contribution", *SHARES)
+STANDARD_ERRORS = 2
+
+# Parts are kept to twelve decimals, so that the order of a sum cannot tell equal ones apart.
+RESOLUTION = 1e12
 
 
 def alert_drilldown(
@@ -46,39 +50,49 @@ def alert_drilldown(
 
 
 def alert_root_causes(
-    feed: DataFrame,
-    messages: DataFrame,
-    coverage: float = 0.8,
-    excess: float = 0.2,
-    max_causes: int = 5,
-    tuning: Tuning = DEFAULT_TUNING,
+    feed: DataFrame, messages: DataFrame, coverage: float = 0.8, excess: float = 0.2, tuning: Tuning = DEFAULT_TUNING
 ) -> DataFrame:
     """For each alert, the smallest set of accounts or of profile combinations that explains it.
 
     The change from the baseline is divided among the members of each ``cut``: the accounts, or the values
     of some profile columns. A set explains the alert if it makes up ``coverage`` of the change, and
     ``excess`` more than its share of the baseline's traffic, so that being large does not suffice. The
-    fewest members win, then the narrowest. A change that takes more than ``max_causes`` members in every
-    cut is a broad one, and is put down to cut ``all``.
+    fewest members win, then the narrowest. A change that no set explains is a broad one, and is put down
+    to cut ``all``.
 
-    There is a row per cause, largest first. ``explained_share`` and ``usual_share`` add up along ``place``.
+    There is a row per ``cause``, with its ``contribution`` to the change, that as ``explained_share``, and
+    its ``usual_share`` of the traffic. Causes that moved alike share a ``place`` and are taken together.
     """
     wide = checkpoint(join_bucket_metrics(feed, messages))
     views = wide.select(F.col("ts").alias("bucket"), F.col("views").alias("bucket_views"))
     compared = checkpoint(_compared_buckets(raised(judge(unpivot_metrics(wide), tuning))).join(views, "bucket"))
-    members = _members(_contributions(feed, messages, broadcast_if_small(compared, compared.count())))
+    members = checkpoint(_members(_contributions(feed, messages, broadcast_if_small(compared, compared.count()))))
+    chosen = checkpoint(_smallest_explanations(members, coverage, excess))
+    causes = members.join(broadcast_if_small(chosen, chosen.count()), ["tier", *ALERT, "cut"])
+    return causes.select(*ALERT, "cut", "place", "cause", *PARTS)
+
+
+def _smallest_explanations(members: DataFrame, coverage: float, excess: float) -> DataFrame:
+    """The ``tier`` and ``place`` of the causes. Only tiers are ranked, never a bucket's accounts themselves.
 
-    explained, usual, place, cut = map(F.col, (*SHARES, "place", "cut"))
-    ranking = Window.partitionBy(*ALERT, cut).orderBy(explained.desc(), usual, "cause")
+    Accounts come and go between any two buckets, and enough of those who came would add up to any rise.
+    An account is therefore a suspect only if it moved further than every account that moved the other way.
+    """
+    explained, usual, size, cut = map(F.col, (*SHARES, "size", "cut"))
+    in_cut = Window.partitionBy(*ALERT, cut)
+    so_far = in_cut.orderBy(explained.desc(), usual)
+    of_set = {name: F.sum(F.col(name) * size).over(so_far) for name in SHARES} | {"size": F.sum(size).over(so_far)}
     explains = (explained > coverage - TOLERANCE) & (F.least(explained, F.lit(1.0)) - usual > excess - TOLERANCE)
-    candidate = F.when(explains | (cut == "all"), F.struct(cut == "all", place, usual, cut))
+    candidate = F.when(explains | (cut == "all"), F.struct(cut == "all", size, usual, cut))
     return (
-        members.withColumn("place", F.row_number().over(ranking))
-        .where(place <= max_causes)
-        .withColumns({name: F.sum(name).over(ranking) for name in SHARES})
+        members.groupBy(*ALERT, cut, "tier", *SHARES)
+        .agg(F.count("*").alias("size"))
+        .withColumn("turnover", F.greatest(-F.min(explained).over(in_cut), F.lit(0.0)))
+        .where((cut != "account") | (explained > F.col("turnover")))
+        .withColumns(of_set | {"place": of_set["size"] - size + 1})
         .withColumn("best", F.min(candidate).over(Window.partitionBy(*ALERT)))
-        .where((cut == F.col("best.cut")) & (place <= F.col("best.place")))
-        .select(*ALERT, cut, place, "cause", *PARTS)
+        .where((cut == F.col("best.cut")) & (size <= F.col("best.size")))
+        .select(*ALERT, cut, "tier", "place")
     )
 
 
@@ -119,7 +133,12 @@ def _contributions(feed: DataFrame, messages: DataFrame, compared: DataFrame) ->
 
 
 def _members(parts: DataFrame) -> DataFrame:
-    """The ``PARTS`` of each alert per ``cut`` and ``cause``, a name such as ``os=iOS, age=25``."""
+    """The ``PARTS`` of each alert per ``cut`` and ``cause``, a name such as ``os=iOS, age=25``.
+
+    By chance some profiles always move more than others. One is kept only if its share of the change exceeds
+    its usual share by more than the variation between its users accounts for. Members with the same shares
+    are in one ``tier``.
+    """
 
     def cause(*columns: str) -> Column:
         named = (F.concat_ws("=", F.lit(name), F.coalesce(dimension_value(name), F.lit("unknown"))) for name in columns)
@@ -128,14 +147,17 @@ def _members(parts: DataFrame) -> DataFrame:
     def member_of(cuts: dict[str, tuple[str, ...]]) -> Column:
         return F.create_map(*(entry for cut, columns in cuts.items() for entry in (F.lit(cut), cause(*columns))))
 
-    by_account = F.col("by_account")
+    surplus = F.col("explained_share") - F.col("usual_share")
     sums = parts.groupingSets([[*ALERT, "user_id"], [*ALERT, *PROFILE]], *ALERT, "user_id", *PROFILE).agg(
-        (F.grouping("user_id") == 0).alias("by_account"), *(F.sum(name).alias(name) for name in PARTS)
+        (F.grouping("user_id") == 0).alias("by_account"),
+        F.sum(surplus * surplus).alias("variance"),
+        *(F.sum(name).alias(name) for name in PARTS),
     )
-    memberships = F.when(by_account, member_of({"account": ("user_id",)})).otherwise(member_of(PROFILE_SUBSETS))
+    cuts = F.when(F.col("by_account"), member_of({"account": ("user_id",)})).otherwise(member_of(PROFILE_SUBSETS))
     return (
-        sums.where(~by_account | (F.col("explained_share") > 0))
-        .select(*ALERT, F.explode(memberships).alias("cut", "cause"), *PARTS)
+        sums.select(*ALERT, F.explode(cuts).alias("cut", "cause"), *PARTS, "variance")
         .groupBy(*ALERT, "cut", "cause")
-        .agg(*(F.round(F.sum(name), 9).alias(name) for name in PARTS))
+        .agg(*((F.rint(F.sum(name) * RESOLUTION) / RESOLUTION).alias(name) for name in (*PARTS, "variance")))
+        .where(F.col("cut").isin("account", "all") | (surplus > STANDARD_ERRORS * F.sqrt("variance")))
+        .withColumn("tier", F.struct(*SHARES))
     )

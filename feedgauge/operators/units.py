@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import broadcast_if_small
-from feedgauge.functions.clock import DAYS_PER_WEEK, Period, days_between
+from feedgauge.functions.clock import DAYS_PER_WEEK, Period
 from feedgauge.functions.measures import action_flags, ctr, ratio, total, totals
 from feedgauge.functions.moments import pair_sums, ratio_slope, residual_summary
 from feedgauge.operators.activity import count_actions, dated
@@ -25,6 +25,9 @@ SIDES = ("control", "treatment")
 FEED_METRICS = ("views", "likes", "ctr")
 LINEARIZED = "linearized_likes"
 
+# Short enough that few periods share a stretch, long enough that an open-ended one stays a short list.
+STRETCH_DAYS = 64
+
 # A control arm and a treatment arm.
 ArmPair = tuple[int, int]
 
@@ -69,14 +72,22 @@ def compare_arms(units: DataFrame, pairs: Sequence[ArmPair]) -> DataFrame:
 def within_periods(events: DataFrame, periods: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Join each event to the rows of ``periods`` whose ``first_date`` and ``last_date`` cover its ``date``.
 
-    Periods are spelled out day by day, which makes this an equi-join. Their overall span is looked up
-    first: it limits the scan, and the number of their days decides whether they can be broadcast.
+    A period is listed under each stretch of the calendar that it touches, which makes this an equi-join.
+    One lookup gives the periods' span, which limits the scan, and that list's size, for the broadcast.
     """
-    length = F.greatest(F.datediff("last_date", "first_date") + 1, F.lit(0))
-    first, last, days = periods.select(F.min("first_date"), F.max("last_date"), total(length)).first()
-    spanned = filter_date_range(events, Period(first, last)) if days else events.limit(0)
-    calendar = periods.withColumn("date", F.explode(days_between(F.col("first_date"), F.col("last_date"))))
-    return dated(spanned).join(broadcast_if_small(calendar, days), ["date", *on])
+
+    def stretch(day: str) -> Column:
+        return F.floor(F.unix_date(day) / STRETCH_DAYS)
+
+    listed = periods.withColumn("stretch", F.explode(F.sequence(stretch("first_date"), stretch("last_date"))))
+    first, last, rows = listed.select(F.min("first_date"), F.max("last_date"), F.count("*")).first()
+    spanned = filter_date_range(events, Period(first, last)) if rows else events.where(F.lit(False))
+    return (
+        dated(spanned)
+        .withColumn("stretch", stretch("date"))
+        .join(broadcast_if_small(listed, rows), ["stretch", *on])
+        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+    )
 
 
 def lead_in_periods(experiments: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:

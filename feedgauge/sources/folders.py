@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +21,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def remove(self) -> None:
-        """Only for scratch folders that the caller made itself."""
-        self._files.delete(self._path, True)
-
     def holds_data(self) -> bool:
         """Whether there is anything inside that a Spark reader would not skip as hidden."""
         return any(not name.startswith(("_", ".")) for name in self._names())
@@ -36,3 +34,13 @@ class Folder:
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder under a parent. It is the only kind of folder that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -166,8 +166,26 @@ def test_every_alert_gets_one_sufficient_set_of_causes(spark, data_dir):
         explanations[row["metric"], row["ts"]].append(row)
     assert explanations.keys() == alerts.keys()
     for key, causes in explanations.items():
-        assert [(row["cut"], row["place"]) for row in causes] == [(causes[0]["cut"], n + 1) for n in range(len(causes))]
+        assert len({row["cut"] for row in causes}) == causes[0]["place"] == 1
+        assert len({row["cause"] for row in causes}) == len(causes)
         if alerts[key]["baseline"] not in (None, alerts[key]["value"]):
             shares = [row["contribution"] / (alerts[key]["value"] - alerts[key]["baseline"]) for row in causes]
-            assert sum(shares) == pytest.approx(causes[-1]["explained_share"], abs=1e-5)
-            assert sum(shares) > 0.8 - 1e-5
+            assert shares == pytest.approx([row["explained_share"] for row in causes], abs=1e-8)
+            assert sum(shares) > 0.8 - 1e-8
+
+
+def test_a_wave_of_many_spammers_is_named_whole_but_a_crowd_of_newcomers_is_not(spark):
+    """Every bucket has other senders. Bucket 10 adds 40 spammers, and bucket 20 twice the ordinary senders."""
+    feed, messages = [feed_row(1, time=bucket(at)) for at in range(25)], []
+
+    def send(user, at, count):
+        messages.extend([message_row(user, 1, bucket(at), gender=user % 2, age=20 + user % 5)] * count)
+
+    for at in range(25):
+        for user in range(1000 * at, 1000 * at + (60 if at == 20 else 30)):
+            send(user, at, 1 + user % 3)
+    for spammer in range(-40, 0):
+        send(spammer, 10, 20)
+    causes = alert_root_causes(feed_frame(spark, feed), message_frame(spark, messages)).where("metric = 'messages'")
+    spammers = {(bucket(10), f"user_id={spammer}") for spammer in range(-40, 0)}
+    assert set(tuples(causes, "ts", "cause")) == spammers | {(bucket(20), "everyone")}

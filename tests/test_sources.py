@@ -55,8 +55,8 @@ def test_a_merge_that_was_cut_short_does_not_count(spark, awkward, tmp_path):
     feed, first, second = log_paths(awkward)[0], datetime(2022, 11, 1), datetime(2023, 1, 1)
     initial = merge_user_totals(spark, feed, str(tmp_path), first)
     unfinished = initial.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{tmp_path}/{TotalsTable.VERSION}={second.strftime(TotalsTable.LABEL)}")
-    assert TotalsTable(spark, str(tmp_path)).received_before() == first
+    unfinished.parquet(f"{tmp_path}/{TotalsTable.VERSION}={second.strftime(TotalsTable.MOMENT)}-z")
+    assert TotalsTable(spark, str(tmp_path)).current()[1] == first
     assert_same_rows(merge_user_totals(spark, feed, str(tmp_path), second), run_sql(awkward, USER_TOTALS_MERGE_SQL))
 
 
