@@ -75,12 +75,16 @@ class Spill:
         self._folder.remove()
 
 
+def can_broadcast(rows: int) -> bool:
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(side: DataFrame, rows: int) -> DataFrame:
     """Broadcast a join side that has at most ``rows`` rows if that is few enough.
 
     A larger side is joined by sort and merge, which spills and lets adaptive execution split hot keys.
     """
-    return F.broadcast(side) if rows <= BROADCAST_ROWS else side.hint("merge")
+    return F.broadcast(side) if can_broadcast(rows) else side.hint("merge")
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import BROADCAST_ROWS, checkpoint
+from feedgauge.cluster import can_broadcast, checkpoint
 from feedgauge.functions.clock import event_day
 from feedgauge.functions.distributions import normal_two_sided
 from feedgauge.functions.measures import ratio, total
@@ -68,6 +68,6 @@ def _of_switching_users(events: DataFrame) -> DataFrame:
     """Spare the sort the users who never leave their arm, provided the others are few enough to broadcast."""
     arms = events.groupBy("user_id").agg((F.min("exp_group") < F.max("exp_group")).alias("several"))
     switchers = checkpoint(arms.where("several").select("user_id"))
-    if switchers.count() > BROADCAST_ROWS:
+    if not can_broadcast(switchers.count()):
         return events
     return events.join(F.broadcast(switchers), "user_id", "left_semi")

@@ -9,7 +9,7 @@ from feedgauge.functions.clock import event_day
 from feedgauge.operators.attribution import READER, attribute_likes, reactions
 from feedgauge.sources.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from feedgauge.sources.tables import EventTable, LandingTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, with_batch_id
 
 LIKES = columns(
     user_id=BIGINT, post_id=BIGINT, like_time=TIMESTAMP, view_time=TIMESTAMP, delay_seconds=BIGINT, date=DATE
@@ -35,17 +35,15 @@ def start_like_attribution(
     """
     state = LandingTable(spark, f"{target}/state", REACTIONS, "date", BATCH_ID)
     likes = like_table(spark, target)
-    keys = ["date", *READER]
 
     def rematch(arrived: DataFrame, batch_id: int) -> None:
         state.replace_partitions(with_batch_id(arrived, batch_id))
         days = set(state.partitions(holding=batch_id))
         stored = days.intersection(likes.partitions())
-        readers = arrived.select(*keys).distinct()
-        named = state.read_partitions(stored).join(readers, keys, "left_semi")
-        matched = attribute_likes(named.unionByName(state.read_partitions(days - stored)))
-        untouched = likes.read_partitions(stored).join(readers, keys, "left_anti")
-        likes.replace_partitions(untouched.unionByName(matched.withColumn("date", event_day("like_time"))))
+        readers = BatchKeys(arrived, "date", *READER)
+        affected = readers.touched(state.read_partitions(stored)).unionByName(state.read_partitions(days - stored))
+        matched = attribute_likes(affected).withColumn("date", event_day("like_time"))
+        likes.replace_partitions(readers.untouched(likes.read_partitions(stored)).unionByName(matched))
 
     streams = FileStreams(spark, target, interval, files_per_batch)
     return streams.start(reactions(streams.feed(feed)).withColumn("date", event_day("slot")), rematch)

@@ -19,7 +19,7 @@ from feedgauge.operators.slices import slices_from_tallies
 from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from feedgauge.sources.slice_table import create_slice_table
 from feedgauge.sources.tables import EventTable, PartitionedTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, before_batch, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, before_batch, with_batch_id
 
 KPIS = columns(date=DATE, users=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE)
 
@@ -51,9 +51,9 @@ def start_feed_kpis(
     state = EventTable(spark, f"{target}/state", KPI_STATE, "date", BATCH_ID)
 
     def upsert_days(events: DataFrame, batch_id: int) -> None:
-        days = distinct_days(dated(events), "date")
-        known = before_batch(state.read_partitions(days), batch_id)
-        newcomers = active_user_days(events).join(known, ["user_id", "date"], "left_anti")
+        days, visitors = distinct_days(dated(events), "date"), active_user_days(events)
+        known = BatchKeys(visitors, "user_id").touched(before_batch(state.read_partitions(days), batch_id))
+        newcomers = visitors.join(known, ["user_id", "date"], "left_anti")
         gains = newcomers.unionByName(daily_feed_totals(events), allowMissingColumns=True)
         state.replace_partitions(with_batch_id(gains, batch_id))
         daily = state.read_partitions(days).groupBy("date")

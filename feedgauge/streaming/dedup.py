@@ -11,7 +11,7 @@ from feedgauge.operators.calendar import distinct_days
 from feedgauge.operators.quality import collapse_deliveries
 from feedgauge.sources.schemas import BIGINT, DATE, LOG_DATE, MESSAGE_EVENT, MESSAGE_LOG, columns
 from feedgauge.sources.tables import EventTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, before_batch, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, before_batch, with_batch_id
 
 
 def message_table(spark: SparkSession, target: str) -> EventTable:
@@ -42,7 +42,8 @@ def start_message_dedup(
         undated = F.col("time").isNull()
         undated_table(spark, target).replace_partitions(with_batch_id(deliveries.where(undated), batch_id))
         arrived = collapse_deliveries(deliveries.where(~undated), MESSAGE_EVENT).withColumn(LOG_DATE, event_day())
-        stored = before_batch(table.read_partitions(distinct_days(deliveries, event_day())), batch_id)
+        same_days = before_batch(table.read_partitions(distinct_days(deliveries, event_day())), batch_id)
+        stored = BatchKeys(deliveries, *MESSAGE_EVENT.names).touched(same_days)
         same = [arrived[name].eqNullSafe(stored[name]) for name in MESSAGE_EVENT.names]
         table.replace_partitions(with_batch_id(arrived.join(stored, same, "left_anti"), batch_id))
 

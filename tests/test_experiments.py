@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.jobs.experiments import run_linearized_test
-from feedgauge.operators import experiments, histograms, ranking, splits, units, welch
+from feedgauge.operators import experiments, histograms, ranking, units, welch
 from feedgauge.plans import experiments as queries
 from feedgauge.plans import experiments_sql
 from feedgauge.plans.inputs import TEST_WEEK, TESTED_PAIRS
@@ -93,7 +93,7 @@ def test_the_linearized_test_stores_its_histograms_once(spark, awkward, tmp_path
 
 
 def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward):
-    with patch("feedgauge.cluster.BROADCAST_ROWS", 0), patch.object(splits, "BROADCAST_ROWS", 0):
+    with patch("feedgauge.cluster.BROADCAST_ROWS", 0):
         assert_same_rows(queries.arm_crossovers(spark, awkward), run_sql(awkward, experiments_sql.ARM_CROSSOVERS_SQL))
         linearized = queries.linearized_likes(spark, awkward)
         assert_same_rows(linearized, run_sql(awkward, experiments_sql.LINEARIZED_LIKES_SQL))

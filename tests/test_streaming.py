@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from feedgauge import cluster
 from feedgauge.plans import streams_sql
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.schemas import FEED_LOG, MESSAGE_EVENT, MESSAGE_LOG, SchemaMismatch
@@ -53,6 +54,11 @@ def landing(tmp_path):
     return Landing(tmp_path)
 
 
+@pytest.fixture(params=[cluster.BROADCAST_ROWS, 0], ids=["small batches", "large batches"])
+def either_batch_size(request, monkeypatch):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", request.param)
+
+
 def minutes(count):
     return NOON + timedelta(minutes=count)
 
@@ -140,7 +146,7 @@ def test_experiment_monitor(spark, awkward, landing):
     assert_same_rows(standings, run_sql(awkward, streams_sql.STREAM_EXPERIMENT_MONITOR_SQL))
 
 
-def test_message_dedup(spark, awkward, landing):
+def test_message_dedup(spark, awkward, landing, either_batch_size):
     landing.replay(awkward, lambda: dedup.start_message_dedup(spark, landing.messages, landing.target), stops=(1, 2))
     landed = dedup.message_table(spark, landing.target).read().select(*MESSAGE_EVENT.names)
     assert_same_rows(landed, run_sql(awkward, streams_sql.STREAM_MESSAGE_DEDUP_SQL))
@@ -148,7 +154,7 @@ def test_message_dedup(spark, awkward, landing):
     assert_same_rows(dedup.undated_table(spark, landing.target).read().drop("batch_id"), undated)
 
 
-def test_like_attribution(spark, awkward, landing):
+def test_like_attribution(spark, awkward, landing, either_batch_size):
     landing.replay(awkward, lambda: attribution.start_like_attribution(spark, landing.feed, landing.target), (1, 2))
     likes = attribution.like_table(spark, landing.target).read().drop("date")
     assert_same_rows(likes, run_sql(awkward, streams_sql.STREAM_LIKE_ATTRIBUTION_SQL))
