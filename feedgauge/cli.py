@@ -82,6 +82,7 @@ OPTIONS = {
     "tuning": {"type": tuning, "metavar": "MULTIPLIER,LENGTH"},
     "text": {"action": "store_true"},
     "query": {"choices": sorted(named_queries()), "metavar": "NAME"},
+    "lateness": {"type": int, "metavar": "MINUTES"},
     **dict.fromkeys(("sample_size", "replicates", "seed", "days_per_commit", "files_per_batch"), {"type": int}),
 }
 

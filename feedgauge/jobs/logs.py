@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.clock import Period, event_day
-from feedgauge.operators.activity import stack_logs
+from feedgauge.operators.events import stack_logs
 from feedgauge.operators.filters import filter_date_range
 from feedgauge.operators.quality import collapse_deliveries, log_quality_audit
 from feedgauge.sources import schemas
@@ -78,8 +78,10 @@ def audit_logs(spark: SparkSession, feed: str, messages: str) -> DataFrame:
     return log_quality_audit(*scan_logs(spark, feed, messages))
 
 
-def store_logs_by_day(spark: SparkSession, feed: str, messages: str, target: str) -> DataFrame:
-    """Copy both logs, row for row, into a data folder in which they are stored by event day.
+def store_logs_by_day(
+    spark: SparkSession, feed: str, messages: str, target: str, period: Period | None = None
+) -> DataFrame:
+    """Copy both logs or some days of them, row for row, into a data folder in which they are stored by event day.
 
     Spark cannot skip Parquet row groups by a zoneless timestamp, so only this layout lets a daily job read
     just its days. Returns the number of rows per log and day.
@@ -87,7 +89,7 @@ def store_logs_by_day(spark: SparkSession, feed: str, messages: str, target: str
 
     def stored(log: DataFrame, schema: StructType, name: str) -> DataFrame:
         table = EventTable(spark, f"{target}/{name}.parquet", columns(schema, log_date=DATE), LOG_DATE)
-        table.replace_partitions(log.withColumn(LOG_DATE, event_day()))
+        table.replace_partitions(filter_date_range(log, period).withColumn(LOG_DATE, event_day()))
         return table.read().groupBy(LOG_DATE).agg(F.count("*").alias("rows"))
 
     logs = scan_logs(spark, feed, messages)
@@ -100,8 +102,7 @@ def compact_feed_log(spark: SparkSession, feed: str, target: str, period: Period
 
     Events without a time get a partition of their own. A rerun replaces the days that it writes.
     """
-    log = scan_feed_actions(spark, feed)
-    events = collapse_deliveries(log if period is None else filter_date_range(log, period), schemas.FEED_EVENT)
+    events = collapse_deliveries(filter_date_range(scan_feed_actions(spark, feed), period), schemas.FEED_EVENT)
     table = EventTable(spark, target, COMPACTED_FEED, LOG_DATE)
     table.replace_partitions(events.withColumn(LOG_DATE, event_day()))
     return table.read().drop(LOG_DATE)

@@ -55,7 +55,7 @@ def restate_slices(
 
     Only days with such a slice are rewritten. Without a period, all days of the logs are checked.
     """
-    logs = [log if period is None else filter_date_range(log, period) for log in scan_logs(spark, feed, messages)]
+    logs = [filter_date_range(log, period) for log in scan_logs(spark, feed, messages)]
     target = create_slice_table(spark, table, name)
     restated = checkpoint(changed_slices(cast_measures(engagement_slices(*logs)), target.read()))
     target.upsert(restated)

@@ -79,7 +79,7 @@ def store_audience_sketches(
     spark: SparkSession, feed: str, messages: str, table: str, period: Period | None = None
 ) -> DataFrame:
     """Store a sketch of each day's users per log, for a period or for all days, and return the whole table."""
-    logs = (log if period is None else filter_date_range(log, period) for log in scan_logs(spark, feed, messages))
+    logs = (filter_date_range(log, period) for log in scan_logs(spark, feed, messages))
     sketches = PartitionedTable(spark, table, AUDIENCE_SKETCHES, "date")
     sketches.replace_partitions(audience_sketches(*logs))
     return sketches.read()

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import BUCKET_MINUTES, BUCKETS_PER_DAY, Period, event_day, minutes_long
 from feedgauge.functions.measures import ratio, totals
-from feedgauge.operators.activity import ACTIVITY, activity_rows
-from feedgauge.operators.buckets import bucketed
+from feedgauge.operators.events import ACTIVITY, activity_rows, bucketed
 from feedgauge.operators.filters import filter_date_range
 
 HISTORY_DAYS = 56
@@ -89,15 +88,14 @@ def _weekday_levels(history: DataFrame) -> DataFrame:
     """Least squares for the log level: a mean per weekday, and one daily ``growth`` that they share."""
     days = history.groupBy("metric", "date").agg(F.log(F.max("level")).alias("log_level"))
     day, metric = F.unix_date("date"), Window.partitionBy("metric")
-    covariance, variance = F.regr_sxy("log_level", day), F.regr_sxx("log_level", day)
-    return days.groupBy("metric", F.dayofweek("date").alias("weekday")).agg(
+    weekdays = days.groupBy("metric", F.dayofweek("date").alias("weekday")).agg(
         F.avg(day).alias("day"),
         F.avg("log_level").alias("log_level"),
-        covariance.alias("covariance"),
-        variance.alias("variance"),
-    ).withColumn(
-        "growth", F.coalesce(ratio(F.sum("covariance").over(metric), F.sum("variance").over(metric)), F.lit(0.0))
+        F.regr_sxy("log_level", day).alias("products"),
+        F.regr_sxx("log_level", day).alias("squares"),
     )
+    growth = ratio(F.sum("products").over(metric), F.sum("squares").over(metric))
+    return weekdays.withColumn("growth", F.coalesce(growth, F.lit(0.0)))
 
 
 def _poisson_median(mean: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.cluster import broadcast_if_small, checkpoint
 from feedgauge.functions.measures import TOLERANCE
-from feedgauge.operators.activity import stack_logs
+from feedgauge.operators.events import stack_logs
 
 
 def outlier_user_trim(feed: DataFrame, messages: DataFrame, sigmas: float = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.distributions import seeded_uniform
 from feedgauge.functions.labels import PROFILE, dimension_value
 from feedgauge.functions.measures import ctr, ratio, total, totals
-from feedgauge.operators.activity import ACTIVITY, activity_rows
+from feedgauge.operators.events import ACTIVITY, activity_rows
 from feedgauge.operators.filters import filter_attributed
 from feedgauge.operators.units import (
     EXPERIMENT,

@@ -8,15 +8,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import Period, event_day, moment
-from feedgauge.functions.labels import PROFILE, SLICE, dimension_value
-from feedgauge.functions.measures import action_counts, action_flags, ctr, ratio, total, totals
+from feedgauge.functions.clock import Period, moment
+from feedgauge.functions.labels import PROFILE, SLICE
+from feedgauge.functions.measures import action_counts, ctr, ratio, total, totals
 from feedgauge.functions.sketches import distinct_count
-from feedgauge.operators.engagement import USER_DAY, USER_PROFILE_DAY, feed_tallies, message_tallies
+from feedgauge.operators.engagement import USER_DAY, USER_PROFILE_DAY, feed_tallies, message_ends, message_tallies
+from feedgauge.operators.events import ACTIVITY, dated, per_slice
 from feedgauge.operators.filters import filter_date_range
 
-ACTIVITY = ("views", "likes", "messages")
-ROW_COUNTS = ("feed_rows", *ACTIVITY)
 FEED_KPIS = ("users", "views", "likes", "ctr")
 
 # Every subset of the profile columns, under the name that results give it.
@@ -27,42 +26,6 @@ PROFILE_SUBSETS = {
 }
 
 
-def dated(events: DataFrame) -> DataFrame:
-    """The events that have a time, with its day as ``date``."""
-    return events.where(F.col("time").isNotNull()).withColumn("date", event_day())
-
-
-def per_slice(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate per group and known value of each profile column, named in ``dimension`` and ``dimension_value``.
-
-    Grouping sets keep the keys in their own types; they become text only after the aggregation.
-    """
-    sets = rows.groupingSets([[*by, name] for name in PROFILE], *by, *PROFILE).agg(*aggregates)
-    dimension = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in PROFILE)).alias("dimension")
-    labelled = sets.select(dimension, F.coalesce(*map(dimension_value, PROFILE)).alias("dimension_value"), "*")
-    return labelled.dropna("all", subset=list(PROFILE)).drop(*PROFILE)
-
-
-def stack_logs(feed: DataFrame, messages: DataFrame, label: str) -> DataFrame:
-    """Rows of both logs, told apart by a first column that says ``feed`` or ``messages``."""
-    from_feed = feed.select(F.lit("feed").alias(label), "*")
-    return from_feed.unionByName(messages.select(F.lit("messages").alias(label), "*"))
-
-
-def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both logs as one, each row counting 0 or 1 ``feed_rows``, ``views``, ``likes`` and ``messages``."""
-    shared = [name for name in feed.columns if name in messages.columns]
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    from_feed = feed.select(*shared, one.alias("feed_rows"), *action_flags(), zero.alias("messages"))
-    counts = {"feed_rows": zero, "views": zero, "likes": zero, "messages": one}
-    return from_feed.unionByName(messages.select(*shared).withColumns(counts))
-
-
-def in_both_logs() -> Column:
-    """Whether a sum of ``activity_rows`` has rows of each log."""
-    return (F.col("feed_rows") > 0) & (F.col("messages") > 0)
-
-
 def distinct_users(events: DataFrame, by: Sequence[str], approximate: bool = False) -> DataFrame:
     """Distinct ``users`` per group."""
     return events.groupBy(*by).agg(distinct_count("user_id", approximate).alias("users"))
@@ -161,12 +124,10 @@ def top_users_daily(feed: DataFrame, messages: DataFrame, places: int = 10) -> D
     Spark keeps only the leading rows of each task before it shuffles for the ranking.
     """
     measures = ["views", "likes", "messages_sent", "messages_received"]
-    ends = message_tallies(messages).select(
-        "event_date", F.posexplode(F.array("user_id", "receiver_id")).alias("messages_received", "user_id")
-    )
+    sent = F.col("is_sender").cast("long")
     amounts = (
-        ends.where(F.col("user_id").isNotNull())
-        .withColumn("messages_sent", 1 - F.col("messages_received"))
+        message_ends(messages)
+        .withColumns({"messages_sent": sent, "messages_received": 1 - sent})
         .unionByName(feed_tallies(feed), allowMissingColumns=True)
         .groupBy("user_id", F.col("event_date").alias("date"))
         .agg(*totals(measures))

@@ -11,10 +11,10 @@ from feedgauge.cluster import checkpoint, setting
 from feedgauge.functions.clock import days_between, seconds_between
 from feedgauge.functions.labels import PROFILE, SLICE
 from feedgauge.functions.sketches import estimate, sketch
-from feedgauge.operators.activity import dated, per_slice, stack_logs
 from feedgauge.operators.audience import SERVICES, visits
 from feedgauge.operators.calendar import every_day
-from feedgauge.operators.engagement import message_tallies
+from feedgauge.operators.engagement import USER_DAY, message_ends
+from feedgauge.operators.events import dated, per_slice, stack_logs
 from feedgauge.operators.filters import filter_attributed
 from feedgauge.operators.units import FEED_METRICS
 
@@ -45,21 +45,11 @@ def approx_user_contacts(messages: DataFrame) -> DataFrame:
 
     An account with millions of contacts contributes one sketch of bounded size per task.
     """
-    sender, receiver, sends = F.col("user_id"), F.col("receiver_id"), F.col("end") == 0
-    return (
-        message_tallies(messages)
-        .select("*", F.posexplode(F.array(sender, receiver)).alias("end", "party"))
-        .where(F.col("party").isNotNull())
-        .groupBy("party", "event_date")
-        .agg(
-            F.count_if(sends).alias("messages_sent"),
-            F.count_if(~sends).alias("messages_received"),
-            estimate(sketch(F.when(sends, receiver))).alias("users_sent"),
-            estimate(sketch(F.when(~sends, sender))).alias("users_received"),
-        )
-        .withColumnRenamed("party", "user_id")
-        .select("event_date", "user_id", "messages_sent", "messages_received", "users_sent", "users_received")
-    )
+    ends = {"sent": F.col("is_sender"), "received": ~F.col("is_sender")}
+    figures = {f"messages_{end}": F.count_if(at_end) for end, at_end in ends.items()}
+    figures |= {f"users_{end}": estimate(sketch(F.when(at_end, F.col("contact")))) for end, at_end in ends.items()}
+    user_days = message_ends(messages).groupBy(*USER_DAY).agg(*(value.alias(name) for name, value in figures.items()))
+    return user_days.select("event_date", "user_id", *figures)
 
 
 def audience_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:

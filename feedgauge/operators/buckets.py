@@ -11,19 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET_MINUTES, bucket_start, buckets_between, minutes_long
+from feedgauge.functions.clock import BUCKET_MINUTES, buckets_between, minutes_long
 from feedgauge.functions.labels import SLICE, labelled_rows
 from feedgauge.functions.measures import ctr, total, totals
-from feedgauge.operators.activity import activity_rows, feed_kpis, kpi_counts, per_slice
+from feedgauge.operators.activity import feed_kpis, kpi_counts
+from feedgauge.operators.events import activity_rows, bucketed, per_slice
 
 METRICS = ("feed_users", "views", "likes", "ctr", "message_users", "messages")
 
 
-def bucketed(events: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """The events that have a time, with the start of its bucket as ``ts``."""
-    return events.withColumn("ts", bucket_start("time", minutes))
-
-
 def _message_counts() -> list[Column]:
     return [F.count_distinct("user_id").alias("message_users"), F.count("*").alias("messages")]
 

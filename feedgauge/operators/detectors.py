@@ -34,6 +34,10 @@ class Tuning:
     length: int = 5
     period: int = BUCKETS_PER_DAY
 
+    def __post_init__(self) -> None:
+        if self.multiplier < 0 or not 1 <= self.length <= self.period:
+            raise ValueError(f"the multiplier must not be negative, and a window must fit into a period: {self}")
+
     @property
     def shift(self) -> int:
         """The offset at which yesterday's window, centred on ``period``, begins."""
@@ -190,7 +194,7 @@ def alert_cascade(
     return raised(judge(series, tuning, by)).select(*by, *ALERT_COLUMNS)
 
 
-def judge_latest(wide: DataFrame, tuning: Tuning = DEFAULT_TUNING, by: Sequence[str] = ()) -> DataFrame:
+def judge_latest(wide: DataFrame, tuning: Tuning, by: Sequence[str]) -> DataFrame:
     """The verdict on the last bucket of each metric, for every group of a table of bucket metrics.
 
     That verdict reads the newest rows and yesterday's window. The rows between the two are dropped and the
@@ -198,9 +202,8 @@ def judge_latest(wide: DataFrame, tuning: Tuning = DEFAULT_TUNING, by: Sequence[
     """
     between = max(tuning.shift - tuning.recent_memory - 1, 0)
     back = F.col("rows_back")
-    needed = wide.withColumn(
-        "rows_back", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("ts"))) - 1
-    ).where((back <= tuning.recent_memory) | back.between(tuning.shift, tuning.memory))
+    numbered = wide.withColumn("rows_back", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("ts"))) - 1)
+    needed = numbered.where((back <= tuning.recent_memory) | back.between(tuning.shift, tuning.memory))
     verdicts = judge(unpivot_metrics(needed), replace(tuning, period=tuning.period - between), [*by, "metric"])
     return verdicts.where(back == 0).drop("rows_back")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import broadcast_if_small, checkpoint
 from feedgauge.functions.labels import PROFILE, dimension_value, labelled_rows
 from feedgauge.functions.measures import TOLERANCE, ratio, total, totals
-from feedgauge.operators.activity import ACTIVITY, PROFILE_SUBSETS, ROW_COUNTS, activity_rows, in_both_logs, per_slice
-from feedgauge.operators.buckets import bucketed, join_bucket_metrics, unpivot_metrics
+from feedgauge.operators.activity import PROFILE_SUBSETS
+from feedgauge.operators.buckets import join_bucket_metrics, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
+from feedgauge.operators.events import ACTIVITY, ROW_COUNTS, activity_rows, bucketed, in_both_logs, per_slice
 
 ALERT = ("metric", "ts")
 SHARES = ("explained_share", "usual_share")

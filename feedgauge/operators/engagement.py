@@ -25,14 +25,27 @@ FEED_MEASURES = ("views", "likes")
 
 def feed_tallies(feed: DataFrame) -> DataFrame:
     """Feed events with a user and a time, as dated ``views`` and ``likes`` that can be added up."""
-    dated = filter_attributed(feed).withColumn("event_date", event_day())
-    return dated.select(*USER_PROFILE_DAY, *action_flags())
+    events = filter_attributed(feed).withColumn("event_date", event_day())
+    return events.select(*USER_PROFILE_DAY, *action_flags())
 
 
 def message_tallies(messages: DataFrame) -> DataFrame:
     """Messages with a sender and a time, as dated counts of ``messages`` to a receiver."""
-    dated = filter_attributed(messages).withColumn("event_date", event_day())
-    return dated.select(*USER_PROFILE_DAY, "receiver_id", F.lit(1).cast("long").alias("messages"))
+    events = filter_attributed(messages).withColumn("event_date", event_day())
+    return events.select(*USER_PROFILE_DAY, "receiver_id", F.lit(1).cast("long").alias("messages"))
+
+
+def message_ends(messages: DataFrame) -> DataFrame:
+    """Each message once for its sender and once for its receiver, with ``is_sender`` and the other as ``contact``."""
+    parties = F.array("user_id", "receiver_id")
+    ends = message_tallies(messages).select("*", F.posexplode(parties).alias("end", "party"))
+    is_sender = F.col("end") == 0
+    return ends.where(F.col("party").isNotNull()).select(
+        F.col("party").alias("user_id"),
+        "event_date",
+        is_sender.alias("is_sender"),
+        F.when(is_sender, F.col("receiver_id")).otherwise(F.col("user_id")).alias("contact"),
+    )
 
 
 def drop_unknown_profiles(rows: DataFrame) -> DataFrame:

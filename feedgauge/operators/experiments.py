@@ -24,7 +24,8 @@ from feedgauge.functions.moments import (
     residual_summary,
     summarize,
 )
-from feedgauge.operators.activity import count_actions, per_slice
+from feedgauge.operators.activity import count_actions
+from feedgauge.operators.events import per_slice
 from feedgauge.operators.filters import filter_arms, filter_attributed
 from feedgauge.operators.ranking import value_block, with_preceding
 from feedgauge.operators.units import (

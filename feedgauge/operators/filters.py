@@ -33,8 +33,10 @@ def log_day(events: DataFrame) -> Column:
     return F.col(LOG_DATE) if LOG_DATE in events.columns else event_day()
 
 
-def filter_date_range(events: DataFrame, period: Period) -> DataFrame:
-    """The events of a period."""
+def filter_date_range(events: DataFrame, period: Period | None) -> DataFrame:
+    """The events of a period. Without a period all are kept, including those that have no time."""
+    if period is None:
+        return events
     return _within_days(events, relative_day(period.first), relative_day(period.last))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from feedgauge.functions.clock import event_day, minutes_long
 from feedgauge.functions.measures import is_like, is_view
-from feedgauge.operators.activity import stack_logs
+from feedgauge.operators.events import stack_logs
 from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT
 
 LATE_AFTER_MINUTES = 15

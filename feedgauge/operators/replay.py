@@ -22,9 +22,10 @@ from feedgauge.functions.clock import (
     relative_day,
 )
 from feedgauge.functions.measures import action_flags, ctr, totals
-from feedgauge.operators.activity import FEED_KPIS, ROW_COUNTS, activity_rows, dated, in_both_logs
-from feedgauge.operators.buckets import METRICS, bucketed
+from feedgauge.operators.activity import FEED_KPIS
+from feedgauge.operators.buckets import METRICS
 from feedgauge.operators.detectors import ALERT_COLUMNS, DEFAULT_TUNING, Tuning, judge_latest, raised
+from feedgauge.operators.events import ROW_COUNTS, activity_rows, bucketed, dated, in_both_logs
 
 
 def successful_runs(job_runs: DataFrame, job: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import checkpoint_summary
 from feedgauge.functions.labels import format_metric, service_label
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.activity import ACTIVITY, FEED_KPIS, ROW_COUNTS, activity_rows, dated, in_both_logs
+from feedgauge.operators.activity import FEED_KPIS
 from feedgauge.operators.calendar import last_day
+from feedgauge.operators.events import ACTIVITY, ROW_COUNTS, activity_rows, dated, in_both_logs
 
 FEED_REPORT_TEXT = "Feed report for %s\nActive users: %s\nViews: %s\nLikes: %s\nCTR: %s"
 APP_REPORT_TEXT = "App report for %s\nActive users: %s\nViews: %s\nLikes: %s\nMessages: %s"

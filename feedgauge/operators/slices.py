@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.labels import PROFILE, each_slice, gender_label
 from feedgauge.functions.measures import totals
 from feedgauge.operators.engagement import drop_unknown_profiles, feed_tallies, message_tallies, sender_days
-from feedgauge.sources.schemas import MEASURES
-from feedgauge.sources.slice_table import SLICE_KEY
+from feedgauge.sources.schemas import MEASURES, SLICE_KEY
 
 
 def decode_gender(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from feedgauge.cluster import can_broadcast, checkpoint
 from feedgauge.functions.clock import event_day
 from feedgauge.functions.distributions import normal_two_sided
 from feedgauge.functions.measures import ratio, total
-from feedgauge.operators.buckets import bucketed
+from feedgauge.operators.events import bucketed
 from feedgauge.operators.units import SIDES, assigned, experiment_events, is_on
 from feedgauge.operators.welch import SIGNIFICANCE
 

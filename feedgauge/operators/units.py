@@ -15,7 +15,8 @@ from feedgauge.cluster import broadcast_if_small
 from feedgauge.functions.clock import DAYS_PER_WEEK, Period
 from feedgauge.functions.measures import action_flags, ctr, ratio, total, totals
 from feedgauge.functions.moments import pair_sums, ratio_slope, residual_summary
-from feedgauge.operators.activity import count_actions, dated
+from feedgauge.operators.activity import count_actions
+from feedgauge.operators.events import dated
 from feedgauge.operators.filters import filter_arms, filter_date_range
 
 UNIT = ("exp_group", "user_id")

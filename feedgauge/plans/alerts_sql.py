@@ -2,6 +2,7 @@
 
 from feedgauge.plans.common_sql import ATTRIBUTED, BUCKET, CLOSED_BUCKETS, FEED_COUNTS, by_known_dimension, where
 
+METRICS = ["feed_users", "views", "likes", "ctr", "message_users", "messages"]
 ALERT = "metric, ts, detector, value, baseline, deviation"
 
 
@@ -23,7 +24,7 @@ def buckets(feed: str = "feed_actions", messages: str = "message_actions", keys:
 
 def series(wide: str, keys: str = "") -> str:
     return f"""
-        SELECT {keys} unnest(['feed_users', 'views', 'likes', 'ctr', 'message_users', 'messages']) AS metric, ts,
+        SELECT {keys} unnest({METRICS}) AS metric, ts,
             unnest([feed_users, views, likes, ctr, message_users, messages])::DOUBLE AS value
         FROM ({wide})"""
 
@@ -142,10 +143,12 @@ BUCKET_GAPS_SQL = f"""
     GROUP BY log_name, gap"""
 
 DETECTOR_SWEEP_SQL = f"""
-    WITH windows AS (
+    WITH listed AS (
+        SELECT * FROM unnest({METRICS}) names(metric) LEFT JOIN ({METRIC_SERIES_SQL}) USING (metric)
+    ), windows AS (
         SELECT *, list(value) OVER (w ROWS n - 1 PRECEDING) AS latest,
             list(value) OVER (w ROWS BETWEEN n PRECEDING AND 1 PRECEDING) AS earlier
-        FROM (SELECT *, unnest([2, 3, 4, 5]) AS a FROM (SELECT *, unnest([5, 9, 13]) AS n FROM ({METRIC_SERIES_SQL})))
+        FROM (SELECT *, unnest([2, 3, 4, 5]) AS a FROM (SELECT *, unnest([5, 9, 13]) AS n FROM listed))
         WINDOW w AS (PARTITION BY metric, n, a ORDER BY ts)
     ), shapes AS (
         SELECT *, if(list_count(latest) = n, list_aggregate(latest, 'quantile_cont', 0.25), NULL) AS q25,

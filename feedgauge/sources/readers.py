@@ -15,7 +15,7 @@ def scan(spark: SparkSession, source: str, declared: StructType) -> DataFrame:
     """
     rows = spark.read.parquet(source) if "/" in source else spark.table(source)
     schemas.check_schema(rows.schema, declared, source)
-    stored_by_day = [schemas.LOG_DATE] if schemas.LOG_DATE in rows.columns else []
+    stored_by_day = [rows[schemas.LOG_DATE].cast("date")] if schemas.LOG_DATE in rows.columns else []
     return rows.select(*declared.names, *stored_by_day)
 
 

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
 from feedgauge.sources.folders import Folder
-from feedgauge.sources.schemas import MEASURES, SLICES, SchemaMismatch, check_schema
+from feedgauge.sources.schemas import MEASURES, SLICE_KEY, SLICES, SchemaMismatch, check_schema
 from feedgauge.sources.tables import PartitionedTable, no_rows
 
-SLICE_KEY = ("event_date", "dimension", "dimension_value")
-
 
 def cast_measures(slices: DataFrame) -> DataFrame:
     """Narrow the measures to the table's 32 bits. One that does not fit fails the job, ANSI mode or not."""

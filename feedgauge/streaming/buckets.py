@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.clock import BUCKET_MINUTES, as_instant, bucket_start, minutes_long, moment
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.activity import ROW_COUNTS, activity_rows, in_both_logs
 from feedgauge.operators.alerts import DASHBOARD, alert_messages
 from feedgauge.operators.buckets import METRICS, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
+from feedgauge.operators.events import ROW_COUNTS, activity_rows, in_both_logs
 from feedgauge.sources.outbox import Outbox, recipient
 from feedgauge.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 from feedgauge.sources.tables import PartitionedTable
@@ -107,11 +107,12 @@ def start_bucket_metrics(
     target: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    lateness: int = LATENESS_MINUTES,
     landing_delay: str = NO_DELAY,
 ) -> StreamingQuery:
     """Append each closed bucket once to ``bucket_table``."""
     streams = FileStreams(spark, target, interval, files_per_batch)
-    return _start(streams, feed, messages, landing_delay, after_storing=lambda batch_id: None)
+    return _start(streams, feed, messages, lateness, landing_delay, after_storing=lambda batch_id: None)
 
 
 def start_alerts(
@@ -124,6 +125,7 @@ def start_alerts(
     dashboard: str = DASHBOARD,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    lateness: int = LATENESS_MINUTES,
     landing_delay: str = NO_DELAY,
     tuning: Tuning = DEFAULT_TUNING,
 ) -> StreamingQuery:
@@ -142,11 +144,16 @@ def start_alerts(
             texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), addressed)
 
     streams = FileStreams(spark, target, interval, files_per_batch)
-    return _start(streams, feed, messages, landing_delay, after_storing=judge_closed)
+    return _start(streams, feed, messages, lateness, landing_delay, after_storing=judge_closed)
 
 
 def _start(
-    streams: FileStreams, feed: str, messages: str, landing_delay: str, after_storing: Callable[[int], None]
+    streams: FileStreams,
+    feed: str,
+    messages: str,
+    lateness: int,
+    landing_delay: str,
+    after_storing: Callable[[int], None],
 ) -> StreamingQuery:
     """A limit on the files per batch keeps the state small on a long backlog, but lets one log run ahead."""
     table = bucket_table(streams.spark, streams.target)
@@ -157,4 +164,4 @@ def _start(
 
     logs = streams.feed(feed), streams.messages(messages)
     in_step = streams.files_per_batch is None
-    return streams.start(closed_buckets(*logs, landing_delay=landing_delay, in_step=in_step), store)
+    return streams.start(closed_buckets(*logs, lateness, landing_delay, in_step), store)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.activity import ACTIVITY, daily_feed_totals, dated
+from feedgauge.operators.activity import daily_feed_totals
 from feedgauge.operators.audience import active_user_days
 from feedgauge.operators.calendar import distinct_days
 from feedgauge.operators.engagement import FEED_MEASURES, USER_PROFILE_DAY, feed_tallies, message_tallies
+from feedgauge.operators.events import ACTIVITY, dated
 from feedgauge.operators.slices import slices_from_tallies
 from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from feedgauge.sources.slice_table import create_slice_table

@@ -10,7 +10,7 @@ from tests.support import feed_row, message_row, write_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone leaves summer time during the logs, so that any dependence on the zone shows."""
+    """A session that refuses cross joins, and whose zone leaves summer time in the middle of the logs."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import Period
 from feedgauge.jobs.summaries import store_audience_sketches
 from feedgauge.operators import approximate
-from feedgauge.plans import approximate as queries
-from feedgauge.plans import common_sql, engagement_sql, experiments_sql, reports_sql
+from feedgauge.plans import approximate as queries, common_sql, engagement_sql, experiments_sql, reports_sql
 from tests.support import NOON, assert_same_rows, log_paths, read_rows, records, run_sql, tuples
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.jobs.experiments import run_linearized_test
 from feedgauge.operators import experiments, histograms, ranking, units, welch
-from feedgauge.plans import experiments as queries
-from feedgauge.plans import experiments_sql
+from feedgauge.plans import experiments as queries, experiments_sql
 from feedgauge.plans.inputs import TEST_WEEK, TESTED_PAIRS
 from feedgauge.sources.schemas import DOUBLE, EXPERIMENTS, INT, STRING, columns
 from tests.support import assert_same_rows, feed_frame, feed_row, frame, log_paths, run_sql, tuples, unit_frame

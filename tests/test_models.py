@@ -17,8 +17,7 @@ from feedgauge.models.mixture import ctr_mixture
 from feedgauge.models.segments import harmed_segment_search
 from feedgauge.models.shrinkage import fit_beta_prior
 from feedgauge.models.uplift import like_uplift_model
-from feedgauge.plans import common_sql, experiments_sql, reports_sql
-from feedgauge.plans import models as queries
+from feedgauge.plans import common_sql, experiments_sql, models as queries, reports_sql
 from feedgauge.plans.inputs import FOLLOWING_WEEK, TEST_WEEK
 from feedgauge.sources.readers import scan_logs
 from feedgauge.sources.schemas import EXPERIMENTS

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.jobs.experiments import run_aa_test, run_ab_test
 from feedgauge.operators import bootstrap, subsampling
-from feedgauge.plans import common_sql, experiments_sql
-from feedgauge.plans import resampling as queries
+from feedgauge.plans import common_sql, experiments_sql, resampling as queries
 from feedgauge.plans.inputs import MAIN_PAIR, TEST_WEEK, UNTREATED_ARMS, UNTREATED_WEEK
 from tests.support import assert_same_rows, log_paths, records, run_sql, tuples, unit_frame
 
