@@ -18,6 +18,9 @@ from feedgauge.cluster import checkpoint
 # Up to this many rows, a sum costs less than launching the job that would distribute it.
 LOCAL_ROWS = 50_000
 
+# A gain below this share of the log-likelihood may be nothing but the order of a sum.
+NEGLIGIBLE_GAIN = 1e-12
+
 Statistic = Callable[[pd.DataFrame], np.ndarray]
 
 
@@ -74,7 +77,7 @@ def fit_logistic(cells: FrequencyTable, terms: Sequence[str], ridge: float) -> n
         step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=None)[0] / scale
         while (attempt := evaluate(coefficients + step))[0] <= likelihood:
             step /= 2
-            if gradient @ step <= 1e-12 * (1 + abs(likelihood)):
+            if gradient @ step <= NEGLIGIBLE_GAIN * (1 + abs(likelihood)):
                 return coefficients
         coefficients = coefficients + step
         likelihood, gradient, curvature = attempt

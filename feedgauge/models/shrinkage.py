@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
-from feedgauge.models.fitting import LOCAL_ROWS, FrequencyTable
+from feedgauge.models.fitting import LOCAL_ROWS, NEGLIGIBLE_GAIN, FrequencyTable
 from feedgauge.operators.activity import count_actions
 
 COUNTS = ("likes", "skips", "views")
@@ -45,8 +45,8 @@ def fit_beta_prior(users: DataFrame, local_rows: int = LOCAL_ROWS) -> tuple[floa
     while step >= LAST_STEP and not histograms.is_empty:
         around = np.clip(point + step * NEIGHBOURS, LOWEST, HIGHEST)
         likelihoods = _log_likelihoods(histograms, [_shape(*candidate) for candidate in around])
-        if likelihoods.max() - likelihoods[0] > 1e-12 * (1 + abs(likelihoods[0])):
-            point = around[likelihoods.argmax()]
+        if likelihoods.max() - likelihoods[0] > NEGLIGIBLE_GAIN * (1 + abs(likelihoods[0])):
+            point, step = around[likelihoods.argmax()], min(2 * step, FIRST_STEP)
         else:
             step /= 2
     return _shape(*point)

@@ -1,7 +1,7 @@
 """The messenger as a graph, for experiments whose treatment can travel from user to user.
 
 Both algorithms shrink the graph in distributed passes, each written to the shared folder. A hub's edges
-are only ever aggregated or joined, never gathered. Once a pass leaves at most ``finish_below`` edges, one
+are only ever aggregated or joined, never gathered. Once the passes leave a counted, bounded remainder, one
 task completes the work, because more passes over so little would be all overhead.
 """
 
@@ -19,8 +19,12 @@ from feedgauge.cluster import Spill, broadcast_if_small
 from feedgauge.operators.filters import filter_arms
 from feedgauge.operators.units import assigned
 
+# One task gets through this many edges in about the time that a distributed pass takes to start.
 FINISH_BELOW = 100_000
 
+# A task never holds more than this many, which take some hundreds of megabytes.
+MAX_TASK_EDGES = 2_000_000
+
 # Most users tend to be in one circle; its members are spread over this many groups.
 CIRCLE_SALTS = 1024
 
@@ -117,7 +121,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, finish_below: int = FI
     """Each ``node`` that can be reached from ``sources``, with its ``hops`` and its smallest nearest ``source``.
 
     Edges lead from ``sender`` to ``receiver``. A pass advances one hop and drops the edges into nodes that
-    are reached, so it reads only what is still open.
+    are reached, so it reads only what is still open. Along a thin chain a pass removes next to nothing, so
+    the remainder that one task may finish grows by ``finish_below`` with every pass.
     """
     frontier = Spill(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
     reached = [frontier.rows]
@@ -128,7 +133,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, finish_below: int = FI
             still_open.discard()
         still_open, edges = narrowed, narrowed.rows
         senders = _side(frontier, "sender", "hops", "source")
-        if len(reached) > 1 and still_open.count <= finish_below:
+        passes = len(reached) - 1
+        if still_open.count <= min(passes * finish_below, MAX_TASK_EDGES):
             reached.append(_search_in_one_task(edges.join(senders, "sender", "left")))
             break
         stepped = edges.join(senders, "sender").groupBy(F.col("receiver").alias("node"))

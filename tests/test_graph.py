@@ -67,7 +67,7 @@ def test_hops_in_the_logs(spark, data_dir):
     assert sorted(tuples(queries.treatment_spillover_hops(spark, data_dir))) == expected_hops(feed, messages)
 
 
-@pytest.mark.parametrize(("chain", "finish_below"), [(8, 0), (500, 520), (500, 10_000)])
+@pytest.mark.parametrize(("chain", "finish_below"), [(8, 0), (500, 150), (500, 10_000)])
 def test_hops_along_a_chain_with_ties_and_dead_ends(spark, chain, finish_below):
     chance, huge = random.Random(5), 2**60 + 1
     edges = [*pairwise([huge, *range(1000, 1000 + chain)]), (900, 3), (None, 901), (901, 901)]

@@ -108,6 +108,11 @@ def test_the_mixture_copes_with_extreme_arms(spark):
         assert_best_mixture(fit, EXTREME_ARMS[fit["exp_group"]])
 
 
+def test_the_mixture_is_the_same_when_spark_does_the_sums(spark):
+    units = unit_frame(spark, {2: EXTREME_ARMS[2]})
+    assert_same_rows(ctr_mixture(units, [2], local_rows=0), ctr_mixture(units, [2]))
+
+
 def assert_best_prior(alpha, beta, likes, views):
     def likelihood(a, b):
         terms = log_gamma(likes + a) + log_gamma(views - likes + b) - log_gamma(views + a + b)
