@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import broadcast_if_small, checkpoint
 from feedgauge.functions.distributions import seeded_hash
 from feedgauge.functions.measures import ratio
+from feedgauge.functions.moments import summarize
 from feedgauge.operators.filters import filter_arms
 from feedgauge.operators.ranking import with_preceding
-from feedgauge.operators.units import compare_arms
-from feedgauge.operators.welch import SIGNIFICANCE, STATISTICS, welch_ttest
+from feedgauge.operators.units import SIDES
+from feedgauge.operators.welch import SIGNIFICANCE, STATISTICS, with_welch
 
 SAMPLE_SIZE = 500
 REPLICATES = 10_000
@@ -56,11 +57,11 @@ def population(units: DataFrame, arms: tuple[int, int]) -> Population:
     return Population(numbered.select(*usable.columns, F.col("preceding").alias("position")), sizes)
 
 
-def _positions(arm_size: int, size: int, seed: int) -> Column:
-    """An array of ``size`` different positions, uniformly drawn for the row's replicate and arm."""
+def _positions(arm_size: int, size: int) -> Column:
+    """An array of ``size`` different positions, uniformly drawn from the row's random ``stream``."""
 
     def noise(draw: Column) -> Column:
-        return seeded_hash(seed, "stream", draw)
+        return F.xxhash64("stream", draw)
 
     if 2 * size > arm_size:
         keyed = F.transform(F.sequence(F.lit(0), F.lit(arm_size - 1)), lambda at: F.array(noise(at), at))
@@ -80,13 +81,13 @@ def repeated_subsamples(
     spark = source.units.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, 2 * size * replicates // DRAWS_PER_TASK)
     positions = F.coalesce(
-        *(F.when(F.col("exp_group") == arm, _positions(units, size, seed)) for arm, units in source.sizes.items())
+        *(F.when(F.col("exp_group") == arm, _positions(units, size)) for arm, units in source.sizes.items())
     )
     complete = F.when(F.size("drawn") == size, F.col("drawn")).otherwise(F.raise_error("a sample fell short"))
     draws = (
         spark.range(1, replicates + 1, numPartitions=tasks)
         .select(F.col("id").cast("int").alias("replicate"), F.explode(F.lit(list(source.sizes))).alias("exp_group"))
-        .withColumn("stream", F.xxhash64("replicate", "exp_group"))
+        .withColumn("stream", seeded_hash(seed, "replicate", "exp_group"))
         .withColumn("drawn", positions)
         .select("replicate", "exp_group", F.explode(complete).alias("position"))
     )
@@ -98,8 +99,12 @@ def aa_pvalues(
     source: Population, size: int | None = None, replicates: int = REPLICATES, seed: int = SEED
 ) -> DataFrame:
     """Welch's test on user CTR for each replicate, second arm minus first."""
-    samples = compare_arms(repeated_subsamples(source, size, replicates, seed), [tuple(source.sizes)])
-    return welch_ttest(samples, "ctr", by=["replicate"]).select("replicate", *STATISTICS)
+    samples = repeated_subsamples(source, size, replicates, seed)
+    summaries = samples.groupBy("replicate", "exp_group").agg(summarize(F.col("ctr")).alias("summary"))
+    sides = (
+        F.max(F.when(F.col("exp_group") == arm, F.col("summary"))).alias(side) for side, arm in zip(SIDES, source.sizes)
+    )
+    return with_welch(summaries.groupBy("replicate").agg(*sides)).select("replicate", *STATISTICS)
 
 
 def aa_false_positive_rate(tests: DataFrame, level: float = SIGNIFICANCE) -> DataFrame:

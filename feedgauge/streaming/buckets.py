@@ -18,7 +18,7 @@ from feedgauge.operators.events import ROW_COUNTS, activity_rows, in_both_logs
 from feedgauge.sources.outbox import Outbox, recipient
 from feedgauge.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 from feedgauge.sources.tables import PartitionedTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, cached, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, FileStreams, with_batch_id
 
 LATENESS_MINUTES = 15
 LIVE_ALERT = "live_alert"
@@ -138,10 +138,9 @@ def start_alerts(
             return
         # Every stored batch has a bucket, so this many of them cover all that the detectors look back on.
         recent = history.read_partitions(stored[-tuning.memory - 1 :])
-        with cached(raised(judge(unpivot_metrics(recent), tuning)).where(F.col(BATCH_ID) == batch_id)) as new:
-            alerts.replace_partitions(new)
-            addressed = alert_messages(new, dashboard).withColumn("recipient", recipient(chat))
-            texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), addressed)
+        alerts.replace_partitions(raised(judge(unpivot_metrics(recent), tuning)).where(F.col(BATCH_ID) == batch_id))
+        new = alert_messages(alerts.read_partitions([batch_id]), dashboard).withColumn("recipient", recipient(chat))
+        texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), new)
 
     streams = FileStreams(spark, target, interval, files_per_batch)
     return _start(streams, feed, messages, lateness, landing_delay, after_storing=judge_closed)
