@@ -20,10 +20,12 @@ from feedgauge.streaming.daily import start_daily_slices, start_feed_kpis
 from feedgauge.streaming.dedup import start_message_dedup
 from feedgauge.streaming.experiments import start_experiment_monitor
 
+QUERIES = named_queries()
+
 
 def run_query(spark: SparkSession, query: str, data: str) -> DataFrame:
     """Run a named query on a data folder."""
-    return named_queries()[query](spark, data)
+    return QUERIES[query](spark, data)
 
 
 COMMANDS = {
@@ -71,35 +73,65 @@ def tuning(text: str) -> Tuning:
     return Tuning(float(multiplier), int(length))
 
 
-# How to read the parameters that are not plain text.
+# How to read each parameter of a job, and what to tell the user about it.
 OPTIONS = {
-    "run_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    "now": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
-    "received_before": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
-    "period": {"type": period, "metavar": "FIRST..LAST"},
-    "arms": {"type": arm_pair, "metavar": "CONTROL,TREATMENT"},
-    "pairs": {"type": arm_pair, "metavar": "CONTROL,TREATMENT", "nargs": "+"},
-    "tuning": {"type": tuning, "metavar": "MULTIPLIER,LENGTH"},
-    "text": {"action": "store_true"},
-    "query": {"choices": sorted(named_queries()), "metavar": "NAME"},
-    "lateness": {"type": int, "metavar": "MINUTES"},
-    **dict.fromkeys(("sample_size", "replicates", "seed", "days_per_commit", "files_per_batch"), {"type": int}),
+    "feed": {"help": "the feed log: a Parquet path or, for a batch job, a catalog table"},
+    "messages": {"help": "the message log, likewise"},
+    "experiments": {"help": "the experiment registry"},
+    "job_runs": {"help": "the scheduler's history of attempts"},
+    "source": {"help": "the table to read"},
+    "export": {"help": "the folder in which export files land"},
+    "text": {"action": "store_true", "help": "the files are plain text, not Parquet"},
+    "data": {"help": "a folder that holds each table as NAME.parquet"},
+    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
+    "table": {"help": "the folder of the table to write"},
+    "name": {"help": "also keep the table in the catalog under this name"},
+    "target": {"help": "the folder for everything that the job writes"},
+    "output": {"help": "the folder for the histograms"},
+    "outbox": {"help": "the folder of the outbox"},
+    "chat": {"help": "who gets the texts, if not the default chat"},
+    "dashboard": {"metavar": "URL", "help": "the link to put into alerts"},
+    "run_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day to take for today"},
+    "now": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM", "help": "the clock of this run"},
+    "received_before": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM", "help": "the batch's end"},
+    "period": {"type": period, "metavar": "FIRST..LAST", "help": "the days to read, both ends included"},
+    "days_per_commit": {"type": int, "help": "how many days to compute and commit at a time"},
+    "arms": {"type": arm_pair, "metavar": "CONTROL,TREATMENT", "help": "the two arms to compare"},
+    "pairs": {"type": arm_pair, "metavar": "CONTROL,TREATMENT", "nargs": "+", "help": "the pairs to compare"},
+    "sample_size": {"type": int, "help": "users per arm and replicate"},
+    "replicates": {"type": int, "help": "how often to resample"},
+    "seed": {"type": int, "help": "the same seed gives the same draws"},
+    "tuning": {"type": tuning, "metavar": "MULTIPLIER,LENGTH", "help": "the detectors' reach and window; 3,5 if unset"},
+    "interval": {"help": "keep running and trigger this often, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "the most files of a log that one micro-batch takes"},
+    "lateness": {"type": int, "metavar": "MINUTES", "help": "how long after its end a bucket closes"},
+    "landing_delay": {"help": "how far out of order files may land, such as '2 minutes'"},
 }
 
 
+def query_list() -> str:
+    return "\n".join(f"{name:28}{inspect.getdoc(query)}" for name, query in sorted(QUERIES.items()))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgauge", description="Analytics jobs for the feed and message logs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.partition("\n")[0],
+            description=description,
+            epilog=query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                **OPTIONS.get(parameter.name, {}),
+                **OPTIONS[parameter.name],
             )
     return parser
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.functions.clock import Period, event_day
+from feedgauge.functions.clock import Period, event_day, moment
 from feedgauge.operators.events import stack_logs
 from feedgauge.operators.filters import filter_date_range
 from feedgauge.operators.quality import collapse_deliveries, log_quality_audit
@@ -31,14 +32,18 @@ LOAD_RECORD = columns(
 )
 
 
-def load_feed_export(spark: SparkSession, export: str, target: str, text: bool = False) -> DataFrame:
+def load_feed_export(
+    spark: SparkSession, export: str, target: str, text: bool = False, now: datetime | None = None
+) -> DataFrame:
     """Load tab-separated feed lines into a typed log stored by day, and quarantine the bad ones."""
-    return _load_export(spark, export, target, text, parse_feed_lines, schemas.FEED_EVENT)
+    return _load_export(spark, export, target, text, now, parse_feed_lines, schemas.FEED_EVENT)
 
 
-def load_message_export(spark: SparkSession, export: str, target: str, text: bool = False) -> DataFrame:
+def load_message_export(
+    spark: SparkSession, export: str, target: str, text: bool = False, now: datetime | None = None
+) -> DataFrame:
     """Load JSON message lines into a typed log stored by day, and quarantine the bad ones."""
-    return _load_export(spark, export, target, text, parse_message_lines, schemas.MESSAGE_EVENT)
+    return _load_export(spark, export, target, text, now, parse_message_lines, schemas.MESSAGE_EVENT)
 
 
 def _load_export(
@@ -46,6 +51,7 @@ def _load_export(
     export: str,
     target: str,
     text: bool,
+    now: datetime | None,
     parse: Callable[[DataFrame], DataFrame],
     event: StructType,
 ) -> DataFrame:
@@ -53,15 +59,15 @@ def _load_export(
 
     The two are partitions of one table, so a line is parsed once and lands in exactly one of them. The files
     are plain ``text``, or Parquet with ``line_id`` and ``line``. They are read as a stream that stops when it
-    has caught up: its checkpoint remembers them, so loading them again adds nothing.
-    Returns the outcome of every line loaded so far.
+    has caught up: its checkpoint remembers them, so loading them again adds nothing. Rows count as received
+    ``now``, by default the session's local time. Returns the outcome of every line loaded so far.
     """
     table = LandingTable(spark, f"{target}/lines", columns(event, LOAD_RECORD), "to", LOG_DATE, BATCH_ID)
     rejected = F.col("reason").isNotNull()
     record = {
         "to": F.when(rejected, "quarantine").otherwise("log"),
         "line": F.when(rejected, F.col("line")),
-        "received_at": F.localtimestamp(),
+        "received_at": moment(now) if now else F.localtimestamp(),
         LOG_DATE: event_day(),
     }
 

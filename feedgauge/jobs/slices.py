@@ -13,6 +13,7 @@ from feedgauge.operators.filters import filter_date_range, filter_days, filter_p
 from feedgauge.operators.slices import changed_slices, engagement_slices, repair_slices
 from feedgauge.sources.readers import scan_logs, scan_slices
 from feedgauge.sources.slice_table import cast_measures, create_slice_table
+from feedgauge.sources.tables import PartitionedTable
 
 
 def load_daily_slices(
@@ -63,7 +64,10 @@ def restate_slices(
 
 
 def repair_slice_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Write a cleaned copy of a damaged slice table to a new location, which must not exist yet."""
+    """Write a cleaned copy of a damaged slice table to a new location, where the other jobs can carry on."""
+    if source.rstrip("/") == table.rstrip("/"):
+        raise ValueError(f"the repaired table needs a location of its own, not {source}")
     repaired = repair_slices(scan_slices(spark, source))
-    repaired.write.parquet(table)
-    return spark.read.schema(repaired.schema).parquet(table)
+    target = PartitionedTable(spark, table, repaired.schema, "event_date")
+    target.replace_partitions(repaired)
+    return target.read()

@@ -52,14 +52,17 @@ LEVEL_AND_POWER = 2.801585
 
 
 def _side_sums(y: str, x: str, weight: Column | int = 1) -> list[Column]:
+    """The aggregates ``control_sums`` and ``treatment_sums``."""
     return [pair_sums(y, x, F.when(is_on(side), weight)).alias(f"{side}_sums") for side in SIDES]
 
 
 def _residuals(slope: Column) -> dict[str, Column]:
+    """From those sums, each side's summary of ``y - slope * x``."""
     return {side: residual_summary(F.col(f"{side}_sums"), slope) for side in SIDES}
 
 
 def _linearized() -> dict[str, Column]:
+    """From the sums of likes and views, each side's summary of linearized likes."""
     return _residuals(ratio_slope(F.col("control_sums")))
 
 
@@ -132,22 +135,8 @@ def cumulative_test(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     On each of its active days a unit withdraws its previous totals from the sums and enters the new ones.
     A running total of those changes gives every day's sums without repeating the units for each day.
     """
-    counts = ("likes", "views")
-    history = Window.partitionBy("experiment_id", *UNIT).orderBy("date")
-    unit_days = count_actions(experiment_events(feed, experiments), [*EXPERIMENT, *UNIT, "date"]).withColumns(
-        {f"{name}_so_far": F.sum(name).over(history) for name in counts}
-        | {"returning": F.count("*").over(history) > 1}
-    )
-    changes = {
-        "enter": {"sign": F.lit(1)} | {name: F.col(f"{name}_so_far") for name in counts},
-        "withdraw": {"sign": F.when(F.col("returning"), -1)}
-        | {name: F.col(f"{name}_so_far") - F.col(name) for name in counts},
-    }
-    daily = (
-        unit_days.select(*EXPERIMENT, "exp_group", "date", labelled_rows("change", changes))
-        .groupBy("experiment_id", "date")
-        .agg(*_side_sums("likes", "views", weight=F.col("sign")))
-    )
+    unit_days = count_actions(experiment_events(feed, experiments), [*EXPERIMENT, *UNIT, "date"])
+    daily = _signed_totals(unit_days).groupBy("experiment_id", "date").agg(*_side_sums("likes", "views", F.col("sign")))
     days = F.explode(days_between(F.col("first_date"), F.col("last_date"))).alias("date")
     to_date = Window.partitionBy("experiment_id").orderBy("date")
     standing = (
@@ -158,6 +147,23 @@ def cumulative_test(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     return with_welch(standing.withColumns(_linearized())).select("experiment_id", "date", *TEST_COLUMNS)
 
 
+def _signed_totals(unit_days: DataFrame) -> DataFrame:
+    """For each unit-day, its totals through that day with ``sign`` 1, and any through the day before with -1."""
+    history = Window.partitionBy("experiment_id", *UNIT).orderBy("date")
+    running = unit_days.select(
+        "*",
+        F.sum("likes").over(history).alias("likes_so_far"),
+        F.sum("views").over(history).alias("views_so_far"),
+        F.count("*").over(history).alias("days_so_far"),
+    )
+    likes, views, returning = F.col("likes_so_far"), F.col("views_so_far"), F.col("days_so_far") > 1
+    changes = {
+        "enter": {"sign": F.lit(1), "likes": likes, "views": views},
+        "withdraw": {"sign": F.when(returning, -1), "likes": likes - F.col("likes"), "views": views - F.col("views")},
+    }
+    return running.select(*EXPERIMENT, "exp_group", "date", labelled_rows("change", changes))
+
+
 def pre_period_adjusted_test(feed: DataFrame, experiments: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
     """Test ``likes - theta * earlier likes``, which varies less than likes do (CUPED; Deng et al., 2013).
 
@@ -216,6 +222,7 @@ def ctr_rank_test(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     viewers = experiment_units(feed, experiments).where(F.col("views") > 0)
     ties = checkpoint(viewers.groupBy("experiment_id", "ctr").agg(*(F.count_if(is_on(s)).alias(s) for s in SIDES)))
     control, treatment = map(F.col, SIDES)
+    # With n values in ties of t, the variance is proportional to n^3 - sum(t^3). Decimals keep that exact.
     tied = (control + treatment).cast("decimal(12, 0)")
     sums = (
         with_preceding(ties, ["experiment_id"], value_block("ctr"), "ctr", weight=control)

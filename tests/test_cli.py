@@ -35,3 +35,10 @@ def test_every_command_asks_for_its_sources(command, capsys):
     with pytest.raises(SystemExit):
         cli.main([command])
     assert "the following arguments are required" in capsys.readouterr().err
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in cli.QUERIES.items())

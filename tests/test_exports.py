@@ -120,9 +120,10 @@ def test_text_files_are_loaded_once_into_a_log_that_jobs_can_read(spark, tmp_pat
     (landing / "first.tsv").write_text(f"{good}\n{good}\nbroken\n")
     assert [load_feed_export(spark, str(landing), target, text=True).count() for _ in range(2)] == [3, 3]
     (landing / "second.tsv").write_text(good.replace("11-16", "11-17"))
-    assert load_feed_export(spark, str(landing), target, text=True).count() == 4
+    assert load_feed_export(spark, str(landing), target, text=True, now=datetime(2022, 11, 18)).count() == 4
     log = scan_feed_actions(spark, f"{target}/lines/to=log")
     assert [day.day for (day,) in tuples(log, "log_date")] == [16, 16, 17]
+    assert tuples(log.where("log_date = '2022-11-17'"), "received_at") == [(datetime(2022, 11, 18),)]
     (rejected,) = records(spark.read.parquet(f"{target}/lines/to=quarantine"))
     assert (rejected["line"], rejected["reason"]) == ("broken", "shape")
     assert rejected["source_file"].endswith("first.tsv")

@@ -123,8 +123,14 @@ def test_an_upsert_matches_a_null_value(spark, tmp_path):
     assert tuples(table.read(), "views") == [(2,)]
 
 
-def test_a_repair_never_writes_over_a_table(spark, tmp_path):
-    table = table_with(spark, tmp_path, [stale(DAY)])
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        repair_slice_table(spark, str(tmp_path), str(tmp_path))
-    assert tuples(table.read()) == [stale(DAY)]
+def test_a_repair_leaves_its_source_alone_and_gives_a_table_to_load_into(spark, four_users, tmp_path):
+    earlier = stale(DAY - timedelta(1))
+    damaged, repaired = str(tmp_path / "damaged"), str(tmp_path / "repaired")
+    source = table_with(spark, damaged, [earlier, earlier])
+    with pytest.raises(ValueError, match="location of its own"):
+        repair_slice_table(spark, damaged, f"{damaged}/")
+    for _ in range(2):
+        assert tuples(repair_slice_table(spark, damaged, repaired)) == [(*earlier, 2, False)]
+    load_daily_slices(spark, *log_paths(four_users), repaired, RUN_DATE)
+    assert tuples(SliceTable(spark, repaired).read()) == [earlier, *EXPECTED]
+    assert tuples(source.read()) == [earlier, earlier]
