@@ -13,6 +13,7 @@ from feedgauge.functions.distributions import seeded_hash, seeded_uniform, unit_
 from feedgauge.functions.measures import ratio, totals
 from feedgauge.operators.units import UNIT
 
+# The standard bootstrap: number of replicates, and the seed of the weights.
 REPLICATES = 2000
 SEED = 1234
 

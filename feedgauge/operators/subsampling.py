@@ -20,10 +20,12 @@ from feedgauge.operators.ranking import with_preceding
 from feedgauge.operators.units import SIDES
 from feedgauge.operators.welch import SIGNIFICANCE, STATISTICS, with_welch
 
+# The standard check: users drawn per arm, number of subsamples, and the seed of the draws.
 SAMPLE_SIZE = 500
 REPLICATES = 10_000
 SEED = 1
 
+# How much one task numbers, and how much it draws.
 UNITS_PER_BLOCK = 100_000
 DRAWS_PER_TASK = 5_000_000
 

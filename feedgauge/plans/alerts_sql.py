@@ -122,10 +122,24 @@ GAP_FILLED_ALERTS_SQL = alerts(f"""
 
 POLLED_BUCKETS = buckets(seen_by_polls("feed_actions"), seen_by_polls("message_actions"), "run_id,")
 
+# In this one x[1] is the judged value, and x[k + 1] the value k buckets before it.
 ALERT_POLL_REPLAY_SQL = f"""
+    WITH latest AS (
+        SELECT run_id, metric, max(ts) AS ts, list(value ORDER BY ts DESC) AS x
+        FROM ({series(POLLED_BUCKETS, "run_id,")}) GROUP BY run_id, metric
+    ), verdicts AS (
+        SELECT run_id, metric, ts, x[1] AS value, list_concat(x[2:6], x[95:99]) AS ten,
+            [list_aggregate(five, 'quantile_cont', [0.25, 0.75])
+                FOR five IN [x[1:5], x[2:6], x[3:7]] IF list_count(five) = 5] AS quartiles,
+            CASE WHEN value < list_avg([q[1] - 3 * (q[2] - q[1]) FOR q IN quartiles]) - 1e-9 THEN 'iqr'
+                WHEN value > list_avg([q[2] + 3 * (q[2] - q[1]) FOR q IN quartiles]) + 1e-9 THEN 'iqr'
+                WHEN list_count(ten) = 10 AND abs(value - list_avg(ten)) > 3 * list_stddev_pop(ten) + 1e-9
+                    THEN 'seasonal' END AS detector,
+            if(detector = 'iqr', x[2], x[97]) AS baseline, abs(1 - value / nullif(baseline, 0)) AS deviation
+        FROM latest
+    )
     SELECT run_id, {ALERT}, ts + INTERVAL 15 MINUTES <> time_bucket(INTERVAL 15 MINUTES, started_at) AS stale
-    FROM ({scored(series(POLLED_BUCKETS, "run_id,"), "run_id,")}) JOIN job_runs USING (run_id)
-    QUALIFY ts = max(ts) OVER (PARTITION BY run_id) AND detector IS NOT NULL"""
+    FROM verdicts JOIN job_runs USING (run_id) WHERE detector IS NOT NULL"""
 
 BUCKET_GAPS_SQL = f"""
     WITH counts AS (
