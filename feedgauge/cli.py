@@ -102,7 +102,7 @@ OPTIONS = {
     "replicates": {"type": int, "help": "how often to resample"},
     "seed": {"type": int, "help": "the same seed gives the same draws"},
     "tuning": {"type": tuning, "metavar": "MULTIPLIER,LENGTH", "help": "the detectors' reach and window; 3,5 if unset"},
-    "interval": {"help": "keep running and trigger this often, such as '1 minute'"},
+    "interval": {"help": "keep running and trigger this often, such as '5 minutes'"},
     "files_per_batch": {"type": int, "help": "the most files of a log that one micro-batch takes"},
     "lateness": {"type": int, "metavar": "MINUTES", "help": "how long after its end a bucket closes"},
     "landing_delay": {"help": "how far out of order files may land, such as '2 minutes'"},

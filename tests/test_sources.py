@@ -1,13 +1,17 @@
+import shutil
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgauge import cluster
-from feedgauge.jobs.logs import compact_feed_log
+from feedgauge.functions.clock import Period
+from feedgauge.jobs.logs import compact_feed_log, store_logs_by_day
 from feedgauge.jobs.summaries import TotalsTable, merge_user_totals
 from feedgauge.operators.filters import filter_previous_day
+from feedgauge.plans.catalog import named_queries, sql_definitions
 from feedgauge.plans.logs_sql import FEED_LOG_COMPACTION_SQL, USER_TOTALS_MERGE_SQL
 from feedgauge.sources.readers import scan_feed_actions, scan_message_actions
 from feedgauge.sources.schemas import SchemaMismatch
@@ -41,6 +45,23 @@ def test_compaction_can_be_repeated_and_lets_daily_jobs_skip_other_days(spark, a
     assert yesterday.count() == compacted.where("date(time) = '2022-11-14'").count()
 
 
+@pytest.fixture(scope="module")
+def stored_by_day(spark, awkward, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("by-day"))
+    store_logs_by_day(spark, *log_paths(awkward), folder)
+    store_logs_by_day(spark, *log_paths(awkward), folder, Period(date(2022, 11, 14), date(2022, 11, 14)))
+    for table in ("experiments", "stored_slices"):
+        shutil.copy(f"{awkward}/{table}.parquet", folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name", ["slice_backfill", "current_alerts", "split_balance_check", "log_quality_audit", "stream_feed_kpis"]
+)
+def test_logs_stored_by_day_give_the_same_results(spark, awkward, stored_by_day, name):
+    assert_same_rows(named_queries()[name](spark, stored_by_day), run_sql(awkward, sql_definitions()[name]))
+
+
 def test_merged_totals_do_not_depend_on_the_batches_or_on_replays(spark, awkward, tmp_path):
     feed = log_paths(awkward)[0]
     for day in (1, 9, 9, 4, 14):
@@ -71,6 +92,25 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         cluster.shared_folder(session)
 
 
+def test_a_session_on_one_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    context = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    folder = cluster.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert [str(made) for made in tmp_path.iterdir()] == [folder]
+    context.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_temporary_setting_is_undone_and_yields_to_the_session(spark):
+    session, key = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
+    with cluster.setting(session, key, 5):
+        assert session.conf.get(key) == "5"
+    assert session.conf.get(key) == "0"
+    session.conf.set(key, 7)
+    with cluster.setting(session, key, 5):
+        assert session.conf.get(key) == "7"
+    assert session.conf.get(key) == "7"
+
+
 def test_only_a_side_of_few_rows_is_broadcast(spark):
     rows = spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(rows.join(cluster.broadcast_if_small(rows, 10), "id"))
