@@ -10,7 +10,7 @@ from feedgauge.jobs.logs import load_feed_export, load_message_export
 from feedgauge.plans.logs import feed_export_load, message_export_load
 from feedgauge.sources.readers import scan_feed_actions
 from feedgauge.sources.schemas import BIGINT, FEED_EVENT, MESSAGE_EVENT, STRING, TIMESTAMP, SchemaMismatch
-from tests.support import log_paths, read_rows, records, tuples, write_folder
+from tests.support import failing_write, log_paths, read_rows, records, tuples, write_folder
 
 # All lines below are made up for the tests, most of them damaged on purpose.
 FEED_FIELDS = ["7", "2022-11-16 08:40:05", "view", "iOS", "1", "25", "2", "99"]
@@ -129,6 +129,14 @@ def test_text_files_are_loaded_once_into_a_log_that_jobs_can_read(spark, tmp_pat
     assert rejected["source_file"].endswith("first.tsv")
 
 
+def test_a_load_that_stops_after_writing_doubles_no_line(spark, damaged, tmp_path):
+    export = f"{damaged}/message_export.parquet"
+    with failing_write(1, after_writing=True):
+        load_message_export(spark, export, str(tmp_path))
+    outcomes = load_message_export(spark, export, str(tmp_path))
+    assert sorted(tuples(outcomes, "line_id")) == [(at,) for at in range(len(message_lines()))]
+
+
 def test_files_that_are_not_an_export_fail_the_load(spark, awkward, tmp_path):
     with pytest.raises(SchemaMismatch, match="line is missing"):
         load_message_export(spark, log_paths(awkward)[1], str(tmp_path))
