@@ -1,21 +1,26 @@
-"""What jobs need from the cluster: durable scratch space, broadcasts of a checked size, and settings."""
+"""What jobs need from the cluster: durable scratch space, joins that bear hot keys, and settings."""
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The rows broadcast here hold a few numbers each, so this is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# The rows of one key are spread over at most this many groups.
+SALTS = 4096
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
@@ -57,18 +62,22 @@ def checkpoint_summary(rows: DataFrame) -> DataFrame:
 
 
 class Spill:
-    """The ``rows`` of one pass of a loop and their ``count``, written to the shared folder as Parquet.
+    """The ``rows`` of one step of a job and their ``count``, written to the shared folder as Parquet.
 
     The planner learns their true size from the files, whereas a checkpoint inherits an estimate that
-    every further join multiplies.
+    every further join multiplies. Nothing needs the step's shuffles afterwards, so Spark may release them.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = _scratch_folder(spark, "spill")
-        rows.write.parquet(self._folder.location)
+        with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+            rows.write.parquet(self._folder.location)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
-        self.count = self.rows.count()
+
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
 
     def discard(self) -> None:
         """Remove the files that this object wrote, once a later pass has taken their place."""
@@ -87,6 +96,31 @@ def broadcast_if_small(side: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(side) if can_broadcast(rows) else side.hint("merge")
 
 
+def salt(*spread_by: Column | str) -> Column:
+    """The group, of ``SALTS``, that a row of a hot key goes to. A retried task chooses the same one."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join ``facts``, which has few rows per key, to ``rows``, of which one key may hold any share.
+
+    The rows of a key are split by ``spread_by``, and its facts are copied only to the groups that exist, so
+    a rare key costs nothing extra. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", salt(spread_by))
+    copies = salted.select(key, "_salt").distinct().join(facts, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, facts: DataFrame, count: int, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join at most ``count`` narrow ``facts`` to ``rows``: by broadcast if that is few enough, and else salted."""
+    if can_broadcast(count):
+        return rows.join(F.broadcast(facts), key, how)
+    return salted_join(rows, facts, key, spread_by, how)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Use a value for the length of a block, unless the session has chosen its own."""

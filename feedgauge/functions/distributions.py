@@ -36,6 +36,12 @@ def normal_two_sided(z: Column) -> Column:
     return F.when(z.isNotNull(), _special("Erf", "erfc", F.abs(z) / math.sqrt(2)))
 
 
+def binomial_at_most(successes: Column, trials: Column, chance: float) -> Column:
+    """The exact probability of at most ``successes`` in ``trials`` draws that each succeed with ``chance``."""
+    tail = _special("Beta", "regularizedBeta", F.lit(1 - chance), trials - successes, successes + 1)
+    return F.when(successes < trials, tail).when(successes >= trials, 1.0)
+
+
 def seeded_hash(seed: int, *keys: Column | str) -> Column:
     """64 random bits that depend on the seed and the keys alone, so a retried task draws the same."""
     return F.xxhash64(F.lit(seed).cast("long"), *keys)

@@ -21,6 +21,19 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def uri(self) -> str:
+        """The location with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small new file into the folder and return its URI."""
+        stream = self._files.create(self._path.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri()}/{name}"
+
     def holds_data(self) -> bool:
         """Whether there is anything inside that a Spark reader would not skip as hidden."""
         return any(not name.startswith(("_", ".")) for name in self._names())
