@@ -21,6 +21,9 @@ BROADCAST_ROWS = 1_000_000
 # The rows of one key are spread over at most this many groups.
 SALTS = 4096
 
+# A key that is known to have no more rows than this is not worth splitting.
+UNSPLIT_ROWS = 256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
@@ -112,6 +115,20 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column |
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def counted_join(rows: DataFrame, facts: DataFrame, key: str, count: str, spread_by: Column | str) -> DataFrame:
+    """An inner ``salted_join`` in one pass over ``rows``, for ``facts`` that know the ``count`` of each key's rows.
+
+    Only keys with more than one part in ``BROADCAST_ROWS`` of all rows are split, which bounds the list of them.
+    """
+    facts = Spill(facts).rows
+    group_rows = max(UNSPLIT_ROWS, (facts.agg(F.sum(count)).first()[0] or 0) / BROADCAST_ROWS)
+    groups = F.ceil(F.col(count) / group_rows)
+    hot = F.broadcast(facts.where(groups > 1).select(key, groups.alias("_groups")))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.nvl("_groups", F.lit(1))))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
+    return salted.drop("_groups").join(copies, [key, "_salt"]).drop("_salt")
+
+
 def look_up(
     rows: DataFrame, facts: DataFrame, count: int, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

@@ -1,45 +1,25 @@
 """The messenger as a graph, for experiments whose treatment can travel from user to user.
 
-Both algorithms shrink the graph in distributed passes, each written to the shared folder. A hub's edges
-are only ever aggregated or joined, never gathered. Once the passes leave a counted, bounded remainder, one
-task completes the work, because more passes over so little would be all overhead.
+Both algorithms run in distributed passes to the end, and each pass is written to the shared folder. A hub's
+edges are only ever aggregated, or joined by broadcast or with a salt, so they never meet in one task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill, broadcast_if_small
+from feedgauge.cluster import Spill, look_up, salt
 from feedgauge.operators.filters import filter_arms
 from feedgauge.operators.units import assigned
 
-# One task gets through this many edges in about the time that a distributed pass takes to start.
-FINISH_BELOW = 100_000
-
-# A task never holds more than this many, which take some hundreds of megabytes.
-MAX_TASK_EDGES = 2_000_000
-
-# Most users tend to be in one circle; its members are spread over this many groups.
-CIRCLE_SALTS = 1024
-
 
 def _deliveries(messages: DataFrame) -> DataFrame:
     ends = messages.select(F.col("user_id").alias("sender"), F.col("receiver_id").alias("receiver"))
     return ends.where(F.col("sender").isNotNull() & F.col("receiver").isNotNull())
 
 
-def _side(spill: Spill, *names: str) -> DataFrame:
-    """A spill under new column names, ready to be joined."""
-    return broadcast_if_small(spill.rows.toDF(*names), spill.count)
-
-
-def connected_components(links: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``low`` and ``high``, each linked ``node`` with a ``label`` that its component shares.
 
     In a pass, every node joins the neighbour, or itself, with the lowest hash. That removes a constant
@@ -48,13 +28,13 @@ def connected_components(links: DataFrame, finish_below: int = FINISH_BELOW) ->
     lower = F.when(F.xxhash64("low") < F.xxhash64("high"), F.col("low")).otherwise(F.col("high"))
     merges: list[Spill] = []
     remaining = None
-    while remaining is None or remaining.count > finish_below:
+    while remaining is None or remaining.count:
         offers = links.select(F.explode(F.array("low", "high")).alias("node"), lower.alias("label"))
         merge = Spill(offers.groupBy("node").agg(F.min_by("label", F.xxhash64("label")).alias("label")))
+        links = look_up(links, merge.rows.toDF("low", "one"), merge.count, "low", spread_by="high")
+        links = look_up(links, merge.rows.toDF("high", "other"), merge.count, "high", spread_by="low")
         contracted = Spill(
-            links.join(_side(merge, "low", "one"), "low")
-            .join(_side(merge, "high", "other"), "high")
-            .where(F.col("one") != F.col("other"))
+            links.where(F.col("one") != F.col("other"))
             .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
             .distinct()
         )
@@ -63,32 +43,15 @@ def connected_components(links: DataFrame, finish_below: int = FINISH_BELOW) ->
         merges.append(merge)
         remaining, links = contracted, contracted.rows
 
-    labels, known = _label_in_one_task(links), 2 * remaining.count
+    last = merges.pop()
+    labels, known = last.rows, last.count
     for merge in reversed(merges):
-        final = broadcast_if_small(labels.toDF("label", "final"), known)
-        labels = merge.rows.join(final, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
-        known = merge.count
+        relabelled = look_up(merge.rows, labels.toDF("label", "final"), known, "label", spread_by="node", how="left")
+        labels, known = relabelled.select("node", F.coalesce("final", "label").alias("label")), merge.count
     return labels
 
 
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for batch in batches:
-            for low, high in batch.itertuples(index=False):
-                parent[root(low)] = root(high)
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "label"])
-
-    return links.coalesce(1).mapInPandas(union_find, "node bigint, label bigint")
-
-
-def message_circles(messages: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+def message_circles(messages: DataFrame) -> DataFrame:
     """Group the users who are connected by two-way messaging; a user without such a link is a circle of one.
 
     ``circle_id`` is the circle's smallest user, and ``links`` counts the user's own two-way partners.
@@ -103,9 +66,10 @@ def message_circles(messages: DataFrame, finish_below: int = FINISH_BELOW) -> Da
         .groupBy("node")
         .agg(F.count_if("mutual").alias("links"))
     )
+    # Most users tend to be in one circle.
     members = Spill(
-        users.join(connected_components(pairs.where("mutual"), finish_below), "node", "left").withColumns(
-            {"label": F.coalesce("label", "node"), "salt": F.pmod(F.xxhash64("node"), F.lit(CIRCLE_SALTS))}
+        users.join(connected_components(pairs.where("mutual")), "node", "left").withColumns(
+            {"label": F.coalesce("label", "node"), "salt": salt("node")}
         )
     ).rows
     circle = Window.partitionBy("label")
@@ -117,60 +81,57 @@ def message_circles(messages: DataFrame, finish_below: int = FINISH_BELOW) -> Da
     )
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+def _forced_steps(edges: DataFrame) -> DataFrame:
+    """Each ``edge`` after which a path has just one way on, other than straight back, with that edge as ``onward``."""
+    exits = Spill(
+        edges.groupBy(F.col("sender").alias("node"))
+        .agg(F.min("receiver").alias("low"), F.max("receiver").alias("high"), F.count("*").alias("exits"))
+        .where(F.col("exits") <= 2)
+    )
+    arrivals = look_up(edges.toDF("sender", "node"), exits.rows, exits.count, "node", spread_by="sender")
+    ways_on = F.array_except(F.array("low", "high"), F.array("sender"))
+    return arrivals.where(F.size(ways_on) == 1).select(
+        F.struct("sender", F.col("node").alias("receiver")).alias("edge"),
+        F.struct(F.col("node").alias("sender"), ways_on[0].alias("receiver")).alias("onward"),
+    )
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """The edges with a ``length`` of 1, and shortcuts of 2, 4, 8 and so on along chains, by pointer doubling."""
+    routes, length = edges.withColumn("length", F.lit(1)), 1
+    jumps = Spill(_forced_steps(edges))
+    # A path of twice the length that repeats no edge has more jumps of this length than that. This ends cycles.
+    while jumps.count > length:
+        doubled = look_up(jumps.rows, jumps.rows.toDF("onward", "further"), jumps.count, "onward", spread_by="edge")
+        jumps, length = Spill(doubled.select("edge", F.col("further").alias("onward"))), 2 * length
+        routes = routes.union(jumps.rows.select("edge.sender", F.col("onward.sender").alias("receiver"), F.lit(length)))
+    return routes
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``sources``, with its ``hops`` and its smallest nearest ``source``.
 
-    Edges lead from ``sender`` to ``receiver``. A pass advances one hop and drops the edges into nodes that
-    are reached, so it reads only what is still open. Along a thin chain a pass removes next to nothing, so
-    the remainder that one task may finish grows by ``finish_below`` with every pass.
+    Edges lead from ``sender`` to ``receiver``. They are written once, and a pass follows only those that leave a
+    node whose path has just improved. Shortcuts take a chain of any length in a logarithmic number of passes.
     """
-    frontier = Spill(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    reached = [frontier.rows]
-    still_open = None
-    while frontier.count:
-        narrowed = Spill(edges.join(_side(frontier, "receiver", "hops", "source"), "receiver", "left_anti"))
-        if still_open is not None:
-            still_open.discard()
-        still_open, edges = narrowed, narrowed.rows
-        senders = _side(frontier, "sender", "hops", "source")
-        passes = len(reached) - 1
-        if still_open.count <= min(passes * finish_below, MAX_TASK_EDGES):
-            reached.append(_search_in_one_task(edges.join(senders, "sender", "left")))
-            break
-        stepped = edges.join(senders, "sender").groupBy(F.col("receiver").alias("node"))
-        frontier = Spill(stepped.agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source")))
-        reached.append(frontier.rows)
-    return reduce(DataFrame.unionByName, reached)
-
-
-def _search_in_one_task(edges: DataFrame) -> DataFrame:
-    """Finish a search over open edges, of which those that leave the frontier have ``hops`` and ``source``."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        receivers, frontier, found = defaultdict(list), {}, {}
-        for batch in batches:
-            for sender, receiver, is_reached, hops, source in batch.itertuples(index=False):
-                receivers[sender].append(receiver)
-                if is_reached:
-                    frontier[sender] = (hops, source)
-        while frontier:
-            offers = sorted(
-                (source, receiver, hops + 1)
-                for sender, (hops, source) in frontier.items()
-                for receiver in receivers[sender]
-                if receiver not in found
-            )
-            frontier = {receiver: (hops, source) for source, receiver, hops in reversed(offers)}
-            found |= frontier
-        yield pd.DataFrame([(node, *path) for node, path in found.items()], columns=["node", "hops", "source"])
-
-    marked = edges.select("sender", "receiver", F.col("hops").isNotNull().alias("is_reached"), "hops", "source")
-    return marked.fillna(0).repartition(1).mapInPandas(search, "node bigint, hops int, source bigint")
-
-
-def treatment_spillover_hops(
-    feed: DataFrame, messages: DataFrame, control: int, treatment: int, finish_below: int = FINISH_BELOW
-) -> DataFrame:
+    distinct = edges.select("sender", "receiver").where(F.col("sender") != F.col("receiver")).distinct()
+    routes = _with_shortcuts(Spill(distinct).rows)
+    start = (F.lit(0).alias("hops"), F.col("node").alias("source"), F.lit(True).alias("improved"))
+    paths = Spill(sources.select("node", *start))
+    while count := paths.rows.where("improved").count():
+        frontier = paths.rows.where("improved").withColumnRenamed("node", "sender")
+        offers = look_up(routes, frontier, count, "sender", spread_by="receiver").select(
+            "receiver", F.col("hops") + F.col("length"), "source", "improved"
+        )
+        # False sorts first, so an offer that only equals the known path does not count as an improvement.
+        known = paths.rows.withColumn("improved", F.lit(False))
+        best = known.union(offers).groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("path"))
+        earlier, paths = paths, Spill(best.select("node", "path.*"))
+        earlier.discard()
+    return paths.rows.drop("improved")
+
+
+def treatment_spillover_hops(feed: DataFrame, messages: DataFrame, control: int, treatment: int) -> DataFrame:
     """For each control user, the fewest messages in a chain from a treated user, and who that is.
 
     Both are null if no chain leads to the user; ``hops`` is 0 for a user who was also treated.
@@ -178,7 +139,7 @@ def treatment_spillover_hops(
     arm = F.col("exp_group")
     events = filter_arms(assigned(feed), (control, treatment))
     units = Spill(events.select(arm, F.col("user_id").alias("node")).distinct())
-    nearest = nearest_sources(_deliveries(messages).distinct(), units.rows.where(arm == treatment), finish_below)
+    nearest = nearest_sources(_deliveries(messages), units.rows.where(arm == treatment))
     return (
         units.rows.where(arm == control)
         .join(nearest, "node", "left")

@@ -3,9 +3,12 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
+from feedgauge import cluster
+from feedgauge.operators import graph
 from feedgauge.operators.graph import message_circles, treatment_spillover_hops
 from feedgauge.plans import models as queries
 from feedgauge.plans.common_sql import TEST_WEEK
@@ -46,19 +49,28 @@ def expected_hops(feed, messages):
     return sorted((user, *nearest.get(user, (None, None))) for user in control)
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def passes(request, monkeypatch):
+    """Counts what the graph operators write, once with each way of joining a hub's edges."""
+    if request.param == "salted":
+        monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
+    with patch.object(graph, "Spill", wraps=cluster.Spill) as spill:
+        yield spill
+
+
 def test_circles_in_the_logs(spark, data_dir):
     expected = expected_circles(read_rows(data_dir, "message_actions"))
     assert sorted(tuples(queries.message_circles(spark, data_dir))) == expected
 
 
-@pytest.mark.parametrize("finish_below", [0, 60, 10_000])
-def test_circles_with_a_long_chain_a_hub_and_huge_ids(spark, finish_below):
+def test_circles_with_a_long_chain_a_hub_and_huge_ids(spark, passes):
     chance = random.Random(4)
     links = [*pairwise(range(2**60, 2**60 + 150)), *((-5, spoke) for spoke in range(200))]
     links += [(chance.randrange(1000, 1300), chance.randrange(1000, 1300)) for _ in range(200)]
     one_way = [(0, 2**60), (7000, 7000), (7001, 7002), (7003, None), (None, 7004)]
     messages = [message_row(*edge) for edge in [*links, *links, *(link[::-1] for link in links), *one_way]]
-    assert sorted(tuples(message_circles(message_frame(spark, messages), finish_below))) == expected_circles(messages)
+    assert sorted(tuples(message_circles(message_frame(spark, messages)))) == expected_circles(messages)
+    assert passes.call_count < 25
 
 
 def test_hops_in_the_logs(spark, data_dir):
@@ -67,15 +79,17 @@ def test_hops_in_the_logs(spark, data_dir):
     assert sorted(tuples(queries.treatment_spillover_hops(spark, data_dir))) == expected_hops(feed, messages)
 
 
-@pytest.mark.parametrize(("chain", "finish_below"), [(8, 0), (500, 150), (500, 10_000)])
-def test_hops_along_a_chain_with_ties_and_dead_ends(spark, chain, finish_below):
-    chance, huge = random.Random(5), 2**60 + 1
+def test_hops_along_chains_with_ties_cycles_and_dead_ends(spark, passes):
+    chance, huge, chain = random.Random(5), 2**60 + 1, 500
+    two_way = list(pairwise([3, *range(2000, 2300), 4]))
     edges = [*pairwise([huge, *range(1000, 1000 + chain)]), (900, 3), (None, 901), (901, 901)]
+    edges += [*two_way, *(edge[::-1] for edge in two_way), *pairwise([5, *range(3000, 3007), 3000])]
     edges += [(chance.randrange(80), chance.randrange(80)) for _ in range(200)]
     messages = [message_row(*edge) for edge in edges]
     feed = [feed_row(user, exp_group=2) for user in (huge, 3, 4, 5, None)]
-    feed += [feed_row(user, exp_group=1) for user in (*range(5, 80), 900, 901, 999 + chain, None)]
-    found = treatment_spillover_hops(feed_frame(spark, feed), message_frame(spark, messages), 1, 2, finish_below)
+    feed += [feed_row(user, exp_group=1) for user in (*range(5, 80), 900, 901, *range(1000, 3010), None)]
+    found = treatment_spillover_hops(feed_frame(spark, feed), message_frame(spark, messages), 1, 2)
     expected = expected_hops(feed, messages)
     assert (999 + chain, chain, huge) in expected
     assert sorted(tuples(found)) == expected
+    assert passes.call_count < 30
