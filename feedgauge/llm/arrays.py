@@ -65,6 +65,11 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def code_points_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of strings, end to end, and the length of each string."""
     joined = bytes_of(strings)[0].tobytes().decode().encode("utf-32-le")
@@ -116,11 +121,6 @@ class Words:
         """Each word's place in the ``vocabulary``."""
         return self._dictionary.indices.to_numpy()
 
-    def hashes(self, spellings: pa.Array) -> np.ndarray:
-        """For each word, 64 bits that depend on its spelling, given the ``spellings`` of the vocabulary."""
-        encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))[self.codes]
-
     def characters_before(self, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Turn positions in ``data`` into counts of code points from the start of the ``texts`` they are in."""
         continuations = np.flatnonzero(self.data >> 6 == 2)

@@ -7,31 +7,53 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import scratch_location
-from feedgauge.llm import archives, exact, mixing, packing, quality
+from feedgauge.llm import archives, exact, jaccard, language, mixing, packing, quality, repeats, toxicity
+from feedgauge.llm.text import fold
 from feedgauge.llm.token_store import TokenStore
 from feedgauge.llm.tokens import Vocabulary
+from feedgauge.llm.toxicity_model import ToxicityModel
 
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 
+CLOSE_COPIES = jaccard.Similarity(words=3, percent=90)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
+def with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _held_out_from_toxicity() -> Column:
+    return fold("doc_id", 3) == 1
+
+
+def _held_out_from_languages() -> Column:
+    return fold("doc_id", 4) == 2
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A classifier that has learned from two thirds of the folder's labels; the rest are left for judging it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_from_toxicity())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_checksums(packing.pack_documents(read_table(spark, data_dir, "documents"), Vocabulary.load(spark)))
+    pieces = with_checksum(packing.pack_documents(read_table(spark, data_dir, "documents"), Vocabulary.load(spark)))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class")
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long lines and passages that have occurred before, and where they stood."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +73,29 @@ def quality_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "level")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_classifier(spark, data_dir))
+    return scores.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that is kept of its exact copies."""
     return exact.exact_duplicates(read_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def language_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans, learned from three quarters of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.identify_languages(docs, language.learn_languages(docs.where(~_held_out_from_languages())))
+    return found.select("doc_id", _held_out_from_languages().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies, and its number of links."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -66,4 +106,4 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens as they are read back from wavelet matrix shards."""
     store = TokenStore(spark, scratch_location(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), Vocabulary.load(spark))
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return with_checksum(store.documents()).drop("ids")

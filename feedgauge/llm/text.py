@@ -47,6 +47,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def id_order(key: str) -> Column:
+    """A ``row_key`` inside a struct that sorts by id, with the rows that have none last."""
+    return F.struct(F.col(key).doc_id.isNull().alias("lacks_id"), F.col(key).alias("key"))
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, even where ``use`` refers to it for each element of an array."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

@@ -96,7 +96,7 @@ def _fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".lstrip()
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip()
