@@ -10,6 +10,10 @@ of each (Bayardo, Ma and Srikant, 2007). The join runs in four steps:
 4. A tile stores one side in a trie and walks the other through it. It reports a count and a leader for each set,
    never the pairs, and the leaders are then joined into components.
 
+A huge group of near copies fills a block whose tiles would grow with its square. So only neighbouring sides meet at
+first, which connects most of the group, and after that only the sets outside its main component meet all the others.
+The comparisons that this skips are between sets that are already connected.
+
 Shingles are compared by hash, so two different ones are confused with a chance of one in 2**56.
 """
 
@@ -26,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import Spill, broadcast_if_small, counted_join
+from feedgauge.functions.measures import total
 from feedgauge.llm.arrays import RunDigests, Words, hashes_of, lists, offsets_of, ranges, text_slices
 from feedgauge.llm.tasks import Batches, map_batches
 from feedgauge.llm.text import id_order, keep_rows, or_empty, row_key
@@ -57,6 +62,11 @@ class Similarity:
         """One more than the number of a set's shingles that a partner may lack."""
         return F.floor(size * (100 - self.percent) / 100) + 1
 
+    def sides(self, counted: Column) -> Column:
+        """Aggregate the number of sides that the ``counted`` members of a block are dealt to."""
+        sets, tokens = F.count_if(counted), total(F.when(counted, F.col("length")))
+        return F.least(F.ceil(F.greatest(sets / self.tile_sets, tokens / self.tile_tokens)), sets)
+
     @property
     def screened_share(self) -> float:
         """The share of all hashes that step 1 counts. It is enough for a prefix if most of a text is original."""
@@ -129,25 +139,40 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return ordered.rows
 
 
-def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ordered set once for every ``tile`` that it is in, with its ``side`` and the ``starts`` that led there."""
+def _block_members(ordered: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set_id`` once for every ``block`` that it is in, with its ``length`` and the ``starts`` that led there."""
     private = F.col("size") - F.size("tokens")
     prefix = F.slice("tokens", 1, F.greatest(similarity.prefix_length(F.col("size")) - private, F.lit(0)).cast("int"))
     postings = ordered.select("set_id", F.size("tokens").alias("length"), F.explode(prefix).alias("token"))
     homes = postings.groupBy("token").agg(F.min("set_id").alias("block"), F.count("*").alias("holders"))
-    members = Spill(
+    return (
         counted_join(postings, homes.where(F.col("holders") > 1), "token", "holders", spread_by="set_id")
         .groupBy("block", "set_id", "length")
         .agg(F.collect_list("token").alias("starts"))
-    ).rows
-    needed = F.ceil(F.greatest(F.count("*") / similarity.tile_sets, F.sum("length") / similarity.tile_tokens))
-    blocks = members.groupBy("block").agg(F.count("*").alias("sets"), F.least(needed, F.count("*")).alias("sides"))
+    )
+
+
+def _tiles(members: DataFrame, ordered: DataFrame, similarity: Similarity, only_neighbours: bool = False) -> DataFrame:
+    """Each member's set once for every ``tile`` in which its ``side`` meets an ``other`` one.
+
+    The members that are ``settled`` have the last sides of their block, and those do not meet each other.
+    """
+    settled, side, loose_sides = F.col("settled"), F.col("side"), F.col("loose_sides")
+    blocks = members.groupBy("block").agg(
+        F.count("*").alias("sets"),
+        similarity.sides(~settled).alias("loose_sides"),
+        similarity.sides(settled).alias("settled_sides"),
+    )
+    spread = F.pmod(F.xxhash64("set_id"), F.when(settled, F.col("settled_sides")).otherwise(loose_sides))
+    first, last = F.lit(0), loose_sides + F.when(settled, 0).otherwise(F.col("settled_sides")) - 1
+    if only_neighbours:
+        first, last = F.greatest(first, side - 1), F.least(last, side + 1)
     tile = F.struct("block", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     return (
-        counted_join(members, blocks, "block", "sets", spread_by="set_id")
+        counted_join(members, blocks.where(loose_sides > 0), "block", "sets", spread_by="set_id")
         .join(ordered, "set_id")
-        .withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("sides")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        .withColumn("side", F.when(settled, loose_sides).otherwise(0) + spread)
+        .withColumn("other", F.explode(F.sequence(first, last)))
         .select(tile.alias("tile"), "side", "other", "set_id", "size", "copies", "tokens", "starts")
     )
 
@@ -177,52 +202,77 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"set_id": set_ids, "leader": leaders, "links": links}).filter(links > 0)
 
 
-def _linked_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``set_id`` with a link to another set: the rows that it ``links`` to, and the ``head`` of its component."""
-    tiles = _tiles(_ordered_sets(texts, sets.where("is_open"), similarity), similarity).groupBy("tile")
+def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     schema = "set_id long, leader long, links long"
-    found = Spill(tiles.applyInArrow(lambda tile: _join_tile(tile, similarity.percent), schema)).rows
-    labels = connected_components(found.select("leader", "set_id").toDF("low", "high"))
-    linked = Spill(
-        found.groupBy("set_id")
-        .agg(F.sum("links").alias("links"))
-        .join(labels.withColumnRenamed("node", "set_id"), "set_id")
-        .join(sets.select("set_id", "first"), "set_id")
+    return Spill(tiles.groupBy("tile").applyInArrow(lambda tile: _join_tile(tile, percent), schema)).rows
+
+
+def _labels(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("leader", "set_id").toDF("low", "high")).toDF("set_id", "label")
+
+
+def _search(ordered: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Each ``set_id`` with a link to another set, the ``label`` of its component, and for ``every_link`` its count."""
+    members = Spill(_block_members(ordered, similarity)).rows
+    tiles = _tiles(members.withColumn("settled", F.lit(False)), ordered, similarity, only_neighbours=not every_link)
+    found = _join_tiles(tiles, similarity.percent)
+    labels = _labels(found)
+    if every_link:
+        return labels.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
+
+    sizes = members.groupBy("block").agg(F.count("*").alias("sets"), similarity.sides(F.lit(True)).alias("sides"))
+    unfinished = sizes.where(F.col("sides") > 2)
+    if unfinished.isEmpty():
+        return labels
+    labelled = Spill(
+        counted_join(members, unfinished, "block", "sets", spread_by="set_id")
+        .join(labels, "set_id", "left")
+        .select(*members.columns, F.nvl("label", "set_id").alias("label"))
     ).rows
-    components = linked.groupBy("label").agg(F.min("first").alias("head"), F.count("*").alias("sets"))
-    return counted_join(linked, components, "label", "sets", spread_by="set_id").select("set_id", "links", "head")
+    shares = labelled.groupBy("block", "label").count()
+    mains = shares.groupBy("block").agg(F.max_by("label", "count").alias("main"), F.sum("count").alias("sets"))
+    sorted_out = counted_join(labelled, mains, "block", "sets", spread_by="set_id").select(
+        *members.columns, (F.col("label") == F.col("main")).alias("settled")
+    )
+    more = _join_tiles(_tiles(Spill(sorted_out).rows, ordered, similarity), similarity.percent)
+    return labels if more.isEmpty() else _labels(found.union(more))
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row, its ``key``, ``n_shingles``, ``n_links`` and the key of the ``head`` of its component."""
+def _components(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """For each row, its ``key``, the ``size`` and ``copies`` of its set, and the key of its component's ``head``."""
     texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, size long, digest binary, screened array<long>"
     summaries = map_batches(texts, _summarize, schema, similarity=similarity)
     # Once they are written, the row numbers stay the same whatever is retried.
     rows = Spill(summaries.withColumn("row", F.monotonically_increasing_id())).rows
     sets = Spill(_distinct_sets(rows, similarity)).rows
-    grouped = sets.join(_linked_sets(texts, sets, similarity), "set_id", "left")
-    is_empty = F.col("size") == 0
-    return counted_join(rows.select("key", "digest", "row"), grouped, "digest", "copies", spread_by="row").select(
-        "key",
-        F.col("size").alias("n_shingles"),
-        F.when(is_empty, 0).otherwise(F.nvl("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.when(is_empty, F.col("key")).otherwise(F.nvl("head", "first").key).alias("head"),
-    )
+    labels = _search(_ordered_sets(texts, sets.where("is_open"), similarity), similarity, every_link)
+
+    linked = Spill(labels.join(sets.select("set_id", "first"), "set_id")).rows
+    heads = linked.groupBy("label").agg(F.min("first").alias("head"), F.count("*").alias("sets"))
+    grouped = sets.join(counted_join(linked.drop("first"), heads, "label", "sets", "set_id"), "set_id", "left")
+    head = F.when(F.col("size") == 0, F.col("key")).otherwise(F.nvl("head", "first").key)
+    return counted_join(rows.select("key", "digest", "row"), grouped, "digest", "copies", "row").withColumn("head", head)
+
 
+def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
+    """For each row: ``doc_id``, ``n_shingles``, and the smallest id that links lead to as ``component_id``.
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, the smallest id that links lead to as ``component_id``, ``n_links``.
+    ``count_links`` adds ``n_links``. That takes every comparison, also within a huge group of differing near copies.
 
     Words are compared with A to Z in lower case. A text with fewer words than a shingle is one shingle, and a text
     that is null or has no words is linked with nothing. Every row is a document, so a repeated row is linked with
     its copies. A row without an id links like any other but gives no component its id. Other columns are ignored,
     and no rows give no rows.
     """
-    component_id = F.col("head.doc_id").alias("component_id")
-    return _components(docs, similarity).select("key.doc_id", "n_shingles", component_id, "n_links")
+    columns = ["key.doc_id", F.col("size").alias("n_shingles"), F.col("head.doc_id").alias("component_id")]
+    if count_links:
+        links = F.nvl("links", F.lit(0)) + F.col("copies") - 1
+        columns.append(F.when(F.col("size") == 0, 0).otherwise(links).alias("n_links"))
+    return _components(docs, similarity, count_links).select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each of the ``jaccard_components``, once, and with all its columns."""
-    return keep_rows(docs, _components(docs, similarity).where(F.col("key") == F.col("head")).select("key"))
+    heads = _components(docs, similarity, every_link=False).where(F.col("key") == F.col("head"))
+    return keep_rows(docs, heads.select("key"))

@@ -92,7 +92,7 @@ def language_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of close copies, and its number of links."""
+    """Each document's group of close copies."""
     return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
 
 

@@ -48,8 +48,7 @@ WITH RECURSIVE lowered AS (
     SELECT reached.doc_id, links.partner FROM reached JOIN links ON links.doc_id = reached.member
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(member) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(member) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 
