@@ -25,6 +25,14 @@ def summarize(value: Column) -> Column:
     return F.struct(n.alias("n"), F.avg(value).alias("mean"), variance.alias("variance"))
 
 
+def summary_of_sums(n: Column, values: Column, squares: Column) -> Column:
+    """The summary of ``n`` values, from their sum and the sum of their squares."""
+    values, squares = values.cast("double"), squares.cast("double")
+    spread = squares - ratio(values * values, n)
+    variance = ratio(F.when(spread <= CANCELLATION * squares, 0.0).otherwise(spread), n - 1)
+    return F.struct(n.alias("n"), ratio(values, n).alias("mean"), variance.alias("variance"))
+
+
 def pair_sums(y: str, x: str, weight: Column) -> Column:
     """Aggregate the ``SUM_FIELDS`` of two integer columns. Rows with a null weight are left out."""
     n, xs, ys = (column.cast("decimal(19, 0)") for column in (weight, F.col(x), F.col(y)))

@@ -21,6 +21,8 @@ from feedgauge.sources.schemas import MEASURES
 USER_DAY = ("user_id", "event_date")
 USER_PROFILE_DAY = (*USER_DAY, *PROFILE)
 FEED_MEASURES = ("views", "likes")
+SENT = ("messages_sent", "users_sent")
+RECEIVED = ("messages_received", "users_received")
 
 
 def feed_tallies(feed: DataFrame) -> DataFrame:
@@ -65,22 +67,24 @@ def user_feed_daily(feed: DataFrame) -> DataFrame:
 
 def user_sent_daily(messages: DataFrame, approximate: bool = False) -> DataFrame:
     """``messages_sent`` and distinct receivers (``users_sent``) per sender, day and profile."""
-    return _sent(message_tallies(messages), approximate)
+    return sent_counts(message_tallies(messages), approximate)
 
 
 def user_received_daily(messages: DataFrame, approximate: bool = False) -> DataFrame:
     """``messages_received`` and distinct senders (``users_received``) per receiver and day."""
-    return _received(message_tallies(messages), approximate)
+    return received_counts(message_tallies(messages), approximate)
 
 
-def _sent(tallies: DataFrame, approximate: bool = False) -> DataFrame:
+def sent_counts(tallies: DataFrame, approximate: bool = False) -> DataFrame:
+    """``user_sent_daily`` from ``message_tallies`` or sums of them."""
     return tallies.groupBy(*USER_PROFILE_DAY).agg(
         total("messages").alias("messages_sent"),
         distinct_count("receiver_id", approximate).alias("users_sent"),
     )
 
 
-def _received(tallies: DataFrame, approximate: bool = False) -> DataFrame:
+def received_counts(tallies: DataFrame, approximate: bool = False) -> DataFrame:
+    """``user_received_daily`` from ``message_tallies`` or sums of them."""
     delivered = tallies.where(F.col("receiver_id").isNotNull())
     received = delivered.groupBy("receiver_id", "event_date").agg(
         total("messages").alias("messages_received"),
@@ -99,9 +103,9 @@ def user_message_daily(messages: DataFrame) -> DataFrame:
     return join_sent_received(user_sent_daily(messages), user_received_daily(messages))
 
 
-def sender_days(tallies: DataFrame) -> DataFrame:
+def sender_days(tallies: DataFrame, approximate: bool = False) -> DataFrame:
     """The four message measures per sender, day and profile, from ``message_tallies`` or sums of them."""
-    return join_sent_received(_sent(tallies), _received(tallies), how="left")
+    return join_sent_received(sent_counts(tallies, approximate), received_counts(tallies, approximate), how="left")
 
 
 def join_feed_messages(feed_days: DataFrame, message_days: DataFrame) -> DataFrame:

@@ -42,10 +42,9 @@ from feedgauge.operators.units import (
     experiment_units,
     is_on,
     lead_in_periods,
-    side_totals,
     within_periods,
 )
-from feedgauge.operators.welch import STATISTICS, TEST_COLUMNS, side_summaries, welch_ttest, with_welch
+from feedgauge.operators.welch import TEST_COLUMNS, welch_ttest, with_welch
 
 # The normal quantiles of a two-sided level of 0.05 and of a power of 0.8, added.
 LEVEL_AND_POWER = 2.801585
@@ -104,12 +103,6 @@ def experiment_scorecard(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     return scorecard(units, experiments.select("experiment_id"), (*FEED_METRICS, LINEARIZED)).drop("control_ctr")
 
 
-def experiment_standings(units: DataFrame) -> DataFrame:
-    """From ``experiment_units``, each experiment's arm sizes, pooled CTRs and test on user CTR."""
-    sides = units.groupBy("experiment_id").agg(F.struct(*side_totals()).alias("totals"), *side_summaries("ctr"))
-    return with_welch(sides).select("experiment_id", "totals.*", *STATISTICS)
-
-
 def messaging_guardrail_test(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
     """Test whether a feed experiment changes how many messages its users send, and to how many people."""
     metrics = ["messages_sent", "users_sent"]

@@ -38,25 +38,25 @@ def union_slices(*slices: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, slices)
 
 
-def profile_slices(user_days: DataFrame) -> DataFrame:
-    """The slices of all three profile dimensions. Rows are summed per profile before they are tripled."""
-    profiles = user_days.groupBy("event_date", *PROFILE).agg(*totals(MEASURES))
-    return profiles.select("event_date", each_slice(), *MEASURES).groupBy(*SLICE_KEY).agg(*totals(MEASURES))
-
-
-def slices_from_tallies(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Slices from ``feed_tallies`` and ``message_tallies``, or from sums of them.
+def profile_days(feed: DataFrame, messages: DataFrame, approximate: bool = False) -> DataFrame:
+    """The six measures per day and known profile: the sums of ``user_day_facts``.
 
     Views and likes simply add up, so the feed, by far the larger log, is never grouped by user: each task
     reduces its part to one row per day and profile.
     """
-    measures = feed.drop("user_id").unionByName(sender_days(messages), allowMissingColumns=True)
-    return profile_slices(drop_unknown_profiles(measures))
+    senders = sender_days(message_tallies(messages), approximate)
+    measures = feed_tallies(feed).drop("user_id").unionByName(senders, allowMissingColumns=True)
+    return drop_unknown_profiles(measures).groupBy("event_date", *PROFILE).agg(*totals(MEASURES))
+
+
+def profile_slices(profiles: DataFrame) -> DataFrame:
+    """The slices of all three profile dimensions, from measures per day and profile."""
+    return profiles.select("event_date", each_slice(), *MEASURES).groupBy(*SLICE_KEY).agg(*totals(MEASURES))
 
 
-def engagement_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The slices of every day in the two logs. Equals ``profile_slices`` of ``user_day_facts``."""
-    return slices_from_tallies(feed_tallies(feed), message_tallies(messages))
+def engagement_slices(feed: DataFrame, messages: DataFrame, approximate: bool = False) -> DataFrame:
+    """The slices of every day in the two logs, with each user's contacts estimated if ``approximate``."""
+    return profile_slices(profile_days(feed, messages, approximate))
 
 
 def changed_slices(current: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.clock import event_day
+from feedgauge.functions.clock import Period, event_day
 from feedgauge.operators.attribution import READER, attribute_likes, reactions
 from feedgauge.sources.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from feedgauge.sources.tables import EventTable, LandingTable
-from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, add_batch, with_batch_id
 
 LIKES = columns(
     user_id=BIGINT, post_id=BIGINT, like_time=TIMESTAMP, view_time=TIMESTAMP, delay_seconds=BIGINT, date=DATE
@@ -19,31 +20,39 @@ REACTIONS = columns(
 )
 
 
-def like_table(spark: SparkSession, target: str) -> EventTable:
-    """Every like with its view, by the day of the like."""
-    return EventTable(spark, f"{target}/likes", LIKES, "date")
+def _matches(spark: SparkSession, target: str) -> EventTable:
+    return EventTable(spark, f"{target}/matches", columns(LIKES, batch_id=BIGINT), "date", BATCH_ID)
+
+
+def current_likes(spark: SparkSession, target: str) -> DataFrame:
+    """Every like with its view and its ``date``. A later match of a like can only have found a closer view."""
+    closest = F.max("view_time").alias("view_time"), F.min("delay_seconds").alias("delay_seconds")
+    return _matches(spark, target).read().groupBy(*READER, "like_time", "date").agg(*closest).select(*LIKES.names)
+
+
+def compact_likes(spark: SparkSession, target: str, table: str, period: Period | None = None) -> DataFrame:
+    """Store the like stream's current matches, for a period or for all days, as a table with one row per like."""
+    likes, compacted = current_likes(spark, target), EventTable(spark, table, LIKES, "date")
+    compacted.replace_partitions(likes.where(F.col("date").between(period.first, period.last)) if period else likes)
+    return compacted.read()
 
 
 def start_like_attribution(
     spark: SparkSession, feed: str, target: str, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep ``like_table`` current, also when a view arrives days after its like.
+    """Keep ``current_likes`` up to date, also when a view arrives days after its like.
 
     A stream-to-stream join would have to drop such a view or hold every view in memory. The reactions are
-    kept in a table by day instead, and a micro-batch matches again only the users and posts that it names.
-    A day missing from the result, because it is new or a write was cut short, is matched whole.
+    kept in a table by day instead. A micro-batch matches again only the users, posts and slots that it names,
+    and appends those matches without rewriting any others.
     """
-    state = LandingTable(spark, f"{target}/state", REACTIONS, "date", BATCH_ID)
-    likes = like_table(spark, target)
+    state, group = LandingTable(spark, f"{target}/state", REACTIONS, "date", BATCH_ID), [*READER, "slot"]
 
     def rematch(arrived: DataFrame, batch_id: int) -> None:
-        state.replace_partitions(with_batch_id(arrived, batch_id))
-        days = set(state.partitions(holding=batch_id))
-        stored = days.intersection(likes.partitions())
-        readers = BatchKeys(arrived, "date", *READER)
-        affected = readers.touched(state.read_partitions(stored)).unionByName(state.read_partitions(days - stored))
-        matched = attribute_likes(affected).withColumn("date", event_day("like_time"))
-        likes.replace_partitions(readers.untouched(likes.read_partitions(stored)).unionByName(matched))
+        new, old = add_batch(state, arrived, batch_id)
+        related = BatchKeys(new, *group).touched(old).join(new, group, "left_semi")
+        matched = attribute_likes(new.unionByName(related)).withColumn("date", event_day("like_time"))
+        _matches(spark, target).replace_partitions(with_batch_id(matched, batch_id))
 
     streams = FileStreams(spark, target, interval, files_per_batch)
     return streams.start(reactions(streams.feed(feed)).withColumn("date", event_day("slot")), rematch)

@@ -1,102 +1,165 @@
-"""The six metrics of each bucket as it closes, and the alerts on them."""
+"""The six metrics of each bucket as it closes, and the alerts on them.
+
+Whether a row is too late is read from its own ``received_at``, so it does not depend on the batching. Device clocks
+can run ahead, so buckets are closed by the collector's clock, of which each log shows its own reading. The slower one
+counts for as long as the query runs, because the other log may just have been read further. When a run has caught up
+with both logs and ends, the faster one counts.
+
+A row that was received in time can still land after its bucket has closed. It then goes to ``missed_table``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.clock import BUCKET_MINUTES, as_instant, bucket_start, minutes_long, moment
+from feedgauge.functions.clock import (
+    BUCKET_MINUTES,
+    BUCKETS_PER_DAY,
+    EPOCH,
+    buckets_between,
+    event_day,
+    minutes_long,
+    moment,
+)
 from feedgauge.functions.measures import ctr, totals
 from feedgauge.operators.alerts import DASHBOARD, alert_messages
 from feedgauge.operators.buckets import METRICS, unpivot_metrics
 from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
 from feedgauge.operators.events import ROW_COUNTS, activity_rows, in_both_logs
-from feedgauge.sources.outbox import Outbox, recipient
-from feedgauge.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
-from feedgauge.sources.tables import PartitionedTable
-from feedgauge.streaming.runtime import BATCH_ID, FileStreams, with_batch_id
+from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
+from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
+from feedgauge.sources.tables import EventTable, PartitionedTable, literal_rows
+from feedgauge.streaming.runtime import BATCH_ID, FileStreams, held, with_batch_id
 
 LATENESS_MINUTES = 15
 LIVE_ALERT = "live_alert"
 NO_DELAY = "0 seconds"
-NEVER = date(9999, 1, 1)
-WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
+# Buckets are numbered from the epoch, because Parquet skips row groups by integers but not by zoneless timestamps.
+BEFORE_ANY_BUCKET = -(2**40)
 
 BUCKETS = columns(ts=TIMESTAMP, **{name: DOUBLE if name == "ctr" else BIGINT for name in METRICS}, batch_id=BIGINT)
 ALERTS = columns(
     metric=STRING, ts=TIMESTAMP, detector=STRING, value=DOUBLE, baseline=DOUBLE, deviation=DOUBLE, batch_id=BIGINT
 )
+TALLIES = columns(
+    bucket=BIGINT, ts=TIMESTAMP, user_id=BIGINT, **dict.fromkeys(ROW_COUNTS, BIGINT), date=DATE, batch_id=BIGINT
+)
 
 
-def closed_buckets(
-    feed: DataFrame,
-    messages: DataFrame,
-    lateness: int = LATENESS_MINUTES,
-    landing_delay: str = NO_DELAY,
-    in_step: bool = True,
-) -> DataFrame:
-    """A stream of each bucket's metrics, emitted once, when it closes ``lateness`` minutes after its end.
-
-    Whether a row is too late is read from its own ``received_at``, so it does not depend on the batching.
-    Device clocks can run ahead, so buckets are closed by the collector's clock: Spark goes by the lowest of
-    a query's watermarks, and one here follows the ``received_at`` of all rows. If the logs are not read
-    ``in_step``, each has such a clock and the slower one counts. ``landing_delay`` holds the clocks back
-    for files that land out of order.
+class _Step(NamedTuple):
+    """One closing of the buckets from ``first`` up to ``stop``, and up to which bucket each log's clock would close.
 
-    State is one row per open bucket and user, so no state row grows with a bucket's audience.
+    Micro-batch ``n`` takes the step with the ``batch_id`` ``2 * n``, and the end of a run takes the odd one after it.
     """
-    if feed.sparkSession.conf.get(WATERMARK_POLICY) != "min":
-        raise ValueError(f"closing buckets needs the default {WATERMARK_POLICY}, min")
-    events = activity_rows(feed, messages)
-    pending = _pending(events, lateness).withWatermark("closes_at", NO_DELAY)
-    for log in [events] if in_step else [feed, messages]:
-        pending = pending.unionByName(_collector_clock(log, landing_delay), allowMissingColumns=True)
-
-    def users(count: str) -> Column:
-        return F.count(F.when(F.col(count) > 0, F.col("user_id")))
-
-    return (
-        pending.groupBy("closes_at", "ts", "user_id")
-        .agg(*totals(ROW_COUNTS))
-        .groupBy("closes_at", "ts")
-        .agg(users("feed_rows").alias("feed_users"), users("messages").alias("message_users"), *totals(ROW_COUNTS))
-        .where(in_both_logs())
-        .withColumn("ctr", ctr())
-        .select("ts", *METRICS)
-    )
-
-
-def _pending(events: DataFrame, lateness: int) -> DataFrame:
-    """Each row with the instant at which its bucket closes.
-
-    Late and undated rows are blanked into one group that never closes. Dropping them would let the watermark
-    on ``closes_at`` lag behind the clock after a restart that brings only such rows.
+
+    feed: int = BEFORE_ANY_BUCKET
+    messages: int = BEFORE_ANY_BUCKET
+    first: int = BEFORE_ANY_BUCKET
+    stop: int = BEFORE_ANY_BUCKET
+    batch_id: int = -1
+
+
+class _Closer:
+    """Keeps one tally per bucket, user and micro-batch, and turns them into metrics when their bucket closes.
+
+    A step is recorded before it is carried out, so one that was interrupted is repeated with the same result.
     """
-    received, closes_at = F.col("received_at"), F.col("ts") + minutes_long(BUCKET_MINUTES + lateness)
-    in_time = F.col("time").isNotNull() & (received < closes_at)
-    return events.withColumn("ts", bucket_start(F.coalesce("time", received))).select(
-        as_instant(F.when(in_time, closes_at).otherwise(moment(NEVER))).alias("closes_at"),
-        *(F.when(in_time, F.col(name)).alias(name) for name in ("ts", "user_id", *ROW_COUNTS)),
-    )
+
+    def __init__(self, streams: FileStreams, lateness: int, delay: str, after_storing: Callable[[int], None]) -> None:
+        spark, target = streams.spark, streams.target
+        self._lateness, self._delay, self._after_storing = lateness, delay, after_storing
+        self._buckets, self._missed = bucket_table(spark, target), missed_table(spark, target)
+        self._tallies = EventTable(spark, f"{target}/state", TALLIES, "date", BATCH_ID)
+        schema = columns(**dict.fromkeys(_Step._fields, BIGINT))
+        self._steps = PartitionedTable(spark, f"{target}/steps", schema, BATCH_ID)
+        recorded = self._steps.read_partitions(sorted(map(int, self._steps.partitions()))[-1:]).collect()
+        self._latest = _Step(*recorded[0]) if recorded else _Step()
+
+    def resume(self) -> None:
+        self._carry_out(self._latest)
+
+    def take_batch(self, events: DataFrame, batch_id: int) -> None:
+        before = self._latest
+        if before.batch_id >= 2 * batch_id:
+            return
+        with held(self._tally(events)) as tallies:
+            is_missed = F.col("bucket") < before.stop
+            reaches = self._reach("feed_rows", before.feed), self._reach("messages", before.messages)
+            feed, messages, missed = tallies.agg(*reaches, F.count_if(is_missed)).first()
+            if missed:
+                self._missed.replace_partitions(with_batch_id(tallies.where(is_missed), batch_id))
+            self._tallies.replace_partitions(with_batch_id(tallies.where(~is_missed), batch_id))
+        self._take(_Step(feed, messages, before.stop, max(before.stop, min(feed, messages)), 2 * batch_id))
+
+    def finish_run(self) -> None:
+        before = self._latest
+        if (stop := max(before.feed, before.messages)) > before.stop:
+            self._take(before._replace(first=before.stop, stop=stop, batch_id=before.batch_id + 1))
+
+    def _tally(self, events: DataFrame) -> DataFrame:
+        """Counts per bucket and user. Late and undated rows have no bucket, and serve only to move the clocks."""
+        received = F.col("received_at")
+        in_time = F.col("time").isNotNull() & (received - F.col("span.end") < minutes_long(self._lateness))
+        clocks = (F.max(F.when(F.col(log) > 0, received)).alias(f"{log}_clock") for log in ("feed_rows", "messages"))
+        return (
+            events.withColumn("span", F.window(F.coalesce("time", received), f"{BUCKET_MINUTES} minutes"))
+            .withColumns({"ts": F.when(in_time, F.col("span.start")), "user_id": F.when(in_time, F.col("user_id"))})
+            .groupBy("ts", "user_id")
+            .agg(*totals(ROW_COUNTS), *clocks)
+            .withColumns({"bucket": buckets_between(moment(EPOCH), F.col("ts")), "date": event_day("ts")})
+        )
+
+    def _reach(self, log: str, before: int) -> Column:
+        clock = F.max(f"{log}_clock") - F.lit(self._delay).cast("interval") - minutes_long(self._lateness)
+        return F.greatest(buckets_between(moment(EPOCH), clock), F.lit(before))
+
+    def _take(self, step: _Step) -> None:
+        self._steps.replace_partitions(literal_rows(self._steps.spark, [step], self._steps.schema))
+        self._latest = step
+        self._carry_out(step)
+
+    def _carry_out(self, step: _Step) -> None:
+        def is_closing(day: str) -> bool:
+            first = (date.fromisoformat(day) - EPOCH.date()) // timedelta(minutes=BUCKET_MINUTES)
+            return step.first - BUCKETS_PER_DAY < first < step.stop
+
+        def users(count: str) -> Column:
+            return F.count(F.when(F.col(count) > 0, F.col("user_id")))
+
+        if step.first == step.stop:
+            return
+        closed = (
+            self._tallies.read_partitions(filter(is_closing, self._tallies.partitions()))
+            .where(F.col("bucket").between(step.first, step.stop - 1))
+            .groupBy("ts", "user_id")
+            .agg(*totals(ROW_COUNTS))
+            .groupBy("ts")
+            .agg(users("feed_rows").alias("feed_users"), users("messages").alias("message_users"), *totals(ROW_COUNTS))
+            .where(in_both_logs())
+        )
+        self._buckets.replace_partitions(with_batch_id(closed.withColumn("ctr", ctr()), step.batch_id))
+        self._after_storing(step.batch_id)
 
 
-def _collector_clock(log: DataFrame, delay: str) -> DataFrame:
-    """A stream that moves a watermark to the latest ``received_at`` and passes no rows on."""
-    ticks = log.select(as_instant(F.col("received_at")).alias("clock")).withWatermark("clock", delay)
-    return ticks.where(F.col("clock").isNull()).drop("clock")
+def missed_table(spark: SparkSession, target: str) -> EventTable:
+    """The counts, per bucket and user, that landed after their bucket had closed. ``landing_delay`` prevents them."""
+    return EventTable(spark, f"{target}/missed", TALLIES, BATCH_ID)
 
 
 def bucket_table(spark: SparkSession, target: str) -> PartitionedTable:
-    """The closed buckets, by the micro-batch that closed them."""
+    """The closed buckets, by the step that closed them."""
     return PartitionedTable(spark, f"{target}/buckets", BUCKETS, BATCH_ID)
 
 
 def alert_table(spark: SparkSession, target: str) -> PartitionedTable:
-    """The alerts, by the micro-batch that raised them."""
+    """The alerts, by the step that raised them."""
     return PartitionedTable(spark, f"{target}/alerts", ALERTS, BATCH_ID)
 
 
@@ -128,6 +191,7 @@ def start_alerts(
     lateness: int = LATENESS_MINUTES,
     landing_delay: str = NO_DELAY,
     tuning: Tuning = DEFAULT_TUNING,
+    fallback_chat: str = DEFAULT_CHAT,
 ) -> StreamingQuery:
     """Judge each bucket as it closes, and store every alert once, in ``alert_table`` and in the outbox."""
     history, alerts, texts = bucket_table(spark, target), alert_table(spark, target), Outbox(spark, outbox)
@@ -139,8 +203,8 @@ def start_alerts(
         # Every stored batch has a bucket, so this many of them cover all that the detectors look back on.
         recent = history.read_partitions(stored[-tuning.memory - 1 :])
         alerts.replace_partitions(raised(judge(unpivot_metrics(recent), tuning)).where(F.col(BATCH_ID) == batch_id))
-        new = alert_messages(alerts.read_partitions([batch_id]), dashboard).withColumn("recipient", recipient(chat))
-        texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), new)
+        new = alerts.read_partitions([batch_id]).withColumn("recipient", recipient(chat, fallback_chat))
+        texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), alert_messages(new, dashboard))
 
     streams = FileStreams(spark, target, interval, files_per_batch)
     return _start(streams, feed, messages, lateness, landing_delay, after_storing=judge_closed)
@@ -154,13 +218,12 @@ def _start(
     landing_delay: str,
     after_storing: Callable[[int], None],
 ) -> StreamingQuery:
-    """A limit on the files per batch keeps the state small on a long backlog, but lets one log run ahead."""
-    table = bucket_table(streams.spark, streams.target)
-
-    def store(buckets: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(with_batch_id(buckets, batch_id))
-        after_storing(batch_id)
-
-    logs = streams.feed(feed), streams.messages(messages)
-    in_step = streams.files_per_batch is None
-    return streams.start(closed_buckets(*logs, lateness, landing_delay, in_step), store)
+    """A run without an interval has ended by the time that this returns."""
+    closer = _Closer(streams, lateness, landing_delay, after_storing)
+    closer.resume()
+    events = activity_rows(streams.feed(feed), streams.messages(messages))
+    query = streams.start(events.select("user_id", "time", "received_at", *ROW_COUNTS), closer.take_batch)
+    if streams.interval is None:
+        query.awaitTermination()
+        closer.finish_run()
+    return query

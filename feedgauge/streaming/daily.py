@@ -1,43 +1,41 @@
 """Daily tables that stay exact however late a row arrives.
 
-With no limit on lateness, Spark's own state could never forget a day. The state is therefore a table
-partitioned by day: a micro-batch reads only the days that it has rows for, and the others cost nothing.
+With no limit on lateness, Spark's own state could never forget a day. The state is therefore kept in tables that are
+partitioned by day. A micro-batch reads only the days that it has rows for, shuffles only the stored rows that share
+a key with it, and works out what each published figure gains. The figures are the sums of those gains.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgauge.functions.labels import PROFILE
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.activity import daily_feed_totals
-from feedgauge.operators.audience import active_user_days
+from feedgauge.operators import engagement
+from feedgauge.operators.activity import count_actions
 from feedgauge.operators.calendar import distinct_days
-from feedgauge.operators.engagement import FEED_MEASURES, USER_PROFILE_DAY, feed_tallies, message_tallies
+from feedgauge.operators.engagement import FEED_MEASURES, RECEIVED, SENT, USER_DAY, USER_PROFILE_DAY
 from feedgauge.operators.events import ACTIVITY, dated
-from feedgauge.operators.slices import slices_from_tallies
-from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
+from feedgauge.operators.slices import profile_slices
+from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, INT, MEASURES, STRING, columns
 from feedgauge.sources.slice_table import create_slice_table
 from feedgauge.sources.tables import EventTable, PartitionedTable
-from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, before_batch, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, add_batch, before_batch, held
 
 KPIS = columns(date=DATE, users=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE)
+FIRST_VISITS = columns(user_id=BIGINT, date=DATE, batch_id=BIGINT)
+KPI_GAINS = columns(users=BIGINT, views=BIGINT, likes=BIGINT, date=DATE, batch_id=BIGINT)
 
-# A row is either a user's first visit of the day or, without a user, the counts of one micro-batch.
-KPI_STATE = columns(user_id=BIGINT, views=BIGINT, likes=BIGINT, date=DATE, batch_id=BIGINT)
+PROFILE_DAY = columns(os=STRING, gender=INT, age=INT, event_date=DATE, batch_id=BIGINT)
 
 # A row is either the messages from a user to a receiver or, without a user, the feed counts of a profile.
-SLICE_STATE = columns(
-    user_id=BIGINT,
-    receiver_id=BIGINT,
-    os=STRING,
-    gender=INT,
-    age=INT,
-    **dict.fromkeys(ACTIVITY, BIGINT),
-    event_date=DATE,
-    batch_id=BIGINT,
-)
+TALLIES = columns(PROFILE_DAY, **dict.fromkeys(("user_id", "receiver_id", *ACTIVITY), BIGINT))
+USER_GAINS = columns(PROFILE_DAY, **dict.fromkeys(("user_id", *SENT, *RECEIVED), BIGINT))
+PROFILE_GAINS = columns(PROFILE_DAY, **dict.fromkeys(MEASURES, BIGINT))
 
 
 def kpi_table(spark: SparkSession, target: str) -> PartitionedTable:
@@ -49,22 +47,47 @@ def start_feed_kpis(
     spark: SparkSession, feed: str, target: str, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the daily users, views, likes and CTR in ``kpi_table`` current."""
-    state = EventTable(spark, f"{target}/state", KPI_STATE, "date", BATCH_ID)
+    visits = EventTable(spark, f"{target}/visits", FIRST_VISITS, "date", BATCH_ID)
+    gains = PartitionedTable(spark, f"{target}/gains", KPI_GAINS, "date", BATCH_ID)
 
     def upsert_days(events: DataFrame, batch_id: int) -> None:
-        days, visitors = distinct_days(dated(events), "date"), active_user_days(events)
-        known = BatchKeys(visitors, "user_id").touched(before_batch(state.read_partitions(days), batch_id))
-        newcomers = visitors.join(known, ["user_id", "date"], "left_anti")
-        gains = newcomers.unionByName(daily_feed_totals(events), allowMissingColumns=True)
-        state.replace_partitions(with_batch_id(gains, batch_id))
-        daily = state.read_partitions(days).groupBy("date")
-        kpis = daily.agg(F.count("user_id").alias("users"), *totals(FEED_MEASURES)).withColumn("ctr", ctr())
-        kpi_table(spark, target).replace_partitions(kpis)
+        with held(count_actions(dated(events), ["user_id", "date"])) as counts:
+            visitors = counts.where(F.col("user_id").isNotNull())
+            earlier = before_batch(visits.read_partitions(distinct_days(counts, "date")), batch_id)
+            known = BatchKeys(visitors, "user_id", "date").touched(earlier)
+            newcomers, _ = add_batch(visits, visitors.join(known, ["user_id", "date"], "left_anti"), batch_id)
+            gained = newcomers.unionByName(counts.drop("user_id"), allowMissingColumns=True).groupBy("date")
+            new, old = add_batch(gains, gained.agg(F.count("user_id").alias("users"), *totals(FEED_MEASURES)), batch_id)
+        kpis = new.union(old).groupBy("date").agg(*totals(("users", *FEED_MEASURES)))
+        kpi_table(spark, target).replace_partitions(kpis.withColumn("ctr", ctr()))
 
     streams = FileStreams(spark, target, interval, files_per_batch)
     return streams.start(streams.feed(feed).select("user_id", "time", "action"), upsert_days)
 
 
+def _gain(
+    measure: Callable[[DataFrame], DataFrame], new: DataFrame, old: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    """Signed rows that add up to what the message measures gain when ``new`` rows join ``old`` ones.
+
+    The measures must add up over groups of the columns ``within``, so that untouched groups can be left out.
+    """
+    touched = BatchKeys(new, *within).touched(old)
+    withdrawn = measure(touched).withColumns({name: -F.col(name) for name in (*SENT, *RECEIVED)})
+    return measure(new.union(touched)).unionByName(withdrawn)
+
+
+def _by_user(tallies: DataFrame) -> DataFrame:
+    """What each user sent under each profile and, on rows without a profile, received."""
+    return engagement.sent_counts(tallies).unionByName(engagement.received_counts(tallies), allowMissingColumns=True)
+
+
+def _by_sender(user_gains: DataFrame) -> DataFrame:
+    """``sender_days`` from the sums of such rows."""
+    sent = user_gains.where(F.col("messages_sent") > 0).groupBy(*USER_PROFILE_DAY).agg(*totals(SENT))
+    return engagement.join_sent_received(sent, user_gains.groupBy(*USER_DAY).agg(*totals(RECEIVED)), how="left")
+
+
 def start_daily_slices(
     spark: SparkSession,
     feed: str,
@@ -75,17 +98,21 @@ def start_daily_slices(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the slice table at ``table`` current, correcting earlier days when late rows arrive."""
-    state = EventTable(spark, f"{target}/state", SLICE_STATE, "event_date", BATCH_ID)
-    slices = create_slice_table(spark, table)
+    tallies = EventTable(spark, f"{target}/tallies", TALLIES, "event_date", BATCH_ID)
+    user_gains = EventTable(spark, f"{target}/user-gains", USER_GAINS, "event_date", BATCH_ID)
+    profile_gains = PartitionedTable(spark, f"{target}/profile-gains", PROFILE_GAINS, "event_date", BATCH_ID)
+    slices, is_message = create_slice_table(spark, table), F.col("user_id").isNotNull()
 
-    def upsert_days(tallies: DataFrame, batch_id: int) -> None:
-        gains = tallies.groupBy(*USER_PROFILE_DAY, "receiver_id").agg(*totals(ACTIVITY))
-        state.replace_partitions(with_batch_id(gains, batch_id))
-        known = state.read_partitions(state.partitions(holding=batch_id))
-        is_message = F.col("user_id").isNotNull()
-        slices.replace_days(slices_from_tallies(known.where(~is_message), known.where(is_message)))
+    def upsert_days(events: DataFrame, batch_id: int) -> None:
+        new, old = add_batch(tallies, events.groupBy(*USER_PROFILE_DAY, "receiver_id").agg(*totals(ACTIVITY)), batch_id)
+        of_users = _gain(_by_user, new.where(is_message), old.where(is_message), (*USER_DAY, "receiver_id"))
+        users = add_batch(user_gains, of_users.groupBy(*USER_PROFILE_DAY).agg(*totals((*SENT, *RECEIVED))), batch_id)
+        gained = _gain(_by_sender, *users, USER_DAY).unionByName(new.where(~is_message), allowMissingColumns=True)
+        of_profiles = engagement.drop_unknown_profiles(gained).groupBy("event_date", *PROFILE).agg(*totals(MEASURES))
+        latest, earlier = add_batch(profile_gains, of_profiles, batch_id)
+        slices.replace_days(profile_slices(latest.union(earlier)))
 
     streams = FileStreams(spark, target, interval, files_per_batch)
-    from_feed = feed_tallies(streams.feed(feed)).drop("user_id")
-    from_messages = message_tallies(streams.messages(messages))
+    from_feed = engagement.feed_tallies(streams.feed(feed)).drop("user_id")
+    from_messages = engagement.message_tallies(streams.messages(messages))
     return streams.start(from_feed.unionByName(from_messages, allowMissingColumns=True), upsert_days)

@@ -11,7 +11,7 @@ from feedgauge.operators.calendar import distinct_days
 from feedgauge.operators.quality import collapse_deliveries
 from feedgauge.sources.schemas import BIGINT, DATE, LOG_DATE, MESSAGE_EVENT, MESSAGE_LOG, columns
 from feedgauge.sources.tables import EventTable
-from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, before_batch, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, before_batch, held, with_batch_id
 
 
 def message_table(spark: SparkSession, target: str) -> EventTable:
@@ -47,5 +47,9 @@ def start_message_dedup(
         same = [arrived[name].eqNullSafe(stored[name]) for name in MESSAGE_EVENT.names]
         table.replace_partitions(with_batch_id(arrived.join(stored, same, "left_anti"), batch_id))
 
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        with held(batch) as deliveries:
+            land(deliveries, batch_id)
+
     streams = FileStreams(spark, target, interval, files_per_batch)
-    return streams.start(streams.messages(messages), land)
+    return streams.start(streams.messages(messages), read_once)

@@ -2,14 +2,16 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedgauge import cluster
 from feedgauge.plans import streams_sql
 from feedgauge.sources.outbox import Outbox
-from feedgauge.sources.schemas import FEED_LOG, MESSAGE_EVENT, MESSAGE_LOG, SchemaMismatch
+from feedgauge.sources.schemas import EXPERIMENTS, FEED_LOG, MESSAGE_EVENT, MESSAGE_LOG, SchemaMismatch
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.streaming import attribution, buckets, daily, dedup, experiments
+from feedgauge.streaming.runtime import BatchKeys
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -69,7 +71,7 @@ def test_buckets_and_their_alerts(spark, awkward, landing):
     def start():
         return buckets.start_alerts(spark, landing.feed, landing.messages, landing.target, outbox, chat="on-call")
 
-    landing.replay(awkward, start, stops=(2, 3))
+    landing.replay(awkward, start, stops=(1, 3, 2, 3))
     closed = buckets.bucket_table(spark, landing.target).read()
     assert_same_rows(closed.drop("batch_id"), run_sql(awkward, streams_sql.STREAM_BUCKET_METRICS_SQL))
     expected = run_sql(awkward, streams_sql.STREAM_ALERTS_SQL)
@@ -94,14 +96,71 @@ def test_only_the_collector_clock_closes_a_bucket(spark, landing):
     assert emitted_after(feed=[feed_row(3, received_at=minutes(30))]) == [(NOON, 2, 3, 1)]
 
 
-def test_a_log_that_runs_ahead_in_small_batches_closes_nothing_early(spark, landing):
+def closed_counts(spark, landing):
+    return sorted(tuples(buckets.bucket_table(spark, landing.target).read(), "ts", "views", "messages"))
+
+
+@pytest.mark.parametrize("files", [None, 1, 1000])
+def test_the_batch_size_changes_nothing_when_the_logs_end_at_different_times(spark, landing, files):
     landing.deliver(messages=[message_row(1, 2, minutes(15 * step)) for step in range(8)])
     for step in range(4):
         landing.deliver(feed=[feed_row(1, time=minutes(15 * step))])
-    query = buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, files_per_batch=1)
+    query = buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, files_per_batch=files)
     query.awaitTermination()
-    closed = buckets.bucket_table(spark, landing.target).read()
-    assert tuples(closed, "ts", "views", "messages") == [(NOON, 1, 1), (minutes(15), 1, 1)]
+    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in range(4)]
+
+
+def test_a_running_stream_waits_for_the_log_that_lands_later(spark, landing):
+    landing.deliver([feed_row(1)], [message_row(1, 2, minutes(15 * step)) for step in range(8)])
+    query = buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        landing.deliver([feed_row(1, time=minutes(15 * step)) for step in range(1, 8)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in range(6)]
+
+
+@pytest.mark.parametrize(("delay", "closed", "missed"), [("0 seconds", [0], [1, 2, 3, 4, 5]), ("1 hour", [0], [1])])
+def test_rows_that_land_after_a_run_has_closed_their_bucket_are_set_aside(spark, landing, delay, closed, missed):
+    deliveries = [([feed_row(1)], [message_row(1, 2, minutes(15 * step)) for step in range(8)])]
+    deliveries.append(([feed_row(1, time=minutes(15 * step)) for step in range(1, 8)], []))
+    for logs in deliveries:
+        landing.deliver(*logs)
+        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, landing_delay=delay)
+    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in closed]
+    set_aside = tuples(buckets.missed_table(spark, landing.target).read(), "ts", "user_id", "views")
+    assert sorted(set_aside) == [(minutes(15 * step), 1, 1) for step in missed]
+
+
+@pytest.mark.parametrize("job", ["slices", "kpis", "experiments", "likes"])
+def test_a_small_batch_after_a_large_load_shuffles_and_writes_little(spark, landing, tmp_path, monkeypatch, job):
+    registry = str(tmp_path / "experiments.parquet")
+    write_rows(registry, [(1, "trial", NOON.date(), NOON.date(), 0, 1)], EXPERIMENTS)
+    start, *arguments = {
+        "slices": (daily.start_daily_slices, landing.messages, landing.target, f"{landing.target}/slices"),
+        "kpis": (daily.start_feed_kpis, landing.target),
+        "experiments": (experiments.start_experiment_monitor, registry, landing.target),
+        "likes": (attribution.start_like_attribution, landing.target),
+    }[job]
+    narrow, passed_on = BatchKeys.touched, []
+
+    def counting(keys, stored):
+        passed_on.append(narrow(keys, stored))
+        return passed_on[-1]
+
+    def files_after(users):
+        feed = [feed_row(user, action, exp_group=user % 2) for user in users for action in ("view", "like")]
+        landing.deliver(feed, [message_row(*ends) for user in users for ends in ((user, 0), (0, user))])
+        start(spark, landing.feed, *arguments).awaitTermination()
+        return set(tmp_path.glob("target/**/*.parquet"))
+
+    before = files_after(range(2000))
+    monkeypatch.setattr(BatchKeys, "touched", counting)
+    written = files_after([7, 5000]) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 20
+    assert 0 < sum(rows.count() for rows in passed_on) < 20
 
 
 def test_daily_slices(spark, awkward, landing):
@@ -110,7 +169,7 @@ def test_daily_slices(spark, awkward, landing):
     def start():
         return daily.start_daily_slices(spark, landing.feed, landing.messages, landing.target, table)
 
-    landing.replay(awkward, start, stops=(1, 2))
+    landing.replay(awkward, start, stops=(2, 4))
     assert_same_rows(SliceTable(spark, table).read(), run_sql(awkward, streams_sql.STREAM_DAILY_SLICES_SQL))
 
 
@@ -141,7 +200,7 @@ def test_experiment_monitor(spark, awkward, landing):
     def start():
         return experiments.start_experiment_monitor(spark, landing.feed, registry, landing.target)
 
-    landing.replay(awkward, start, stops=(1,))
+    landing.replay(awkward, start, stops=(1, 3))
     standings = experiments.standings_table(spark, landing.target).read()
     assert_same_rows(standings, run_sql(awkward, streams_sql.STREAM_EXPERIMENT_MONITOR_SQL))
 
@@ -156,7 +215,7 @@ def test_message_dedup(spark, awkward, landing, either_batch_size):
 
 def test_like_attribution(spark, awkward, landing, either_batch_size):
     landing.replay(awkward, lambda: attribution.start_like_attribution(spark, landing.feed, landing.target), (1, 2))
-    likes = attribution.like_table(spark, landing.target).read().drop("date")
+    likes = attribution.compact_likes(spark, landing.target, f"{landing.target}/likes").drop("date")
     assert_same_rows(likes, run_sql(awkward, streams_sql.STREAM_LIKE_ATTRIBUTION_SQL))
 
 
@@ -166,7 +225,7 @@ def test_a_late_view_from_before_midnight_corrects_its_like(spark, landing):
     def delay_after(action, earlier):
         landing.deliver([feed_row(1, action, liked - timedelta(seconds=earlier))])
         attribution.start_like_attribution(spark, landing.feed, landing.target).awaitTermination()
-        ((delay,),) = tuples(attribution.like_table(spark, landing.target).read(), "delay_seconds")
+        ((delay,),) = tuples(attribution.current_likes(spark, landing.target), "delay_seconds")
         return delay
 
     steps = [("like", 0), ("view", 3600.000001), ("view", 3600), ("view", 700.9), ("view", 800), ("like", 0)]
