@@ -36,6 +36,11 @@ def normal_two_sided(z: Column) -> Column:
     return F.when(z.isNotNull(), _special("Erf", "erfc", F.abs(z) / math.sqrt(2)))
 
 
+def log_gamma_sql(value: str) -> str:
+    """SQL for the logarithm of the gamma function of a positive value."""
+    return f"double(reflect('{SPECIAL_FUNCTIONS}.Gamma', 'logGamma', double({value})))"
+
+
 def binomial_at_most(successes: Column, trials: Column, chance: float) -> Column:
     """The exact probability of at most ``successes`` in ``trials`` draws that each succeed with ``chance``."""
     tail = _special("Beta", "regularizedBeta", F.lit(1 - chance), trials - successes, successes + 1)

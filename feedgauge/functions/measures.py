@@ -42,6 +42,18 @@ def totals(names: Iterable[str]) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def reproducible_sum(value: Column) -> Column:
+    """A sum of doubles, to 52 binary places, that does not depend on their order or partitioning.
+
+    Each is split into three whole numbers, and doubles add those up without rounding for over 100 million rows.
+    """
+    unit = float(2**26)
+    high = F.rint(value)
+    middle = F.rint((value - high) * unit)
+    low = F.rint(((value - high) * unit - middle) * unit)
+    return F.sum(high) + (F.sum(middle) + F.sum(low) / unit) / unit
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Floating-point division that is null when the denominator is 0."""
     return F.try_divide(numerator, denominator)

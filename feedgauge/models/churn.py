@@ -8,36 +8,36 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import Period
 from feedgauge.functions.measures import total
-from feedgauge.models.fitting import FrequencyTable, fit_logistic
+from feedgauge.models.fitting import fit_logistic
 from feedgauge.operators.audience import visits
 from feedgauge.operators.filters import filter_date_range
 
 RIDGE = 1.0
 
 
-def churn_risk(feed: DataFrame, messages: DataFrame, week: Period) -> DataFrame:
+def churn_risk(feed: DataFrame, messages: DataFrame, week: Period, training_weeks: int = 1) -> DataFrame:
     """Each user of ``week`` with their ``active_days``, their ``risk``, and whether they in fact ``churned``.
 
-    A logistic model learns from the week before, whose outcomes are known by the end of ``week``. Later
+    A logistic model learns from the users of the ``training_weeks`` before, whose outcomes are known by the end of
+    ``week``. A user is described by a week and the one before it, so that bounds the history that is read. Later
     events serve only to fill in ``churned``.
     """
-    training_week = week.shifted(-week.days)
-    span = Period(training_week.shifted(-week.days).first, week.shifted(week.days).last)
+    earlier_weeks = [week.shifted(-week.days * back) for back in range(1, training_weeks + 1)]
+    span = Period(earlier_weeks[-1].shifted(-week.days).first, week.shifted(week.days).last)
     events = visits(filter_date_range(feed, span)).unionByName(visits(filter_date_range(messages, span)))
     user_days = events.groupBy("user_id", "date").agg(F.count("*").alias("events"))
-    users = checkpoint(
-        user_days.groupBy("user_id").agg(_history(training_week).alias("earlier"), _history(week).alias("current"))
-    )
+    histories = F.array(*map(_history, earlier_weeks)).alias("earlier"), _history(week).alias("current")
+    users = checkpoint(user_days.groupBy("user_id").agg(*histories))
     active = F.col("active_days") > 0
     terms = _terms()
-    examples = FrequencyTable(
-        users.select("earlier.*")
+    examples = checkpoint(
+        users.select(F.inline("earlier"))
         .where(active)
         .withColumns(terms)
         .groupBy(*terms)
         .agg(F.count("*").alias("trials"), F.count_if("churned").alias("successes"))
     )
-    coefficients = [] if examples.is_empty else fit_logistic(examples, list(terms), RIDGE).tolist()
+    coefficients = fit_logistic(examples, list(terms), RIDGE).tolist()
     log_odds = sum((term * weight for term, weight in zip(terms.values(), coefficients)), F.lit(0.0))
     scored = users.select("user_id", "current.*").where(active)
     return scored.select("user_id", "active_days", "churned", (1 / (1 + F.exp(-log_odds))).alias("risk"))

@@ -1,83 +1,100 @@
 """Likelihood fitting on frequency tables.
 
 Users with equal counts add equal terms to a likelihood, so Spark first reduces them to one weighted row.
-An optimizer then only ever asks for sums over those rows.
+An optimizer then only ever asks Spark for sums over those rows, as many as it has parameters to move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint
+from feedgauge.functions.measures import reproducible_sum
 
-# Up to this many rows, a sum costs less than launching the job that would distribute it.
-LOCAL_ROWS = 50_000
-
-# A gain below this share of the log-likelihood may be nothing but the order of a sum.
+# A gain below this share of the log-likelihood may be nothing but rounding.
 NEGLIGIBLE_GAIN = 1e-12
 
-Statistic = Callable[[pd.DataFrame], np.ndarray]
-
-
-class FrequencyTable:
-    """Numeric rows over which a statistic is summed: from a local copy if they are few, else by Spark."""
+# The shares of Newton's step that one job tries. The longer ones hurry along a fit that has no finite optimum.
+STEP_LENGTHS = np.array([1, 2, 4, 1 / 2, 1 / 8, 1 / 64, 1 / 4096])
 
-    def __init__(self, rows: DataFrame, local_rows: int = LOCAL_ROWS) -> None:
-        self._rows = checkpoint(rows.select(*(F.col(name).cast("double") for name in rows.columns)))
-        head = self._rows.take(local_rows + 1)
-        self.is_empty = not head
-        self._local = pd.DataFrame(sorted(head), columns=rows.columns) if len(head) <= local_rows else None
 
-    def sum(self, statistic: Statistic) -> np.ndarray:
-        """The flattened total of ``statistic``, which must add up over any split of the rows."""
-        if self._local is not None:
-            return np.ravel(statistic(self._local))
+def softplus(value: str) -> str:
+    """SQL for ``ln(1 + exp(value))`` that does not overflow."""
+    return f"(greatest({value}, 0) + log1p(exp(-abs({value}))))"
 
-        def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame({"part": np.ravel(statistic(batch))}).reset_index()
 
-        sums = self._rows.mapInPandas(parts, "index bigint, part double").groupBy("index").sum("part")
-        return np.array([value for _, value in sorted(sums.collect())])
+def candidate_sums(
+    cells: DataFrame, candidates: Mapping[str, np.ndarray], derived: Mapping[str, str], terms: Sequence[str]
+) -> np.ndarray:
+    """For each of some candidate parameters, the sum of each SQL term over the cells, all in one job.
 
-
-def fit_logistic(cells: FrequencyTable, terms: Sequence[str], ridge: float) -> np.ndarray:
+    The candidates are columns of numbers, and ``fit`` says which cells each is for. There are as many as the
+    optimizer wants, whatever the data. They enter the plan as one value, so every step of a search runs the same
+    compiled code. ``derived`` columns are added in order, before the terms.
+    """
+    count, parameters, by_fit = len(candidates["fit"]), sorted(candidates.keys() - {"fit"}), defaultdict(list)
+    for number, fit in enumerate(candidates["fit"]):
+        by_fit[str(fit)].append({"candidate": number} | {name: candidates[name][number] for name in parameters})
+    fields = "".join(f", {name}: double" for name in parameters)
+    listed = F.from_json(F.lit(json.dumps(by_fit)), f"map<string, array<struct<candidate: int{fields}>>>")
+    rows = cells.select("*", F.inline(listed[F.col("fit").cast("string")]))
+    for name, expression in derived.items():
+        rows = rows.selectExpr("*", f"{expression} AS {name}")
+    values = rows.selectExpr("candidate", f"posexplode(cast(array({', '.join(terms)}) AS array<double>))")
+    sums = np.zeros((count, len(terms)))
+    for candidate, term, value in values.groupBy("candidate", "pos").agg(reproducible_sum(F.col("col"))).collect():
+        sums[candidate, term] = value
+    return sums
+
+
+def products(weight: str, factors: Sequence[str]) -> list[str]:
+    """SQL for the upper triangle of the weighted outer product of some factors."""
+    return [f"{weight} * {one} * {other}" for one, other in combinations_with_replacement(factors, 2)]
+
+
+def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
+    """The full matrices from sums of ``products``."""
+    matrices, (rows, columns) = np.zeros((*triangles.shape[:-1], size, size)), np.triu_indices(size)
+    matrices[..., rows, columns] = matrices[..., columns, rows] = triangles
+    return matrices
+
+
+def fit_logistic(cells: DataFrame, terms: Sequence[str], ridge: float) -> np.ndarray:
     """The coefficients of ``terms`` that best explain ``successes`` out of ``trials``, by Newton's method.
 
-    The ``ridge`` penalty keeps them finite when a term is constant or separates the outcomes.
+    The ``ridge`` penalty keeps them finite when a term is constant or separates the outcomes. ``cells`` is read once
+    per step, so it should be checkpointed.
     """
-    size, columns = len(terms), list(terms)
-
-    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def statistic(rows: pd.DataFrame) -> np.ndarray:
-            design, trials, successes = (rows[name].to_numpy() for name in (columns, "trials", "successes"))
-            odds = design @ coefficients
-            log_success, log_failure = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
-            likelihood = successes @ log_success + (trials - successes) @ log_failure
-            gradient = design.T @ (successes - trials * np.exp(log_success))
-            curvature = (design.T * (trials * np.exp(log_success + log_failure))) @ design
-            return np.concatenate([[likelihood], gradient, curvature.ravel()])
-
-        (likelihood,), gradient, curvature = np.split(cells.sum(statistic), [1, size + 1])
-        return (
-            likelihood - ridge / 2 * coefficients @ coefficients,
-            gradient - ridge * coefficients,
-            curvature.reshape(size, size) + ridge * np.eye(size),
-        )
-
-    coefficients = np.zeros(size)
-    likelihood, gradient, curvature = evaluate(coefficients)
+    size, cells = len(terms), cells.withColumn("fit", F.lit(0))
+    derived = {
+        "odds": " + ".join(f"{term} * of_{term}" for term in terms),
+        "log_success": f"-{softplus('-odds')}",
+        "log_failure": f"-{softplus('odds')}",
+        "surprise": "successes * exp(log_failure) - (trials - successes) * exp(log_success)",
+        "weight": "trials * exp(log_success + log_failure)",
+    }
+    summed = ["successes * log_success + (trials - successes) * log_failure"]
+    summed += [f"surprise * {term}" for term in terms] + products("weight", terms)
+
+    coefficients, likelihood, attempts = np.zeros(size), -np.inf, np.zeros((1, size))
     while True:
+        candidates = {"fit": np.zeros(len(attempts), int)} | {f"of_{term}": of for term, of in zip(terms, attempts.T)}
+        sums = candidate_sums(cells, candidates, derived, summed)
+        penalized = sums[:, 0] - ridge / 2 * (attempts * attempts).sum(axis=1)
+        best = penalized.argmax()
+        if penalized[best] <= likelihood:
+            return coefficients
+        coefficients, likelihood = attempts[best], penalized[best]
+        gradient = sums[best, 1 : size + 1] - ridge * coefficients
+        curvature = symmetric(sums[best, size + 1 :], size) + ridge * np.eye(size)
         scale = np.sqrt(np.diag(curvature))
         step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=None)[0] / scale
-        while (attempt := evaluate(coefficients + step))[0] <= likelihood:
-            step /= 2
-            if gradient @ step <= NEGLIGIBLE_GAIN * (1 + abs(likelihood)):
-                return coefficients
-        coefficients = coefficients + step
-        likelihood, gradient, curvature = attempt
+        if gradient @ step <= NEGLIGIBLE_GAIN * (1 + abs(likelihood)):
+            return coefficients + step
+        attempts = coefficients + np.outer(STEP_LENGTHS, step)

@@ -5,7 +5,7 @@ Once the logs are counted per bucket, each metric is 96 rows per day, and the mo
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ from feedgauge.functions.measures import ratio, totals
 from feedgauge.operators.events import ACTIVITY, activity_rows, bucketed
 from feedgauge.operators.filters import filter_date_range
 
-HISTORY_DAYS = 56
-
 # A count is ordinary within this share of its slot's median plus this many Poisson deviations.
 ORDINARY_SHARE, ORDINARY_SIGMAS = 0.4, 4
 
@@ -26,15 +24,13 @@ NEIGHBOUR_WEIGHT = 2000
 NEIGHBOUR_SLOTS = 2
 
 
-def bucket_forecast(
-    feed: DataFrame, messages: DataFrame, horizon: Period, history_days: int = HISTORY_DAYS
-) -> DataFrame:
+def bucket_forecast(feed: DataFrame, messages: DataFrame, horizon: Period) -> DataFrame:
     """The ``forecast`` and ``actual`` count of views, likes and messages for every bucket of ``horizon``.
 
-    Only the ``history_days`` before the horizon are learned from. The forecast is the median of a Poisson
+    All rows before the horizon are learned from, and no others. The forecast is the median of a Poisson
     count with the modelled mean, as that is what minimizes the absolute error.
     """
-    span = Period(horizon.first - timedelta(history_days), horizon.last)
+    span = Period(date.min, horizon.last)
     events = bucketed(activity_rows(filter_date_range(feed, span), filter_date_range(messages, span)))
     counts = checkpoint(events.groupBy("ts").agg(*totals(ACTIVITY)).unpivot("ts", list(ACTIVITY), "metric", "actual"))
     past_days = counts.where(F.col("actual") > 0).select("metric", event_day("ts").alias("date")).distinct()

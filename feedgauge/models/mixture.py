@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
-from feedgauge.models.fitting import LOCAL_ROWS, FrequencyTable
+from feedgauge.models.fitting import candidate_sums, products, softplus, symmetric
+from feedgauge.operators.filters import filter_arms
 from feedgauge.sources.schemas import BIGINT, DOUBLE, INT, columns
 from feedgauge.sources.tables import literal_rows
 
@@ -21,52 +21,91 @@ FITS = columns(
 
 # Every two of these distances from the pooled rate, in log-odds, make one starting point.
 START_OFFSETS = (-6, -2, -0.8, -0.2, 0.2, 0.8, 2, 6)
-EXPLORING_STEPS = 25
-FINALISTS = 3
-MAX_STEPS = 1000
-CONVERGED = 1e-9
-EDGE = 1e-15
 
+# How much of the information that the hidden groups cost a step takes into account. All of it makes Newton's step.
+BOLDNESS = (1, 0.99, 0.9, 0.6)
 
-def ctr_mixture(units: DataFrame, arms: Sequence[int], local_rows: int = LOCAL_ROWS) -> DataFrame:
+# A start has converged once its best step gains less log-likelihood per user than this.
+CONVERGED = 1e-7
+LARGEST_LOG_ODDS = 34.0
+TINY = 1e-100
+
+# The log-odds of being in the first group, and of a like in the first and in the second.
+PARAMETERS = ("share", "one", "other")
+
+_DERIVED = {
+    "in_one": f"-{softplus('-share')} - likes * {softplus('-one')} - (views - likes) * {softplus('one')}",
+    "in_other": f"-{softplus('share')} - likes * {softplus('-other')} - (views - likes) * {softplus('other')}",
+    "in_either": "greatest(in_one, in_other) + log1p(exp(-abs(in_one - in_other)))",
+    "ones": "users * exp(in_one - in_either)",
+    "others": "users * exp(in_other - in_either)",
+    "pull_one": "likes - views / (1 + exp(-one))",
+    "pull_other": "views / (1 + exp(-other)) - likes",
+}
+_SUMMED = [
+    "users * in_either",
+    *("ones", "ones * likes", "others * likes"),
+    *("others", "ones * (views - likes)", "others * (views - likes)"),
+    *products("ones * others / users", ("1", "pull_one", "pull_other")),
+]
+
+
+def ctr_mixture(units: DataFrame, arms: Sequence[int]) -> DataFrame:
     """Fit a mixture of two binomials to each arm's units with views. Likes are capped at views."""
-    viewers = units.where(F.col("views") > 0).withColumn("likes", F.least("likes", "views"))
-    cells = checkpoint(viewers.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("users")))
-    tables = {arm: FrequencyTable(cells.where(F.col("exp_group") == arm), local_rows) for arm in arms}
-    fits = [(arm, *_fit(table)) for arm, table in tables.items() if not table.is_empty]
+    viewers = filter_arms(units, arms).where(F.col("views") > 0).withColumn("likes", F.least("likes", "views"))
+    cells = checkpoint(
+        viewers.groupBy(F.col("exp_group").alias("fit"), "likes", "views").agg(F.count("*").alias("users"))
+    )
+    sums = candidate_sums(cells, {"fit": np.array(arms)}, {}, ["users", "users * likes", "users * (views - likes)"])
+    arms, (users, likes, skips) = np.array(arms)[sums[:, 0] > 0], sums[sums[:, 0] > 0].T
+    offsets = np.array(list(combinations(START_OFFSETS, 2)))
+    arm_of = np.repeat(np.arange(len(arms)), len(offsets))
+    rates = np.log((likes + 0.5) / (skips + 0.5))[arm_of, None] + np.tile(offsets, (len(arms), 1))
+    points, likelihoods = _climb(cells, arms[arm_of], np.insert(rates, 0, 0, axis=1), CONVERGED * users[arm_of])
+
+    fits = []
+    for number, arm in enumerate(arms.tolist()):
+        means, ends = likelihoods[arm_of == number] / users[number], points[arm_of == number]
+        best = np.argmax(means >= means.max() - CONVERGED)
+        share, one, other = ends[best]
+        chances = _chance(np.array([share, one, other] if one <= other else [-share, other, one]))
+        fits.append((arm, round(users[number]), *chances, means[best]))
     return literal_rows(units.sparkSession, fits, FITS)
 
 
-def _fit(cells: FrequencyTable) -> tuple[int, float, float, float, float]:
-    """Expectation-maximization from many starts at once, since one heavy account makes local optima."""
-    users, likes, views = cells.sum(lambda rows: rows.users @ rows.assign(one=1)[["one", "likes", "views"]])
-    odds = (likes + 0.5) / (views - likes + 0.5) * np.exp(list(combinations(START_OFFSETS, 2)))
-    rates = odds / (1 + odds)
-    shares = np.full_like(rates, 0.5)
-    previous = np.full(len(rates), -np.inf)
-    for step in range(1, MAX_STEPS + 1):
-        likelihood, members, their_likes, their_views = _expectations(cells, shares, rates)
-        if step == MAX_STEPS or np.all(likelihood - previous < CONVERGED * users):
-            break
-        kept = np.argsort(-likelihood, kind="stable")[: FINALISTS if step >= EXPLORING_STEPS else None]
-        previous = likelihood[kept]
-        shares = np.clip(members / users, EDGE, 1 - EDGE)[kept]
-        rates = np.clip(their_likes / np.maximum(their_views, EDGE), EDGE, 1 - EDGE)[kept]
-    best = np.argmax(likelihood)
-    low, high = np.argsort(rates[best])
-    return round(users), shares[best, low], rates[best, low], rates[best, high], likelihood[best] / users
-
-
-def _expectations(cells: FrequencyTable, shares: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per start the log-likelihood, and per start and group the expected users, likes and views."""
-
-    def statistic(rows: pd.DataFrame) -> np.ndarray:
-        users, likes, views = (rows[name].to_numpy() for name in ("users", "likes", "views"))
-        share, rate = shares[..., None], rates[..., None]
-        joint = np.log(share) + likes * np.log(rate) + (views - likes) * np.log1p(-rate)
-        either = np.logaddexp(joint[:, 0], joint[:, 1])
-        membership = np.exp(joint - either[:, None]) * users
-        return np.column_stack([either @ users, membership.sum(axis=-1), membership @ likes, membership @ views])
-
-    sums = cells.sum(statistic).reshape(len(rates), -1)
-    return sums[:, 0], *np.split(sums[:, 1:], 3, axis=1)
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def _climb(cells: DataFrame, arms: np.ndarray, starts: np.ndarray, enough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move every start uphill until it has converged; one heavy account can make several peaks.
+
+    One job tries the possible steps of all starts of all arms. Likelihoods only rise and are bounded, so this ends.
+    """
+    points, likelihoods = starts.copy(), np.full(len(starts), -np.inf)
+    moving, attempts = np.arange(len(starts)), starts[:, None]
+    while len(moving):
+        candidates = dict(zip(PARAMETERS, attempts.reshape(-1, 3).T), fit=np.repeat(arms[moving], attempts.shape[1]))
+        sums = candidate_sums(cells, candidates, _DERIVED, _SUMMED).reshape(*attempts.shape[:2], -1)
+        best = np.arange(len(moving)), sums[..., 0].argmax(axis=1)
+        sums = sums[best]
+        gaining = sums[:, 0] - likelihoods[moving] >= enough[moving]
+        points[moving], likelihoods[moving] = attempts[best], sums[:, 0]
+        moving = moving[gaining]
+        attempts = _steps(points[moving], sums[gaining])
+    return points, likelihoods
+
+
+def _steps(points: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """From each point, the step of expectation-maximization, which is safe, and bolder ones (Louis, 1982)."""
+    successes, failures, missing = sums[:, 1:4], sums[:, 4:7], symmetric(sums[:, 7:], 3)
+    gradient = successes * _chance(-points) - failures * _chance(points)
+    scale = np.sqrt((successes + failures) * _chance(points) * _chance(-points) + TINY)
+    lost_shares, directions = np.linalg.eigh(missing / scale[:, None] / scale[..., None])
+    along = directions.mT @ (gradient / scale)[..., None]
+    steps = [np.log(successes + TINY) - np.log(failures + TINY)]
+    for boldness in BOLDNESS:
+        # Without the absolute value, a saddle would attract the step.
+        curvature = np.maximum(abs(1 - boldness * lost_shares), 1e-6)
+        steps.append(points + (directions @ (along / curvature[..., None]))[..., 0] / scale)
+    return np.clip(np.stack(steps, axis=1), -LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)

@@ -2,69 +2,64 @@
 
 from __future__ import annotations
 
-import math
 from itertools import product
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
-from feedgauge.models.fitting import LOCAL_ROWS, NEGLIGIBLE_GAIN, FrequencyTable
+from feedgauge.functions.distributions import log_gamma_sql
+from feedgauge.models.fitting import NEGLIGIBLE_GAIN, candidate_sums
 from feedgauge.operators.activity import count_actions
 
-COUNTS = ("likes", "skips", "views")
+# The three terms of the likelihood, with their signs.
+COUNTS = {"likes": 1, "skips": 1, "views": -1}
 
 # The search runs over the prior's log-odds and the logarithm of its strength, within these limits.
 LOWEST, HIGHEST = (-35.0, -14.0), (35.0, 21.0)
-NEIGHBOURS = np.array(list(product((0, -1, 1), repeat=2)))
+
+# One job tries a grid of this many steps to each side. Its centre comes first.
+REACH = 4
+GRID = np.array(list(product(sorted(range(-REACH, REACH + 1), key=abs), repeat=2)))
 FIRST_STEP, LAST_STEP = 2.0, 1e-4
 
 
-def ctr_shrinkage(feed: DataFrame, local_rows: int = LOCAL_ROWS) -> DataFrame:
+def ctr_shrinkage(feed: DataFrame) -> DataFrame:
     """Each user with views, the beta prior ``alpha`` and ``beta`` fitted to all, and the ``smoothed_ctr``."""
     counted = count_actions(feed.where(F.col("user_id").isNotNull()), ["user_id"])
     users = checkpoint(counted.where(F.col("views") > 0).withColumn("likes", F.least("likes", "views")))
-    alpha, beta = fit_beta_prior(users, local_rows)
+    alpha, beta = fit_beta_prior(users)
     smoothed = (F.col("likes") + alpha) / (F.col("views") + alpha + beta)
     return users.withColumns({"alpha": F.lit(alpha), "beta": F.lit(beta), "smoothed_ctr": smoothed})
 
 
-def fit_beta_prior(users: DataFrame, local_rows: int = LOCAL_ROWS) -> tuple[float, float]:
-    """Maximize the beta-binomial likelihood of ``likes`` given ``views`` by a pattern search.
+def fit_beta_prior(users: DataFrame) -> tuple[float, float]:
+    """Maximize the beta-binomial likelihood of ``likes`` given ``views`` on a grid that moves and narrows.
 
     The likelihood has one term each in likes, in views without a like and in views. It needs only the three
     histograms, whose length grows with the square root of the number of events at most.
     """
-    counts = users.withColumn("skips", F.col("views") - F.col("likes")).unpivot([], list(COUNTS), "kind", "amount")
-    histograms = FrequencyTable(
-        counts.groupBy("amount").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in COUNTS)), local_rows
-    )
+    counts = users.withColumn("skips", F.col("views") - F.col("likes")).unpivot([], list(COUNTS), "fit", "amount")
+    histograms = checkpoint(counts.groupBy("fit", "amount").agg(F.count("*").alias("users")))
     point, step = np.zeros(2), FIRST_STEP
-    while step >= LAST_STEP and not histograms.is_empty:
-        around = np.clip(point + step * NEIGHBOURS, LOWEST, HIGHEST)
-        likelihoods = _log_likelihoods(histograms, [_shape(*candidate) for candidate in around])
-        if likelihoods.max() - likelihoods[0] > NEGLIGIBLE_GAIN * (1 + abs(likelihoods[0])):
-            point, step = around[likelihoods.argmax()], min(2 * step, FIRST_STEP)
-        else:
-            step /= 2
-    return _shape(*point)
-
-
-def _shape(log_odds: float, log_strength: float) -> tuple[float, float]:
-    strength = math.exp(log_strength)
-    return strength / (1 + math.exp(-log_odds)), strength / (1 + math.exp(log_odds))
-
-
-def _log_likelihoods(histograms: FrequencyTable, priors: list[tuple[float, float]]) -> np.ndarray:
-    def statistic(rows: pd.DataFrame) -> np.ndarray:
-        amounts = rows["amount"].tolist()
-
-        def rising(start: float, kind: str) -> float:
-            logs = np.array([math.lgamma(start + amount) for amount in amounts]) - math.lgamma(start)
-            return rows[kind].to_numpy() @ logs
-
-        return np.array([rising(a, "likes") + rising(b, "skips") - rising(a + b, "views") for a, b in priors])
-
-    return histograms.sum(statistic)
+    while step >= LAST_STEP:
+        around = np.clip(point + step * GRID, LOWEST, HIGHEST)
+        likelihoods = _log_likelihoods(histograms, *_shape(*around.T))
+        best = np.argmax(likelihoods >= likelihoods.max() - NEGLIGIBLE_GAIN * (1 + abs(likelihoods[0])))
+        at_the_edge = abs(GRID[best]).max() == REACH
+        point, step = around[best], min(2 * step, FIRST_STEP) if at_the_edge else step / REACH
+    alpha, beta = _shape(*point)
+    return float(alpha), float(beta)
+
+
+def _shape(log_odds: np.ndarray, log_strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    strength = np.exp(log_strength)
+    return strength / (1 + np.exp(-log_odds)), strength / (1 + np.exp(log_odds))
+
+
+def _log_likelihoods(histograms: DataFrame, alphas: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    candidates = {"fit": np.repeat(list(COUNTS), len(alphas)), "start": np.concatenate((alphas, betas, alphas + betas))}
+    rising = {"rising": f"{log_gamma_sql('start + amount')} - {log_gamma_sql('start')}"}
+    sums = candidate_sums(histograms, candidates, rising, ["users * rising"])
+    return np.array(list(COUNTS.values())) @ sums.reshape(len(COUNTS), -1)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.cluster import checkpoint
 from feedgauge.functions.labels import PROFILE
-from feedgauge.models.fitting import LOCAL_ROWS, FrequencyTable, fit_logistic
+from feedgauge.models.fitting import fit_logistic
 from feedgauge.operators.filters import filter_arms
 from feedgauge.operators.units import unit_metrics
 from feedgauge.sources.schemas import BIGINT, DOUBLE, STRING, columns
@@ -19,7 +20,7 @@ TYPICAL_AGE = 25
 RIDGE_PER_TRIAL = 1e-12
 
 
-def like_uplift_model(feed: DataFrame, control: int, treatment: int, local_rows: int = LOCAL_ROWS) -> DataFrame:
+def like_uplift_model(feed: DataFrame, control: int, treatment: int) -> DataFrame:
     """A logistic regression of likes per view, one row per ``term``; no rows without views.
 
     ``treated`` is the effect in log-odds, and ``treated_ios``, ``treated_male`` and ``treated_age`` say how
@@ -34,16 +35,15 @@ def like_uplift_model(feed: DataFrame, control: int, treatment: int, local_rows:
     treated = (F.col("exp_group") == treatment).cast("double")
     terms = {"intercept": F.lit(1.0), **profile, "treated": treated}
     terms |= {f"treated_{name}": treated * term for name, term in profile.items()}
-    cells = FrequencyTable(
+    cells = checkpoint(
         units.where(F.col("views") > 0)
         .withColumns(terms)
         .groupBy(*terms)
-        .agg(F.sum("views").alias("trials"), F.sum(F.least("likes", "views")).alias("successes")),
-        local_rows,
+        .agg(F.sum("views").alias("trials"), F.sum(F.least("likes", "views")).alias("successes"))
     )
-    if cells.is_empty:
+    (trials,) = cells.agg(F.sum("trials")).first()
+    if not trials:
         return literal_rows(feed.sparkSession, [], COEFFICIENTS)
-    (trials,) = cells.sum(lambda rows: rows["trials"].sum())
     coefficients = fit_logistic(cells, list(terms), ridge=RIDGE_PER_TRIAL * trials)
-    fitted = [(term, coefficient, round(trials)) for term, coefficient in zip(terms, coefficients)]
+    fitted = [(term, coefficient, trials) for term, coefficient in zip(terms, coefficients)]
     return literal_rows(feed.sparkSession, fitted, COEFFICIENTS)
