@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Callable
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.cluster import Spill, broadcast_if_small
+from feedgauge.functions.clock import DAYS_PER_WEEK
 from feedgauge.functions.distributions import seeded_uniform
 from feedgauge.functions.labels import PROFILE, dimension_value
 from feedgauge.functions.measures import ctr, ratio, total, totals
+from feedgauge.functions.moments import summary_of_sums
 from feedgauge.operators.events import ACTIVITY, activity_rows
 from feedgauge.operators.filters import filter_attributed
 from feedgauge.operators.units import (
@@ -29,15 +33,16 @@ SEED = 7
 # What a further condition must add to the t statistic to be worth a longer rule.
 CONDITION_COST = 1.0
 
-# Where the numeric traits are cut. Earlier behaviour is that of the week before the experiment.
-THRESHOLDS = {
-    "age": (20, 25, 35),
-    "earlier_views": (1, 20),
-    "earlier_ctr": (0.2,),
-    "earlier_messages": (1,),
-}
+# The t statistic that a rule needs among the users whom no better rule covers.
+OWN_EFFECT = 2.0
+
+# The traits that rules compare with a learned cut.
+TRAITS = ("age", "earlier_views", "earlier_ctr", "earlier_messages")
+CUTS_PER_TRAIT = 2
+
 HALVES = ("search", "holdout")
 FINDING = ("experiment_id", "direction")
+SUMS = ("n", "sum", "squares")
 
 
 def harmed_segment_search(
@@ -47,40 +52,112 @@ def harmed_segment_search(
     places: int = 3,
     min_users: int = 10,
     level: float = SIGNIFICANCE,
+    earlier_days: int = DAYS_PER_WEEK,
     seed: int = SEED,
 ) -> DataFrame:
     """Per experiment, the rules of up to two conditions under which user CTR falls or rises most clearly.
 
-    Rules are ranked by Welch's t on the search half, where they need ``min_users`` on each side. A rule
-    must clearly beat the shorter ones that it refines, so an effect on all users comes out as ``everyone``.
+    Rules speak of the profile and of behaviour in the ``earlier_days`` before the experiment. Their cuts are learned,
+    and they are ranked by Welch's t, on the search half of the users, where they need ``min_users`` on each side. A
+    rule must clearly beat the shorter ones that it refines, so an effect on all users comes out as ``everyone``.
+    It must also have an effect outside the rules ranked above it, so a harm to some is not put down to all.
+
     The best of so many effects is bound to be exaggerated. The holdout half therefore gives an unbiased
-    ``holdout_effect``, and a rule is ``confirmed`` if that has the same sign and survives Holm's correction.
+    ``holdout_effect``. A rule is ``confirmed`` if its effect outside the better rules has the same sign there
+    and survives Holm's correction.
     """
     half = F.when(seeded_uniform(seed, "user_id") < 0.5, "search").otherwise("holdout")
-    tests = _rule_tests(_described_units(feed, messages, experiments).withColumn("half", half))
-    search, holdout = map(F.col, HALVES)
-    conditions = F.size(F.array_compact(F.array("first", "second")))
+    units = Spill(_described_units(feed, messages, experiments, earlier_days).withColumn("half", half)).rows
+    cuts = Spill(_learned_cuts(units.where(F.col("half") == "search"), min_users))
+    # Units with the same answers are summed first, so only those sums are copied to every rule they meet.
+    alike = Spill(
+        units.join(broadcast_if_small(cuts.rows, cuts.count), "experiment_id", "left")
+        .groupBy(*EXPERIMENT, "exp_group", "half", F.array(*_conditions()).alias("answers"))
+        .agg(*_ctr_sums())
+    ).rows
+    shortlist = Spill(_shortlist(_rule_tests(alike), places, min_users))
+
+    def meets(conditions: Column) -> Column:
+        return F.size(F.array_except(conditions, "answers")) == 0
+
+    listed = alike.join(broadcast_if_small(shortlist.rows, shortlist.count), "experiment_id")
+    own = _tests(listed.where(meets(F.col("conditions")) & ~F.exists("better", meets)), "rule")
+    sign = F.signum("search.t")
+    kept = (
+        shortlist.rows.join(own.toDF("experiment_id", "rule", "own_search", "own_holdout"), ["experiment_id", "rule"])
+        .where((F.col("place") == 1) | (sign * F.col("own_search.t") >= OWN_EFFECT))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*FINDING).orderBy("place")))
+        .withColumn("p_value", F.col("own_holdout.p_value"))
+    )
+    confirmed = (F.col("p_adjusted") <= level) & (sign * F.col("own_holdout.t") > 0)
+    return with_holm(kept, family=["experiment_id"]).select(
+        *FINDING,
+        "place",
+        "rule",
+        *(F.col(name)[figure].alias(f"{name}_{figure}") for figure in ("users", "effect") for name in HALVES),
+        "p_adjusted",
+        confirmed.eqNullSafe(True).alias("confirmed"),
+    )
+
+
+def _ctr_sums() -> list[Column]:
+    value = F.col("ctr")
+    return [part.alias(name) for name, part in zip(SUMS, (F.count("*"), F.sum(value), F.sum(value * value)))]
+
+
+def _summary(side: str, add: Callable[[Column], Column]) -> Column:
+    """The summary of one side's CTRs, from ``SUMS`` that ``add`` totals."""
+    return summary_of_sums(*(add(F.when(is_on(side), F.col(name))) for name in SUMS))
+
+
+def _learned_cuts(units: DataFrame, min_users: int) -> DataFrame:
+    """Per experiment, the ``cuts`` of each trait at which the effect steps down and steps up most clearly.
+
+    Traits are rounded down to two significant digits, so a trait has a few hundred possible cuts at most.
+    """
+    value = F.col("value")
+    decimals = 1 - F.floor(F.log10(value))
+    rounded = F.when(value > 0, F.round(F.floor(value * F.pow(10, decimals)) / F.pow(10, decimals), 9)).otherwise(0.0)
+    ascending, descending = (Window.partitionBy("experiment_id", "trait").orderBy(by) for by in ("cut", F.desc("cut")))
+    at_cut = Window.partitionBy("experiment_id", "trait", "cut")
+    parts = {
+        "above": lambda amount: F.sum(amount).over(descending),
+        "below": lambda amount: F.sum(amount).over(ascending) - F.coalesce(F.sum(amount).over(at_cut), F.lit(0)),
+    }
+    groups = {f"{side}_{part}": _summary(side, add) for side in SIDES for part, add in parts.items()}
+    above, below = (F.col(f"treatment_{part}.mean") - F.col(f"control_{part}.mean") for part in parts)
+    error = F.sqrt(sum(ratio(f"{group}.variance", f"{group}.n") for group in groups))
+    step = F.struct(F.round(ratio(above - below, error), 9), "cut")
+    return (
+        units.unpivot([*EXPERIMENT, "exp_group", "ctr"], list(TRAITS), "trait", "value")
+        .where(value.isNotNull())
+        .groupBy(*EXPERIMENT, "exp_group", "trait", rounded.alias("cut"))
+        .agg(*_ctr_sums())
+        .withColumns(groups)
+        .where(F.least(*(F.coalesce(f"{group}.n", F.lit(0)) for group in groups)) >= min_users)
+        .groupBy("experiment_id", "trait")
+        .agg(F.sort_array(F.array_distinct(F.array(F.min(step).cut, F.max(step).cut))).alias("cuts"))
+        .groupBy("experiment_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "cuts"))).alias("cuts"))
+    )
+
+
+def _shortlist(tests: DataFrame, places: int, min_users: int) -> DataFrame:
+    """The best rules of each finding, with their ``conditions`` and those of the ``better`` ones."""
+    search, conditions = F.col("search"), F.array_compact(F.array("first", "second"))
     candidates = (
         tests.where((search["smaller_side"] >= min_users) & (search["t"] != 0))
         .withColumn("direction", F.when(search["t"] < 0, "harmed").otherwise("helped"))
-        .withColumn("strength", F.abs(search["t"]) - CONDITION_COST * conditions)
+        .withColumn("strength", F.abs(search["t"]) - CONDITION_COST * F.size(conditions))
         .withColumn("rule", F.concat_ws(" and ", F.coalesce("first", F.lit("everyone")), "second"))
     )
     ranking = Window.partitionBy(*FINDING).orderBy(F.desc("strength"), F.length("rule"), "rule")
-    shortlist = (
+    return (
         _without_idle_conditions(candidates)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .withColumn("p_value", holdout["p_value"])
-    )
-    confirmed = (F.col("p_adjusted") <= level) & (search["t"] * holdout["t"] > 0)
-    return with_holm(shortlist, family=["experiment_id"]).select(
-        *FINDING,
-        "place",
-        "rule",
-        *(F.col(name)[figure].alias(f"{name}_{figure}") for figure in ("users", "effect") for name in HALVES),
-        "p_adjusted",
-        confirmed.eqNullSafe(True).alias("confirmed"),
+        .withColumn("conditions", conditions)
+        .withColumn("better", F.collect_list("conditions").over(ranking.rowsBetween(Window.unboundedPreceding, -1)))
     )
 
 
@@ -100,7 +177,7 @@ def _without_idle_conditions(rules: DataFrame) -> DataFrame:
     return rules.withColumn("to_beat", to_beat).where(strength >= F.col("to_beat"))
 
 
-def _described_units(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
+def _described_units(feed: DataFrame, messages: DataFrame, experiments: DataFrame, days: int) -> DataFrame:
     """Units with views, under the profile they viewed most with, and with their earlier behaviour."""
     main_profile = F.max(F.struct("views", *PROFILE)).alias("profile")
     units = (
@@ -111,7 +188,7 @@ def _described_units(feed: DataFrame, messages: DataFrame, experiments: DataFram
         .select(*EXPERIMENT, *UNIT, *(f"profile.{name}" for name in PROFILE), ctr().alias("ctr"))
     )
     earlier = (
-        within_periods(filter_attributed(activity_rows(feed, messages)), lead_in_periods(experiments))
+        within_periods(filter_attributed(activity_rows(feed, messages)), lead_in_periods(experiments, days))
         .groupBy("experiment_id", "user_id")
         .agg(*(total(name).alias(f"earlier_{name}") for name in ACTIVITY))
     )
@@ -123,36 +200,25 @@ def _described_units(feed: DataFrame, messages: DataFrame, experiments: DataFram
 def _conditions() -> list[Column]:
     """For each question that a rule may ask, the unit's answer in words; null if it is unknown."""
     answers = [F.concat(F.lit(f"{name} = "), dimension_value(name)) for name in ("os", "gender")]
-    for trait, cuts in THRESHOLDS.items():
-        value = F.col(trait)
-        answers += [F.when(value < cut, f"{trait} < {cut}").when(value >= cut, f"{trait} >= {cut}") for cut in cuts]
+    for trait, number in product(TRAITS, range(CUTS_PER_TRAIT)):
+        cut = F.get(F.col("cuts")[trait], number)
+        comparison = F.when(F.col(trait) < cut, f"{trait} < ").when(F.col(trait) >= cut, f"{trait} >= ")
+        answers.append(F.concat(comparison, F.call_function("format_number", cut, F.lit("0.#########"))))
     return answers
 
 
-def _rule_tests(units: DataFrame) -> DataFrame:
-    """One row per experiment and rule, its conditions ``first`` and ``second``, with the test on each half.
-
-    Units with the same answers are summed first, so only those sums are copied to every rule they meet.
-    """
-    conditions = _conditions()
-    value = F.col("ctr")
-    alike = units.groupBy(*EXPERIMENT, "exp_group", "half", F.array(*conditions).alias("answers")).agg(
-        F.count("*").alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
-    )
-    answers = [f"answers[{at}]" for at in range(len(conditions))]
+def _rule_tests(alike: DataFrame) -> DataFrame:
+    """``_tests`` of every rule, whose conditions are ``first`` and ``second``."""
+    answers = [f"answers[{at}]" for at in range(len(_conditions()))]
     rules = (f"array({', '.join(rule)})" for size in range(3) for rule in combinations(answers, size))
     met = alike.withColumn("met", F.explode(F.expr(f"array({', '.join(rules)})")))
+    known = met.where(F.forall("met", lambda condition: condition.isNotNull()))
+    return _tests(known.withColumns({"first": F.get("met", 0), "second": F.get("met", 1)}), "first", "second")
 
-    def summary(side: str) -> Column:
-        n, added, squares = (total(F.when(is_on(side), F.col(name))) for name in ("n", "sum", "squares"))
-        variance = ratio(F.greatest(squares - ratio(added * added, n), F.lit(0.0)), n - 1)
-        return F.struct(n.alias("n"), ratio(added, n).alias("mean"), variance.alias("variance")).alias(side)
 
-    summaries = (
-        met.where(F.forall("met", lambda condition: condition.isNotNull()))
-        .groupBy("experiment_id", F.get("met", 0).alias("first"), F.get("met", 1).alias("second"), "half")
-        .agg(*map(summary, SIDES))
-    )
+def _tests(sums: DataFrame, *by: str) -> DataFrame:
+    """One row per experiment and group, with the test on the ``search`` half and that on the ``holdout``."""
+    summaries = sums.groupBy("experiment_id", *by, "half").agg(*(_summary(side, total).alias(side) for side in SIDES))
     test = F.struct(
         (F.col("users_control") + F.col("users_treatment")).alias("users"),
         F.least("users_control", "users_treatment").alias("smaller_side"),
@@ -161,4 +227,4 @@ def _rule_tests(units: DataFrame) -> DataFrame:
         "p_value",
     )
     halves = (F.max(F.when(F.col("half") == name, test)).alias(name) for name in HALVES)
-    return with_welch(summaries).groupBy("experiment_id", "first", "second").agg(*halves)
+    return with_welch(summaries).groupBy("experiment_id", *by).agg(*halves)

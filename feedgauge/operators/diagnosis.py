@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import broadcast_if_small, checkpoint
+from feedgauge.cluster import Spill, broadcast_if_small, checkpoint
 from feedgauge.functions.labels import PROFILE, dimension_value, labelled_rows
 from feedgauge.functions.measures import TOLERANCE, ratio, total, totals
 from feedgauge.operators.activity import PROFILE_SUBSETS
@@ -53,47 +53,76 @@ def alert_drilldown(
 def alert_root_causes(
     feed: DataFrame, messages: DataFrame, coverage: float = 0.8, excess: float = 0.2, tuning: Tuning = DEFAULT_TUNING
 ) -> DataFrame:
-    """For each alert, the smallest set of accounts or of profile combinations that explains it.
-
-    The change from the baseline is divided among the members of each ``cut``: the accounts, or the values
-    of some profile columns. A set explains the alert if it makes up ``coverage`` of the change, and
-    ``excess`` more than its share of the baseline's traffic, so that being large does not suffice. The
-    fewest members win, then the narrowest. A change that no set explains is a broad one, and is put down
-    to cut ``all``.
-
-    There is a row per ``cause``, with its ``contribution`` to the change, that as ``explained_share``, and
-    its ``usual_share`` of the traffic. Causes that moved alike share a ``place`` and are taken together.
+    """For each alert, the smallest set of accounts and profile combinations that explains it.
+
+    The change from the baseline is divided among the members of each ``cut``: the accounts; the values of some
+    profile columns; or the few accounts that stand out, together with those values for everyone else. A cut offers
+    its largest members until they make up ``coverage`` of the change, so none of them can be spared. They explain
+    the alert if that is ``excess`` more than their share of the baseline's traffic; being large does not suffice.
+    The fewest members win, then the narrowest.
+
+    There is a row per ``cause``, with its ``contribution`` to the change, that as ``explained_share``, and its
+    ``usual_share`` of the traffic. An alert that no set explains has one row in cut ``all``. Its cause is
+    ``everyone`` if the change is spread evenly, and ``unexplained`` if a part of the audience moved out of
+    proportion but does not account for enough of it.
     """
     wide = checkpoint(join_bucket_metrics(feed, messages))
     views = wide.select(F.col("ts").alias("bucket"), F.col("views").alias("bucket_views"))
     compared = checkpoint(_compared_buckets(raised(judge(unpivot_metrics(wide), tuning))).join(views, "bucket"))
-    members = checkpoint(_members(_contributions(feed, messages, broadcast_if_small(compared, compared.count()))))
-    chosen = checkpoint(_smallest_explanations(members, coverage, excess))
-    causes = members.join(broadcast_if_small(chosen, chosen.count()), ["tier", *ALERT, "cut"])
-    return causes.select(*ALERT, "cut", "place", "cause", *PARTS)
+    parts = Spill(_contributions(feed, messages, broadcast_if_small(compared, compared.count()))).rows
+    accounts = Spill(_suspect_accounts(parts, compared.count()))
+    standing_out = accounts.rows.where(_surplus() > excess - TOLERANCE)
+    members = Spill(
+        accounts.rows.select(*ALERT, F.lit("account").alias("cut"), _cause("user_id").alias("cause"), *PARTS)
+        .unionByName(_profile_members(parts, standing_out, accounts.count))
+        .withColumn("tier", F.struct(*SHARES))
+    ).rows
+    chosen = Spill(_smallest_explanations(members, coverage, excess))
+    in_tier = F.row_number().over(Window.partitionBy(*ALERT, "tier").orderBy("cause"))
+    return (
+        members.join(broadcast_if_small(chosen.rows, chosen.count), ["tier", *ALERT, "cut"])
+        .withColumn("place", F.col("before") + in_tier)
+        .where(F.col("place") <= F.col("needed"))
+        .withColumn("cause", F.when(F.col("is_unexplained"), "unexplained").otherwise(F.col("cause")))
+        .select(*ALERT, "cut", "place", "cause", *PARTS)
+    )
+
+
+def _surplus() -> Column:
+    return F.col("explained_share") - F.col("usual_share")
 
 
 def _smallest_explanations(members: DataFrame, coverage: float, excess: float) -> DataFrame:
-    """The ``tier`` and ``place`` of the causes. Only tiers are ranked, never a bucket's accounts themselves.
+    """The tiers of each alert's best cut, with the members ``before`` each and the number ``needed`` in all.
 
-    Accounts come and go between any two buckets, and enough of those who came would add up to any rise.
-    An account is therefore a suspect only if it moved further than every account that moved the other way.
+    A tier is the members with the same shares. Only tiers are ranked, never a bucket's accounts themselves.
     """
     explained, usual, size, cut = map(F.col, (*SHARES, "size", "cut"))
-    in_cut = Window.partitionBy(*ALERT, cut)
-    so_far = in_cut.orderBy(explained.desc(), usual)
-    of_set = {name: F.sum(F.col(name) * size).over(so_far) for name in SHARES} | {"size": F.sum(size).over(so_far)}
-    explains = (explained > coverage - TOLERANCE) & (F.least(explained, F.lit(1.0)) - usual > excess - TOLERANCE)
-    candidate = F.when(explains | (cut == "all"), F.struct(cut == "all", size, usual, cut))
+    alert, in_cut = Window.partitionBy(*ALERT), Window.partitionBy(*ALERT, cut)
+
+    def earlier(amount: Column) -> Column:
+        return F.sum(amount).over(in_cut.orderBy(explained.desc(), usual)) - amount
+
+    taken = F.ceil(ratio(coverage - TOLERANCE - F.col("explained_before"), F.when(explained > 0, explained)))
+    reached, traffic = F.col("explained_before") + taken * explained, F.col("usual_before") + taken * usual
+    explains = taken.between(1, size) & (F.least(reached, F.lit(1.0)) - traffic > excess - TOLERANCE)
+    needed = F.when(cut == "all", 1).otherwise(F.col("before") + taken).alias("needed")
+    candidate = F.when(explains | (cut == "all"), F.struct(cut == "all", needed, F.round(traffic, 9), cut))
     return (
         members.groupBy(*ALERT, cut, "tier", *SHARES)
         .agg(F.count("*").alias("size"))
-        .withColumn("turnover", F.greatest(-F.min(explained).over(in_cut), F.lit(0.0)))
-        .where((cut != "account") | (explained > F.col("turnover")))
-        .withColumns(of_set | {"place": of_set["size"] - size + 1})
-        .withColumn("best", F.min(candidate).over(Window.partitionBy(*ALERT)))
-        .where((cut == F.col("best.cut")) & (size <= F.col("best.size")))
-        .select(*ALERT, cut, "tier", "place")
+        .withColumns(
+            {
+                "before": earlier(size),
+                "explained_before": earlier(explained * size),
+                "usual_before": earlier(usual * size),
+                "is_uneven": F.sum(_surplus() * size).over(in_cut) > excess - TOLERANCE,
+            }
+        )
+        .withColumns({"best": F.min(candidate).over(alert), "is_uneven": F.bool_or("is_uneven").over(alert)})
+        .where((cut == F.col("best.cut")) & (F.col("before") < F.col("best.needed")))
+        .withColumn("is_unexplained", (cut == "all") & F.col("is_uneven"))
+        .select(*ALERT, cut, "tier", "before", "best.needed", "is_unexplained")
     )
 
 
@@ -130,35 +159,60 @@ def _contributions(feed: DataFrame, messages: DataFrame, compared: DataFrame) ->
         .withColumn("contribution", F.when(before, -amount).otherwise(amount))
         .withColumn("explained_share", ratio("contribution", F.col("value") - baseline))
         .withColumn("usual_share", F.coalesce(F.when(before, traffic), F.lit(0.0)))
+        .groupBy(*ALERT, "user_id", *PROFILE)
+        .agg(*(F.sum(name).alias(name) for name in PARTS))
     )
 
 
-def _members(parts: DataFrame) -> DataFrame:
-    """The ``PARTS`` of each alert per ``cut`` and ``cause``, a name such as ``os=iOS, age=25``.
+def _cause(*columns: str) -> Column:
+    """A name such as ``os=iOS, age=25``."""
+    named = (F.concat_ws("=", F.lit(name), F.coalesce(dimension_value(name), F.lit("unknown"))) for name in columns)
+    return F.concat_ws(", ", *named) if columns else F.lit("everyone")
 
-    By chance some profiles always move more than others. One is kept only if its share of the change exceeds
-    its usual share by more than the variation between its users accounts for. Members with the same shares
-    are in one ``tier``.
+
+def _rounded_sums(*names: str) -> list[Column]:
+    return [(F.rint(F.sum(name) * RESOLUTION) / RESOLUTION).alias(name) for name in names]
+
+
+def _suspect_accounts(parts: DataFrame, alerts: int) -> DataFrame:
+    """The ``PARTS`` of the accounts that may be causes, for at most so many ``alerts``.
+
+    Accounts come and go between any two buckets, and enough of those who came would add up to any rise.
+    An account is therefore a suspect only if it moved further than every account that moved the other way,
+    and made up more of the change than it does of the traffic.
     """
+    accounts = parts.groupBy(*ALERT, "user_id").agg(*_rounded_sums(*PARTS))
+    turnover = accounts.groupBy(*ALERT).agg(F.greatest(-F.min("explained_share"), F.lit(0.0)).alias("turnover"))
+    compared = accounts.join(broadcast_if_small(turnover, alerts), list(ALERT))
+    return compared.where(F.col("explained_share") > F.greatest("turnover", "usual_share")).drop("turnover")
 
-    def cause(*columns: str) -> Column:
-        named = (F.concat_ws("=", F.lit(name), F.coalesce(dimension_value(name), F.lit("unknown"))) for name in columns)
-        return F.concat_ws(", ", *named) if columns else F.lit("everyone")
 
-    def member_of(cuts: dict[str, tuple[str, ...]]) -> Column:
-        return F.create_map(*(entry for cut, columns in cuts.items() for entry in (F.lit(cut), cause(*columns))))
+def _profile_members(parts: DataFrame, standing_out: DataFrame, at_most: int) -> DataFrame:
+    """The ``PARTS`` of each alert per ``cut`` and ``cause``, for all cuts but that of the accounts alone.
 
-    surplus = F.col("explained_share") - F.col("usual_share")
-    sums = parts.groupingSets([[*ALERT, "user_id"], [*ALERT, *PROFILE]], *ALERT, "user_id", *PROFILE).agg(
-        (F.grouping("user_id") == 0).alias("by_account"),
-        F.sum(surplus * surplus).alias("variance"),
-        *(F.sum(name).alias(name) for name in PARTS),
+    By chance some profiles always move more than others. One is kept only if its share of the change exceeds
+    its usual share by more than the variation between its users accounts for. Beside the accounts that stand out,
+    it is held to its share of the ``rest``.
+    """
+    account, cut, cause, rest, explained, usual = map(F.col, ("account", "cut", "cause", "rest", *SHARES))
+    squares = {"ee": explained * explained, "eu": explained * usual, "uu": usual * usual}
+    named = standing_out.select(*ALERT, F.struct("user_id").alias("user"), _cause("user_id").alias("account"))
+    cells = (
+        parts.withColumns({"user": F.struct("user_id"), **squares})
+        .join(broadcast_if_small(named, at_most), [*ALERT, "user"], "left")
+        .groupBy(*ALERT, account, *PROFILE)
+        .agg(*(F.sum(name).alias(name) for name in (*PARTS, *squares)))
     )
-    cuts = F.when(F.col("by_account"), member_of({"account": ("user_id",)})).otherwise(member_of(PROFILE_SUBSETS))
+    names = (entry for name, columns in PROFILE_SUBSETS.items() for entry in (F.lit(name), _cause(*columns)))
+    by_profile = cells.select("*", F.explode(F.create_map(*names)).alias("cut", "cause"))
+    rests = standing_out.groupBy(*ALERT).agg(ratio(1 - F.sum(explained), 1 - F.sum(usual)).alias("rest"))
+    mixed = by_profile.where(cut != "all").join(broadcast_if_small(rests.where(rest > 0), at_most), list(ALERT))
+    variance = F.greatest(F.col("ee") - 2 * rest * F.col("eu") + rest * rest * F.col("uu"), F.lit(TOLERANCE))
     return (
-        sums.select(*ALERT, F.explode(cuts).alias("cut", "cause"), *PARTS, "variance")
-        .groupBy(*ALERT, "cut", "cause")
-        .agg(*((F.rint(F.sum(name) * RESOLUTION) / RESOLUTION).alias(name) for name in (*PARTS, "variance")))
-        .where(F.col("cut").isin("account", "all") | (surplus > STANDARD_ERRORS * F.sqrt("variance")))
-        .withColumn("tier", F.struct(*SHARES))
+        by_profile.withColumns({"account": F.lit(None), "rest": F.lit(1.0)})
+        .unionByName(mixed.withColumns({"cut": F.concat(F.lit("account,"), cut), "cause": F.coalesce(account, cause)}))
+        .groupBy(*ALERT, cut, cause, account, rest)
+        .agg(*_rounded_sums(*PARTS, *squares))
+        .where((cut == "all") | account.isNotNull() | (explained - rest * usual > STANDARD_ERRORS * F.sqrt(variance)))
+        .select(*ALERT, cut, cause, *PARTS)
     )

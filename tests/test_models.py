@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import moment
 from feedgauge.models.churn import churn_risk
-from feedgauge.models.fitting import FrequencyTable, fit_logistic
+from feedgauge.models.fitting import fit_logistic
 from feedgauge.models.forecast import bucket_forecast
 from feedgauge.models.mixture import ctr_mixture
 from feedgauge.models.segments import harmed_segment_search
@@ -43,13 +43,13 @@ def logs_until_the_following_week(spark, data_dir):
     return [log.where(F.col("time") < moment(FOLLOWING_WEEK.first)) for log in scan_logs(spark, *log_paths(data_dir))]
 
 
-def test_a_table_too_large_to_copy_gives_the_same_fit(spark):
+def test_the_logistic_fit_recovers_its_coefficients_however_the_cells_are_split(spark):
     x = F.col("id") / 10
     cells = spark.range(20, numPartitions=3).select(
         F.lit(1).alias("one"), x.alias("x"), F.lit(100).alias("trials"), (100 / (1 + F.exp(1 - x))).alias("successes")
     )
-    for local_rows in (20, 19):
-        assert fit_logistic(FrequencyTable(cells, local_rows), ["one", "x"], 1e-9) == pytest.approx([-1, 1], abs=1e-5)
+    for partitions in (1, 7):
+        assert fit_logistic(cells.repartition(partitions), ["one", "x"], 1e-9) == pytest.approx([-1, 1], abs=1e-5)
 
 
 def test_outliers_match_trimming_the_users_themselves(spark, data_dir):
@@ -108,9 +108,10 @@ def test_the_mixture_copes_with_extreme_arms(spark):
         assert_best_mixture(fit, EXTREME_ARMS[fit["exp_group"]])
 
 
-def test_the_mixture_is_the_same_when_spark_does_the_sums(spark):
-    units = unit_frame(spark, {2: EXTREME_ARMS[2]})
-    assert_same_rows(ctr_mixture(units, [2], local_rows=0), ctr_mixture(units, [2]))
+def test_repartitioning_leaves_the_mixture_and_the_prior_unchanged(spark):
+    units = unit_frame(spark, {5: EXTREME_ARMS[5]})
+    one, other = ([*ctr_mixture(split, [5]).first(), *fit_beta_prior(split)] for split in (units, units.repartition(7)))
+    assert one == pytest.approx(other, rel=1e-6)
 
 
 def assert_best_prior(alpha, beta, likes, views):
@@ -184,6 +185,14 @@ def test_the_forecast_does_not_see_its_week(spark, data_dir):
     assert_same_rows(blind.drop("actual"), queries.bucket_forecast(spark, data_dir).drop("actual"))
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    long_ago = [datetime(2022, 6, 1, 12) + timedelta(day) for day in range(14)]
+    feed = feed_frame(spark, [feed_row(1, time=time) for time in long_ago] * 400)
+    forecast = bucket_forecast(feed, message_frame(spark, []), FOLLOWING_WEEK)
+    at_noon = forecast.where("metric = 'views' AND hour(ts) = 12 AND minute(ts) = 0")
+    assert [value > 300 for (value,) in tuples(at_noon, "forecast")] == [True] * 7
+
+
 def test_churn_risk_ranks_better_than_active_days_and_is_calibrated(spark, sample):
     users = queries.churn_risk(spark, sample).toPandas()
 
@@ -226,6 +235,19 @@ def test_the_segment_search_finds_a_planted_harm_and_confirms_nothing_without_on
     assert best["holdout_effect"] == pytest.approx(-0.15, abs=0.04)
 
 
+def test_the_segment_search_learns_where_a_harm_begins_and_blames_nobody_else(spark):
+    chance, feed, day = np.random.default_rng(2), [], date(2022, 11, 14)
+    for user in range(6000):
+        arm, age = 1 + user % 2, int(chance.integers(15, 70))
+        likes = chance.binomial(12, 0.1 if arm == 2 and age >= 55 else 0.3)
+        profile = {"exp_group": arm, "age": age, "gender": int(chance.integers(2))}
+        feed += [feed_row(user, action, **profile) for action in ["view"] * 12 + ["like"] * likes]
+    registry = frame(spark, [(1, "harmful", day, day, 1, 2)], EXPERIMENTS)
+    rules = harmed_segment_search(feed_frame(spark, feed), message_frame(spark, []), registry)
+    ((direction, rule),) = tuples(rules.where("confirmed"), "direction", "rule")
+    assert direction == "harmed" and rule in ("age >= 54", "age >= 55", "age >= 56")
+
+
 def test_the_segment_search_lists_each_rule_once(spark, data_dir):
     rules = queries.harmed_segment_search(spark, data_dir).toArrow()
     for key in (("experiment_id", "rule"), ("experiment_id", "direction", "place")):
