@@ -100,7 +100,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     is_first = F.col("key.page_id").eqNullSafe(F.col("original")) & (F.col("repeat") == 0)
     stored = F.when(is_first | ~is_large, F.col("payload")).alias("payload")
-    return rows.select("key.page_id", "url", "key.digest", F.length("payload").alias("size"), "original", stored, "repeat")
+    return rows.select("key.page_id", "url", "key.digest", F.length("payload"), "original", stored, "repeat")
 
 
 def write_archives(
@@ -169,7 +169,8 @@ def record_ranges(packages: DataFrame) -> DataFrame:
     """
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = packages.select("package").dropna().repartition(tasks, "package").distinct()
-    return map_batches(spread, _index, "package string, member string, method int, offset long, length long, url string")
+    schema = "package string, member string, method int, offset long, length long, url string"
+    return map_batches(spread, _index, schema)
 
 
 def _joined(ranges: Iterable[zips.Member]) -> Iterator[zips.Member]:

@@ -99,7 +99,7 @@ class Adam:
     """Moves arrays against their gradients, in place (Kingma and Ba, 2015)."""
 
     def __init__(self, arrays: list[np.ndarray], rates: list[float]) -> None:
-        self._moments = [(array, rate, np.zeros_like(array), np.zeros_like(array)) for array, rate in zip(arrays, rates)]
+        self._moments = [(one, rate, np.zeros_like(one), np.zeros_like(one)) for one, rate in zip(arrays, rates)]
         self._steps = 0
 
     def step(self, gradients: list[np.ndarray], scale: float = 1.0) -> None:

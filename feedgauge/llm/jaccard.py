@@ -252,7 +252,8 @@ def _components(docs: DataFrame, similarity: Similarity, every_link: bool) -> Da
     heads = linked.groupBy("label").agg(F.min("first").alias("head"), F.count("*").alias("sets"))
     grouped = sets.join(counted_join(linked.drop("first"), heads, "label", "sets", "set_id"), "set_id", "left")
     head = F.when(F.col("size") == 0, F.col("key")).otherwise(F.nvl("head", "first").key)
-    return counted_join(rows.select("key", "digest", "row"), grouped, "digest", "copies", "row").withColumn("head", head)
+    members = counted_join(rows.select("key", "digest", "row"), grouped, "digest", "copies", spread_by="row")
+    return members.withColumn("head", head)
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:

@@ -152,9 +152,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = Harmonic.capacity, pad
 
     The ids are padded to ``capacity``, unless their number is a power of two.
     """
-    grouped = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    )
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), parts.alias("parts"))
     missing = F.when(F.bit_count("tokens") == 1, 0).otherwise(capacity - F.col("tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing.cast("int")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))

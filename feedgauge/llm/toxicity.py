@@ -38,11 +38,12 @@ def _sample(docs: DataFrame, verdicts: DataFrame, bound: SampleBound, seed: int)
     order = (seeded_hash(seed, "doc_id"), "doc_id")
     clean, toxic = (verdicts.where(F.col("toxic") == label).orderBy(*order).limit(bound.documents) for label in LABELS)
     labelled = id_and_text(docs).join(F.broadcast(clean.union(toxic)), "doc_id").select("toxic", "text").distinct()
-    drawn = Spill(labelled.withColumns({"draw": seeded_hash(seed, "toxic", "text"), "size": F.octet_length("text")})).rows
+    drawn = Spill(labelled.withColumn("draw", seeded_hash(seed, "toxic", "text"))).rows
     draws = []
     for label in LABELS:
         room = bound.text_bytes
-        for draw, size in drawn.where(F.col("toxic") == label).select("draw", "size").orderBy("draw").take(bound.documents):
+        sizes = drawn.where(F.col("toxic") == label).select("draw", F.octet_length("text"))
+        for draw, size in sizes.orderBy("draw").take(bound.documents):
             if size <= room:
                 room -= size
                 draws.append(draw)

@@ -132,7 +132,7 @@ class _Reading:
     def window_evidence(self) -> np.ndarray:
         evidence = np.bincount(self._slots // 2, self._model.embeddings[self._rows, 0], self._distinct)
         parts = map(self.windows.positions, self.windows.passes())
-        return np.concatenate([(evidence[self._codes[positions]] * is_real).sum(axis=0) for positions, is_real in parts])
+        return np.concatenate([(evidence[self._codes[at]] * is_real).sum(axis=0) for at, is_real in parts])
 
     def gradients(self, chosen: np.ndarray, labels: np.ndarray, shift: float) -> list[np.ndarray]:
         """The gradients of the mean log loss of some windows, whose logits are moved by ``shift``."""
@@ -198,5 +198,6 @@ def train(texts: pa.Array, labels: np.ndarray, toxic_share: float, design: Desig
         for _ in range(design.steps_per_search):
             drawn = np.concatenate([chance.choice(members, half) for members in classes])
             # Batches are balanced, so the logits are learned apart from the prior odds.
-            optimizer.step(reading.gradients(worst[drawn], np.repeat([0, 1], half), -prior), 1 - search / design.searches)
+            gradients = reading.gradients(worst[drawn], np.repeat([0, 1], half), -prior)
+            optimizer.step(gradients, scale=1 - search / design.searches)
     return model

@@ -37,7 +37,8 @@ def test_viterbi_finds_the_best_paths(penalty):
 
 
 def test_the_spans_of_a_mixed_text(spark, model):
-    parts = [(lang, text_in(lang, words)) for lang, words in [("de", 12), ("ru", 1), ("en", 20_000), ("de", 9), ("zh", 2)]]
+    lengths = [("de", 12), ("ru", 1), ("en", 20_000), ("de", 9), ("zh", 2)]
+    parts = [(lang, text_in(lang, words)) for lang, words in lengths]
     text = "\n".join(part for _, part in parts)
     (row,) = records(identify_languages(documents(spark, [(1, text, "ru")]), model))
     assert [(span["lang"], text[span["start"] : span["end"]]) for span in row["spans"]] == parts

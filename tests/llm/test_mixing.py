@@ -13,7 +13,8 @@ from tests.support import physical_plan, read_rows, records, tuples
 
 SOURCE_DOCUMENTS = {"hot": 3000, "Zebra": 700, "apple": 150, "\U0001f600": 400, "Ａ": 30, None: 900}
 SOURCES = [source for source, count in SOURCE_DOCUMENTS.items() for _ in range(count)]
-ROWS = [*((n, prose(n, 5 + n % 11), "en", source) for n, source in enumerate(SOURCES)), *ODD_ROWS, (1, " ", "en", "mute")]
+ROWS = [(n, prose(n, 5 + n % 11), "en", source) for n, source in enumerate(SOURCES)]
+ROWS += [*ODD_ROWS, (1, " ", "en", "mute")]
 
 
 def expected_targets(rows, weights=None, share=1.0):

@@ -71,7 +71,8 @@ def test_the_sample_corpus_is_packed_tightly_without_a_shuffle(spark, sample, id
     assert "Exchange" not in physical_plan(query)
     pieces = records(query)
     ids = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in read_rows(sample, "documents")}
-    assert all(piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]]) for piece in pieces)
+    for piece in pieces:
+        assert piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
     tokens = sum(piece["length"] for piece in pieces)
     assert tokens == sum(map(len, ids.values()))
     assert tokens > 0.98 * 2048 * len(sequences_of(pieces, 2048))

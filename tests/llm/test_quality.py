@@ -76,6 +76,7 @@ def test_the_sample_corpus(spark, sample):
     found = queries.quality_thresholds(spark, sample).toArrow()
     assert_same_rows(found.select(["doc_id", *COUNTS]), run_sql(sample, QUALITY_COUNTS_SQL))
     quality = {row["doc_id"]: row["quality"] for row in read_rows(sample, "labels")}
-    outcomes = Counter((quality.get(r["doc_id"]), r["kept"]) for r in records(found) if r["level"] and not r["base_failed"])
+    judged = [row for row in records(found) if row["level"] and not row["base_failed"]]
+    outcomes = Counter((quality.get(row["doc_id"]), row["kept"]) for row in judged)
     assert outcomes[1, False] <= 0.05 * outcomes[1, True]
     assert outcomes[0, False] > 4 * outcomes[0, True]

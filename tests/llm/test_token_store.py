@@ -56,7 +56,8 @@ def test_a_store_of_many_shards_answers_like_the_plain_tokens(spark, vocabulary,
     assert sorted(tuples(store.documents(), "start", "doc_id", "n_tokens", "ids")) == expected
     common = stream[700][0]
     wanted = [common, 1, 49_000]
-    assert dict(tuples(store.counts(wanted))) == {token: [entry[0] for entry in stream].count(token) for token in wanted}
+    tokens = [entry[0] for entry in stream]
+    assert dict(tuples(store.counts(wanted))) == {token: tokens.count(token) for token in wanted}
     places = [(position, *entry[1:]) for position, entry in enumerate(stream) if entry[0] == common]
     assert sorted(tuples(store.occurrences(common))) == places
     assert sorted(tuples(store.tokens_between(1500, 4500))) == [(at, stream[at][0]) for at in range(1500, 4500)]
