@@ -63,6 +63,13 @@ def select_report_day(daily: DataFrame, audience: DataFrame) -> DataFrame:
     return daily.where(F.col("date") == last_day(audience))
 
 
+def latest_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The activity of the latest day on which any event has a user, from one scan and without counting users."""
+    has_audience = F.bool_or(F.col("user_id").isNotNull()).alias("has_audience")
+    days = dated(activity_rows(feed, messages)).groupBy("date").agg(*totals(ROW_COUNTS), has_audience)
+    return latest_day(days.where("has_audience")).where(in_both_logs()).select("date", *ACTIVITY)
+
+
 def feed_report_text() -> Column:
     """The feed report's text, from a row of daily KPIs."""
     counts = (format_metric(F.col(name), "count") for name in ("users", "views", "likes"))

@@ -79,7 +79,7 @@ def top_audience_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_report_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity of the newest day that has an audience."""
-    return reports.select_report_day(join_daily_activity(spark, data_dir), audience_by_service(spark, data_dir))
+    return reports.latest_activity(*DataFolder(spark, data_dir).logs())
 
 
 def format_metric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,29 +44,29 @@ def decode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-days in the layout of the slice table, with the user as their dimension."""
-    return slices.tag_dimension(user_day_facts(spark, data_dir), "user_id")
+    """Each user's daily totals in the layout of the slice table, with the user as their dimension."""
+    return slices.slice_by(user_day_facts(spark, data_dir), "user_id")
 
 
 def slice_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures per day and system."""
-    return slices.slice_by(user_day_facts(spark, data_dir), "os")
+    return slices.slice_by(slices.profile_days(*DataFolder(spark, data_dir).logs()), "os")
 
 
 def slice_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures per day and gender."""
-    return slices.slice_by(user_day_facts(spark, data_dir), "gender")
+    return slices.slice_by(slices.profile_days(*DataFolder(spark, data_dir).logs()), "gender")
 
 
 def slice_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures per day and age."""
-    return slices.slice_by(user_day_facts(spark, data_dir), "age")
+    return slices.slice_by(slices.profile_days(*DataFolder(spark, data_dir).logs()), "age")
 
 
 def union_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of the three dimensions, stacked."""
-    user_days = checkpoint(user_day_facts(spark, data_dir))
-    return slices.union_slices(*(slices.slice_by(user_days, dimension) for dimension in PROFILE))
+    profiles = checkpoint(slices.profile_days(*DataFolder(spark, data_dir).logs()))
+    return slices.union_slices(*(slices.slice_by(profiles, dimension) for dimension in PROFILE))
 
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:

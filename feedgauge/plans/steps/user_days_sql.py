@@ -15,8 +15,9 @@ DROP_UNKNOWN_PROFILES_SQL = f"SELECT * FROM ({base.USER_MESSAGE_DAILY_SQL}) WHER
 DECODE_GENDER_SQL = f"SELECT * REPLACE ({GENDER} AS gender) FROM ({USER_FEED_DAILY_SQL})"
 
 TAG_DIMENSION_SQL = f"""
-    SELECT event_date, 'user_id' AS dimension, user_id::VARCHAR AS dimension_value, {base.ALL_MEASURES}
-    FROM ({base.facts()})"""
+    SELECT event_date, 'user_id' AS dimension, user_id::VARCHAR AS dimension_value,
+        {", ".join(f"sum({name})::BIGINT AS {name}" for name in base.MEASURES)}
+    FROM ({base.facts()}) GROUP BY event_date, user_id"""
 
 UNION_SLICES_SQL = base.slices(base.facts(), width="BIGINT")
 SLICE_BY_OS_SQL = f"SELECT * FROM ({UNION_SLICES_SQL}) WHERE dimension = 'os'"

@@ -20,6 +20,7 @@ def scanned_columns(plan):
         ("daily_feed_kpis", [{"user_id", "time", "action"}]),
         ("audience_by_service", [{"user_id", "time"}] * 2),
         ("alert_backtest", [{"user_id", "time", "action"}, {"user_id", "time"}]),
+        ("select_report_day", [{"user_id", "time", "action"}, {"user_id", "time"}]),
         ("bucket_gaps", [{"time"}] * 2),
         ("compare_sensitivity", [{"user_id", "time", "action", "exp_group"}]),
         ("bootstrap_ctr", [{"user_id", "time", "action", "exp_group"}]),
@@ -46,6 +47,17 @@ def test_top_users_are_cut_down_before_their_shuffle(spark, sample):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(QUERIES["top_users_daily"](spark, sample)))
 
 
+@pytest.mark.parametrize("name", ["slice_by_os", "slice_by_gender", "slice_by_age"])
+def test_slices_never_group_the_feed_by_user(spark, sample, name):
+    aggregates = re.findall(r"Keys .*\nFunctions .*sum\(views.*", physical_plan(QUERIES[name](spark, sample)))
+    assert aggregates and not any("user_id" in aggregate for aggregate in aggregates)
+
+
+def test_slices_by_user_have_a_unique_key(spark, awkward):
+    slices = QUERIES["tag_dimension"](spark, awkward)
+    assert slices.count() == slices.dropDuplicates(["event_date", "dimension", "dimension_value"]).count()
+
+
 def test_both_detectors_share_one_shuffle(spark, sample):
     assert physical_plan(QUERIES["alert_backtest"](spark, sample)).count("hashpartitioning(metric") == 1
 
