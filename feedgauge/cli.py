@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,8 @@ from feedgauge.functions.clock import Period
 from feedgauge.jobs import alerts, experiments, logs, reports, slices, summaries
 from feedgauge.operators.detectors import Tuning
 from feedgauge.plans.catalog import named_queries
-from feedgauge.streaming.attribution import start_like_attribution
+from feedgauge.sources.outbox import DEFAULT_CHAT
+from feedgauge.streaming.attribution import compact_likes, start_like_attribution
 from feedgauge.streaming.buckets import start_alerts, start_bucket_metrics
 from feedgauge.streaming.daily import start_daily_slices, start_feed_kpis
 from feedgauge.streaming.dedup import start_message_dedup
@@ -37,6 +38,7 @@ COMMANDS = {
     "app-report": reports.send_app_report,
     "rebuild-outbox": reports.rebuild_report_outbox,
     "check-alerts": alerts.check_alerts,
+    "correct-alerts": alerts.correct_alerts,
     "aa-test": experiments.run_aa_test,
     "ab-test": experiments.run_ab_test,
     "linearized-test": experiments.run_linearized_test,
@@ -46,6 +48,7 @@ COMMANDS = {
     "store-by-day": logs.store_logs_by_day,
     "compact-feed": logs.compact_feed_log,
     "merge-totals": summaries.merge_user_totals,
+    "merge-profiles": summaries.merge_profile_history,
     "store-sketches": summaries.store_audience_sketches,
     "stream-buckets": start_bucket_metrics,
     "stream-alerts": start_alerts,
@@ -54,6 +57,7 @@ COMMANDS = {
     "stream-experiments": start_experiment_monitor,
     "stream-messages": start_message_dedup,
     "stream-likes": start_like_attribution,
+    "compact-likes": compact_likes,
     "query": run_query,
 }
 
@@ -89,7 +93,10 @@ OPTIONS = {
     "target": {"help": "the folder for everything that the job writes"},
     "output": {"help": "the folder for the histograms"},
     "outbox": {"help": "the folder of the outbox"},
-    "chat": {"help": "who gets the texts, if not the default chat"},
+    "chat": {"help": "who gets the texts, if not the fallback chat"},
+    "fallback_chat": {"help": f"who gets the texts for which no chat is given; {DEFAULT_CHAT} if unset"},
+    "due": {"type": time.fromisoformat, "metavar": "HH:MM", "help": "when the report is scheduled; 11:00 if unset"},
+    "approximate": {"action": "store_true", "help": "estimate the distinct counts from sketches"},
     "dashboard": {"metavar": "URL", "help": "the link to put into alerts"},
     "run_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day to take for today"},
     "now": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM", "help": "the clock of this run"},

@@ -80,6 +80,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(18, 6)")).cast("long")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
 def buckets_between(start: Column, end: Column, minutes: int = BUCKET_MINUTES) -> Column:
     """How many whole buckets fit between two moments."""
     return F.floor(seconds_between(start, end) / (60 * minutes))

@@ -1,4 +1,4 @@
-"""The quarter-hourly check of the six metrics."""
+"""The quarter-hourly check of the six metrics, and the corrections that follow once the logs are complete."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint_summary
+from feedgauge.cluster import checkpoint, checkpoint_summary
+from feedgauge.functions.clock import event_day
+from feedgauge.functions.labels import format_metric
 from feedgauge.operators.alerts import (
     DASHBOARD,
     alert_band_series,
@@ -18,10 +20,13 @@ from feedgauge.operators.alerts import (
 from feedgauge.operators.buckets import latest_point, metric_series
 from feedgauge.operators.detectors import ALERT_COLUMNS, DEFAULT_TUNING, Tuning, judge, raised
 from feedgauge.operators.filters import filter_closed_buckets
-from feedgauge.sources.outbox import Outbox, recipient
-from feedgauge.sources.readers import scan_logs
+from feedgauge.operators.replay import CONFIRMED, reconcile_alerts
+from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
+from feedgauge.sources.readers import scan_job_runs, scan_logs
 
 ALERT = "alert"
+CORRECTION = "alert_correction"
+CORRECTION_TEXT = "Correction for metric %s at %s\nStatus of the alert: %s\nFinal value: %s"
 
 
 def check_alerts(
@@ -33,6 +38,7 @@ def check_alerts(
     chat: str | None = None,
     dashboard: str = DASHBOARD,
     tuning: Tuning = DEFAULT_TUNING,
+    fallback_chat: str = DEFAULT_CHAT,
 ) -> DataFrame:
     """Judge each metric's last closed bucket, and store a text and chart data for every alert.
 
@@ -49,5 +55,29 @@ def check_alerts(
         lines = alert_band_series(charted, alerts).unionByName(alert_overlay_series(charted, alerts))
         target = Outbox(spark, outbox)
         target.write_charts(ALERT, F.max("ts").over(Window.partitionBy("chart")), lines)
-        target.write_texts(ALERT, F.col("ts"), alerts.withColumn("recipient", recipient(chat)))
+        target.write_texts(ALERT, F.col("ts"), alerts.withColumn("recipient", recipient(chat, fallback_chat)))
     return verdicts
+
+
+def correct_alerts(
+    spark: SparkSession,
+    job_runs: str,
+    feed: str,
+    messages: str,
+    outbox: str,
+    fallback_chat: str = DEFAULT_CHAT,
+    tuning: Tuning = DEFAULT_TUNING,
+) -> DataFrame:
+    """Check the alerts that polls sent against the complete logs, and send a correction wherever they differ.
+
+    A correction goes to the chat of the poll in question. The outbox run is the day of the bucket, so a retry
+    stores each correction once. Returns every sent or true alert with its status.
+    """
+    alerts = reconcile_alerts(scan_job_runs(spark, job_runs), *scan_logs(spark, feed, messages), tuning)
+    is_wrong, value = F.col("status") != CONFIRMED, format_metric(F.col("final_value"), "decimal")
+    text = F.format_string(CORRECTION_TEXT, "metric", F.col("ts").cast("string"), "status", value)
+    delivery = {"recipient": recipient(F.col("chat"), fallback_chat), "message": text}
+    addressed = alerts.withColumns({name: F.when(is_wrong, part) for name, part in delivery.items()})
+    checked = checkpoint(addressed.drop("chat"))
+    Outbox(spark, outbox).write_texts(CORRECTION, event_day("ts"), checked.where(is_wrong))
+    return checked

@@ -1,59 +1,78 @@
-"""The two daily reports. Each stores its charts and then its text in the outbox, under the run date."""
+"""The two daily reports. Each stores its charts and then its text in the outbox, under its due time."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint, checkpoint_summary
+from feedgauge.functions.clock import moment
 from feedgauge.operators import reports
 from feedgauge.operators.activity import FEED_KPIS, daily_feed_kpis
 from feedgauge.operators.filters import filter_trailing_days
 from feedgauge.operators.replay import replay_feed_reports
-from feedgauge.sources.outbox import Outbox, recipient
+from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
 from feedgauge.sources.readers import scan_feed_actions, scan_job_runs, scan_logs
 
 FEED_REPORT = "feed_report"
 APP_REPORT = "app_report"
+REPORTS_DUE = time(11)
 
 
 def send_feed_report(
-    spark: SparkSession, feed: str, outbox: str, run_date: date, chat: str | None = None
+    spark: SparkSession,
+    feed: str,
+    outbox: str,
+    run_date: date,
+    chat: str | None = None,
+    fallback_chat: str = DEFAULT_CHAT,
+    due: time = REPORTS_DUE,
+    approximate: bool = False,
 ) -> DataFrame:
     """Report the feed's latest day and its trends over the seven days before the run date."""
-    kpis = checkpoint_summary(daily_feed_kpis(filter_trailing_days(scan_feed_actions(spark, feed), run_date)))
-    summary = reports.feed_report_summary(kpis)
-    return _send(Outbox(spark, outbox), FEED_REPORT, run_date, chat, summary, reports.kpi_trend_series(kpis))
+    week = filter_trailing_days(scan_feed_actions(spark, feed), run_date)
+    kpis = checkpoint_summary(daily_feed_kpis(week, approximate))
+    summary, trends = reports.feed_report_summary(kpis), reports.kpi_trend_series(kpis)
+    due_at, to = datetime.combine(run_date, due), recipient(chat, fallback_chat)
+    return _send(Outbox(spark, outbox), FEED_REPORT, due_at, to, summary, trends)
 
 
 def send_app_report(
-    spark: SparkSession, feed: str, messages: str, outbox: str, run_date: date, chat: str | None = None
+    spark: SparkSession,
+    feed: str,
+    messages: str,
+    outbox: str,
+    run_date: date,
+    chat: str | None = None,
+    fallback_chat: str = DEFAULT_CHAT,
+    due: time = REPORTS_DUE,
 ) -> DataFrame:
     """Report the audience and activity of both services over the seven days before the run date."""
     week = reports.Overview(*(filter_trailing_days(log, run_date) for log in scan_logs(spark, feed, messages)))
     summary = checkpoint_summary(reports.app_report_summary(week.audience(), week.activity()))
-    return _send(Outbox(spark, outbox), APP_REPORT, run_date, chat, summary, week.app_trend_series())
+    due_at, to = datetime.combine(run_date, due), recipient(chat, fallback_chat)
+    return _send(Outbox(spark, outbox), APP_REPORT, due_at, to, summary, week.app_trend_series())
 
 
-def _send(
-    outbox: Outbox, kind: str, run_date: date, chat: str | None, summary: DataFrame, trends: DataFrame
-) -> DataFrame:
+def _send(outbox: Outbox, kind: str, due_at: datetime, to: Column, summary: DataFrame, trends: DataFrame) -> DataFrame:
     figures = [name for name in summary.columns if name != "message"]
-    addressed = summary.select(*figures, recipient(chat).alias("recipient"), "message")
-    outbox.write_charts(kind, F.lit(run_date), trends.withColumn("ts", F.col("date").cast("timestamp_ntz")))
-    outbox.write_texts(kind, F.lit(run_date), addressed)
+    addressed = summary.select(*figures, to.alias("recipient"), "message")
+    outbox.write_charts(kind, moment(due_at), trends.withColumn("ts", F.col("date").cast("timestamp_ntz")))
+    outbox.write_texts(kind, moment(due_at), addressed)
     return addressed
 
 
-def rebuild_report_outbox(spark: SparkSession, job_runs: str, feed: str, outbox: str) -> DataFrame:
-    """Write the text of every past feed report as its run saw the log, once per due time."""
+def rebuild_report_outbox(
+    spark: SparkSession, job_runs: str, feed: str, outbox: str, fallback_chat: str = DEFAULT_CHAT
+) -> DataFrame:
+    """Write the text of every past feed report as its run saw the log, in place of the one sent for that due time."""
     sent = checkpoint(
         replay_feed_reports(scan_job_runs(spark, job_runs), scan_feed_actions(spark, feed)).select(
             "due_at",
             "run_id",
-            recipient(F.col("chat")).alias("recipient"),
+            recipient(F.col("chat"), fallback_chat).alias("recipient"),
             "date",
             *FEED_KPIS,
             reports.feed_report_text().alias("message"),

@@ -17,7 +17,13 @@ from feedgauge.sources.tables import PartitionedTable
 
 
 def load_daily_slices(
-    spark: SparkSession, feed: str, messages: str, table: str, run_date: date, name: str | None = None
+    spark: SparkSession,
+    feed: str,
+    messages: str,
+    table: str,
+    run_date: date,
+    name: str | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Load the slices of the day before the run date, creating the table if it is absent.
 
@@ -27,7 +33,7 @@ def load_daily_slices(
     day = run_date - timedelta(1)
     logs = (filter_previous_day(log, run_date) for log in scan_logs(spark, feed, messages))
     target = create_slice_table(spark, table, name)
-    target.replace_day(day, engagement_slices(*logs))
+    target.replace_day(day, engagement_slices(*logs, approximate))
     return target.read([day])
 
 

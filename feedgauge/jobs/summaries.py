@@ -2,77 +2,81 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import Period, moment
+from feedgauge.cluster import Spill, broadcast_if_small
+from feedgauge.functions.clock import Period
 from feedgauge.operators.approximate import audience_sketches
+from feedgauge.operators.calendar import distinct_days
+from feedgauge.operators.events import activity_rows
 from feedgauge.operators.filters import filter_date_range
+from feedgauge.operators.profiles import daily_runs, greatest_profiles, profile_versions
 from feedgauge.operators.units import merge_unit_totals, unit_tallies
-from feedgauge.sources.folders import Folder
-from feedgauge.sources.readers import scan_feed_actions, scan_logs
-from feedgauge.sources.schemas import BIGINT, BINARY, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
-from feedgauge.sources.tables import PartitionedTable, no_rows
+from feedgauge.sources.readers import scan_logs
+from feedgauge.sources.schemas import (
+    BIGINT,
+    BINARY,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    FEED_LOG,
+    INT,
+    MESSAGE_LOG,
+    STRING,
+    TIMESTAMP,
+    columns,
+)
+from feedgauge.sources.tables import EventTable, PartitionedTable
+from feedgauge.sources.versions import VersionedTable
 
 UNIT_TOTALS = columns(
     exp_group=INT, user_id=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, first_time=TIMESTAMP, last_time=TIMESTAMP
 )
 AUDIENCE_SKETCHES = columns(date=DATE, service=STRING, sketch=BINARY)
+PROFILE_VERSIONS = columns(user_id=BIGINT, valid_from=TIMESTAMP, valid_to=TIMESTAMP, os=STRING, gender=INT, age=INT)
+PROFILE_RUNS = columns(PROFILE_VERSIONS, opens_day=BOOLEAN, date=DATE)
+PROFILE_SIGHTINGS = columns(user_id=BIGINT, time=TIMESTAMP, os=STRING, gender=INT, age=INT, date=DATE)
 
 
-class TotalsTable:
-    """Unit totals as versions, each named for the moment before which it holds every arrival.
+def merge_user_totals(
+    spark: SparkSession, feed: str, table: str, received_before: datetime | None = None
+) -> DataFrame:
+    """Merge the feed rows that arrived since the last merge into the table of unit totals.
 
-    A version counts once Spark has marked it complete, so the totals and the record of what is in them
-    change in one step. Old versions are left for the storage's retention rules to expire.
+    Only files that have not been merged in full are opened. The batch ends at ``received_before``, or else with
+    the newest arrival; no more rows received before that end may turn up afterwards. A replay changes nothing.
     """
 
-    VERSION = "version"
-    MOMENT = "%Y%m%dT%H%M%S.%f"
+    def update(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return merge_unit_totals(known.drop("ctr").unionByName(unit_tallies(arrivals)))
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._location = location
+    return VersionedTable(spark, table, UNIT_TOTALS).merge({feed: FEED_LOG}, update, received_before)
 
-    def current(self) -> tuple[DataFrame, datetime]:
-        """The totals of the newest complete version, and the moment that they reach to."""
-        for version in reversed(Folder(self._spark, self._location).partition_values(self.VERSION)):
-            folder = f"{self._location}/{self.VERSION}={version}"
-            if Folder(self._spark, f"{folder}/_SUCCESS").exists():
-                reach = datetime.strptime(version.partition("-")[0], self.MOMENT)
-                return self._spark.read.schema(UNIT_TOTALS).parquet(folder), reach
-        return no_rows(self._spark, UNIT_TOTALS), datetime.min
 
-    def commit(self, totals: DataFrame, received_before: datetime) -> None:
-        """Add a version. Every attempt gets a folder of its own, so nothing is ever written over."""
-        version = f"{received_before.strftime(self.MOMENT)}-{uuid.uuid4().hex}"
-        writer = totals.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._location}/{self.VERSION}={version}")
-
-
-def merge_user_totals(
-    spark: SparkSession, feed: str, table: str, received_before: datetime | None = None
+def merge_profile_history(
+    spark: SparkSession, feed: str, messages: str, table: str, received_before: datetime | None = None
 ) -> DataFrame:
-    """Merge the feed rows that arrived since the last merge into the table of unit totals.
+    """Merge new arrivals into the dated history of each user's system, gender and age.
 
-    The batch ends at ``received_before``, or else with the newest arrival. No more rows received before
-    that end may turn up afterwards. The first call is the initial load, and a replayed call changes nothing.
+    Batches are cut as for ``merge-totals``. A late row can split or join versions, so each sighting of a profile is
+    kept, by day. A batch redoes the runs of the days that it has rows for, and the versions of its own users.
     """
-    totals, received = TotalsTable(spark, table), F.col("received_at")
-    known, reached = totals.current()
-    arrivals = scan_feed_actions(spark, feed).where(received >= moment(reached))
-    if received_before is None:
-        (newest,) = arrivals.select(F.max(received)).first()
-        received_before = newest + timedelta.resolution if newest else reached
-    if received_before <= reached:
-        return known
-    batch = unit_tallies(arrivals.where(received < moment(received_before)))
-    totals.commit(merge_unit_totals(known.drop("ctr").unionByName(batch)), received_before)
-    merged, _ = totals.current()
-    return merged
+    sightings = EventTable(spark, f"{table}/sightings", PROFILE_SIGHTINGS, "date")
+    runs = EventTable(spark, f"{table}/runs", PROFILE_RUNS, "date")
+
+    def update(known: DataFrame, *arrivals: DataFrame) -> DataFrame:
+        seen = Spill(greatest_profiles(activity_rows(*arrivals)))
+        # A sighting that an interrupted merge has stored already changes nothing by being there twice.
+        sightings.append(seen.rows)
+        runs.replace_partitions(daily_runs(sightings.read_partitions(distinct_days(seen.rows, "date"))))
+        users = broadcast_if_small(seen.rows.select("user_id").distinct(), seen.count)
+        redone = profile_versions(runs.read().join(users, "user_id", "left_semi"))
+        return known.join(users, "user_id", "left_anti").unionByName(redone)
+
+    logs = {feed: FEED_LOG, messages: MESSAGE_LOG}
+    return VersionedTable(spark, table, PROFILE_VERSIONS).merge(logs, update, received_before)
 
 
 def store_audience_sketches(

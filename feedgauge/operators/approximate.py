@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import checkpoint, setting
 from feedgauge.functions.clock import days_between, seconds_between
 from feedgauge.functions.labels import PROFILE, SLICE
-from feedgauge.functions.sketches import estimate, sketch
+from feedgauge.functions.measures import ratio, total, totals
+from feedgauge.functions.sketches import estimate, estimate_from_registers, rank_of, register_of, sketch
+from feedgauge.operators.activity import daily_feed_kpis
 from feedgauge.operators.audience import SERVICES, visits
 from feedgauge.operators.calendar import every_day
 from feedgauge.operators.engagement import USER_DAY, message_ends
 from feedgauge.operators.events import dated, per_slice, stack_logs
 from feedgauge.operators.filters import filter_attributed
+from feedgauge.operators.slices import engagement_slices
 from feedgauge.operators.units import FEED_METRICS
 
 # An approximate percentile is off by at most one rank in this many.
@@ -41,15 +44,35 @@ def approx_daily_users(feed: DataFrame) -> DataFrame:
 
 
 def approx_user_contacts(messages: DataFrame) -> DataFrame:
-    """Each user's daily message counts and estimated distinct contacts, in one shuffle.
+    """Each user's daily message counts and estimated distinct contacts, from one scan and without a join.
 
-    An account with millions of contacts contributes one sketch of bounded size per task.
+    Nearly all users have a handful of contacts, for which a sketch object would cost more than it saves. Registers
+    are rows here instead, and an account with millions of contacts has a bounded number of them.
     """
+    registers = (
+        message_ends(messages)
+        .groupBy(*USER_DAY, "is_sender", register_of("contact"))
+        .agg(F.count("*").alias("messages"), F.max(rank_of("contact")).alias("rank"))
+    )
     ends = {"sent": F.col("is_sender"), "received": ~F.col("is_sender")}
-    figures = {f"messages_{end}": F.count_if(at_end) for end, at_end in ends.items()}
-    figures |= {f"users_{end}": estimate(sketch(F.when(at_end, F.col("contact")))) for end, at_end in ends.items()}
-    user_days = message_ends(messages).groupBy(*USER_DAY).agg(*(value.alias(name) for name, value in figures.items()))
-    return user_days.select("event_date", "user_id", *figures)
+    figures = [total(F.when(at, F.col("messages"))).alias(f"messages_{end}") for end, at in ends.items()]
+    figures += [estimate_from_registers(F.when(at, F.col("rank"))).alias(f"users_{end}") for end, at in ends.items()]
+    return registers.groupBy("event_date", "user_id").agg(*figures)
+
+
+def daily_estimate_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each distinct count that the daily load and the feed report publish, ``exact`` and as an ``estimate``."""
+
+    def published(name: str, approximate: bool) -> DataFrame:
+        # The feed adds nothing to the contacts but slices without any, and one side is enough to list those.
+        slices = engagement_slices(feed.limit(0) if approximate else feed, messages, approximate)
+        contacts = slices.unpivot(["event_date", *SLICE], ["users_sent", "users_received"], "measure", name)
+        users = daily_feed_kpis(feed, approximate).select("date", F.lit("all"), F.lit("all"), F.lit("users"), "users")
+        return contacts.withColumnRenamed("event_date", "date").union(users)
+
+    both = published("exact", False).unionByName(published("estimate", True), allowMissingColumns=True)
+    paired = both.groupBy("date", *SLICE, "measure").agg(*totals(("exact", "estimate")))
+    return paired.withColumn("relative_error", ratio(F.col("estimate") - F.col("exact"), "exact"))
 
 
 def audience_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import (
     BUCKET_MINUTES,
     DAYS_PER_WEEK,
@@ -23,10 +24,12 @@ from feedgauge.functions.clock import (
 )
 from feedgauge.functions.measures import action_flags, ctr, totals
 from feedgauge.operators.activity import FEED_KPIS
-from feedgauge.operators.buckets import METRICS
-from feedgauge.operators.detectors import ALERT_COLUMNS, DEFAULT_TUNING, Tuning, judge_latest, raised
+from feedgauge.operators.buckets import METRICS, metric_series
+from feedgauge.operators.detectors import ALERT_COLUMNS, DEFAULT_TUNING, Tuning, judge, judge_latest, raised
 from feedgauge.operators.events import ROW_COUNTS, activity_rows, bucketed, dated, in_both_logs
 
+CONFIRMED = "confirmed"
+
 
 def successful_runs(job_runs: DataFrame, job: str) -> DataFrame:
     """The attempts of one job that succeeded."""
@@ -134,3 +137,44 @@ def replay_alert_polls(
     stale = (F.col("ts") != F.col("last_closed")).alias("stale")
     verdicts = judge_latest(kept.select("run_id", "ts", stale, *METRICS), tuning, by=["run_id"])
     return raised(verdicts).select("run_id", "metric", *ALERT_COLUMNS, "stale")
+
+
+def reconcile_alerts(
+    job_runs: DataFrame, feed: DataFrame, messages: DataFrame, tuning: Tuning = DEFAULT_TUNING
+) -> DataFrame:
+    """Each alert that a poll sent or that the complete logs raise, with its ``status`` and its first poll's ``chat``.
+
+    It is ``confirmed`` if both hold and ``retracted`` if it was only sent. One that was never sent is ``missed`` if a
+    poll ran in the quarter-hour after its bucket, and ``unpolled`` otherwise.
+    """
+    runs, attempt = successful_runs(job_runs, "alerts"), ("started_at", "run_id", "chat")
+    sent = checkpoint(
+        replay_alert_polls(job_runs, feed, messages, tuning)
+        .join(runs.select(*attempt), "run_id")
+        .groupBy("metric", "ts")
+        .agg(F.count("*").alias("times_sent"), F.min(F.struct(*attempt, "value")).alias("sender"))
+    )
+    due = runs.withColumn("ts", bucket_start("started_at") - minutes_long(BUCKET_MINUTES))
+    polls = due.groupBy("ts").agg(F.min(F.struct(*attempt)).alias("poll"))
+    is_sent, is_true = F.col("sender").isNotNull(), F.col("detector").isNotNull()
+    status = F.when(is_sent & is_true, CONFIRMED).when(is_sent, "retracted").when(F.col("poll").isNotNull(), "missed")
+
+    def of_poll(name: str) -> Column:
+        return F.when(is_sent, F.col("sender")[name]).otherwise(F.col("poll")[name]).alias(name)
+
+    verdicts = judge(metric_series(feed, messages), tuning).select("metric", "ts", "detector", "value")
+    return (
+        verdicts.join(sent, ["metric", "ts"], "left")
+        .where(is_sent | is_true)
+        .join(polls, "ts", "left")
+        .select(
+            "metric",
+            "ts",
+            status.otherwise("unpolled").alias("status"),
+            F.coalesce("times_sent", F.lit(0)).alias("times_sent"),
+            of_poll("run_id"),
+            F.col("sender.value").alias("sent_value"),
+            F.col("value").alias("final_value"),
+            of_poll("chat"),
+        )
+    )

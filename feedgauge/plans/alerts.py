@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.cluster import scratch_location
 from feedgauge.functions.labels import SLICE
-from feedgauge.jobs.alerts import check_alerts
+from feedgauge.jobs.alerts import check_alerts, correct_alerts
 from feedgauge.operators import alerts, buckets, detectors, diagnosis
 from feedgauge.operators.filters import filter_closed_buckets
 from feedgauge.operators.replay import replay_alert_polls
-from feedgauge.plans.inputs import ALERT_CLOCK, DataFolder
+from feedgauge.plans.inputs import ALERT_CLOCK, DUTY_CHAT, DataFolder
 
 
 def current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,12 @@ def alert_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_alert_polls(data.job_runs(), *data.logs())
 
 
+def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sent alerts against those of the complete logs, with the corrections that were put into the outbox."""
+    data, outbox = DataFolder(spark, data_dir), scratch_location(spark, "outbox")
+    return correct_alerts(spark, data.path("job_runs"), *data.log_paths, outbox, fallback_chat=DUTY_CHAT)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring alerts merged into incidents, so that one disturbance is looked into once."""
     return alerts.alert_episodes(alert_backtest(spark, data_dir))

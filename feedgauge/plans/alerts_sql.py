@@ -141,6 +141,29 @@ ALERT_POLL_REPLAY_SQL = f"""
     SELECT run_id, {ALERT}, ts + INTERVAL 15 MINUTES <> time_bucket(INTERVAL 15 MINUTES, started_at) AS stale
     FROM verdicts JOIN job_runs USING (run_id) WHERE detector IS NOT NULL"""
 
+ALERT_RECONCILIATION_SQL = f"""
+    WITH sent AS MATERIALIZED ({ALERT_POLL_REPLAY_SQL}), raised AS MATERIALIZED ({ALERT_BACKTEST_SQL}), polled AS (
+        SELECT metric, ts, true AS is_sent, run_id, started_at, chat, value AS sent_value
+        FROM sent JOIN job_runs USING (run_id)
+        UNION ALL
+        SELECT metric, ts, false, run_id, started_at, chat, NULL
+        FROM raised ANTI JOIN sent USING (metric, ts)
+        LEFT JOIN job_runs ON job = 'alerts' AND outcome = 'success'
+            AND time_bucket(INTERVAL 15 MINUTES, started_at) = ts + INTERVAL 15 MINUTES
+    ), firsts AS (
+        SELECT *, count(*) FILTER (is_sent) OVER (PARTITION BY metric, ts) AS times_sent FROM polled
+        QUALIFY row_number() OVER (PARTITION BY metric, ts ORDER BY started_at, run_id) = 1
+    )
+    SELECT metric, ts,
+        CASE WHEN is_sent THEN if(detector IS NULL, 'retracted', 'confirmed')
+            ELSE if(run_id IS NULL, 'unpolled', 'missed') END AS status,
+        times_sent, run_id, sent_value, final.value AS final_value,
+        if(status = 'confirmed', NULL, coalesce(nullif(chat, ''), 'chat-duty')) AS recipient,
+        if(status = 'confirmed', NULL, concat_ws(chr(10), 'Correction for metric ' || metric || ' at ' || ts,
+            'Status of the alert: ' || status,
+            'Final value: ' || coalesce(final.value::VARCHAR::DECIMAL(30, 2)::VARCHAR, 'n/a'))) AS message
+    FROM firsts LEFT JOIN raised USING (metric, ts) JOIN ({METRIC_SERIES_SQL}) AS final USING (metric, ts)"""
+
 BUCKET_GAPS_SQL = f"""
     WITH counts AS (
         SELECT ts, (SELECT count(*) FROM feed_actions WHERE {BUCKET} = ts) AS feed,

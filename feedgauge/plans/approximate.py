@@ -21,6 +21,11 @@ def approx_user_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_user_contacts(DataFolder(spark, data_dir).messages())
 
 
+def daily_estimate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each figure of the daily load and the feed report moves when distinct counts are estimated."""
+    return approximate.daily_estimate_audit(*DataFolder(spark, data_dir).logs())
+
+
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users over 1, 7 and 28 days, answered from stored daily sketches."""
     table = scratch_location(spark, "sketches")

@@ -16,6 +16,8 @@ from feedgauge.sources import readers
 RUN_DATE = date(2022, 11, 15)
 ALERT_CLOCK = datetime(2022, 11, 15, 20, 7)
 REPORT_WEEK = Period(date(2022, 11, 8), date(2022, 11, 14))
+INITIAL_LOAD_BEFORE = datetime(2022, 11, 9)
+DUTY_CHAT = "chat-duty"
 
 UNTREATED_WEEK = Period(date(2022, 10, 26), date(2022, 11, 1))
 UNTREATED_ARMS = (2, 3)

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.cluster import scratch_location
 from feedgauge.jobs import logs as jobs
 from feedgauge.jobs.summaries import merge_user_totals
-from feedgauge.plans.inputs import DataFolder
-
-INITIAL_LOAD_BEFORE = datetime(2022, 11, 9)
+from feedgauge.plans.inputs import INITIAL_LOAD_BEFORE, DataFolder
 
 
 def feed_export_load(spark: SparkSession, data_dir: str) -> DataFrame:

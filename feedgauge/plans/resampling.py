@@ -1,4 +1,4 @@
-"""The A/A check and the bootstrap. Their draws are seeded, so the same input gives the same result."""
+"""The A/A check, the bootstrap and simulated experiments. Their draws are seeded, so reruns agree."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.cluster import scratch_location
 from feedgauge.jobs.experiments import run_aa_test, run_ab_test
-from feedgauge.operators import bootstrap, histograms, subsampling
+from feedgauge.operators import bootstrap, histograms, power, subsampling
 from feedgauge.operators.units import user_experiment_metrics
 from feedgauge.plans.inputs import MAIN_PAIR, TEST_WEEK, UNTREATED_ARMS, UNTREATED_WEEK, DataFolder
 
-# Queries that list every drawn unit use fewer replicates than those that summarize them.
+# How many subsamples ``repeated_subsamples`` lists the members of.
 LISTED_REPLICATES = 200
 
 
@@ -48,7 +48,7 @@ def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poisson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit of the main pair with a Poisson weight per replicate, for bootstrapping other statistics."""
-    return bootstrap.poisson_weights(_main_pair(spark, data_dir), LISTED_REPLICATES)
+    return bootstrap.poisson_weights(_main_pair(spark, data_dir))
 
 
 def bootstrap_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,11 @@ def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms.bootstrap_histogram(bootstrap_ctr(spark, data_dir))
 
 
+def power_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often user CTR and linearized likes detect a known lift in experiments drawn from untreated users."""
+    return power.power_simulation(user_experiment_metrics(DataFolder(spark, data_dir).feed(), UNTREATED_WEEK))
+
+
 def _untreated(spark: SparkSession, data_dir: str) -> subsampling.Population:
     units = user_experiment_metrics(DataFolder(spark, data_dir).feed(), UNTREATED_WEEK, UNTREATED_ARMS)
     return subsampling.population(units, UNTREATED_ARMS)

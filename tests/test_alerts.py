@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
-from feedgauge.jobs.alerts import check_alerts
+from feedgauge.jobs.alerts import check_alerts, correct_alerts
 from feedgauge.operators import buckets, detectors
 from feedgauge.operators.detectors import Tuning
 from feedgauge.operators.diagnosis import alert_root_causes
@@ -136,16 +136,18 @@ def test_the_check_stores_each_alert_once_with_its_chart(spark, tmp_path):
 
 
 def test_root_causes_name_what_was_planted(spark):
-    """Sixty users act alike in every bucket, except in buckets 10, 20, 30 and 40."""
+    """Sixty users act alike in every bucket, except in buckets 10, 20, 30, 40, 50 and 60."""
     feed, messages = [], [message_row(7, 1, bucket(10), os="Android", gender=1, age=22)] * 500
-    for at in range(45):
+    for at in range(65):
         for user in range(60):
             profile = {"os": ["iOS", "Android", "Web"][user % 3], "gender": user % 2, "age": 20 + user % 5}
             likes = 0 if at == 30 and profile["os"] == "iOS" and profile["gender"] == 1 else 1
             actions = ["view"] * (8 if at == 40 else 4) + ["like"] * likes
             if not (at == 20 and profile["os"] == "Web"):
                 feed += [feed_row(user, action, bucket(at), **profile) for action in actions]
-            messages.append(message_row(user, 1, bucket(at), **profile))
+            copies = 5 if (at, profile["os"]) == (50, "Web") else 2 if at == 60 else 1
+            messages += [message_row(user, 1, bucket(at), **profile)] * copies
+    messages += [message_row(7, 1, bucket(at), os="Android", gender=1, age=22) for at in (50, 60)] * 70
     causes = alert_root_causes(feed_frame(spark, feed), message_frame(spark, messages))
     assert sorted(tuples(causes, "ts", "metric", "cause", "contribution")) == [
         (bucket(10), "messages", "user_id=7", 500),
@@ -156,6 +158,9 @@ def test_root_causes_name_what_was_planted(spark):
         (bucket(30), "likes", "os=iOS, gender=male", -10),
         (bucket(40), "ctr", "everyone", -0.125),
         (bucket(40), "views", "everyone", 240),
+        (bucket(50), "messages", "os=Web", 80),
+        (bucket(50), "messages", "user_id=7", 70),
+        (bucket(60), "messages", "unexplained", 130),
     ]
 
 
@@ -171,10 +176,10 @@ def test_every_alert_gets_one_sufficient_set_of_causes(spark, data_dir):
         if alerts[key]["baseline"] not in (None, alerts[key]["value"]):
             shares = [row["contribution"] / (alerts[key]["value"] - alerts[key]["baseline"]) for row in causes]
             assert shares == pytest.approx([row["explained_share"] for row in causes], abs=1e-8)
-            assert sum(shares) > 0.8 - 1e-8
+            assert sum(shares) > 0.8 - 1e-8 > sum(shares) - min(shares)
 
 
-def test_a_wave_of_many_spammers_is_named_whole_but_a_crowd_of_newcomers_is_not(spark):
+def test_a_wave_of_many_spammers_is_named_as_far_as_needed_but_a_crowd_of_newcomers_is_not(spark):
     """Every bucket has other senders. Bucket 10 adds 40 spammers, and bucket 20 twice the ordinary senders."""
     feed, messages = [feed_row(1, time=bucket(at)) for at in range(25)], []
 
@@ -188,4 +193,16 @@ def test_a_wave_of_many_spammers_is_named_whole_but_a_crowd_of_newcomers_is_not(
         send(spammer, 10, 20)
     causes = alert_root_causes(feed_frame(spark, feed), message_frame(spark, messages)).where("metric = 'messages'")
     spammers = {(bucket(10), f"user_id={spammer}") for spammer in range(-40, 0)}
-    assert set(tuples(causes, "ts", "cause")) == spammers | {(bucket(20), "everyone")}
+    named = set(tuples(causes, "ts", "cause"))
+    assert named - spammers == {(bucket(20), "everyone")} and len(named & spammers) == 32
+
+
+def test_a_retry_stores_each_correction_once(spark, awkward, tmp_path):
+    def correct():
+        return correct_alerts(spark, f"{awkward}/job_runs.parquet", *log_paths(awkward), str(tmp_path), "on-call")
+
+    with failing_write(1, after_writing=True):
+        correct()
+    corrections = tuples(correct().where("status != 'confirmed'"), "recipient", "message")
+    assert tuples(Outbox(spark, str(tmp_path)).texts.read(), "recipient", "message") == corrections
+    assert "on-call" in dict(corrections)

@@ -8,11 +8,24 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import Period
+from feedgauge.functions.clock import Period, moment
+from feedgauge.jobs.reports import send_feed_report
+from feedgauge.jobs.slices import load_daily_slices
 from feedgauge.jobs.summaries import store_audience_sketches
 from feedgauge.operators import approximate
 from feedgauge.plans import approximate as queries, common_sql, engagement_sql, experiments_sql, reports_sql
-from tests.support import NOON, assert_same_rows, log_paths, read_rows, records, run_sql, tuples
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    feed_row,
+    log_paths,
+    message_row,
+    read_rows,
+    records,
+    run_sql,
+    tuples,
+    write_folder,
+)
 
 
 def keyed(result, keys, value):
@@ -57,6 +70,42 @@ def test_user_contacts(spark, data_dir):
     assert_estimates(found, exact, ["event_date", "user_id"], estimated, counted)
 
 
+def test_contacts_of_accounts_of_every_size(spark):
+    sizes = [1, 30, 5000, 140_000, 170_000, 600_000]
+    senders = F.explode(F.filter(F.lit(sizes), lambda size: F.col("id") < size)).alias("size")
+    sent = spark.range(max(sizes)).select(senders, F.col("id").alias("receiver_id"), moment(NOON).alias("time"))
+    messages = sent.withColumns({"user_id": -F.col("size"), **dict.fromkeys(("os", "gender", "age"), F.lit(None))})
+    found = dict(tuples(approximate.approx_user_contacts(messages).where("user_id < 0"), "user_id", "users_sent"))
+    assert found == pytest.approx({-size: size for size in sizes}, rel=0.02)
+
+
+def test_the_estimate_audit_lists_every_published_count(spark, data_dir):
+    slices = f"""
+        SELECT event_date AS date, dimension, dimension_value, users_sent, users_received
+        FROM ({engagement_sql.ALL_SLICES})"""
+    exact = f"""
+        SELECT *, exact AS estimate FROM (
+            SELECT * FROM (UNPIVOT ({slices}) ON users_sent, users_received INTO NAME measure VALUE exact)
+            UNION ALL SELECT date, 'all', 'all', 'users', users FROM ({reports_sql.DAILY_FEED_KPIS_SQL}))"""
+    keys = ["date", "dimension", "dimension_value", "measure"]
+    found = queries.daily_estimate_audit(spark, data_dir)
+    assert_estimates(found, run_sql(data_dir, exact), keys, ["estimate"], ["exact"])
+
+
+def test_the_daily_jobs_estimate_only_when_asked_to(spark, tmp_path):
+    users, run_date = range(30_000), NOON.date() + timedelta(1)
+    tables = {"feed_actions": map(feed_row, users), "message_actions": [message_row(-1, user) for user in users]}
+    feed, messages = log_paths(write_folder(tmp_path / "data", **tables))
+
+    def published(**options):
+        slices = load_daily_slices(spark, feed, messages, str(tmp_path / "slices"), run_date, **options)
+        report = send_feed_report(spark, feed, str(tmp_path / "outbox"), run_date, **options)
+        return [slices.first()["users_sent"], report.first()["users"]]
+
+    assert published() == [len(users)] * 2
+    assert all(0 < abs(estimate / len(users) - 1) < 0.03 for estimate in published(approximate=True))
+
+
 def test_rolling_users(spark, data_dir):
     exact = run_sql(data_dir, reports_sql.EXACT_ROLLING_USERS)
     found = queries.approx_rolling_users(spark, data_dir)

@@ -17,7 +17,7 @@ def test_the_feed_report_is_stored_once_for_its_chat(spark, four_users, tmp_path
         send_feed_report(spark, log_paths(four_users)[0], str(tmp_path), RUN_DATE, chat)
     outbox = Outbox(spark, str(tmp_path))
     text = "Feed report for 2022-11-14\nActive users: 3\nViews: 4\nLikes: 1\nCTR: 0.2500"
-    assert tuples(outbox.texts.read()) == [("feed_report", "20221116", recipient, text)]
+    assert tuples(outbox.texts.read()) == [("feed_report", "20221116T110000", recipient, text)]
     assert tuples(outbox.charts.read(), "series", "value") == [("ctr", 0.25), ("likes", 1), ("users", 3), ("views", 4)]
     assert set(tuples(outbox.charts.read(), "ts")) == {(datetime(2022, 11, 14),)}
 
@@ -56,6 +56,16 @@ def test_rebuilding_the_outbox_twice_leaves_one_text_per_run(spark, awkward, tmp
     assert len(set(tuples(stored, "run"))) == sent.count() > 20
 
 
+def test_a_rebuild_replaces_the_text_that_the_daily_job_sent_for_that_run(spark, tmp_path):
+    due = datetime(2022, 11, 16, 11)
+    runs = [(1, "feed_report", due, 1, due + timedelta(minutes=1), "success", "")]
+    data, outbox = write_folder(tmp_path / "data", feed_actions=[feed_row(1)], job_runs=runs), str(tmp_path / "outbox")
+    send_feed_report(spark, log_paths(data)[0], outbox, RUN_DATE, fallback_chat="morning")
+    assert tuples(Outbox(spark, outbox).texts.read(), "recipient") == [("morning",)]
+    rebuild_report_outbox(spark, f"{data}/job_runs.parquet", log_paths(data)[0], outbox, fallback_chat="archive")
+    assert tuples(Outbox(spark, outbox).texts.read(), "recipient") == [("archive",)]
+
+
 def test_estimated_daily_users_are_close(spark, sample):
     feed = scan_feed_actions(spark, log_paths(sample)[0])
     exact, estimated = (dict(tuples(daily_feed_kpis(feed, flag), "date", "users")) for flag in (False, True))

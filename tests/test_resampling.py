@@ -142,7 +142,8 @@ def test_the_bootstrap_follows_its_seed_and_not_the_partitioning(spark):
 
 
 def test_unit_weights_are_independent_with_mean_and_variance_one(spark, sample):
-    weights = queries.poisson_weights(spark, sample).toPandas()
+    weights = queries.poisson_weights(spark, sample).select("exp_group", "user_id", "replicate", "weight").toPandas()
     table = weights.pivot(index=["exp_group", "user_id"], columns="replicate", values="weight").to_numpy()
+    assert table.shape[1] == 2000
     assert (table.mean(), table.var()) == pytest.approx((1, 1), abs=0.02)
     assert [table.sum(axis).var() / table.shape[axis] for axis in (0, 1)] == pytest.approx([1, 1], abs=0.3)
