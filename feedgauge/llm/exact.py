@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import Spill, salted_join
-from feedgauge.llm.text import keep_rows, row_key, squeeze_spaces
+from feedgauge.llm.text import id_order, keep_rows, row_key, squeeze_spaces
 
 # With a million input partitions, neither a salted group nor the global one gets more than about 1,000 rows.
 SALTED_GROUPS = 1024
@@ -44,7 +44,7 @@ def _winners(contents: DataFrame, salts: int) -> DataFrame:
 
 
 def _memberships(docs: DataFrame, salts: int, digest: Digest) -> DataFrame:
-    """Each distinct row ``key`` with its number of ``repeats`` and the ``digest``, ``keep_id`` and size of its group.
+    """Each row's ``key``, the ``digest``, ``keep_id`` and ``group_size`` of its group, and whether it is ``kept``.
 
     Groups find their members by digest, without the texts, once the comparison of the contents has shown that no
     digest stands for two of them. Otherwise they find them by content.
@@ -57,8 +57,11 @@ def _memberships(docs: DataFrame, salts: int, digest: Digest) -> DataFrame:
         match = "digest"
     else:
         match, groups = "content", Spill(winners).rows
-    members = Spill(contents.groupBy("key", match).agg(F.count("*").alias("repeats"))).rows
-    return salted_join(members, groups, match, spread_by="key").drop("content")
+    # Row numbers settle the ties between repeated rows. Once written, they stay the same whatever is retried.
+    members = Spill(contents.select("key", match, F.monotonically_increasing_id().alias("row"))).rows
+    firsts = members.groupBy(match).agg(F.min(F.struct(id_order("key"), "row")).row.alias("first"))
+    joined = salted_join(members, groups.join(firsts, match), match, spread_by="row")
+    return joined.select("key", "keep_id", "group_size", (F.col("row") == F.col("first")).alias("kept"), "digest")
 
 
 def exact_duplicates(docs: DataFrame, salts: int = SALTED_GROUPS, digest: Digest = sha256) -> DataFrame:
@@ -68,12 +71,9 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTED_GROUPS, digest: Digest
     counts each time and is kept at most once. A row without an id is kept only if no equal text has one, and
     ``keep_id`` is then null. Other columns are ignored, and no rows give no rows.
     """
-    members = _memberships(docs, salts, digest).withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
-    return members.select("key.doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
+    return _memberships(docs, salts, digest).select("key.doc_id", "keep_id", "group_size", "kept", "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTED_GROUPS) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns."""
-    members = _memberships(docs, salts, sha256)
-    return keep_rows(docs, members.where(F.col("key.doc_id").eqNullSafe(F.col("keep_id"))).select("key"))
+    return keep_rows(docs, _memberships(docs, salts, sha256).where("kept").select("key"))

@@ -68,5 +68,5 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` in the single column of ``keys``."""
     key = unused_name(docs, "row_key")
-    chosen = docs.withColumn(key, row_key()).join(keys.toDF(key).hint("merge"), key, "left_semi")
-    return chosen.dropDuplicates([key]).drop(key)
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(keys.toDF(key).hint("merge"), key, "left_semi").drop(key)
