@@ -48,7 +48,7 @@ class Design:
     steps_per_search: int = 60
     batch: int = 64
     network_rate: float = 0.03
-    embedding_rate: float = 0.01
+    embedding_rate: float = 0.003
     seed: int = 7
 
     def __post_init__(self) -> None:
