@@ -24,7 +24,6 @@ from feedgauge.cluster import Spill, salted_join
 from feedgauge.llm import zips
 from feedgauge.llm.arrays import SLICE_BYTES
 from feedgauge.llm.tasks import Batches, map_batches, new_file, open_file
-from feedgauge.llm.text import or_empty
 from feedgauge.llm.warc import REVISIT, Capture, Record, index_entries, parse_records
 from feedgauge.sources.folders import Folder
 
@@ -86,7 +85,7 @@ def _write(batches: Batches, folder: str, date: datetime, package_bytes: int) ->
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The fields of a ``Capture`` for each page, and how often its id and payload have come before."""
-    payload = or_empty("html").cast("binary")
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     key = F.struct(F.col("page_id").cast("long").alias("page_id"), F.sha2(payload, 256).alias("digest"))
     keyed = pages.select(key.alias("key"), "url", payload.alias("payload"))
     is_large = F.length("payload") >= min_revisit_bytes

@@ -15,7 +15,8 @@ IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """A text as the operators read it: empty if it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-# A worker remembers the ids of at most this many words, at about 40 bytes each.
-REMEMBERED_WORDS = 2_000_000
+# A worker starts afresh once the words and ids that it remembers take this much; that is about two million words.
+REMEMBERED_BYTES = 80 << 20
 
 # Marks that are looked up apart from the word that they follow.
 TRAILING_MARKS = b".,;:!?"
@@ -80,7 +80,7 @@ class Encoder:
         return np.arange(len(self._known) - len(words), len(self._known))
 
     def _places(self, vocabulary: pa.Array) -> np.ndarray:
-        if len(self._known) > REMEMBERED_WORDS:
+        if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > REMEMBERED_BYTES:
             self._forget()
         matches = pc.index_in(self._known, vocabulary)
         places = np.full(len(vocabulary), -1)

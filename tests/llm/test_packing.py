@@ -62,6 +62,13 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, vocab
         assert list(zip(sequence["doc_ids"], sequence["offsets"])) == [(p["doc_id"], p["offset"]) for p in members]
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, vocabulary, ids_of):
+    # The text is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, cast(x'61ff2062' AS string) AS text")
+    (piece,) = records(pack_documents(docs, vocabulary))
+    assert np.frombuffer(piece["ids"], "<u4").tolist() == ids_of("a\ufffd b")
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).count() == 0
 

@@ -51,7 +51,7 @@ def test_ids_equal_those_of_whole_texts(encoders, texts):
 
 
 def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 700)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
     for seed in range(5):
         assert_same_ids(encoders, [prose(seed, 600), prose(0, 30)])
 
