@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint, setting
+from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import days_between, seconds_between
-from feedgauge.functions.labels import PROFILE, SLICE
+from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, labelled_rows
 from feedgauge.functions.measures import ratio, total, totals
 from feedgauge.functions.sketches import estimate, estimate_from_registers, rank_of, register_of, sketch
 from feedgauge.operators.activity import daily_feed_kpis
 from feedgauge.operators.audience import SERVICES, visits
 from feedgauge.operators.calendar import every_day
 from feedgauge.operators.engagement import USER_DAY, message_ends
-from feedgauge.operators.events import dated, per_slice, stack_logs
+from feedgauge.operators.events import dated, stack_logs
 from feedgauge.operators.filters import filter_attributed
 from feedgauge.operators.slices import engagement_slices
 from feedgauge.operators.units import FEED_METRICS
@@ -24,23 +24,23 @@ from feedgauge.operators.units import FEED_METRICS
 # An approximate percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
 
-# By default a task sorts its events once it has 128 sketches open. This many take at most 128 MB.
-OPEN_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-OPEN_SKETCHES = 8192
-
 
 def approx_daily_users(feed: DataFrame) -> DataFrame:
     """Estimated ``users`` and exact ``actions`` per day, for each slice and for ``all``.
 
     An event updates one sketch, that of its day and profile, and no user id is shuffled. The slices are
-    unions of those sketches.
+    unions of those sketches, which is far cheaper than updating the sketches of four slices for each event.
     """
-    profiles = dated(filter_attributed(feed)).groupBy("date", *PROFILE)
-    with setting(feed.sparkSession, OPEN_GROUPS_SETTING, OPEN_SKETCHES):
-        sketches = checkpoint(profiles.agg(sketch("user_id").alias("sketch"), F.count("*").alias("actions")))
-    figures = estimate(F.hll_union_agg("sketch")).alias("users"), F.sum("actions").alias("actions")
-    overall = sketches.groupBy("date", *(F.lit("all").alias(name) for name in SLICE)).agg(*figures)
-    return overall.unionByName(per_slice(sketches, ["date"], *figures))
+    events = dated(filter_attributed(feed))
+    profiles = events.groupBy("date", *PROFILE).agg(sketch("user_id").alias("sketch"), F.count("*").alias("actions"))
+    values = {"all": F.lit("all")} | {name: dimension_value(name) for name in PROFILE}
+    slices = labelled_rows("dimension", {name: {"dimension_value": value} for name, value in values.items()})
+    return (
+        profiles.select("date", slices, "sketch", "actions")
+        .where(F.col("dimension_value").isNotNull())
+        .groupBy("date", *SLICE)
+        .agg(estimate(F.hll_union_agg("sketch")).alias("users"), F.sum("actions").alias("actions"))
+    )
 
 
 def approx_user_contacts(messages: DataFrame) -> DataFrame:
