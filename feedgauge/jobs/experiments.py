@@ -15,7 +15,7 @@ from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import Period
 from feedgauge.operators import bootstrap, histograms, subsampling
 from feedgauge.operators.experiments import compare_sensitivity
-from feedgauge.operators.units import ArmPair, compare_arms, side_totals, user_experiment_metrics
+from feedgauge.operators.units import ArmPair, compare_arms, side_totals, unit_cells, user_experiment_metrics
 from feedgauge.sources.readers import scan_feed_actions
 from feedgauge.sources.tables import PartitionedTable
 
@@ -59,12 +59,12 @@ def run_ab_test(
 
     Writes ``user_ctr_histogram`` and ``bootstrap_histogram``.
     """
-    units = checkpoint(user_experiment_metrics(scan_feed_actions(spark, feed), period, arms))
-    resampled = checkpoint(bootstrap.bootstrap_ctr(units, replicates, seed))
-    _store(histograms.metric_histogram(units, [arms], ["ctr"]), f"{output}/user_ctr_histogram", period, [arms])
+    cells = checkpoint(unit_cells(user_experiment_metrics(scan_feed_actions(spark, feed), period, arms)))
+    resampled = checkpoint(bootstrap.bootstrap_ctr(cells, replicates, seed))
+    _store(histograms.metric_histogram(cells, [arms], ["ctr"]), f"{output}/user_ctr_histogram", period, [arms])
     _store(histograms.bootstrap_histogram(resampled), f"{output}/bootstrap_histogram", period, [arms])
     difference = bootstrap.compare_bootstrap(resampled, *arms).select(F.struct("*")).scalar()
-    observed = compare_arms(units, [arms]).select(*side_totals())
+    observed = side_totals(compare_arms(cells, [arms]))
     return observed.withColumn("difference", difference).select(*observed.columns, "difference.*")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.distributions import seeded_hash, seeded_uniform, unit_poisson
 from feedgauge.functions.measures import ratio, totals
-from feedgauge.operators.units import UNIT
+from feedgauge.operators.units import UNIT, unit_cells
 
 # The standard bootstrap: number of replicates, and the seed of the weights.
 REPLICATES = 2000
@@ -38,8 +38,8 @@ def bootstrap_ctr(units: DataFrame, replicates: int = REPLICATES, seed: int = SE
     of users. Each pair seeds its own generator, which makes the result independent of the partitioning.
     """
     alike = (
-        units.groupBy("exp_group", "likes", "views")
-        .agg(F.count("*").alias("users"))
+        unit_cells(units)
+        .drop("ctr")
         .withColumn("stream", F.shiftrightunsigned(seeded_hash(seed, "exp_group", "likes", "views"), 1))
         .repartition(units.sparkSession.sparkContext.defaultParallelism, "stream")
     )

@@ -22,6 +22,7 @@ from feedgauge.operators.units import (
     compared_arms,
     is_on,
     linearize,
+    unit_count,
 )
 
 MAX_BINS = 1000
@@ -40,11 +41,13 @@ def metric_histogram(
     if LINEARIZED in metrics:
         compared = linearize(compared, ARM_PAIR, len(pairs))
     by = [*ARM_PAIR, "metric"]
+    on_each_side = (total(F.when(is_on(side), F.col("users"))).alias(side) for side in SIDES)
     counted = checkpoint(
-        compared.unpivot([*ARM_PAIR, "exp_group"], list(metrics), "metric", "value")
+        compared.withColumn("users", unit_count(compared))
+        .unpivot([*ARM_PAIR, "exp_group", "users"], list(metrics), "metric", "value")
         .where(F.col("value").isNotNull())
         .groupBy(*by, F.col("value").cast("double").alias("value"))
-        .agg(F.count("*").alias("frequency"), *(F.count_if(is_on(side)).alias(side) for side in SIDES))
+        .agg(total("users").alias("frequency"), *on_each_side)
     )
     layouts = _with_bins(exact_quantiles(counted, by, LANDMARKS), bins)
     laid_out = counted.join(broadcast_if_small(layouts, len(pairs) * len(metrics)), by)

@@ -59,6 +59,16 @@ def user_experiment_metrics(feed: DataFrame, period: Period, arms: Iterable[int]
     return unit_metrics(events if arms is None else filter_arms(events, arms))
 
 
+def unit_count(units: DataFrame) -> Column:
+    """How many units a row stands for: one, unless the rows are ``unit_cells``."""
+    return F.col("users") if "users" in units.columns else F.lit(1)
+
+
+def unit_cells(units: DataFrame) -> DataFrame:
+    """The units with the same arm, likes and views as one row of ``users``. There are far fewer of these than users."""
+    return units.groupBy("exp_group", "likes", "views").agg(F.sum(unit_count(units)).alias("users"), ctr().alias("ctr"))
+
+
 def each_pair(pairs: Sequence[ArmPair]) -> Column:
     """A generator of the ``control_arm`` and ``treatment_arm`` of each listed pair."""
     listed = (F.struct(*(F.lit(arm).alias(name) for name, arm in zip(ARM_PAIR, pair))) for pair in pairs)
@@ -140,7 +150,7 @@ def linearize(compared: DataFrame, by: Sequence[str], comparisons: int) -> DataF
     ``by`` identifies a comparison, and there are at most ``comparisons`` of them.
     """
     in_control = (
-        total(F.when(is_on("control"), F.col(name))).cast("double").alias(f"control_{name}")
+        total(F.when(is_on("control"), F.col(name) * unit_count(compared))).cast("double").alias(f"control_{name}")
         for name in ("likes", "views")
     )
     controls = compared.groupBy(*by).agg(*in_control)
@@ -153,14 +163,15 @@ def linearize(compared: DataFrame, by: Sequence[str], comparisons: int) -> DataF
     )
 
 
-def side_totals() -> list[Column]:
-    """Aggregate compared units into each side's number of units and pooled CTR."""
+def side_totals(compared: DataFrame) -> DataFrame:
+    """One row with each side's number of units and pooled CTR."""
 
-    def of(side: str, count: str) -> Column:
-        return total(F.when(is_on(side), F.col(count)))
+    def of(side: str, amount: Column | int) -> Column:
+        return total(F.when(is_on(side), unit_count(compared) * amount))
 
-    users = [F.count_if(is_on(side)).alias(f"users_{side}") for side in SIDES]
-    return users + [ratio(of(side, "likes"), of(side, "views")).alias(f"ctr_{side}") for side in SIDES]
+    users = (of(side, 1).alias(f"users_{side}") for side in SIDES)
+    rates = (ratio(of(side, F.col("likes")), of(side, F.col("views"))).alias(f"ctr_{side}") for side in SIDES)
+    return compared.select(*users, *rates)
 
 
 def unit_tallies(feed: DataFrame) -> DataFrame:
