@@ -47,12 +47,12 @@ def binomial_at_most(successes: Column, trials: Column, chance: float) -> Column
     return F.when(successes < trials, tail).when(successes >= trials, 1.0)
 
 
-def seeded_hash(seed: int, *keys: Column | str) -> Column:
+def seeded_hash(seed: Column | int, *keys: Column | str) -> Column:
     """64 random bits that depend on the seed and the keys alone, so a retried task draws the same."""
     return F.xxhash64(F.lit(seed).cast("long"), *keys)
 
 
-def seeded_uniform(seed: int, *keys: Column | str) -> Column:
+def seeded_uniform(seed: Column | int, *keys: Column | str) -> Column:
     """A uniform draw from [0, 1)."""
     return F.shiftrightunsigned(seeded_hash(seed, *keys), 11) / float(2**53)
 
