@@ -20,7 +20,7 @@ from feedgauge.functions.distributions import seeded_uniform
 from feedgauge.llm.text import or_empty, word_count
 
 MAX_REPEATS = 3
-SEED = 20_240
+SEEDS = range(16)
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
@@ -37,14 +37,21 @@ def cycling_weights(cycle: Sequence[float]) -> Column:
     return F.lit([float(weight) for weight in cycle])[place % len(cycle)]
 
 
-def source_targets(docs: DataFrame, weight: Column, share: float = 1.0, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Each ``source`` with its ``source_size`` in words, its ``weight``, its ``target`` in words and its ``rate``.
+def _source() -> Column:
+    """Inside a struct, the null source joins like any other."""
+    return F.struct("source").alias("source")
 
-    The sources divide ``share`` of all words by ``weight``, an expression over ``source`` and ``source_size``. No
-    target exceeds ``max_repeats`` times its source; the excess goes to the others by weight, for as long as any
-    has room. Null is a source like any other. One without words or without a positive weight gets nothing.
-    """
-    sizes = docs.groupBy("source").agg(F.sum(word_count("text")).alias("source_size"))
+
+def _fingerprint() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), or_empty("text")).alias("fingerprint")
+
+
+def _copies(seed: Column | int) -> Column:
+    whole = F.floor("rate")
+    return whole + (seeded_uniform(seed, "fingerprint") < F.col("rate") - whole).cast("long")
+
+
+def _rates(sizes: DataFrame, weight: Column, share: float, max_repeats: float) -> DataFrame:
     sources = sizes.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     size, weight = F.col("source_size"), F.col("weight")
     room = F.when(weight > 0, size * float(max_repeats)).otherwise(0.0)
@@ -58,38 +65,57 @@ def source_targets(docs: DataFrame, weight: Column, share: float = 1.0, max_repe
     guesses = sources.withColumn("guess", F.try_divide(F.sum(size).over(everything) * share - full, open_weight))
     target = F.least(room, weight * F.max("guess").over(everything))
     rate = F.when(size > 0, F.least(F.col("target") / size, F.lit(float(max_repeats)))).otherwise(0.0)
-    return guesses.select("source", "source_size", "weight", target.alias("target")).withColumn("rate", rate)
+    return guesses.select(_source(), "source_size", "weight", target.alias("target")).withColumn("rate", rate)
+
 
+def source_targets(
+    docs: DataFrame, weight: Column, share: float = 1.0, max_repeats: float = MAX_REPEATS, seeds: Sequence[int] = SEEDS
+) -> DataFrame:
+    """Each ``source`` with its ``source_size`` in words, ``weight``, ``target`` in words, ``rate`` and ``seed``.
+
+    The sources divide ``share`` of all words by ``weight``, an expression over ``source`` and ``source_size``. No
+    target exceeds ``max_repeats`` times its source; the excess goes to the others by weight, for as long as any
+    has room. Null is a source like any other. One without words or without a positive weight gets nothing.
 
-def _with_copies(docs: DataFrame, targets: DataFrame, carried: Column, seed: int) -> DataFrame:
+    The draws of a small source can miss its target widely, so of the ``seeds`` it gets the one that comes nearest.
+    """
+    rows = Spill(docs.select(_source(), word_count("text").alias("size"), _fingerprint())).rows
+    sizes = rows.groupBy("source.source").agg(F.sum("size").alias("source_size"))
+    rates = Spill(_rates(sizes, weight, share, max_repeats))
+    misses = (F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")) for seed in seeds)
+    trials = F.array(*(F.struct(miss.alias("miss"), F.lit(seed).alias("seed")) for miss, seed in zip(misses, seeds)))
+    return (
+        look_up(rows, rates.rows, rates.count, "source", spread_by="fingerprint")
+        .groupBy("source.source", "source_size", "weight", "target", "rate")
+        .agg(F.array_min(trials).seed.alias("seed"))
+    )
+
+
+def _with_copies(docs: DataFrame, targets: DataFrame, carried: Column) -> DataFrame:
     """For each document, the struct ``carried``, the figures of its source, and its number of ``copies``."""
-    # Inside a struct, the null source joins like any other.
-    source = F.struct("source").alias("source")
-    draw = seeded_uniform(seed, F.col("doc_id").cast("long"), or_empty("text"))
-    rows = docs.select(carried.alias("carried"), source, draw.alias("draw"))
-    rates = Spill(targets.select(source, "source_size", "target", "rate"))
-    rated = look_up(rows, rates.rows, rates.count, "source", spread_by="draw")
-    whole = F.floor("rate")
-    return rated.withColumn("copies", whole + (F.col("draw") < F.col("rate") - whole).cast("long"))
+    rows = docs.select(carried.alias("carried"), _source(), _fingerprint())
+    rates = Spill(targets.withColumn("source", _source()))
+    rated = look_up(rows, rates.rows, rates.count, "source", spread_by="fingerprint")
+    return rated.withColumn("copies", _copies(F.col("seed")))
 
 
-def mix_plan(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
+def mix_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """What ``mix_sources`` does with each row, including those that it leaves out.
 
     The columns are ``doc_id``, its ``size``, the ``source_size`` and ``target`` of its source, the words ``taken``,
     the number of ``copies`` and the ``source``.
     """
-    rows = _with_copies(docs, targets, F.struct("doc_id", word_count("text").alias("size")), seed)
+    rows = _with_copies(docs, targets, F.struct("doc_id", word_count("text").alias("size")))
     taken = (F.col("copies") * F.col("carried.size")).alias("taken")
     return rows.select("carried.*", "source_size", "target", taken, "copies", "source.source")
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as the ``targets`` of ``source_targets`` call for.
 
     A null text has size 0 and is repeated like the rest of its source. Rows that repeat an id and a text count
     each time and share one draw. A source that ``targets`` lacks is left out, and no rows give no rows.
     """
-    rows = _with_copies(docs, targets, F.struct("*"), seed)
+    rows = _with_copies(docs, targets, F.struct("*"))
     repeated = rows.select("carried", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return repeated.select("carried.*")

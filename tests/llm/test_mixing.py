@@ -40,10 +40,11 @@ def test_targets(spark, weights, share):
     assert found == pytest.approx(expected_targets([row[1::2] for row in ROWS], weights, share))
 
 
-def test_each_document_is_taken_floor_of_its_rate_times_or_once_more(spark):
+@pytest.mark.parametrize(("seeds", "deviations"), [([5], 4), (range(16), 0.5)])
+def test_each_document_is_taken_floor_of_its_rate_times_or_once_more(spark, seeds, deviations):
     docs = documents(spark, ROWS)
     by_source = defaultdict(list)
-    for row in records(mix_plan(docs, source_targets(docs, cycling_weights((1, 2, 3))))):
+    for row in records(mix_plan(docs, source_targets(docs, cycling_weights((1, 2, 3)), seeds=seeds))):
         by_source[row["source"]].append(row)
     assert sum(map(len, by_source.values())) == len(ROWS)
     for rows in by_source.values():
@@ -51,7 +52,7 @@ def test_each_document_is_taken_floor_of_its_rate_times_or_once_more(spark):
         rate = target / size if size else 0
         assert {row["copies"] for row in rows} <= {math.floor(rate), math.ceil(rate)} <= {0, 1, 2, 3}
         deviation = math.sqrt(sum(row["size"] ** 2 for row in rows) * (rate % 1) * (1 - rate % 1))
-        assert abs(sum(row["taken"] for row in rows) - target) <= 4 * deviation + 1e-6
+        assert abs(sum(row["taken"] for row in rows) - target) <= deviations * deviation + 1e-6
 
 
 def test_the_mix_follows_its_plan_however_it_is_partitioned_and_joined(spark, monkeypatch):

@@ -11,7 +11,7 @@ from feedgauge.llm.packing import Harmonic, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support import physical_plan, read_rows, records
 
-ROWS = [*((n, prose(n, n % 70 if n < 240 else 3 * n - 690)) for n in range(300)), (500, prose(1, 20_000)), *ODD_ROWS]
+ROWS = [*((n, prose(n, n % 70 if n < 200 else 5 * n - 950)) for n in range(300)), (500, prose(1, 20_000)), *ODD_ROWS]
 
 
 def sequences_of(pieces, capacity):
