@@ -109,7 +109,7 @@ class Words:
 
     @cached_property
     def _dictionary(self) -> pa.DictionaryArray:
-        return binaries(self.data.compress(self._in_word), offsets_of(self.ends - self.starts)).dictionary_encode()
+        return binaries(self.data[self._in_word], offsets_of(self.ends - self.starts)).dictionary_encode()
 
     @property
     def vocabulary(self) -> pa.Array:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ WORD_INPUT, CHARACTER_INPUT = 0, 1
 EVIDENCE_SIGMAS, EVIDENCE_ODDS = 3.0, 2.0
 
 WINDOWS_PER_PASS = 512
+WORDS_PER_BLOCK = 16_384
 
 
 @dataclass(frozen=True)
@@ -81,11 +83,17 @@ class _Windows:
 
 
 def _features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of words and of their n-grams, each with its slot: twice the word's number plus the half it feeds."""
-    spellings = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation)
-    yield hashes_of(spellings), 2 * np.arange(len(vocabulary)) + WORD_INPUT
-    for hashes, word_of in character_grams(*code_points_of(spellings), GRAM_ORDERS):
-        yield hashes, 2 * word_of + CHARACTER_INPUT
+    """Block by block, the hashes of words and of their n-grams, each with its slot.
+
+    A slot is twice the number of the word plus the half of its input that the feature feeds.
+    """
+    for first in range(0, max(1, len(vocabulary)), WORDS_PER_BLOCK):
+        spellings = pc.utf8_trim(pc.utf8_lower(vocabulary[first : first + WORDS_PER_BLOCK]), string.punctuation)
+        hashes, slots = [hashes_of(spellings)], [2 * np.arange(len(spellings)) + WORD_INPUT]
+        for grams, word_of in character_grams(*code_points_of(spellings), GRAM_ORDERS):
+            hashes.append(grams)
+            slots.append(2 * word_of + CHARACTER_INPUT)
+        yield np.concatenate(hashes), np.concatenate(slots) + 2 * first
 
 
 @dataclass(frozen=True)
@@ -158,21 +166,36 @@ def _evidence(toxic: np.ndarray, total: np.ndarray, usual_share: float) -> np.nd
     return np.log(np.maximum(lowest / (1 - lowest) * (1 - usual_share) / usual_share / EVIDENCE_ODDS, 1))
 
 
+def _text_counts(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """In how many of the ``chosen`` texts each word of the vocabulary occurs."""
+    counts = np.zeros(len(words.vocabulary))
+    for codes in compress(np.split(words.codes, words.offsets[1:-1]), chosen):
+        counts[codes] += 1
+    return counts
+
+
 def _choose_features(words: Words, labels: np.ndarray, design: Design) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the features that get an embedding, and their evidence. A word counts once per text."""
-    distinct = max(1, len(words.vocabulary))
-    texts, codes = np.divmod(pc.unique(owners(words.counts) * distinct + words.codes).to_numpy(), distinct)
-    in_toxic, in_any = np.bincount(codes, labels[texts], distinct), np.bincount(codes, minlength=distinct)
-    usual_share, found = (in_toxic.sum() + 1) / (in_any.sum() + 2), []
+    """The hashes of the features that get an embedding, and their evidence. A word counts once per text.
+
+    Only features of toxic texts can be evidence, so these are listed first and no others are counted.
+    """
+    in_toxic, in_any = _text_counts(words, labels == 1), _text_counts(words, labels >= 0)
+    listed = np.zeros(0, np.uint64)
+    for hashes, _ in _features(words.vocabulary.filter(in_toxic > 0)):
+        merged = np.sort(np.concatenate((listed, hashes)))
+        listed = merged[np.diff(merged, prepend=np.uint64(0)) != 0]
+    toxic, total, as_word = np.zeros((3, len(listed)))
     for hashes, slots in _features(words.vocabulary):
-        encoded = pa.array(hashes).dictionary_encode()
-        toxic, total = (np.bincount(encoded.indices, counts[slots // 2]) for counts in (in_toxic, in_any))
-        found.append((encoded.dictionary.to_numpy(), _evidence(toxic, total, usual_share), total))
-    hashes, evidence, _ = map(np.concatenate, zip(*found))
+        order = np.argsort(hashes)
+        places, stops = (np.searchsorted(listed, hashes[order], side) for side in ("left", "right"))
+        places, (word_of, half) = places[places < stops], np.divmod(slots[order][places < stops], 2)
+        np.add.at(toxic, places, in_toxic[word_of])
+        np.add.at(total, places, in_any[word_of])
+        np.add.at(as_word, places, in_any[word_of] * (half == WORD_INPUT))
+    evidence = _evidence(toxic, total, (in_toxic.sum() + 1) / (in_any.sum() + 2))
     telling = np.argsort(-evidence, kind="stable")[: min(design.telling_features, np.count_nonzero(evidence))]
-    common_words = np.argsort(-found[0][2], kind="stable")[: design.common_words]
-    chosen = np.union1d(telling, common_words)
-    return hashes[chosen], evidence[chosen]
+    chosen = np.union1d(telling, np.argsort(-as_word, kind="stable")[: design.common_words])
+    return listed[chosen], evidence[chosen]
 
 
 def train(texts: pa.Array, labels: np.ndarray, toxic_share: float, design: Design = Design()) -> ToxicityModel:
