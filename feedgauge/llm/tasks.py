@@ -1,4 +1,4 @@
-"""What Python tasks need: this library's code, and files on shared storage."""
+"""What Python tasks need: this library's code, little memory, and files on shared storage."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import posixpath
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -46,10 +47,31 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's freed memory within a block, and hand it back at the end.
+
+    Spark keeps its Python workers alive, so each would otherwise hold on to the peak of every task that it has run.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
+def _run(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    with lean_memory():
+        yield from task(batches)
+
+
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **arguments: object) -> DataFrame:
     """Run ``task(batches, **arguments)`` on the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(task, **arguments), schema)
+    return rows.mapInArrow(partial(_run, partial(task, **arguments)), schema)
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:

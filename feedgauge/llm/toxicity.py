@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import Spill
 from feedgauge.functions.distributions import seeded_hash
 from feedgauge.llm.arrays import SLICE_BYTES, bounded_runs
-from feedgauge.llm.tasks import ship_library
+from feedgauge.llm.tasks import lean_memory, ship_library
 from feedgauge.llm.text import id_and_text, or_empty
 from feedgauge.llm.toxicity_model import Design, ToxicityModel, train
 
@@ -62,8 +62,9 @@ def fit_toxicity(
     known = labels.where(F.col("toxic").isin(*LABELS) & F.col("doc_id").isNotNull())
     verdicts = Spill(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")).rows
     (toxic_share,) = verdicts.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()
-    sample = _sample(docs, verdicts, bound, design.seed)
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, design)
+    with lean_memory():
+        sample = _sample(docs, verdicts, bound, design.seed)
+        return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, design)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -73,8 +74,9 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
-        for first, stop in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-            scores[first:stop] = shared.value.score(texts[first:stop])
+        with lean_memory():
+            for first, stop in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                scores[first:stop] = shared.value.score(texts[first:stop])
         return pa.array(scores)
 
     return toxicity(or_empty("text"))
