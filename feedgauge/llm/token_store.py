@@ -29,6 +29,9 @@ SHARD_TOKENS = 1 << 22
 
 SHARDS_PER_TASK = 4
 
+# The rows of one id are dealt to tasks by this many characters, which keeps their order and Spark's range bounds small.
+RANGE_CHARACTERS = 64
+
 _Encoded = tuple[np.ndarray, pa.Array, np.ndarray]
 
 
@@ -112,7 +115,8 @@ class TokenStore:
         if Folder(self.spark, f"{self.location}/manifest").exists():
             raise FileExistsError(f"{self.location} already holds a token store")
         order = F.col("doc_id").asc_nulls_last()
-        ordered = id_and_text(docs).repartitionByRange(order).sortWithinPartitions(order, "text")
+        dealt = id_and_text(docs).repartitionByRange(order, F.substring("text", 1, RANGE_CHARACTERS))
+        ordered = dealt.sortWithinPartitions(order, "text")
         schema = "task long, number long, name string, tokens long"
         written = Spill(
             map_batches(ordered, _write, schema, folder=self._shards, vocabulary=vocabulary, shard_tokens=shard_tokens)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedgauge.cluster import setting
 from feedgauge.llm import queries
 from feedgauge.llm.token_store import TokenStore
 from feedgauge.llm.wavelet import Shard, write_shard
@@ -65,6 +66,16 @@ def test_a_store_of_many_shards_answers_like_the_plain_tokens(spark, vocabulary,
         store.write(documents(spark, ROWS), vocabulary)
 
 
+def test_rows_without_an_id_are_shared_among_tasks_and_stay_in_order(spark, vocabulary, ids_of, tmp_path):
+    texts = [prose(seed, 20) for seed in range(400)]
+    store = TokenStore(spark, str(tmp_path / "store"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        store.write(documents(spark, [(None, text) for text in texts]), vocabulary)
+    assert len(list((tmp_path / "store" / "shards").iterdir())) > 4
+    stored = [ids for _, ids in sorted(tuples(store.documents(), "start", "ids"))]
+    assert stored == [np.array(ids_of(text), "<u4").tobytes() for text in sorted(texts)]
+
+
 def test_an_empty_store(spark, vocabulary, tmp_path):
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(documents(spark, []), vocabulary)
