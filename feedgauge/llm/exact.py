@@ -30,16 +30,25 @@ def sha256(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
+def _contents(docs: DataFrame, digest: Digest) -> DataFrame:
+    contents = docs.select(row_key().alias("key"), squeeze_spaces("text").alias("content"))
+    return contents.withColumn("digest", digest(F.col("content")))
+
+
 def _winners(contents: DataFrame, salts: int) -> DataFrame:
-    """Each distinct ``content`` with its ``digest``, its smallest id as ``keep_id``, and its ``group_size``."""
+    """Each distinct ``content`` with its ``digest``, smallest id as ``keep_id``, ``group_size`` and ``winner`` row."""
     # A partition has one salt, so the partial aggregation ahead of the shuffle removes all of its local copies.
     salted = (
         contents.withColumn("salt", F.spark_partition_id() % salts)
         .groupBy("digest", "salt", "content")
-        .agg(F.min("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(
+            F.min("key.doc_id").alias("keep_id"),
+            F.count("*").alias("group_size"),
+            F.min(id_order("key")).alias("winner"),
+        )
     )
     return salted.groupBy("digest", "content").agg(
-        F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+        F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.min("winner").alias("winner")
     )
 
 
@@ -49,9 +58,8 @@ def _memberships(docs: DataFrame, salts: int, digest: Digest) -> DataFrame:
     Groups find their members by digest, without the texts, once the comparison of the contents has shown that no
     digest stands for two of them. Otherwise they find them by content.
     """
-    contents = docs.select(row_key().alias("key"), squeeze_spaces("text").alias("content"))
-    contents = contents.withColumn("digest", digest(F.col("content")))
-    winners = _winners(contents, salts)
+    contents = _contents(docs, digest)
+    winners = _winners(contents, salts).drop("winner")
     groups = Spill(winners.drop("content")).rows
     if groups.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
         match = "digest"
@@ -76,4 +84,4 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTED_GROUPS, digest: Digest
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTED_GROUPS) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns."""
-    return keep_rows(docs, _memberships(docs, salts, sha256).where("kept").select("key"))
+    return keep_rows(docs, Spill(_winners(_contents(docs, sha256), salts).select("winner.key")).rows)
