@@ -238,16 +238,20 @@ def _search(ordered: DataFrame, similarity: Similarity, every_link: bool) -> Dat
     return labels if more.isEmpty() else _labels(found.union(more))
 
 
-def _components(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
-    """For each row, its ``key``, the ``size`` and ``copies`` of its set, and the key of its component's ``head``."""
+def _self_join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``key`` with the ``size`` and ``digest`` of its set, the distinct sets, and their labels."""
     texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, size long, digest binary, screened array<long>"
     summaries = map_batches(texts, _summarize, schema, similarity=similarity)
     # Once they are written, the row numbers stay the same whatever is retried.
     rows = Spill(summaries.withColumn("row", F.monotonically_increasing_id())).rows
     sets = Spill(_distinct_sets(rows, similarity)).rows
-    labels = _search(_ordered_sets(texts, sets.where("is_open"), similarity), similarity, every_link)
+    return rows, sets, _search(_ordered_sets(texts, sets.where("is_open"), similarity), similarity, every_link)
+
 
+def _components(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """For each row, its ``key``, the ``size`` and ``copies`` of its set, and the key of its component's ``head``."""
+    rows, sets, labels = _self_join(docs, similarity, every_link)
     linked = Spill(labels.join(sets.select("set_id", "first"), "set_id")).rows
     heads = linked.groupBy("label").agg(F.min("first").alias("head"), F.count("*").alias("sets"))
     grouped = sets.join(counted_join(linked.drop("first"), heads, "label", "sets", "set_id"), "set_id", "left")
@@ -275,5 +279,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), c
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each of the ``jaccard_components``, once, and with all its columns."""
-    heads = _components(docs, similarity, every_link=False).where(F.col("key") == F.col("head"))
-    return keep_rows(docs, heads.select("key"))
+    rows, sets, labels = _self_join(docs, similarity, every_link=False)
+    labelled = sets.where(F.col("size") > 0).join(labels, "set_id", "left")
+    heads = labelled.groupBy(F.nvl("label", "set_id")).agg(F.min("first").key.alias("key"))
+    return keep_rows(docs, heads.select("key").union(rows.where(F.col("size") == 0).select("key")))
