@@ -18,6 +18,9 @@ RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # The rows broadcast here hold a few numbers each, so this is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# Counted joins come several to a job, and their broadcasts outlive them, so each may take only a share of that.
+COUNTED_BROADCAST_ROWS = BROADCAST_ROWS // 4
+
 # The rows of one key are spread over at most this many groups.
 SALTS = 4096
 
@@ -118,10 +121,14 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column |
 def counted_join(rows: DataFrame, facts: DataFrame, key: str, count: str, spread_by: Column | str) -> DataFrame:
     """An inner ``salted_join`` in one pass over ``rows``, for ``facts`` that know the ``count`` of each key's rows.
 
-    Only keys with more than one part in ``BROADCAST_ROWS`` of all rows are split, which bounds the list of them.
+    Up to ``COUNTED_BROADCAST_ROWS`` narrow facts are broadcast, and ``rows`` is then not shuffled at all. Beyond
+    that, only keys with more than one part in ``BROADCAST_ROWS`` of all rows are split, which bounds the list of them.
     """
     facts = Spill(facts).rows
-    group_rows = max(UNSPLIT_ROWS, (facts.agg(F.sum(count)).first()[0] or 0) / BROADCAST_ROWS)
+    keys, counted = facts.agg(F.count("*"), F.sum(count)).first()
+    if keys <= COUNTED_BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key)
+    group_rows = max(UNSPLIT_ROWS, counted / BROADCAST_ROWS)
     groups = F.ceil(F.col(count) / group_rows)
     hot = F.broadcast(facts.where(groups > 1).select(key, groups.alias("_groups")))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.nvl("_groups", F.lit(1))))
