@@ -29,8 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill, broadcast_if_small, counted_join
-from feedgauge.functions.measures import total
+from feedgauge.cluster import Spill, broadcast_if_small, counted_join, look_up
 from feedgauge.llm.arrays import RunDigests, Words, hashes_of, lists, offsets_of, ranges, text_slices
 from feedgauge.llm.tasks import Batches, map_batches
 from feedgauge.llm.text import id_order, keep_rows, or_empty, row_key
@@ -62,9 +61,8 @@ class Similarity:
         """One more than the number of a set's shingles that a partner may lack."""
         return F.floor(size * (100 - self.percent) / 100) + 1
 
-    def sides(self, counted: Column) -> Column:
-        """Aggregate the number of sides that the ``counted`` members of a block are dealt to."""
-        sets, tokens = F.count_if(counted), total(F.when(counted, F.col("length")))
+    def sides(self, sets: Column, tokens: Column) -> Column:
+        """The number of sides that this many sets, with this many tokens in all, are dealt to."""
         return F.least(F.ceil(F.greatest(sets / self.tile_sets, tokens / self.tile_tokens)), sets)
 
     @property
@@ -152,35 +150,33 @@ def _block_members(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, ordered: DataFrame, similarity: Similarity, only_neighbours: bool = False) -> DataFrame:
-    """Each member's set once for every ``tile`` in which its ``side`` meets an ``other`` one.
+def _tiles(members: DataFrame, ordered: DataFrame, only_neighbours: bool = False) -> DataFrame:
+    """Each member's set and ``label`` once for every ``tile`` in which its ``side`` meets an ``other`` one.
 
-    The members that are ``settled`` have the last sides of their block, and those do not meet each other.
+    A block has ``loose_sides``, followed by ``settled_sides`` for its ``settled`` members, which never meet each other.
     """
     settled, side, loose_sides = F.col("settled"), F.col("side"), F.col("loose_sides")
-    blocks = members.groupBy("block").agg(
-        F.count("*").alias("sets"),
-        similarity.sides(~settled).alias("loose_sides"),
-        similarity.sides(settled).alias("settled_sides"),
-    )
     spread = F.pmod(F.xxhash64("set_id"), F.when(settled, F.col("settled_sides")).otherwise(loose_sides))
     first, last = F.lit(0), loose_sides + F.when(settled, 0).otherwise(F.col("settled_sides")) - 1
     if only_neighbours:
         first, last = F.greatest(first, side - 1), F.least(last, side + 1)
     tile = F.struct("block", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     return (
-        counted_join(members, blocks.where(loose_sides > 0), "block", "sets", spread_by="set_id")
-        .join(ordered, "set_id")
+        members.join(ordered, "set_id")
         .withColumn("side", F.when(settled, loose_sides).otherwise(0) + spread)
         .withColumn("other", F.explode(F.sequence(first, last)))
-        .select(tile.alias("tile"), "side", "other", "set_id", "size", "copies", "tokens", "starts")
+        .select(tile.alias("tile"), "side", "other", "set_id", "label", "size", "copies", "tokens", "starts")
     )
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Each set that has partners in a tile, with their rows as ``links``, and the ``leader`` of all it connects to."""
-    set_ids, sizes, copies, side, other = (
-        tile[name].to_numpy() for name in ("set_id", "size", "copies", "side", "other")
+    """Each set that has partners in a tile, with its ``label`` and with their rows as ``links``.
+
+    Its ``leader`` is the label with the lowest ``priority`` among all that it connects to.
+    """
+    tile = tile.sort_by("priority")
+    set_ids, labels, sizes, copies, side, other = (
+        tile[name].to_numpy() for name in ("set_id", "label", "size", "copies", "side", "other")
     )
     universe, ranks = np.unique(pc.list_flatten(tile["tokens"]).to_numpy(), return_inverse=True)
     sets = np.split(ranks, np.cumsum(pc.list_value_length(tile["tokens"]).to_numpy())[:-1])
@@ -190,52 +186,73 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     trie, probing = SetTrie(), np.flatnonzero(side >= other)
     for stored in np.flatnonzero(side <= other):
         trie.insert(stored, sets[stored], sizes[stored])
-    links, leaders = np.zeros_like(set_ids), set_ids.copy()
+    links, leaders = np.zeros_like(set_ids), labels.copy()
     matches = trie.matches([sets[at] for at in probing], sizes[probing], percent, may_start) if len(probing) else ()
     for stored, found in matches:
         partners = probing[found]
         partners = partners[(side[partners] != side[stored]) | (partners > stored)]
         links[partners] += copies[stored]
         links[stored] += copies[partners].sum()
-        united = np.unique(leaders[np.append(partners, stored)])
-        leaders[np.isin(leaders, united[1:])] = united[0]
-    return pa.table({"set_id": set_ids, "leader": leaders, "links": links}).filter(links > 0)
+        united = np.isin(leaders, np.unique(leaders[np.append(partners, stored)]))
+        leaders[united] = labels[united.argmax()]
+    return pa.table({"set_id": set_ids, "label": labels, "leader": leaders, "links": links}).filter(links > 0)
 
 
 def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    schema = "set_id long, leader long, links long"
-    return Spill(tiles.groupBy("tile").applyInArrow(lambda tile: _join_tile(tile, percent), schema)).rows
+    # Components grow towards the lowest hash, so a leader that is chosen the same way gathers its sets in one pass.
+    grouped = tiles.withColumn("priority", F.xxhash64("label")).groupBy("tile")
+    schema = "set_id long, label long, leader long, links long"
+    return Spill(grouped.applyInArrow(lambda tile: _join_tile(tile, percent), schema)).rows
 
 
 def _labels(found: DataFrame) -> DataFrame:
-    return connected_components(found.select("leader", "set_id").toDF("low", "high")).toDF("set_id", "label")
+    """Each ``set_id`` that is a label or a leader in ``found``, with one set of its component as its ``label``."""
+    return connected_components(found.select("leader", "label").toDF("low", "high")).toDF("set_id", "label")
+
+
+def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the blocks that hold several components. Those of a block's main component are ``settled``."""
+    labelled = Spill(members.join(labels, "set_id", "left").withColumn("label", F.nvl("label", "set_id"))).rows
+    shares = labelled.groupBy("block", "label").agg(F.count("*").alias("sets"), F.sum("length").alias("tokens"))
+    main = F.max(F.struct("sets", "tokens", "label"))
+    blocks = shares.groupBy("block").agg(
+        main.label.alias("main"),
+        similarity.sides(main.sets, main.tokens).alias("settled_sides"),
+        similarity.sides(F.sum("sets") - main.sets, F.sum("tokens") - main.tokens).alias("loose_sides"),
+        F.sum("sets").alias("sets"),
+    )
+    mixed = counted_join(labelled, blocks.where(F.col("loose_sides") > 0), "block", "sets", spread_by="set_id")
+    return mixed.withColumn("settled", F.col("label") == F.col("main"))
+
+
+def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` with further links. Only those that lead from one component to another are followed."""
+    bridges = found.where(F.col("leader") != F.col("label"))
+    if bridges.isEmpty():
+        return labels
+    merges = Spill(_labels(bridges))
+    moved = look_up(labels, merges.rows.toDF("label", "final"), merges.count, "label", spread_by="set_id", how="left")
+    return moved.select("set_id", F.nvl("final", "label").alias("label")).union(merges.rows).dropDuplicates(["set_id"])
 
 
 def _search(ordered: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Each ``set_id`` with a link to another set, the ``label`` of its component, and for ``every_link`` its count."""
     members = Spill(_block_members(ordered, similarity)).rows
-    tiles = _tiles(members.withColumn("settled", F.lit(False)), ordered, similarity, only_neighbours=not every_link)
-    found = _join_tiles(tiles, similarity.percent)
+    blocks = members.groupBy("block").agg(
+        F.count("*").alias("sets"), similarity.sides(F.count("*"), F.sum("length")).alias("loose_sides")
+    )
+    loose = counted_join(members, blocks, "block", "sets", spread_by="set_id").withColumns(
+        {"label": F.col("set_id"), "settled": F.lit(False), "settled_sides": F.lit(0)}
+    )
+    found = _join_tiles(_tiles(loose, ordered, only_neighbours=not every_link), similarity.percent)
     labels = _labels(found)
     if every_link:
         return labels.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
 
-    sizes = members.groupBy("block").agg(F.count("*").alias("sets"), similarity.sides(F.lit(True)).alias("sides"))
-    unfinished = sizes.where(F.col("sides") > 2)
+    unfinished = loose.where(F.col("loose_sides") > 2).select(*members.columns)
     if unfinished.isEmpty():
         return labels
-    labelled = Spill(
-        counted_join(members, unfinished, "block", "sets", spread_by="set_id")
-        .join(labels, "set_id", "left")
-        .select(*members.columns, F.nvl("label", "set_id").alias("label"))
-    ).rows
-    shares = labelled.groupBy("block", "label").count()
-    mains = shares.groupBy("block").agg(F.max_by("label", "count").alias("main"), F.sum("count").alias("sets"))
-    sorted_out = counted_join(labelled, mains, "block", "sets", spread_by="set_id").select(
-        *members.columns, (F.col("label") == F.col("main")).alias("settled")
-    )
-    more = _join_tiles(_tiles(Spill(sorted_out).rows, ordered, similarity), similarity.percent)
-    return labels if more.isEmpty() else _labels(found.union(more))
+    return _merged(labels, _join_tiles(_tiles(_settle(unfinished, labels, similarity), ordered), similarity.percent))
 
 
 def _self_join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -91,6 +91,14 @@ def test_the_work_on_a_cloud_of_near_copies_does_not_grow_with_its_square(spark)
     assert sum(call.args[0].count() for call in join.call_args_list) <= 3 * len(rows)
 
 
+def test_later_links_merge_whole_components_and_bring_in_lone_sets(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 4), (4, 4), (5, 5), (6, 5)], "set_id long, label long")
+    links = [(2, 1, 7), (3, 4, 7), (7, 7, 7), (5, 5, 5), (6, 5, 5), (8, 8, 9), (9, 9, 9)]
+    merged = jaccard._merged(labels, spark.createDataFrame(links, "set_id long, label long, leader long"))
+    groups = merged.groupBy("label").agg({"set_id": "collect_list"}).collect()
+    assert sorted(sorted(sets) for _, sets in groups) == [[1, 2, 3, 4, 7], [5, 6], [8, 9]]
+
+
 def test_dropping_keeps_the_first_row_of_each_component(spark):
     docs, similarity = documents(spark, ROWS), Similarity(tile_sets=8)
     kept = drop_near_duplicates(docs, similarity)
