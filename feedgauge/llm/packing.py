@@ -32,6 +32,9 @@ ID_BYTES = 4
 # A sequence's id is its partition's number followed by this many bits of a counter.
 COUNTER_BITS = 32
 
+# A task packs this much text at a time. Its words, ids and pieces take over ten times as much memory.
+PACKED_BYTES = 1 << 20
+
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
@@ -122,7 +125,7 @@ class _Bins:
 
 def _pack(batches: Batches, vocabulary: Vocabulary, layout: Harmonic) -> Batches:
     bins = _Bins(layout, TaskContext.get().partitionId() << COUNTER_BITS)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, PACKED_BYTES):
         ids, lengths = vocabulary.encode(batch["text"])
         for doc_id, first, tokens in zip(batch["doc_id"].to_pylist(), offsets_of(lengths).tolist(), lengths.tolist()):
             for start, length in layout.cut(tokens):
