@@ -52,7 +52,7 @@ def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and passages that have occurred before, and where they stood."""
+    """Each document without the lines and passages that have occurred before, and where they stood."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
 
 

@@ -40,13 +40,13 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 class Units:
     """What is hashed: each line or each paragraph that has ``min_words``, and passages of ``passage_words``.
 
-    Shorter lines, such as headings and closing formulas, recur in texts that have nothing to do with each other.
+    By default every line that has a word counts, because boilerplate such as menus and footers is mostly short.
     A repeated passage is found wherever it stands, and up to 30% of ``passage_words`` may remain at either end of
     it. ``passage_words=None`` leaves only whole lines or paragraphs.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
 

@@ -2,7 +2,9 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,29 @@ def cleaned(result, texts):
     return {row["doc_id"]: row["text"] for row in rows}
 
 
+def cut_words(result, texts):
+    """By id, the numbers of the words that lie in a removed span."""
+    cut = {doc_id: set() for doc_id in texts}
+    for row in records(result):
+        for span in row["removed_spans"]:
+            first, stop = (len(words_of(texts[row["doc_id"]][: span[edge]])) for edge in ("start", "end"))
+            cut[row["doc_id"]].update(range(first, stop))
+    return cut
+
+
+def repeated_words(texts, length):
+    """By id, the numbers of the words in a line or in a run of ``length`` words that has occurred before."""
+    seen, repeated = set(), {doc_id: set() for doc_id in texts}
+    for doc_id, text in sorted(texts.items()):
+        normal = unicodedata.normalize("NFKD", text).lower()
+        words, ends = words_of(normal), accumulate(len(words_of(line)) for line in normal.split("\n"))
+        for first, stop in sorted({*pairwise([0, *ends]), *enumerate(range(length, len(words) + 1))}):
+            unit = hash(tuple(words[first:stop]))
+            repeated[doc_id].update(range(first, stop) if unit in seen else ())
+            seen.add(unit)
+    return repeated
+
+
 @pytest.mark.parametrize(("kind", "between"), [("line", r"\n"), ("paragraph", r"\n\s*\n")])
 def test_only_the_first_occurrence_of_a_unit_stays(spark, kind, between):
     chance = random.Random(2)
@@ -44,6 +69,15 @@ def test_only_the_first_occurrence_of_a_unit_stays(spark, kind, between):
     assert {doc_id: words_of(text) for doc_id, text in found.items()} == expected
 
 
+def test_short_lines_go_by_default_whether_they_are_frequent_or_rare(spark, tmp_path):
+    # The boilerplate is made up for the test.
+    texts = {n: f"Home\n{prose(n, 12)}\nShare this page with a friend" for n in range(300)}
+    texts |= {300: "only twice\nagain\nagain", 301: "its own line\nOnly twice"}
+    documents(spark, texts.items(), clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {n: prose(n, 12) for n in range(300)} | {0: texts[0], 300: "only twice\nagain", 301: "its own line"}
+    assert cleaned(queries.repeated_text_removal(spark, str(tmp_path)), texts) == expected
+
+
 def test_a_rank_decides_what_is_earliest_and_line_breaks_survive(spark):
     texts = {1: "top\nﬁne line\n\nend", 2: "fine line\nrest", 3: "a\nFine line", 4: "fine line", 5: "b\nfine line"}
     rank = F.when(F.col("doc_id") > 1, F.abs(F.col("doc_id") - 3))
@@ -76,7 +110,8 @@ def test_odd_rows_and_no_rows(spark):
 
 def test_in_the_sample_corpus_repeats_go_and_original_documents_stay(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample, "documents")}
-    found, seen, outcomes = cleaned(queries.repeated_text_removal(spark, sample), texts), set(), Counter()
+    long_only = remove_repeats(queries.read_table(spark, sample, "documents"), Units(min_words=20))
+    found, seen, outcomes = cleaned(long_only, texts), set(), Counter()
     for doc_id, text in sorted(texts.items()):
         words, longest_repeat = words_of(text.lower()), 0
         for length in (20, 50):
@@ -87,3 +122,11 @@ def test_in_the_sample_corpus_repeats_go_and_original_documents_stay(spark, samp
         outcomes[longest_repeat, found[doc_id] != text] += 1
     assert outcomes[50, True] > 50 and outcomes[0, False] > 500
     assert outcomes[50, False] == outcomes[0, True] == 0
+
+
+def test_the_sample_corpus_loses_all_its_repeats_and_no_other_word(spark, sample):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample, "documents")}
+    cut = cut_words(queries.repeated_text_removal(spark, sample), texts)
+    needed, allowed = repeated_words(texts, max(map(len, texts.values()))), repeated_words(texts, 35)
+    assert any(needed.values()) and not all(allowed.values())
+    assert [doc_id for doc_id in texts if not needed[doc_id] <= cut[doc_id] <= allowed[doc_id]] == []
