@@ -7,23 +7,28 @@ A passage that was pasted into the middle of a line changes that line's digest,
 words therefore serve as units too. They start where the text itself says, at the smallest digest among neighbours
 (Schleimer, Wilkerson and Aiken, 2003), so all copies of a long enough passage have such a unit in common.
 
+These runs are only seeds: a passage may go on beyond the outermost of them. Where a repeated seed has uncut words
+nearby, a second pass lengthens all its occurrences word by word and groups the digests of those runs in the same way.
+A match thus ends at the last word that any earlier occurrence shares with it.
+
 Digests have 64 bits: among a trillion units, about one in twenty million is taken for a repeat by mistake.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill, counted_join
-from feedgauge.llm.arrays import RunDigests, Words, hashes_of, owners, text_slices
+from feedgauge.cluster import Spill, counted_join, look_up
+from feedgauge.llm.arrays import RunDigests, Words, hashes_of, lists, owners, text_slices
 from feedgauge.llm.tasks import Batches, map_batches
 from feedgauge.llm.text import id_order, or_empty, row_key
 
@@ -41,14 +46,24 @@ class Units:
     """What is hashed: each line or each paragraph that has ``min_words``, and passages of ``passage_words``.
 
     By default every line that has a word counts, because boilerplate such as menus and footers is mostly short.
-    A repeated passage is found wherever it stands, and up to 30% of ``passage_words`` may remain at either end of
-    it. ``passage_words=None`` leaves only whole lines or paragraphs.
+    A repeated passage of at least ``passage_words`` is found wherever it stands, and cut whole. So is one of 70% of
+    that length or more whose copies happen to share a seed. In a periodic text, the first occurrence of a seed stays
+    although its repeats overlap it. ``passage_words=None`` leaves only whole lines or paragraphs.
     """
 
     kind: Literal["line", "paragraph"] = "line"
     min_words: int = 1
     passage_words: int | None = 50
 
+    @property
+    def seed_words(self) -> int:
+        return math.ceil(RUN_SHARE * (self.passage_words or 0))
+
+    @property
+    def reach(self) -> int:
+        """How far a passage can go on beyond its outermost seed. With one word more, it would hold another."""
+        return (self.passage_words or 0) - self.seed_words
+
 
 def _whole_units(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each line or paragraph, and the word after its last."""
@@ -66,10 +81,9 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _passage_units(words: Words, digests: RunDigests, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _passage_units(words: Words, digests: RunDigests, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """The runs that have the smallest digest of all runs in some stretch of ``passage_words`` words."""
-    run = math.ceil(RUN_SHARE * passage_words)
-    choices = passage_words - run + 1
+    run, choices = units.seed_words, units.reach + 1
     firsts = np.flatnonzero(np.arange(len(words.starts)) + run <= np.repeat(words.offsets[1:], words.counts))
     padded = np.full(len(words.starts) + 2 * choices, np.iinfo(np.uint64).max, np.uint64)
     padded[firsts + choices - 1] = digests.of(firsts, firsts + run)
@@ -78,37 +92,120 @@ def _passage_units(words: Words, digests: RunDigests, passage_words: int) -> tup
     return firsts, firsts + run
 
 
-def _hash_units(batches: Batches, units: Units) -> Batches:
+def _run_digests(words: Words) -> RunDigests:
+    return RunDigests(hashes_of(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))[words.codes])
+
+
+def _occurrences(
+    places: pa.Array, words: Words, runs: RunDigests, firsts: np.ndarray, stops: np.ndarray
+) -> pa.RecordBatch:
     """The first occurrence of each digest in each text, and with a null digest, what repeats within the text."""
+    digests = runs.of(firsts, stops).view(np.int64)
+    texts = np.searchsorted(words.offsets, firsts, "right") - 1
+    order = np.lexsort((firsts, digests))
+    firsts, stops, digests, texts = firsts[order], stops[order], digests[order], texts[order]
+    is_first = (np.diff(digests, prepend=0) != 0) | (np.diff(texts, prepend=-1) != 0)
+
+    # In a periodic text a repeat overlaps its own first occurrence, which has to stay.
+    originals = np.cumsum(is_first) - 1
+    repeat_firsts = np.maximum(firsts, stops[is_first][originals])
+    # A line that is also a seed comes twice without being a repeat.
+    is_inner = repeat_firsts < stops
+    inner_firsts, inner_stops, inner_texts = (np.sort(values[is_inner]) for values in (repeat_firsts, stops, texts))
+    opens = (inner_firsts > np.roll(inner_stops, 1)) | (np.diff(inner_texts, prepend=-1) != 0)
+
+    firsts, texts = np.append(firsts[is_first], inner_firsts[opens]), np.append(texts[is_first], inner_texts[opens])
+    stops = np.append(stops[is_first], inner_stops[np.roll(opens, -1)])
+    return pa.record_batch(
+        {
+            "place": places.take(texts),
+            "digest": pa.concat_arrays([pa.array(digests[is_first]), pa.nulls(opens.sum(), pa.int64())]),
+            "first": (firsts - words.offsets[texts]).astype(np.int32),
+            "stop": (stops - words.offsets[texts]).astype(np.int32),
+            "ends_text": stops == words.offsets[texts + 1],
+            "recurs": np.bincount(originals[is_inner], minlength=len(firsts)) > 0,
+        }
+    ).take(np.argsort(firsts))
+
+
+def _hash_units(batches: Batches, units: Units) -> Batches:
     for batch in text_slices(batches):
         words = Words(batch["text"])
-        runs = RunDigests(hashes_of(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))[words.codes])
-        found = [_whole_units(words, units)]
+        runs, found = _run_digests(words), [_whole_units(words, units)]
         if units.passage_words:
-            found.append(_passage_units(words, runs, units.passage_words))
-        firsts, stops = map(np.concatenate, zip(*found))
-        digests, text_of = runs.of(firsts, stops).view(np.int64), owners(words.counts)
-        order = np.lexsort((firsts, digests))
-        firsts, stops, digests = firsts[order], stops[order], digests[order]
-        is_first = (np.diff(digests, prepend=0) != 0) | (np.diff(text_of[firsts], prepend=-1) != 0)
-
-        # In a periodic text a repeat overlaps its own first occurrence, which has to stay.
-        repeat_firsts = np.maximum(firsts, stops[is_first][np.cumsum(is_first) - 1])[~is_first]
-        changes = np.bincount(repeat_firsts, minlength=len(text_of) + 1)
-        is_repeated = np.cumsum(changes - np.bincount(stops[~is_first], minlength=len(changes))) > 0
-        bounds = np.union1d(np.flatnonzero(np.diff(is_repeated)) + 1, words.offsets)
-        inner = is_repeated[bounds[:-1]]
-
-        firsts, stops = np.append(firsts[is_first], bounds[:-1][inner]), np.append(stops[is_first], bounds[1:][inner])
-        texts = text_of[firsts]
-        yield pa.record_batch(
-            {
-                "place": batch["place"].take(texts),
-                "digest": pa.concat_arrays([pa.array(digests[is_first]), pa.nulls(inner.sum(), pa.int64())]),
-                "start": words.characters_before(words.starts[firsts], texts).astype(np.int32),
-                "end": words.characters_before(words.ends[stops - 1], texts).astype(np.int32),
-            }
-        ).take(np.argsort(firsts))
+            found.append(_passage_units(words, runs, units))
+        yield _occurrences(batch["place"], words, runs, *map(np.concatenate, zip(*found)))
+
+
+def _hash_extensions(batches: Batches, units: Units) -> Batches:
+    """The occurrences of each text's ``seeds``, lengthened on their ``side`` by each number of words within reach."""
+    for batch in text_slices(batches):
+        words, seeds = Words(batch["text"]), batch["seeds"].flatten()
+        runs = _run_digests(words)
+        firsts, stops = _passage_units(words, runs, units)
+        digests, texts = runs.of(firsts, stops).view(np.int64), owners(words.counts)[firsts]
+        for side, room in ((-1, firsts - words.offsets[texts]), (1, words.offsets[texts + 1] - stops)):
+            is_wanted = np.isin(digests, seeds.field("digest").to_numpy()[seeds.field("side").to_numpy() == side])
+            for more in range(1, units.reach + 1):
+                fits, shift = is_wanted & (room >= more), side * more
+                if fits.any():
+                    longer = firsts[fits] + min(shift, 0), stops[fits] + max(shift, 0)
+                    yield _occurrences(batch["place"], words, runs, *longer)
+
+
+def _hashed(placed: DataFrame, task: Callable[..., Batches], units: Units) -> Spill:
+    place = placed.schema["place"].dataType.simpleString()
+    schema = f"place {place}, digest long, first int, stop int, ends_text boolean, recurs boolean"
+    return Spill(map_batches(placed, task, schema, units=units))
+
+
+def _repeats(hashed: DataFrame) -> DataFrame:
+    """All occurrences but the earliest of each digest, with the ``key`` of their text."""
+    occurrences = hashed.where(F.col("digest").isNotNull())
+    shared = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
+    later = counted_join(occurrences, shared.where(F.col("count") > 1), "digest", "count", spread_by="place")
+    repeats = later.where(F.col("place.row") != F.col("earliest.row")).select(*hashed.columns)
+    inner = hashed.where(F.col("digest").isNull())
+    return repeats.union(inner).select("place.row.key", "digest", "first", "stop", "ends_text")
+
+
+def _is_seed(units: Units) -> Column:
+    return F.col("digest").isNotNull() & (F.col("stop") - F.col("first") == units.seed_words)
+
+
+def _stretches(repeats: DataFrame, units: Units) -> DataFrame:
+    """Repeats joined where they touch, with the seeds that have words ``before`` or ``after`` them within reach."""
+    in_order = Window.partitionBy("key").orderBy("first")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("first") > F.coalesce(reached, F.lit(-1)), F.col("first"))
+    seed = F.when(_is_seed(units), F.struct("digest", "first", "stop"))
+    stretches = (
+        repeats.select("key", F.max(opening).over(in_order).alias("first"), "stop", "ends_text", seed.alias("seed"))
+        .groupBy("key", "first")
+        .agg(F.max("stop").alias("stop"), F.max("ends_text").alias("ends_text"), F.collect_set("seed").alias("seeds"))
+    )
+    before = F.filter("seeds", lambda run: (F.col("first") > 0) & (run["first"] - units.reach < F.col("first")))
+    after = F.filter("seeds", lambda run: ~F.col("ends_text") & (run["stop"] + units.reach > F.col("stop")))
+    return stretches.select("key", "first", "stop", before["digest"].alias("before"), after["digest"].alias("after"))
+
+
+def _seeds_to_extend(hashed: DataFrame, stretches: DataFrame, units: Units) -> Spill:
+    """For each ``key``, the ``seeds`` in its text whose match may go on, there or in another text, and on which side.
+
+    Repeats within one text have no digests of their own, so a seed that recurs there is extended on both sides.
+    """
+    recurring = hashed.where(F.col("recurs") & _is_seed(units))
+    loose = Spill(
+        recurring.select("digest", F.explode(F.lit([-1, 1])).alias("side"))
+        .union(stretches.select(F.explode("before"), F.lit(-1)))
+        .union(stretches.select(F.explode("after"), F.lit(1)))
+        .distinct()
+    )
+    seeds = hashed.where(_is_seed(units)).select("place.row.key", "digest")
+    holders = look_up(seeds, loose.rows, loose.count, "digest", spread_by="key")
+    wanted = Spill(holders.groupBy("key").agg(F.collect_set(F.struct("digest", "side")).alias("seeds")))
+    loose.discard()
+    return wanted
 
 
 def _merged(text: str, spans: list[dict]) -> list[dict]:
@@ -130,12 +227,22 @@ def _merged(text: str, spans: list[dict]) -> list[dict]:
     return merged
 
 
+def _in_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text's spans of words as spans of code points."""
+    words, flat, counts = Words(texts), spans.flatten(), pc.list_value_length(spans).to_numpy()
+    owner = owners(counts)
+    firsts, stops = (flat.field(edge).to_numpy() + words.offsets[owner] for edge in ("first", "stop"))
+    edges = [words.characters_before(at, owner) for at in (words.starts[firsts], words.ends[stops - 1])]
+    return lists(pa.StructArray.from_arrays(edges, ["start", "end"]), counts)
+
+
 def _cut(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         is_changed, rests, removed = batch["spans"].is_valid(), [], [[] for _ in range(len(batch))]
-        for at in pc.indices_nonzero(is_changed).to_pylist():
+        located = _in_characters(batch["text"].filter(is_changed), batch["spans"].filter(is_changed))
+        for at, spans in zip(pc.indices_nonzero(is_changed).to_pylist(), located):
             text = batch["text"][at].as_py()
-            removed[at] = _merged(text, batch["spans"][at].as_py())
+            removed[at] = _merged(text, spans.as_py())
             edges = [0, *(edge for span in removed[at] for edge in (span["start"], span["end"])), len(text)]
             rests.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         texts = pc.replace_with_mask(batch["text"], is_changed, pa.array(rests, batch["text"].type))
@@ -160,20 +267,21 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     """
     ranking = [] if rank is None else [F.coalesce(rank.cast("double"), F.lit(math.inf)).alias("rank")]
     texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"), *ranking)
-    placed = texts.select(F.struct(*texts.columns[2:], id_order("key").alias("row")).alias("place"), "text")
-    schema = f"place {placed.schema['place'].dataType.simpleString()}, digest long, start int, end int"
-    hashed = Spill(map_batches(placed, _hash_units, schema, units=units))
-
-    occurrences = hashed.rows.where(F.col("digest").isNotNull())
-    shared = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
-    later = counted_join(occurrences, shared.where(F.col("count") > 1), "digest", "count", spread_by="place")
-    repeats = later.where(F.col("place.row") != F.col("earliest.row")).select(*hashed.rows.columns)
-    spans = Spill(
-        repeats.union(hashed.rows.where(F.col("digest").isNull()))
-        .groupBy("place.row.key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    place = F.struct(*texts.columns[2:], id_order("key").alias("row")).alias("place")
+    hashed = _hashed(texts.select(place, "text"), _hash_units, units)
+    stretches = Spill(_stretches(_repeats(hashed.rows), units))
+    found = stretches.rows.select("key", "first", "stop")
+    if units.reach:
+        wanted = _seeds_to_extend(hashed.rows, stretches.rows, units)
+        hashed.discard()
+        seeded = texts.join(wanted.rows.hint("merge"), "key").select(place, "text", "seeds")
+        hashed = _hashed(seeded, _hash_extensions, units)
+        wanted.discard()
+        found = found.union(_repeats(hashed.rows).select(*found.columns))
+
+    spans = Spill(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("spans")))
     hashed.discard()
+    stretches.discard()
     marked = texts.join(spans.rows.hint("merge"), "key", "left").select("key.doc_id", "text", "spans")
     schema = "doc_id long, text string, removed_chars long, removed_spans array<struct<start: long, end: long>>"
     return map_batches(marked, _cut, schema)

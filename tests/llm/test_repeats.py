@@ -9,6 +9,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from feedgauge import cluster
 from feedgauge.llm import queries
 from feedgauge.llm.repeats import Units, remove_repeats
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
@@ -37,15 +38,17 @@ def cut_words(result, texts):
 
 
 def repeated_words(texts, length):
-    """By id, the numbers of the words in a line or in a run of ``length`` words that has occurred before."""
-    seen, repeated = set(), {doc_id: set() for doc_id in texts}
+    """By id, the numbers of the words in a line or in a run of ``length`` words that has occurred before.
+
+    Where a run overlaps its own first occurrence, the words of that one do not count.
+    """
+    earliest, repeated = {}, {doc_id: set() for doc_id in texts}
     for doc_id, text in sorted(texts.items()):
         normal = unicodedata.normalize("NFKD", text).lower()
         words, ends = words_of(normal), accumulate(len(words_of(line)) for line in normal.split("\n"))
         for first, stop in sorted({*pairwise([0, *ends]), *enumerate(range(length, len(words) + 1))}):
-            unit = hash(tuple(words[first:stop]))
-            repeated[doc_id].update(range(first, stop) if unit in seen else ())
-            seen.add(unit)
+            owner, kept_to = earliest.setdefault(hash(tuple(words[first:stop])), (doc_id, stop))
+            repeated[doc_id].update(range(max(first, kept_to) if owner == doc_id else first, stop))
     return repeated
 
 
@@ -97,10 +100,40 @@ def test_passages_are_found_in_the_middle_of_lines_and_short_ones_are_left(spark
     for n, length in enumerate(lengths):
         lost = len(words_of(texts[2 * n + 1])) - len(words_of(found[2 * n + 1]))
         assert found[2 * n] == texts[2 * n] and found[2 * n + 1].count("<1>") == 2
-        assert max(35, length - 30) <= lost <= length if length >= 50 else lost == 0
+        assert lost == (length if length >= 50 else 0)
     assert 35 <= len(words_of(found[999])) < 50
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_passage_goes_whole_whichever_earlier_copy_it_repeats(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(cluster, "BROADCAST_ROWS", 1)
+        monkeypatch.setattr(cluster, "COUNTED_BROADCAST_ROWS", 0)
+    texts, expected = {}, {}
+    for n in range(20):
+        whole, own = prose(n, 70), prose(100 + n, 50 + n)
+        middle = " ".join(words_of(whole)[8:62])
+        copies = [
+            (f"a{n} {middle} b{n}", f"a{n} {middle} b{n}"),
+            (f"c{n} {whole} d{n}", f"c{n} {whole} d{n}".replace(f"{middle} ", "")),
+            (f"é{n} {whole.upper()} f{n}", f"é{n} f{n}"),
+            (f"{whole} g{n}", f"g{n}"),
+            (f"h{n} {whole}", f"h{n}"),
+            (f"i{n} {own} j{n} {own} k{n}", f"i{n} {own} j{n} k{n}"),
+            (f"l{n} j{n} {own} k{n} m{n}", f"l{n} m{n}"),
+        ]
+        for doc_id, (text, rest) in enumerate(copies, len(texts)):
+            texts[doc_id], expected[doc_id] = text, rest
+    assert cleaned(remove_repeats(documents(spark, texts.items())), texts) == expected
+
+
+def test_a_line_as_long_as_a_seed_does_not_repeat_itself(spark):
+    texts = {n: "\n".join(prose(3 * n + line, 35) for line in range(1 + n % 3)) for n in range(60)}
+    found = records(remove_repeats(documents(spark, texts.items())))
+    assert {row["doc_id"]: row["text"] for row in found} == texts
+    assert not any(row["removed_spans"] for row in found)
+
+
 def test_odd_rows_and_no_rows(spark):
     found = remove_repeats(documents(spark, ODD_ROWS), Units(min_words=1))
     expected = [(doc_id, "" if (doc_id, text) == (None, "one") else text or "") for doc_id, text, *_ in ODD_ROWS]
@@ -127,6 +160,6 @@ def test_in_the_sample_corpus_repeats_go_and_original_documents_stay(spark, samp
 def test_the_sample_corpus_loses_all_its_repeats_and_no_other_word(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample, "documents")}
     cut = cut_words(queries.repeated_text_removal(spark, sample), texts)
-    needed, allowed = repeated_words(texts, max(map(len, texts.values()))), repeated_words(texts, 35)
+    needed, allowed = repeated_words(texts, 50), repeated_words(texts, 35)
     assert any(needed.values()) and not all(allowed.values())
     assert [doc_id for doc_id in texts if not needed[doc_id] <= cut[doc_id] <= allowed[doc_id]] == []
