@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import scratch_location
-from feedgauge.llm import archives, exact, jaccard, language, mixing, packing, quality, repeats, toxicity
+from feedgauge.llm import archives, exact, infilling, jaccard, language, mixing, packing, quality, repeats, toxicity
 from feedgauge.llm.text import fold
 from feedgauge.llm.token_store import TokenStore
 from feedgauge.llm.tokens import Vocabulary
@@ -107,3 +107,16 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TokenStore(spark, scratch_location(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), Vocabulary.load(spark))
     return with_checksum(store.documents()).drop("ids")
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's lines are rearranged for infilling, with digests of the example and of its restored text."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )

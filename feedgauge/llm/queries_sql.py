@@ -74,3 +74,25 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(content, '[\x20\x09-
     coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM parts LEFT JOIN covered USING (doc_id)
 """
+
+FILL_IN_MIDDLE_ROUND_TRIP_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS content, regexp_extract_all(content, '[^\n]*\n|[^\n]+') AS lines,
+        len(lines) AS n, [('0x' || sha256('7:' || doc_id)[8 * k + 1:8 * k + 8])::BIGINT FOR k IN range(4)] AS draws
+    FROM documents
+), parts AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(lines[1:cuts[1]], ''), '') AS prefix,
+        coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(lines[cuts[2] + 1:n], ''), '') AS suffix,
+        CASE WHEN content = '' OR regexp_matches(content, '<[PSM]>') THEN 'plain'
+            WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle ELSE content END) AS output_sha256,
+    sha256(content) AS restored_sha256
+FROM parts
+"""
