@@ -25,6 +25,10 @@ class Folder:
         """The location with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def qualified(self) -> str:
+        """Like ``uri``, but without escapes, as Spark's own readers and its catalog take it."""
+        return self._files.makeQualified(self._path).toString()
+
     def put(self, name: str, content: bytes) -> str:
         """Write a small new file into the folder and return its URI."""
         stream = self._files.create(self._path.suffix(f"/{name}"), False)
@@ -34,9 +38,22 @@ class Folder:
             stream.close()
         return f"{self.uri()}/{name}"
 
-    def holds_data(self) -> bool:
+    def get(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last, in text order, of the names inside that match a glob pattern."""
+        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return found[-1].getPath().getName() if found else None
+
+    def holds_data(self, besides: str | None = None) -> bool:
         """Whether there is anything inside that a Spark reader would not skip as hidden."""
-        return any(not name.startswith(("_", ".")) for name in self._names())
+        return any(name != besides and not name.startswith(("_", ".")) for name in self._names())
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside, in text order."""
@@ -50,10 +67,15 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new, uniquely named folder under a parent. It is the only kind of folder that can be removed."""
+    """A new, uniquely named folder under a parent. It is the only kind of folder that can be renamed or removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def rename(self, target: Folder) -> None:
+        """Become ``target``. If that exists, its own files stay as they are."""
+        self._files.rename(self._path, target._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -53,11 +53,9 @@ class PartitionedTable:
         return self._load([self.location])
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows under some values of the first partition column, without listing the other files."""
-        stored = sorted(set(map(str, values)).intersection(self.partitions()))
-        if not stored:
-            return no_rows(self.spark, self.schema)
-        return self._load([self.folder_of(value) for value in stored])
+        """The rows under some values of the first partition column, without listing the others."""
+        stored = [path for path in sorted(set(map(self.folder_of, values))) if Folder(self.spark, path).exists()]
+        return self._load(stored) if stored else no_rows(self.spark, self.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave the others alone.

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_folder
-from tests.support import feed_row, message_row, write_folder
+from tests.support import Landing, feed_row, message_row, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def landing(tmp_path):
+    return Landing(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def four_users(tmp_path_factory):
     """One day that can be worked out by hand. User 2 only reads and receives, and user 4 only receives."""

@@ -1,10 +1,11 @@
 """Builders for small inputs, and comparisons of results."""
 
 import math
+import os
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime
+from datetime import datetime, timedelta
 from io import StringIO
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedgauge.sources import schemas
+from feedgauge.sources.commits import CommitLog
 from feedgauge.sources.tables import PartitionedTable
 
 TABLES = {
@@ -29,6 +31,10 @@ TABLES = {
 NOON = datetime(2022, 11, 14, 12)
 
 
+def minutes(count):
+    return NOON + timedelta(minutes=count)
+
+
 def feed_row(user_id, action="view", time=NOON, **others):
     defaults = {"os": "iOS", "gender": 0, "age": 30, "exp_group": 1, "post_id": 1, "received_at": time or NOON}
     return defaults | {"user_id": user_id, "action": action, "time": time} | others
@@ -141,16 +147,84 @@ def physical_plan(rows):
 
 @contextmanager
 def failing_write(ordinal, after_writing):
-    """Make one write to a partitioned table, counted from 1, stop its job just before or after it."""
-    write, calls = PartitionedTable.replace_partitions, count(1)
+    """Make one change to a table, counted from 1, stop its job just before or after it."""
+    calls = count(1)
+
+    def interrupting(owner, method):
+        write = getattr(owner, method)
 
-    def interrupted(table, rows):
-        fails = next(calls) == ordinal
-        if after_writing or not fails:
-            write(table, rows)
-        if fails:
-            raise RuntimeError("stopped on purpose")
+        def interrupted(*arguments, **options):
+            fails = next(calls) == ordinal
+            result = write(*arguments, **options) if after_writing or not fails else None
+            if fails:
+                raise RuntimeError("stopped on purpose")
+            return result
 
-    with patch.object(PartitionedTable, "replace_partitions", interrupted):
+        return patch.object(owner, method, interrupted)
+
+    with interrupting(PartitionedTable, "replace_partitions"), interrupting(CommitLog, "append"):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def overtaken_by(rival):
+    """Let ``rival`` run to its end at the moment that the next commit is about to be made."""
+    append, waiting = CommitLog.append, [rival]
+
+    def overtaken(log, record, after):
+        while waiting:
+            waiting.pop()()
+        return append(log, record, after)
+
+    with patch.object(CommitLog, "append", overtaken):
+        yield
+    assert not waiting
+
+
+@contextmanager
+def unreadable(files):
+    """Fill files with made-up bytes for a while. Their sizes and times stay, so only opening them shows it."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+
+    def fill(content_of):
+        for file, (content, modified) in saved.items():
+            file.write_bytes(content_of(content))
+            os.utime(file, ns=(modified, modified))
+
+    fill(lambda content: b"?" * len(content))
+    try:
+        yield
+    finally:
+        fill(bytes)
+
+
+class Landing:
+    """The folders in which the files of both logs arrive, and a target for the job that reads them."""
+
+    CUTS = (datetime.min, datetime(2022, 11, 5, 12), datetime(2022, 11, 15, 3, 20), datetime.max)
+
+    def __init__(self, folder):
+        self.feed, self.messages, self.target = (str(folder / name) for name in ("feed", "messages", "target"))
+        self._deliveries = 0
+
+    def deliver(self, feed=(), messages=()):
+        """Land one more file of each log, and return the two."""
+        self._deliveries += 1
+        files = [Path(log, f"{self._deliveries:03}.parquet") for log in (self.feed, self.messages)]
+        write_rows(files[0], feed, schemas.FEED_LOG)
+        write_rows(files[1], messages, schemas.MESSAGE_LOG)
+        return files
+
+    def deliver_part(self, data_dir, first, stop):
+        logs = (read_rows(data_dir, table) for table in ("feed_actions", "message_actions"))
+        return self.deliver(*([row for row in log if first <= row["received_at"] < stop] for log in logs))
+
+    def replay(self, data_dir, start, stops):
+        """Deliver the logs in three parts, restarting for each and stopping the second after some writes."""
+        for part, span in enumerate(pairwise(self.CUTS)):
+            self.deliver_part(data_dir, *span)
+            for write in stops if part == 1 else ():
+                with failing_write(write, after_writing=True):
+                    start().awaitTermination()
+            start().awaitTermination()
