@@ -18,6 +18,7 @@ from feedgauge.sources.exports import parse_feed_lines, parse_message_lines
 from feedgauge.sources.readers import scan_feed_actions, scan_logs
 from feedgauge.sources.schemas import BIGINT, DATE, LOG_DATE, STRING, TIMESTAMP, columns
 from feedgauge.sources.tables import EventTable, LandingTable
+from feedgauge.sources.zones import LOG_FILE, ZONES_FOLDER, ZoneMap
 from feedgauge.streaming.runtime import BATCH_ID, FileStreams, with_batch_id
 
 COMPACTED_FEED = columns(schemas.FEED_LOG, deliveries=BIGINT, log_date=DATE)
@@ -84,13 +85,27 @@ def audit_logs(spark: SparkSession, feed: str, messages: str) -> DataFrame:
     return log_quality_audit(*scan_logs(spark, feed, messages))
 
 
+def map_zones(spark: SparkSession, feed: str, messages: str, target: str | None = None) -> DataFrame:
+    """Record which times each new file of the two logs covers, so that other jobs can skip files unopened.
+
+    The maps go into the logs' own folders, where every job finds them, or else to ``feed`` and ``messages`` under
+    ``target``. Returns the zone of every file.
+    """
+
+    def zones(name: str, source: str) -> DataFrame:
+        return ZoneMap(spark, f"{target}/{name}" if target else f"{source}/{ZONES_FOLDER}").refresh(source)
+
+    scan_logs(spark, feed, messages)
+    return stack_logs(zones("feed", feed), zones("messages", messages), label="log_name").drop(LOG_FILE)
+
+
 def store_logs_by_day(
     spark: SparkSession, feed: str, messages: str, target: str, period: Period | None = None
 ) -> DataFrame:
     """Copy both logs or some days of them, row for row, into a data folder in which they are stored by event day.
 
-    Spark cannot skip Parquet row groups by a zoneless timestamp, so only this layout lets a daily job read
-    just its days. Returns the number of rows per log and day.
+    A daily job then reads just its days, whereas ``map-zones`` leaves it every file that has a late row of
+    theirs. Returns the number of rows per log and day.
     """
 
     def stored(log: DataFrame, schema: StructType, name: str) -> DataFrame:

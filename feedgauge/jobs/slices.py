@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import Period
@@ -13,7 +14,7 @@ from feedgauge.operators.filters import filter_date_range, filter_days, filter_p
 from feedgauge.operators.slices import changed_slices, engagement_slices, repair_slices
 from feedgauge.sources.readers import scan_logs, scan_slices
 from feedgauge.sources.slice_table import cast_measures, create_slice_table
-from feedgauge.sources.tables import PartitionedTable
+from feedgauge.sources.snapshots import SnapshotTable
 
 
 def load_daily_slices(
@@ -74,6 +75,4 @@ def repair_slice_table(spark: SparkSession, source: str, table: str) -> DataFram
     if source.rstrip("/") == table.rstrip("/"):
         raise ValueError(f"the repaired table needs a location of its own, not {source}")
     repaired = repair_slices(scan_slices(spark, source))
-    target = PartitionedTable(spark, table, repaired.schema, "event_date")
-    target.replace_partitions(repaired)
-    return target.read()
+    return SnapshotTable(spark, table, repaired.schema, F.col("event_date")).snapshot().replace(repaired).read()

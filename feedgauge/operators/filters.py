@@ -18,14 +18,15 @@ from feedgauge.functions.clock import (
     relative_day,
 )
 from feedgauge.sources.schemas import LOG_DATE
+from feedgauge.sources.zones import skip_files_outside
 
 
-def _within_days(events: DataFrame, first: Column, last: Column) -> DataFrame:
-    """A plain range on ``time``, which reaches the scan, and the same on the day partitions if any."""
+def _within_days(events: DataFrame, first: Column, last: Column, end: Column | None = None) -> DataFrame:
+    """A plain range on ``time``, which reaches the scan, and the same on the day partitions and zones if any."""
     if LOG_DATE in events.columns:
         events = events.where(F.col(LOG_DATE).between(first, last))
-    start, end = first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz")
-    return events.where((F.col("time") >= start) & (F.col("time") < end))
+    start, end = first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz") if end is None else end
+    return skip_files_outside(events, start, end).where((F.col("time") >= start) & (F.col("time") < end))
 
 
 def log_day(events: DataFrame) -> Column:
@@ -58,8 +59,7 @@ def filter_previous_day(events: DataFrame, as_of: date | datetime) -> DataFrame:
 
 def filter_closed_buckets(events: DataFrame, as_of: datetime, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """The events from yesterday's midnight until the start of the bucket that is still filling."""
-    recent = _within_days(events, relative_day(as_of, -1), relative_day(as_of))
-    return recent.where(F.col("time") < moment(open_bucket(as_of, minutes)))
+    return _within_days(events, relative_day(as_of, -1), relative_day(as_of), moment(open_bucket(as_of, minutes)))
 
 
 def filter_attributed(events: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.cluster import scratch_location
 from feedgauge.jobs import logs as jobs
@@ -32,6 +33,12 @@ def logs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_logs_by_day(spark, *DataFolder(spark, data_dir).log_paths, scratch_location(spark, "by-day"))
 
 
+def log_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, the first and last time and the number of buckets in each file of the logs, from new zone maps."""
+    zones = jobs.map_zones(spark, *DataFolder(spark, data_dir).log_paths, scratch_location(spark, "zones"))
+    return zones.where(F.col("rows") > 0).withColumn("buckets", F.size("buckets"))
+
+
 def feed_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log rewritten by event day, with repeated deliveries collapsed."""
     return jobs.compact_feed_log(spark, DataFolder(spark, data_dir).feed_path, scratch_location(spark, "compacted"))

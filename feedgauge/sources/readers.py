@@ -6,27 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedgauge.sources import schemas
+from feedgauge.sources.folders import Folder
+from feedgauge.sources.slice_table import SliceTable
+from feedgauge.sources.zones import LOG_FILE, ZONES_FOLDER, ZONES_KEY, file_id
 
 
-def scan(spark: SparkSession, source: str, declared: StructType) -> DataFrame:
+def scan(spark: SparkSession, source: str, declared: StructType, zones: str | None = None) -> DataFrame:
     """The declared columns of a source, or ``SchemaMismatch`` before any row is read.
 
-    A log stored by day also keeps its partition column, which lets the date filters skip other days.
+    A log stored by day also keeps its partition column, which lets the date filters skip other days. One with a zone
+    map, in its own folder or at ``zones``, gets the column ``log_file``, which lets them skip other files.
     """
     rows = spark.read.parquet(source) if "/" in source else spark.table(source)
     schemas.check_schema(rows.schema, declared, source)
+    if zones is None and "/" in source and Folder(spark, f"{source}/{ZONES_FOLDER}").exists():
+        zones = f"{source}/{ZONES_FOLDER}"
     stored_by_day = [rows[schemas.LOG_DATE].cast("date")] if schemas.LOG_DATE in rows.columns else []
-    return rows.select(*declared.names, *stored_by_day)
+    mapped = [file_id().alias(LOG_FILE, metadata={ZONES_KEY: zones})] if zones else []
+    return rows.select(*declared.names, *stored_by_day, *mapped)
 
 
-def scan_feed_actions(spark: SparkSession, source: str) -> DataFrame:
+def scan_feed_actions(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
     """The feed log: one row per delivery of a view or like."""
-    return scan(spark, source, schemas.FEED_LOG)
+    return scan(spark, source, schemas.FEED_LOG, zones)
 
 
-def scan_message_actions(spark: SparkSession, source: str) -> DataFrame:
+def scan_message_actions(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
     """The message log: one row per delivery of a message, with the profile of its sender."""
-    return scan(spark, source, schemas.MESSAGE_LOG)
+    return scan(spark, source, schemas.MESSAGE_LOG, zones)
 
 
 def scan_logs(spark: SparkSession, feed: str, messages: str) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +42,9 @@ def scan_logs(spark: SparkSession, feed: str, messages: str) -> tuple[DataFrame,
 
 
 def scan_slices(spark: SparkSession, source: str) -> DataFrame:
-    """A slice table, partitioned or not."""
+    """A slice table: one that the jobs keep, or plain Parquet, partitioned or not."""
+    if "/" in source and (table := SliceTable(spark, source)).version():
+        return table.read()
     return scan(spark, source, schemas.SLICES)
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint
+from feedgauge.operators.calendar import distinct_days
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import MEASURES, SLICE_KEY, SLICES, SchemaMismatch, check_schema
-from feedgauge.sources.tables import PartitionedTable, no_rows
+from feedgauge.sources.snapshots import WRITES, Snapshot, SnapshotTable
 
 
 def cast_measures(slices: DataFrame) -> DataFrame:
@@ -26,64 +27,89 @@ def cast_measures(slices: DataFrame) -> DataFrame:
 
 
 class SliceTable:
-    """A Parquet folder partitioned by ``event_date``, optionally known to the catalog as ``name``."""
+    """A table with a partition per ``event_date``, optionally known to the catalog as the view ``name``.
+
+    Each write is one commit, however many days it has. Several jobs may write at once, and none undoes another's work.
+    """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None) -> None:
-        self._spark = spark
-        self._name = name
-        self._table = PartitionedTable(spark, location, SLICES, "event_date")
+        self._spark, self._name = spark, name
+        self._table = SnapshotTable(spark, location, SLICES, F.col("event_date"))
+        self._folder = Folder(spark, self._table.location)
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._table.snapshot().version
 
     def create_if_absent(self) -> None:
-        """Create the empty table, or check that what is there already is a slice table."""
-        folder = Folder(self._spark, self._table.location)
-        if days := self._table.partitions():
-            newest = self._spark.read.option("basePath", folder.location).parquet(self._table.folder_of(days[-1]))
-            check_schema(newest.schema, SLICES, folder.location)
-        elif folder.holds_data():
-            raise SchemaMismatch(f"{folder.location} holds data that is not partitioned by event_date")
-        else:
-            folder.create()
-        if self._name and not self._spark.catalog.tableExists(self._name):
-            self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({SLICES.toDDL()}) "
-                "USING parquet PARTITIONED BY (event_date) LOCATION :location",
-                args={"name": self._name, "location": folder.location},
-            )
-            self._sync_catalog()
-
-    def read(self, days: list[date] | None = None) -> DataFrame:
-        """The stored slices of some days, or of all."""
-        return self._table.read() if days is None else self._table.read_partitions(days)
+        """Create the empty table, or check that what is there already is a slice table.
+
+        Slices that lie there as plain Parquet, partitioned by day, are copied into the first commit.
+        """
+        stored = self._table.snapshot()
+        if stored.folders:
+            newest = stored.folders[max(stored.folders)][-1]
+            check_schema(self._spark.read.parquet(f"{self._folder.location}/{newest}").schema, SLICES, newest)
+        elif not stored.version:
+            self._take_over(stored)
+        self._sync_catalog()
+
+    def read(self, days: list[date] | None = None, version: int | None = None) -> DataFrame:
+        """The slices of some days, or of all, as they are now or as an earlier commit left them."""
+        return self._table.snapshot(version).read(days)
 
     def append(self, slices: DataFrame) -> None:
         """Add slices without looking at what is stored. A retried append doubles them."""
-        self._table.append(cast_measures(slices))
+        self._table.snapshot().append(cast_measures(slices))
         self._sync_catalog()
 
-    def replace_days(self, slices: DataFrame) -> None:
-        """Make ``slices`` the only rows of the days that occur in them."""
-        self._table.replace_partitions(cast_measures(slices))
+    def replace_days(self, slices: DataFrame, days: Sequence[date] = ()) -> None:
+        """Make ``slices`` the only rows of the days that occur in them, and of ``days``.
+
+        If another job changes one of those days meanwhile, this raises ``WriteConflict`` and leaves all days alone.
+        """
+        self._table.snapshot().replace(cast_measures(slices), days)
         self._sync_catalog()
 
     def replace_day(self, day: date, slices: DataFrame) -> None:
         """Make ``slices`` the only rows of ``day``, even if there are none."""
-        if str(day) in self._table.partitions():
-            slices = checkpoint(slices)
-            if slices.isEmpty():
-                blank = no_rows(self._spark, SLICES).drop("event_date")
-                blank.write.mode("overwrite").parquet(self._table.folder_of(day))
-        self.replace_days(slices)
+        self.replace_days(slices, [day])
 
     def upsert(self, slices: DataFrame) -> None:
-        """Update the stored slices that have the same key and insert the others."""
+        """Update the stored slices that have the same key and insert the others, whatever other jobs do meanwhile."""
         changed = cast_measures(slices).select(*SLICES.names).alias("changed")
-        same_days = self.read().join(changed.select("event_date"), "event_date", "left_semi").alias("stored")
+        days = distinct_days(changed, "event_date")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in SLICE_KEY]
-        self.replace_days(same_days.join(changed, same_key, "left_anti").unionByName(changed))
+
+        def merge(stored: Snapshot) -> Snapshot:
+            others = stored.read(days).alias("stored").join(changed, same_key, "left_anti")
+            return stored.replace(others.unionByName(changed))
+
+        self._table.update(merge)
+        self._sync_catalog()
+
+    def _take_over(self, stored: Snapshot) -> None:
+        location = self._folder.location
+        if self._folder.partition_values("event_date"):
+            plain = self._spark.read.option("basePath", location).parquet(f"{location}/event_date=*")
+            check_schema(plain.schema, SLICES, location)
+            stored.replace(plain)
+        elif self._folder.holds_data(besides=WRITES):
+            raise SchemaMismatch(f"{location} holds data that is not partitioned by event_date")
+        else:
+            self._folder.create()
 
     def _sync_catalog(self) -> None:
-        if self._name:
-            self._spark.catalog.recoverPartitions(self._name)
+        """Point the view at the latest commit, and again if another job has made one in between."""
+        shown = None
+        while self._name and (stored := self._table.snapshot()).version != shown:
+            if folders := ",".join(folder for folders in stored.folders.values() for folder in folders):
+                pattern = f"{self._folder.qualified()}/{{{folders}}}".replace("`", "``")
+                rows = f"SELECT {', '.join(SLICES.names)} FROM parquet.`{pattern}`"
+            else:
+                rows = f"SELECT inline(CAST(NULL AS array<{SLICES.simpleString()}>))"
+            self._spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS {rows}", args={"name": self._name})
+            shown = stored.version
 
 
 def create_slice_table(spark: SparkSession, location: str, name: str | None = None) -> SliceTable:

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -8,10 +9,20 @@ from feedgauge.jobs.slices import backfill_slices, load_daily_slices, repair_sli
 from feedgauge.operators.engagement import user_day_facts, user_received_daily, user_sent_daily
 from feedgauge.operators.slices import engagement_slices, profile_slices
 from feedgauge.plans.engagement_sql import ALL_SLICES
-from feedgauge.sources.readers import scan_logs
+from feedgauge.sources.commits import WriteConflict
+from feedgauge.sources.readers import scan_logs, scan_slices
 from feedgauge.sources.schemas import SLICES, SchemaMismatch
 from feedgauge.sources.slice_table import SliceTable, create_slice_table
-from tests.support import assert_same_rows, failing_write, frame, log_paths, physical_plan, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    failing_write,
+    frame,
+    log_paths,
+    overtaken_by,
+    physical_plan,
+    run_sql,
+    tuples,
+)
 
 DAY = date(2022, 11, 14)
 RUN_DATE = DAY + timedelta(1)
@@ -98,9 +109,9 @@ def test_a_folder_with_other_data_is_not_taken_for_the_table(spark, tmp_path, pa
 def test_an_interrupted_backfill_resumes_without_touching_stored_days(spark, awkward, tmp_path):
     with failing_write(2, after_writing=False):
         backfill_slices(spark, *log_paths(awkward), str(tmp_path), days_per_commit=10)
-    stored = data_files(tmp_path)
+    stored = set(SliceTable(spark, str(tmp_path)).read().inputFiles())
     added = backfill_slices(spark, *log_paths(awkward), str(tmp_path), days_per_commit=10)
-    assert len(stored) == 10 and stored < data_files(tmp_path)
+    assert len(stored) == 10 and stored < set(SliceTable(spark, str(tmp_path)).read().inputFiles())
     assert min(tuples(added, "event_date")) == (date(2022, 10, 29),)
     assert_same_rows(SliceTable(spark, str(tmp_path)).read(), run_sql(awkward, ALL_SLICES))
     assert backfill_slices(spark, *log_paths(awkward), str(tmp_path)).isEmpty()
@@ -134,3 +145,57 @@ def test_a_repair_leaves_its_source_alone_and_gives_a_table_to_load_into(spark,
     load_daily_slices(spark, *log_paths(four_users), repaired, RUN_DATE)
     assert tuples(SliceTable(spark, repaired).read()) == [earlier, *EXPECTED]
     assert tuples(source.read()) == [earlier, earlier]
+
+
+def figures(spark, *rows):
+    """Slices from the day of the month, the system and the views."""
+    slices = [(DAY.replace(day=day), "os", system, views, 0, 0, 0, 0, 0) for day, system, views in rows]
+    return frame(spark, slices, SLICES)
+
+
+def figures_in(slices):
+    return sorted((day.day, system, views) for day, _, system, views, *_ in tuples(slices))
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stop_inside_a_write_of_several_days_leaves_the_old_or_the_new_table(spark, tmp_path, committed):
+    old, new = [(day, "old", 1) for day in (1, 2, 3)], [(day, "new", 2) for day in (2, 3, 4)]
+    table = create_slice_table(spark, str(tmp_path))
+    table.append(figures(spark, *old))
+    begun_before = table.read()
+    with failing_write(1, after_writing=committed):
+        table.replace_days(figures(spark, *new))
+    assert len(data_files(tmp_path)) == 6
+    assert figures_in(scan_slices(spark, str(tmp_path))) == ([old[0], *new] if committed else old)
+    assert figures_in(begun_before) == figures_in(table.read(version=1)) == old
+
+
+def test_a_writer_builds_on_a_change_to_other_days_and_yields_to_one_of_its_own(spark, tmp_path):
+    ours, theirs = (create_slice_table(spark, f"{tmp_path}/the slices", "contested") for _ in range(2))
+    with overtaken_by(lambda: theirs.replace_days(figures(spark, (1, "theirs", 1)))):
+        ours.replace_days(figures(spark, (2, "ours", 1)))
+    with overtaken_by(lambda: theirs.append(figures(spark, (2, "theirs", 1)))), pytest.raises(WriteConflict):
+        ours.replace_days(figures(spark, (2, "stale", 0), (3, "stale", 0)))
+    expected = [(1, "theirs", 1), (2, "ours", 1), (2, "theirs", 1)]
+    assert figures_in(ours.read()) == figures_in(spark.table("contested")) == expected
+
+
+def test_upserts_into_one_day_at_the_same_time_lose_no_update(spark, tmp_path):
+    def upsert(row):
+        SliceTable(spark, str(tmp_path)).upsert(figures(spark, row))
+
+    rows = [(1, f"writer {number}", number) for number in range(6)]
+    with overtaken_by(lambda: upsert(rows[0])):
+        upsert(rows[1])
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(upsert, rows[2:]))
+    assert figures_in(SliceTable(spark, str(tmp_path)).read()) == rows
+
+
+def test_plain_parquet_by_day_is_taken_over_once(spark, tmp_path):
+    location = f"{tmp_path}/slices"
+    figures(spark, (1, "old", 1), (2, "old", 1)).write.partitionBy("event_date").parquet(location)
+    with failing_write(1, after_writing=False):
+        create_slice_table(spark, location)
+    create_slice_table(spark, location).replace_days(figures(spark, (2, "new", 2)))
+    assert figures_in(create_slice_table(spark, location).read()) == [(1, "old", 1), (2, "new", 2)]
