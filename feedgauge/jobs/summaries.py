@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from feedgauge.sources.schemas import (
     columns,
 )
 from feedgauge.sources.tables import EventTable, PartitionedTable
-from feedgauge.sources.versions import VersionedTable
+from feedgauge.sources.versions import MergedTable, table_by_user
 
 UNIT_TOTALS = columns(
     exp_group=INT, user_id=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, first_time=TIMESTAMP, last_time=TIMESTAMP
@@ -45,14 +46,17 @@ def merge_user_totals(
 ) -> DataFrame:
     """Merge the feed rows that arrived since the last merge into the table of unit totals.
 
-    Only files that have not been merged in full are opened. The batch ends at ``received_before``, or else with
-    the newest arrival; no more rows received before that end may turn up afterwards. A replay changes nothing.
+    Only files that have not been merged in full are opened, and only the buckets of their users are rewritten. Rows
+    from ``received_before`` on are left for a later merge. Files may land in any order, and a replay changes nothing.
     """
 
-    def update(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return merge_unit_totals(known.drop("ctr").unionByName(unit_tallies(arrivals)))
+    def summarize(arrivals: DataFrame) -> DataFrame:
+        return merge_unit_totals(unit_tallies(arrivals))
 
-    return VersionedTable(spark, table, UNIT_TOTALS).merge({feed: FEED_LOG}, update, received_before)
+    def update(known: DataFrame, batch: Spill, buckets: list[int]) -> DataFrame:
+        return merge_unit_totals(known.unionByName(batch.rows))
+
+    return MergedTable(spark, table, UNIT_TOTALS).merge({feed: FEED_LOG}, summarize, update, received_before)
 
 
 def merge_profile_history(
@@ -61,22 +65,28 @@ def merge_profile_history(
     """Merge new arrivals into the dated history of each user's system, gender and age.
 
     Batches are cut as for ``merge-totals``. A late row can split or join versions, so each sighting of a profile is
-    kept, by day. A batch redoes the runs of the days that it has rows for, and the versions of its own users.
+    kept, by day. A batch redoes the runs of the user-days that it has rows for, and the versions of those users.
     """
     sightings = EventTable(spark, f"{table}/sightings", PROFILE_SIGHTINGS, "date")
-    runs = EventTable(spark, f"{table}/runs", PROFILE_RUNS, "date")
+    runs = table_by_user(spark, f"{table}/runs", PROFILE_RUNS)
+
+    def summarize(*arrivals: DataFrame) -> DataFrame:
+        return greatest_profiles(activity_rows(*arrivals))
+
+    def update(known: DataFrame, seen: Spill, buckets: list[int]) -> DataFrame:
+        def redone(stored: DataFrame, redo: Callable[..., DataFrame], basis: DataFrame, *keys: str) -> DataFrame:
+            touched = broadcast_if_small(seen.rows.select(*keys).distinct(), seen.count)
+            kept = stored.join(touched, list(keys), "left_anti")
+            return kept.unionByName(redo(basis.join(touched, list(keys), "left_semi")))
 
-    def update(known: DataFrame, *arrivals: DataFrame) -> DataFrame:
-        seen = Spill(greatest_profiles(activity_rows(*arrivals)))
         # A sighting that an interrupted merge has stored already changes nothing by being there twice.
         sightings.append(seen.rows)
-        runs.replace_partitions(daily_runs(sightings.read_partitions(distinct_days(seen.rows, "date"))))
-        users = broadcast_if_small(seen.rows.select("user_id").distinct(), seen.count)
-        redone = profile_versions(runs.read().join(users, "user_id", "left_semi"))
-        return known.join(users, "user_id", "left_anti").unionByName(redone)
+        before, of_days = runs.snapshot(), sightings.read_partitions(distinct_days(seen.rows, "date"))
+        after = before.replace(redone(before.read(buckets), daily_runs, of_days, "user_id", "date"))
+        return redone(known, profile_versions, after.read(buckets), "user_id")
 
     logs = {feed: FEED_LOG, messages: MESSAGE_LOG}
-    return VersionedTable(spark, table, PROFILE_VERSIONS).merge(logs, update, received_before)
+    return MergedTable(spark, table, PROFILE_VERSIONS).merge(logs, summarize, update, received_before)
 
 
 def store_audience_sketches(

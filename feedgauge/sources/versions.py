@@ -2,98 +2,110 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from collections.abc import Callable
-from datetime import datetime, timedelta
-from urllib.parse import unquote
+from datetime import datetime
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.cluster import Spill
 from feedgauge.functions.clock import moment
-from feedgauge.sources.folders import Folder
 from feedgauge.sources.readers import scan
-from feedgauge.sources.tables import no_rows
+from feedgauge.sources.schemas import STRING, TIMESTAMP, columns
+from feedgauge.sources.snapshots import Snapshot, SnapshotTable
+from feedgauge.sources.tables import EventTable, no_rows
+from feedgauge.sources.zones import LOG_FILE, log_files, read_files
 
+# A merge rewrites the buckets that it has users for. A large bucket has many files.
+USER_BUCKETS = 32
 
-class _Unmerged:
-    """The ``rows`` of a log's files other than the ``merged`` ones, which are not opened.
+# The table holds a file's rows that were received before its mark. A file that it holds in full has the last moment.
+MARKS = columns(file=STRING, merged_before=TIMESTAMP)
 
-    A catalog table has no files to go by, and is read whole.
-    """
 
-    def __init__(self, spark: SparkSession, source: str, declared: StructType, merged: set[str]) -> None:
-        rows, name, self._files = scan(spark, source, declared), F.lit(""), set()
-        if "/" in source:
-            self._files = set(map(unquote, rows.inputFiles()))
-            if new := sorted(self._files - merged):
-                rows, name = spark.read.schema(declared).parquet(*new), F.col("_metadata.file_name")
-            else:
-                rows = no_rows(spark, declared)
-        self.rows = rows.select(*declared.names)
-        self.newest = {unquote(file): last for file, last in rows.groupBy(name).agg(F.max("received_at")).collect()}
+def _user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
 
-    def merged_by(self, received_before: datetime) -> list[str]:
-        """The files that have no row from that moment on."""
-        unfinished = {name for name, last in self.newest.items() if last >= received_before}
-        return [file for file in self._files if posixpath.basename(file) not in unfinished]
 
+def table_by_user(spark: SparkSession, location: str, schema: StructType) -> SnapshotTable:
+    """A table whose partitions are buckets of ``user_id``."""
+    return SnapshotTable(spark, location, schema, _user_bucket(), EventTable)
 
-class VersionedTable:
-    """A table as versions, each named for the moment before which it holds every arrival.
 
-    A version counts once Spark has marked it complete, so the rows and the record of what is in them change
-    in one step. Old versions are left for the storage's retention rules to expire.
-    """
+class _Backlog:
+    """The files of a log that may still hold unmerged rows from before ``end``. The others are not opened."""
 
-    VERSION = "version"
-    MOMENT = "%Y%m%dT%H%M%S.%f"
+    def __init__(self, source: str, declared: StructType, marks: DataFrame, end: datetime | None) -> None:
+        self._spark, self._declared, self._end = marks.sparkSession, declared, end
+        listed = log_files(self._spark, source).join(marks, "file", "left")
+        self._files = listed.where(~(F.col("merged_before") >= moment(end or datetime.max)).eqNullSafe(True))
+        self._by_mark = dict(self._files.groupBy("merged_before").agg(F.collect_list("file")).collect())
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        self._spark, self._location, self._schema = spark, location, schema
+    def __bool__(self) -> bool:
+        return bool(self._by_mark)
+
+    def rows(self) -> DataFrame:
+        received, rows = F.col("received_at"), read_files(self._spark, [], self._declared)
+        for mark, files in self._by_mark.items():
+            part = read_files(self._spark, files, self._declared)
+            rows = rows.union(part.where(received >= moment(mark)) if mark else part)
+        return (rows.where(received < moment(self._end)) if self._end else rows).drop(LOG_FILE)
+
+    def marks(self) -> DataFrame:
+        """The marks of these files once ``rows`` have been merged."""
+        if self._end is None:
+            return self._files.select("file", moment(datetime.max))
+        rows = read_files(self._spark, [file for files in self._by_mark.values() for file in files], self._declared)
+        newest = rows.groupBy(LOG_FILE).agg(F.max("received_at").alias("newest"))
+        mark = F.when(F.col("newest") >= moment(self._end), moment(self._end)).otherwise(moment(datetime.max))
+        return self._files.join(newest, LOG_FILE, "left").select("file", mark)
 
-    def current(self) -> tuple[DataFrame, datetime]:
-        """The rows of the newest complete version, and the moment that they reach to."""
-        if (version := self._newest()) is None:
-            return no_rows(self._spark, self._schema), datetime.min
-        rows = self._spark.read.schema(self._schema).parquet(self._folder(version))
-        return rows, datetime.strptime(version.partition("-")[0], self.MOMENT)
+
+class MergedTable:
+    """A table of rows by user, together with a mark for each log file that says how much of it they cover.
+
+    Rows and marks change in one commit, so a batch counts once however a merge is stopped, repeated or raced. Files may
+    land in any order, but must not change or move once they have landed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
+        self._spark, self._table = spark, table_by_user(spark, location, schema)
 
     def merge(
-        self, logs: dict[str, StructType], update: Callable[..., DataFrame], received_before: datetime | None
+        self,
+        logs: dict[str, StructType],
+        summarize: Callable[..., DataFrame],
+        update: Callable[[DataFrame, Spill, list[int]], DataFrame],
+        received_before: datetime | None,
     ) -> DataFrame:
-        """Commit ``update(current rows, *arrivals in each log)`` as a new version, and return the table.
+        """Merge all new rows of the logs, or those ``received_before`` a moment, and return the table.
 
-        The batch ends at ``received_before``, or else with the newest arrival. No more rows received before that
-        end may turn up afterwards. The first call is the initial load, and a replayed call changes nothing.
+        ``summarize(*new rows of each log)`` gives a batch of rows by user. ``update(stored rows, batch, buckets)`` then
+        gives the new content of the buckets that the batch has users for.
         """
-        (known, reached), version = self.current(), self._newest()
-        merged = set(self._spark.read.parquet(self._ledger(version)).toArrow()["file"].to_pylist() if version else ())
-        unmerged = [_Unmerged(self._spark, source, declared, merged) for source, declared in logs.items()]
-        ends = (last + timedelta.resolution for log in unmerged for last in log.newest.values())
-        received_before = received_before or max(ends, default=reached)
-        if received_before <= reached:
-            return known
-        in_batch = (F.col("received_at") >= moment(reached)) & (F.col("received_at") < moment(received_before))
-        rows = update(known, *(log.rows.where(in_batch) for log in unmerged)).select(*self._schema.names)
-
-        # Every attempt gets folders of its own, so nothing is ever written over.
-        version = f"{received_before.strftime(self.MOMENT)}-{uuid.uuid4().hex}"
-        files = pa.array([file for log in unmerged for file in log.merged_by(received_before)], pa.string())
-        self._spark.createDataFrame(pa.table({"file": files})).write.parquet(self._ledger(version))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(version))
-        return self.current()[0]
-
-    def _newest(self) -> str | None:
-        versions = reversed(Folder(self._spark, self._location).partition_values(self.VERSION))
-        return next((one for one in versions if Folder(self._spark, f"{self._folder(one)}/_SUCCESS").exists()), None)
-
-    def _folder(self, version: str) -> str:
-        return f"{self._location}/{self.VERSION}={version}"
-
-    def _ledger(self, version: str) -> str:
-        """Where the list of the log files lies that a version holds in full."""
-        return f"{self._location}/merged-files/{version}"
+        for source, declared in logs.items():
+            scan(self._spark, source, declared)
+
+        def merge_backlog(stored: Snapshot) -> Snapshot:
+            marks = self._marks(stored)
+            backlogs = [_Backlog(source, declared, marks, received_before) for source, declared in logs.items()]
+            if not any(backlogs):
+                return stored
+            batch = Spill(summarize(*(backlog.rows() for backlog in backlogs)))
+            buckets = batch.rows.agg(F.collect_set(_user_bucket())).first()[0]
+            moved = reduce(DataFrame.union, (backlog.marks() for backlog in backlogs), marks).groupBy("file")
+            folder = f"marks/{uuid.uuid4().hex}"
+            moved.agg(F.max("merged_before").alias("merged_before")).write.parquet(f"{self._table.location}/{folder}")
+            merged = stored.replace(update(stored.read(buckets), batch, buckets), buckets, note=folder)
+            batch.discard()
+            return merged
+
+        return self._table.update(merge_backlog).read()
+
+    def _marks(self, stored: Snapshot) -> DataFrame:
+        if stored.note is None:
+            return no_rows(self._spark, MARKS)
+        return self._spark.read.schema(MARKS).parquet(f"{self._table.location}/{stored.note}")

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
+
 from feedgauge.jobs.summaries import merge_profile_history, merge_user_totals
 from feedgauge.plans.behaviour_sql import USER_PROFILE_HISTORY_SQL
 from feedgauge.sources.schemas import FEED_LOG
@@ -11,6 +13,8 @@ from tests.support import (
     failing_write,
     feed_row,
     log_paths,
+    message_row,
+    overtaken_by,
     run_sql,
     tuples,
     write_folder,
@@ -60,3 +64,33 @@ def test_the_profile_history_survives_stops_and_replays(spark, awkward, tmp_path
         merge(datetime(2022, 11, 15))
     merge()
     assert_same_rows(merge(), run_sql(awkward, USER_PROFILE_HISTORY_SQL))
+
+
+def test_files_count_whole_however_their_arrivals_overlap_and_whoever_merges_them(spark, landing):
+    def merge():
+        return merge_user_totals(spark, landing.feed, landing.target)
+
+    landing.deliver([feed_row(1, time=days(0)), feed_row(1, time=days(1))])
+    merge()
+    landing.deliver([feed_row(2, time=days(1)), feed_row(3, time=days(-5)), feed_row(1, time=days(2))])
+    with overtaken_by(merge):
+        assert tuples(merge(), "user_id", "views") == [(1, 3), (2, 1), (3, 1)]
+
+
+def test_a_lagging_log_is_merged_in_full_and_rewrites_only_what_it_touches(spark, landing, tmp_path):
+    def merge():
+        return merge_profile_history(spark, landing.feed, landing.messages, landing.target)
+
+    landing.deliver([feed_row(user, time=days(day)) for user in range(3000) for day in (0, 3)])
+    merge()
+    before = set(tmp_path.glob("target/**/*.parquet"))
+    landing.deliver(messages=[message_row(7, 1, days(0.1), os="Web"), message_row(-1, 1, days(0))])
+    assert sorted(tuples(merge().where("user_id IN (-1, 7, 8)"), "user_id", "valid_from", "os")) == [
+        (-1, days(0), "iOS"),
+        (7, days(0), "iOS"),
+        (7, days(0.1), "Web"),
+        (7, days(3), "iOS"),
+        (8, days(0), "iOS"),
+    ]
+    assert merge().count() == 3003
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("target/**/*.parquet")) - before) < 750

@@ -15,8 +15,8 @@ from feedgauge.plans.catalog import named_queries, sql_definitions
 from feedgauge.plans.logs_sql import FEED_LOG_COMPACTION_SQL, USER_TOTALS_MERGE_SQL
 from feedgauge.sources.readers import scan_feed_actions, scan_message_actions
 from feedgauge.sources.schemas import SchemaMismatch
-from feedgauge.sources.versions import VersionedTable
-from tests.support import assert_same_rows, feed_frame, feed_row, log_paths, physical_plan, run_sql
+from feedgauge.sources.snapshots import SnapshotTable
+from tests.support import assert_same_rows, failing_write, feed_frame, feed_row, log_paths, physical_plan, run_sql
 
 
 def test_a_missing_column_fails_the_scan(spark, awkward):
@@ -70,15 +70,15 @@ def test_merged_totals_do_not_depend_on_the_batches_or_on_replays(spark, awkward
     for _ in range(2):
         totals = merge_user_totals(spark, feed, str(tmp_path))
     assert_same_rows(totals, run_sql(awkward, USER_TOTALS_MERGE_SQL))
-    assert len(list(tmp_path.glob("version=*"))) == 4
+    assert SnapshotTable(spark, str(tmp_path), UNIT_TOTALS).snapshot().version == 4
 
 
 def test_a_merge_that_was_cut_short_does_not_count(spark, awkward, tmp_path):
     feed, first, second = log_paths(awkward)[0], datetime(2022, 11, 1), datetime(2023, 1, 1)
     initial = merge_user_totals(spark, feed, str(tmp_path), first)
-    unfinished = initial.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{tmp_path}/{VersionedTable.VERSION}={second.strftime(VersionedTable.MOMENT)}-z")
-    assert VersionedTable(spark, str(tmp_path), UNIT_TOTALS).current()[1] == first
+    with failing_write(1, after_writing=False):
+        merge_user_totals(spark, feed, str(tmp_path), second)
+    assert_same_rows(SnapshotTable(spark, str(tmp_path), UNIT_TOTALS).snapshot().read(), initial)
     assert_same_rows(merge_user_totals(spark, feed, str(tmp_path), second), run_sql(awkward, USER_TOTALS_MERGE_SQL))
 
 
