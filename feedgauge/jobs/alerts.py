@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint, checkpoint_summary
-from feedgauge.functions.clock import event_day
+from feedgauge.functions.clock import event_day, open_bucket
 from feedgauge.functions.labels import format_metric
 from feedgauge.operators.alerts import (
     DASHBOARD,
@@ -17,18 +17,33 @@ from feedgauge.operators.alerts import (
     alert_messages,
     alert_overlay_series,
 )
-from feedgauge.operators.buckets import latest_point, metric_series
+from feedgauge.operators.buckets import feed_buckets, latest_point, message_buckets, metric_series, unpivot_metrics
 from feedgauge.operators.detectors import ALERT_COLUMNS, DEFAULT_TUNING, Tuning, judge, raised
 from feedgauge.operators.filters import filter_closed_buckets
 from feedgauge.operators.replay import CONFIRMED, reconcile_alerts
 from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
 from feedgauge.sources.readers import scan_job_runs, scan_logs
+from feedgauge.sources.schemas import FEED_LOG, MESSAGE_LOG
+from feedgauge.sources.stored_buckets import StoredBuckets
 
 ALERT = "alert"
 CORRECTION = "alert_correction"
 CORRECTION_TEXT = "Correction for metric %s at %s\nStatus of the alert: %s\nFinal value: %s"
 
 
+def recent_series(spark: SparkSession, feed: str, messages: str, now: datetime, state: str | None = None) -> DataFrame:
+    """The metrics of the closed buckets since yesterday's midnight, from all rows that have landed.
+
+    With a ``state`` folder, buckets are kept there, and only those that new or changed files touch are computed again.
+    """
+    if state is None:
+        return metric_series(*(filter_closed_buckets(log, now) for log in scan_logs(spark, feed, messages)))
+    span = datetime.combine(now.date() - timedelta(1), time.min), open_bucket(now)
+    of_feed = StoredBuckets(spark, feed, FEED_LOG, feed_buckets, f"{state}/feed")
+    of_messages = StoredBuckets(spark, messages, MESSAGE_LOG, message_buckets, f"{state}/messages")
+    return unpivot_metrics(of_feed.between(*span).join(of_messages.between(*span), "ts"))
+
+
 def check_alerts(
     spark: SparkSession,
     feed: str,
@@ -39,14 +54,16 @@ def check_alerts(
     dashboard: str = DASHBOARD,
     tuning: Tuning = DEFAULT_TUNING,
     fallback_chat: str = DEFAULT_CHAT,
+    state: str | None = None,
 ) -> DataFrame:
     """Judge each metric's last closed bucket, and store a text and chart data for every alert.
 
     The outbox run is the judged bucket and not the clock, so a retry some minutes later, or a poll that an
     outage leaves with the same bucket, stores no second copy. Returns one verdict per metric.
+
+    Polls that share a ``state`` folder reach the same verdicts without reading two days of events each time.
     """
-    recent = (filter_closed_buckets(log, now) for log in scan_logs(spark, feed, messages))
-    series = checkpoint_summary(metric_series(*recent))
+    series = checkpoint_summary(recent_series(spark, feed, messages, now, state))
     judged = latest_point(judge(series, tuning)).select("metric", *ALERT_COLUMNS)
     verdicts = checkpoint_summary(alert_messages(judged, dashboard))
     alerts = raised(verdicts)
@@ -55,7 +72,8 @@ def check_alerts(
         lines = alert_band_series(charted, alerts).unionByName(alert_overlay_series(charted, alerts))
         target = Outbox(spark, outbox)
         target.write_charts(ALERT, F.max("ts").over(Window.partitionBy("chart")), lines)
-        target.write_texts(ALERT, F.col("ts"), alerts.withColumn("recipient", recipient(chat, fallback_chat)))
+        addressed = alerts.withColumn("recipient", recipient(chat, fallback_chat))
+        target.write_texts(ALERT, F.col("ts"), addressed, subject=F.col("metric"))
     return verdicts
 
 
@@ -79,5 +97,6 @@ def correct_alerts(
     delivery = {"recipient": recipient(F.col("chat"), fallback_chat), "message": text}
     addressed = alerts.withColumns({name: F.when(is_wrong, part) for name, part in delivery.items()})
     checked = checkpoint(addressed.drop("chat"))
-    Outbox(spark, outbox).write_texts(CORRECTION, event_day("ts"), checked.where(is_wrong))
+    subject = F.concat_ws(" ", "metric", "status")
+    Outbox(spark, outbox).write_texts(CORRECTION, event_day("ts"), checked.where(is_wrong), subject, F.col("ts"))
     return checked

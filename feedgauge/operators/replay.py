@@ -36,6 +36,13 @@ def successful_runs(job_runs: DataFrame, job: str) -> DataFrame:
     return job_runs.where((F.col("job") == job) & (F.col("outcome") == "success"))
 
 
+def with_next_success(attempts: DataFrame, started_at: str, run_id: str) -> DataFrame:
+    """Add, under these names, the start and the id of the job's first success from each attempt on, if it has one."""
+    from_here_on = Window.partitionBy("job").orderBy(F.desc("started_at"), F.desc("run_id"))
+    success = F.min(F.when(F.col("outcome") == "success", F.struct("started_at", "run_id"))).over(from_here_on)
+    return attempts.withColumns({started_at: success["started_at"], run_id: success["run_id"]})
+
+
 def totals_as_seen(
     events: DataFrame,
     looks: DataFrame,
@@ -97,11 +104,16 @@ def replay_feed_reports(job_runs: DataFrame, feed: DataFrame) -> DataFrame:
     """The KPIs that the first successful feed report of each due time stated, with its ``chat``."""
     attempt = F.struct("started_at", "run_id", "chat")
     runs = successful_runs(job_runs, "feed_report").groupBy("due_at").agg(F.min(attempt).alias("earliest"))
+    return reports_as_seen(runs.select("due_at", "earliest.*"), feed)
+
+
+def reports_as_seen(attempts: DataFrame, feed: DataFrame) -> DataFrame:
+    """The KPIs of the feed report for each of some attempts that saw any rows."""
     started = F.col("started_at")
     week = days_between(relative_day(started, -DAYS_PER_WEEK), relative_day(started, -1))
     seen = totals_as_seen(
         dated(feed).select("*", F.lit(1).alias("feed_rows"), *action_flags()),
-        runs.select("due_at", "earliest.*").withColumn("date", F.explode(week)),
+        attempts.select("due_at", "started_at", "run_id", "chat").withColumn("date", F.explode(week)),
         period="date",
         period_end=bucket_end(minutes=MINUTES_PER_DAY),
         counts=["feed_rows", "views", "likes"],
@@ -120,10 +132,15 @@ def replay_alert_polls(
     job_runs: DataFrame, feed: DataFrame, messages: DataFrame, tuning: Tuning = DEFAULT_TUNING
 ) -> DataFrame:
     """The alerts of every successful poll. One is ``stale`` if an outage left only an older bucket to judge."""
+    return alerts_as_seen(successful_runs(job_runs, "alerts"), feed, messages, tuning)
+
+
+def alerts_as_seen(
+    polls: DataFrame, feed: DataFrame, messages: DataFrame, tuning: Tuning = DEFAULT_TUNING
+) -> DataFrame:
+    """The alerts that each of some attempts at a poll came to, whatever its outcome."""
     step = minutes_long(BUCKET_MINUTES)
-    runs = successful_runs(job_runs, "alerts").select(
-        "run_id", "started_at", (bucket_start("started_at") - step).alias("last_closed")
-    )
+    runs = polls.select("run_id", "started_at", (bucket_start("started_at") - step).alias("last_closed"))
     since = relative_day(F.col("started_at"), -1).cast("timestamp_ntz")
     seen = totals_as_seen(
         bucketed(activity_rows(feed, messages)),

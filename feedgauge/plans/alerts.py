@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.cluster import scratch_location
 from feedgauge.functions.labels import SLICE
 from feedgauge.jobs.alerts import check_alerts, correct_alerts
+from feedgauge.jobs.delivery import replay_deliveries
 from feedgauge.operators import alerts, buckets, detectors, diagnosis
 from feedgauge.operators.filters import filter_closed_buckets
 from feedgauge.operators.replay import replay_alert_polls
@@ -84,6 +85,12 @@ def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct_alerts(spark, data.path("job_runs"), *data.log_paths, outbox, fallback_chat=DUTY_CHAT)
 
 
+def outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed report and alert text once, with the attempts that queued it and the one that delivered it."""
+    data, target = DataFolder(spark, data_dir), scratch_location(spark, "delivery")
+    return replay_deliveries(spark, data.path("job_runs"), *data.log_paths, f"{target}/outbox", f"{target}/ledger")
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring alerts merged into incidents, so that one disturbance is looked into once."""
     return alerts.alert_episodes(alert_backtest(spark, data_dir))

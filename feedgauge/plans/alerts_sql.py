@@ -164,6 +164,32 @@ ALERT_RECONCILIATION_SQL = f"""
             'Final value: ' || coalesce(final.value::VARCHAR::DECIMAL(30, 2)::VARCHAR, 'n/a'))) AS message
     FROM firsts LEFT JOIN raised USING (metric, ts) JOIN ({METRIC_SERIES_SQL}) AS final USING (metric, ts)"""
 
+OUTBOX_DELIVERY_SQL = f"""
+    WITH polled AS MATERIALIZED (
+        WITH job_runs AS (SELECT * REPLACE ('success' AS outcome) FROM main.job_runs)
+        SELECT * FROM ({ALERT_POLL_REPLAY_SQL})
+    ), reported AS (
+        SELECT run_id, due_at, time::DATE AS date, count(DISTINCT user_id) AS users
+        FROM job_runs JOIN feed_actions
+            ON received_at <= started_at AND time::DATE BETWEEN started_at::DATE - 7 AND started_at::DATE - 1
+        WHERE job = 'feed_report' GROUP BY ALL
+    ), queued AS (
+        SELECT run_id, 'alert' AS kind, metric AS subject, ts, value FROM polled
+        UNION ALL
+        SELECT run_id, 'feed_report', 'feed_report', due_at, arg_max(users, date) FROM reported GROUP BY run_id, due_at
+    ), texts AS (
+        SELECT *, coalesce(nullif(chat, ''), 'chat-default') AS recipient,
+            count(*) OVER (PARTITION BY subject, ts, recipient) AS times_queued
+        FROM queued JOIN job_runs USING (run_id)
+        QUALIFY row_number() OVER (PARTITION BY subject, ts, recipient ORDER BY started_at, run_id) = 1
+    )
+    SELECT subject, ts, recipient, sha256(concat_ws(chr(10), kind, subject, ts, recipient)) AS message_id, value,
+        run_id AS queued_by, times_queued,
+        (SELECT first(later.run_id ORDER BY later.started_at, later.run_id) FROM job_runs later
+            WHERE later.job = texts.job AND later.outcome = 'success'
+                AND (later.started_at, later.run_id) >= (texts.started_at, texts.run_id)) AS delivered_by
+    FROM texts"""
+
 BUCKET_GAPS_SQL = f"""
     WITH counts AS (
         SELECT ts, (SELECT count(*) FROM feed_actions WHERE {BUCKET} = ts) AS feed,

@@ -41,5 +41,6 @@ AUDIENCE_TREND_SERIES_SQL = f"{base.REPORT_CHART_SERIES_SQL} AND chart IN ('sing
 
 WRITE_OUTBOX_SQL = f"""
     SELECT 'feed_report' AS kind, strftime(date + 1, '%Y%m%d') AS run, 'chat-default' AS recipient,
-        {base.FEED_REPORT_TEXT} AS message
+        {base.FEED_REPORT_TEXT} AS message, kind AS subject, (date + 1)::TIMESTAMP AS ts,
+        sha256(concat_ws(chr(10), kind, subject, ts, recipient)) AS message_id
     FROM ({base.DAILY_FEED_KPIS_SQL})"""

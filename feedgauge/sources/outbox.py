@@ -10,7 +10,12 @@ from feedgauge.sources.tables import PartitionedTable
 
 DEFAULT_CHAT = "chat-default"
 
-TEXTS = columns(kind=STRING, run=STRING, recipient=STRING, message=STRING)
+# Texts that agree in these are the same text, whichever run wrote them and however they are worded.
+TEXT_KEY = ("kind", "subject", "ts", "recipient")
+
+TEXTS = columns(
+    kind=STRING, run=STRING, recipient=STRING, message=STRING, subject=STRING, ts=TIMESTAMP, message_id=STRING
+)
 CHART_POINTS = columns(kind=STRING, run=STRING, chart=STRING, series=STRING, ts=TIMESTAMP, value=DOUBLE)
 
 
@@ -25,19 +30,40 @@ def run_label(when: Column) -> Column:
     return F.translate(when.cast("string"), " :-", "T")
 
 
+def message_id() -> Column:
+    """The id of a text, which depends on its ``TEXT_KEY`` alone."""
+    return F.sha2(F.concat_ws("\n", *TEXT_KEY), 256)
+
+
 class Outbox:
     """Two tables, ``texts`` and ``charts``, partitioned by the kind of message and by run.
 
-    Writing a run again replaces it, so a retried job leaves one copy of each message.
+    Writing a run again replaces it, so a retried job leaves one copy of each message, under the same id.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.texts = PartitionedTable(spark, f"{location}/texts", TEXTS, "kind", "run")
         self.charts = PartitionedTable(spark, f"{location}/charts", CHART_POINTS, "kind", "run")
 
-    def write_texts(self, kind: str, run: Column, texts: DataFrame) -> None:
-        """Store the ``recipient`` and ``message`` of each row."""
-        self.texts.replace_partitions(texts.withColumns({"kind": F.lit(kind), "run": run_label(run)}))
+    def write_texts(
+        self, kind: str, run: Column, texts: DataFrame, subject: Column | None = None, ts: Column | None = None
+    ) -> None:
+        """Store the ``recipient`` and ``message`` of each row.
+
+        ``subject`` and ``ts`` say what and when a text is about. They default to the kind and the run.
+        """
+        key = {
+            "kind": F.lit(kind),
+            "subject": F.lit(kind) if subject is None else subject,
+            "ts": (run if ts is None else ts).cast(TIMESTAMP),
+        }
+        keyed = texts.withColumn("run", run_label(run)).withColumns(key)
+        self.texts.replace_partitions(keyed.withColumn("message_id", message_id()))
+
+    def add_texts(self, run: Column, texts: DataFrame) -> None:
+        """Store the ``message`` of each distinct ``TEXT_KEY`` unless some run has it already, and replace nothing."""
+        identified = texts.withColumns({"run": run_label(run), "message_id": message_id()})
+        self.texts.append(identified.join(self.texts.read(), "message_id", "left_anti"))
 
     def write_charts(self, kind: str, run: Column, points: DataFrame) -> None:
         """Store ``chart``, ``series``, ``ts`` and ``value``. Do this first, so no text lacks its charts."""

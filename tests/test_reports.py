@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -17,7 +18,9 @@ def test_the_feed_report_is_stored_once_for_its_chat(spark, four_users, tmp_path
         send_feed_report(spark, log_paths(four_users)[0], str(tmp_path), RUN_DATE, chat)
     outbox = Outbox(spark, str(tmp_path))
     text = "Feed report for 2022-11-14\nActive users: 3\nViews: 4\nLikes: 1\nCTR: 0.2500"
-    assert tuples(outbox.texts.read()) == [("feed_report", "20221116T110000", recipient, text)]
+    due_at = datetime(2022, 11, 16, 11)
+    identity = "feed_report", due_at, sha256(f"feed_report\nfeed_report\n{due_at}\n{recipient}".encode()).hexdigest()
+    assert tuples(outbox.texts.read()) == [("feed_report", "20221116T110000", recipient, text, *identity)]
     assert tuples(outbox.charts.read(), "series", "value") == [("ctr", 0.25), ("likes", 1), ("users", 3), ("views", 4)]
     assert set(tuples(outbox.charts.read(), "ts")) == {(datetime(2022, 11, 14),)}
 
