@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import scratch_location
 from feedgauge.functions.clock import event_day
 from feedgauge.jobs import slices as jobs
+from feedgauge.jobs.user_days import store_user_days
 from feedgauge.operators import engagement
 from feedgauge.operators.slices import engagement_slices, profile_slices
 from feedgauge.plans.inputs import RUN_DATE, DataFolder
@@ -61,6 +62,11 @@ def user_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.user_day_facts(*DataFolder(spark, data_dir).logs())
 
 
+def stored_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-days of both services, stored in tables that are bucketed by user and joined without a shuffle."""
+    return store_user_days(spark, *DataFolder(spark, data_dir).log_paths, scratch_location(spark, "user-days"))
+
+
 def slices_with_feed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's slices, corrected to keep the messages received by users who only read the feed."""
     return profile_slices(engagement.user_day_facts(*DataFolder(spark, data_dir).logs(), keep_feed_receipts=True))

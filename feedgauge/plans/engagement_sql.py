@@ -111,3 +111,5 @@ RECEIPT_LOSS_AUDIT_SQL = f"""
         count(*) FILTER (k = 0 AND in_feed) AS lost_feed_user,
         count(*) FILTER (k = 0 AND NOT in_feed) AS lost_unknown
     FROM deliveries GROUP BY ALL"""
+
+STORED_USER_DAYS_SQL = USER_DAY_FACTS_SQL
