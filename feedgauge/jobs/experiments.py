@@ -7,6 +7,7 @@ a folder and repeating one replaces its own rows only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import Period
 from feedgauge.operators import bootstrap, histograms, subsampling
 from feedgauge.operators.experiments import compare_sensitivity
+from feedgauge.operators.rollout import rollout_decisions
 from feedgauge.operators.units import ArmPair, compare_arms, side_totals, unit_cells, user_experiment_metrics
-from feedgauge.sources.readers import scan_feed_actions
+from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
+from feedgauge.sources.readers import scan_experiments, scan_feed_actions, scan_logs
 from feedgauge.sources.tables import PartitionedTable
 
+CONCLUSION = "experiment_conclusion"
+
 
 def run_aa_test(
     spark: SparkSession,
@@ -81,6 +86,30 @@ def run_linearized_test(
     return compare_sensitivity(units, pairs)
 
 
+def decide_rollouts(
+    spark: SparkSession,
+    feed: str,
+    messages: str,
+    experiments: str,
+    outbox: str,
+    run_date: date,
+    chat: str | None = None,
+    fallback_chat: str = DEFAULT_CHAT,
+) -> DataFrame:
+    """Decide for every registered experiment whether to roll it out, and put the conclusions into the outbox.
+
+    A conclusion is filed under the day after its experiment, so retries and later runs replace it. It counts as a new
+    text only if late events have changed the decision.
+    """
+    registry = scan_experiments(spark, experiments)
+    decisions = checkpoint(rollout_decisions(*scan_logs(spark, feed, messages), registry, run_date))
+    finished = decisions.where(F.col("message").isNotNull()).join(registry, "experiment_id")
+    addressed = finished.withColumn("recipient", recipient(chat, fallback_chat))
+    subject = F.concat_ws(" ", "experiment_id", "decision")
+    Outbox(spark, outbox).write_texts(CONCLUSION, F.date_add("last_date", 1), addressed, subject)
+    return decisions
+
+
 def _store(histogram: DataFrame, location: str, period: Period, pairs: Sequence[ArmPair]) -> None:
     run = "_".join([str(period.first), str(period.last), *(f"{first}v{second}" for first, second in pairs)])
     rows = histogram.withColumn("run", F.lit(run))

@@ -25,6 +25,7 @@ from feedgauge.functions.moments import (
     summarize,
 )
 from feedgauge.operators.activity import count_actions
+from feedgauge.operators.engagement import SENT
 from feedgauge.operators.events import per_slice
 from feedgauge.operators.filters import filter_arms, filter_attributed
 from feedgauge.operators.ranking import value_block, with_preceding
@@ -103,16 +104,20 @@ def experiment_scorecard(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     return scorecard(units, experiments.select("experiment_id"), (*FEED_METRICS, LINEARIZED)).drop("control_ctr")
 
 
-def messaging_guardrail_test(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Test whether a feed experiment changes how many messages its users send, and to how many people."""
-    metrics = ["messages_sent", "users_sent"]
+def with_messages_sent(compared: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Add the ``messages_sent`` and distinct receivers (``users_sent``) of each unit during its experiment."""
     sent = (
         within_periods(filter_attributed(messages), experiments.select("experiment_id", "first_date", "last_date"))
         .groupBy("experiment_id", "user_id")
         .agg(F.count("*").alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent"))
     )
-    units = experiment_units(feed, experiments).join(sent, ["experiment_id", "user_id"], "left")
-    return scorecard(units.fillna(0, metrics), experiments.select("experiment_id"), metrics).drop("control_ctr")
+    return compared.join(sent, ["experiment_id", "user_id"], "left").fillna(0, list(SENT))
+
+
+def messaging_guardrail_test(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Test whether a feed experiment changes how many messages its users send, and to how many people."""
+    units = with_messages_sent(experiment_units(feed, experiments), messages, experiments)
+    return scorecard(units, experiments.select("experiment_id"), SENT).drop("control_ctr")
 
 
 def segment_effects(feed: DataFrame, control: int, treatment: int) -> DataFrame:

@@ -14,6 +14,13 @@ from feedgauge.operators.units import SIDES, assigned, experiment_events, is_on
 from feedgauge.operators.welch import SIGNIFICANCE
 
 
+def with_split_test(sizes: DataFrame) -> DataFrame:
+    """Add the ``chi_square`` and ``p_value`` of ``users_control`` and ``users_treatment`` against an even split."""
+    control, treatment = F.col("users_control"), F.col("users_treatment")
+    tested = sizes.withColumn("chi_square", ratio((control - treatment) ** 2, control + treatment))
+    return tested.withColumn("p_value", normal_two_sided(F.sqrt("chi_square")))
+
+
 def split_balance_check(feed: DataFrame, experiments: DataFrame, level: float = SIGNIFICANCE) -> DataFrame:
     """A chi-square test of each experiment's arm sizes against an even split, and its users in both arms."""
     members = (
@@ -25,15 +32,8 @@ def split_balance_check(feed: DataFrame, experiments: DataFrame, level: float =
         *(F.count_if(side).alias(f"users_{side}") for side in SIDES),
         F.count_if(F.col("control") & F.col("treatment")).alias("users_in_both"),
     )
-    control, treatment = F.col("users_control"), F.col("users_treatment")
-    return (
-        experiments.select("experiment_id")
-        .join(sizes, "experiment_id", "left")
-        .fillna(0)
-        .withColumn("chi_square", ratio((control - treatment) ** 2, control + treatment))
-        .withColumn("p_value", normal_two_sided(F.sqrt("chi_square")))
-        .withColumn("mismatch", (F.col("p_value") <= level).eqNullSafe(True))
-    )
+    listed = experiments.select("experiment_id").join(sizes, "experiment_id", "left").fillna(0)
+    return with_split_test(listed).withColumn("mismatch", (F.col("p_value") <= level).eqNullSafe(True))
 
 
 def arm_crossovers(feed: DataFrame) -> DataFrame:

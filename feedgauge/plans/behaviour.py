@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.cluster import scratch_location
 from feedgauge.jobs.summaries import merge_profile_history
-from feedgauge.operators import sessions
+from feedgauge.operators import funnel, sessions
 from feedgauge.plans.inputs import INITIAL_LOAD_BEFORE, DataFolder
 
 
@@ -20,6 +20,11 @@ def message_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.message_reply_times(DataFolder(spark, data_dir).messages())
 
 
+def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users view, like, write and are answered within a week, and how soon."""
+    return funnel.activation_funnel(*DataFolder(spark, data_dir).logs())
+
+
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each user's profile, after an initial load and a merge of all later arrivals."""
     logs, table = DataFolder(spark, data_dir).log_paths, scratch_location(spark, "profiles")

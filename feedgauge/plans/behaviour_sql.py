@@ -48,3 +48,34 @@ USER_PROFILE_HISTORY_SQL = f"""
     SELECT user_id, time AS valid_from, lead(time) OVER (PARTITION BY user_id ORDER BY time) AS valid_to,
         os, gender, age
     FROM changes"""
+
+ACTIVATION_FUNNEL_SQL = f"""
+    WITH starts AS (
+        SELECT user_id, min(time) AS start, start + INTERVAL 168 HOURS AS deadline
+        FROM (SELECT user_id, time FROM feed_actions UNION ALL SELECT user_id, time FROM message_actions)
+        WHERE {ATTRIBUTED} GROUP BY user_id
+    ), letters AS (SELECT * FROM message_actions WHERE user_id <> receiver_id),
+    viewed AS (
+        SELECT user_id, min(time) AS reached FROM feed_actions WHERE action = 'view' GROUP BY user_id
+    ), liked AS (
+        SELECT user_id, min(time) AS reached FROM viewed JOIN feed_actions USING (user_id)
+        WHERE action = 'like' AND time >= viewed.reached GROUP BY user_id
+    ), wrote AS (
+        SELECT user_id, min(time) AS reached FROM liked JOIN letters USING (user_id)
+        WHERE time >= liked.reached GROUP BY user_id
+    ), answered AS (
+        SELECT wrote.user_id, min(back.time) AS reached
+        FROM wrote JOIN letters sent ON sent.user_id = wrote.user_id AND sent.time >= wrote.reached
+        JOIN letters back ON back.user_id = sent.receiver_id AND back.receiver_id = sent.user_id
+            AND back.time > sent.time
+        GROUP BY wrote.user_id
+    ), steps AS (
+        SELECT start::DATE AS cohort_date, start, deadline, unnest([1, 2, 3, 4]) AS step,
+            unnest(['view', 'like', 'message', 'answer']) AS step_name,
+            unnest([viewed.reached, liked.reached, wrote.reached, answered.reached]) AS moment
+        FROM starts LEFT JOIN viewed USING (user_id) LEFT JOIN liked USING (user_id)
+        LEFT JOIN wrote USING (user_id) LEFT JOIN answered USING (user_id)
+    )
+    SELECT cohort_date, step, step_name, count(*) AS cohort_users, count(*) FILTER (moment < deadline) AS users,
+        median((epoch_us(moment) - epoch_us(start)) / 1e6) FILTER (moment < deadline) AS median_seconds
+    FROM steps GROUP BY ALL"""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.cluster import checkpoint, scratch_location
-from feedgauge.jobs.experiments import run_linearized_test
+from feedgauge.jobs.experiments import decide_rollouts, run_linearized_test
 from feedgauge.operators import experiments, histograms, splits, units, welch
 from feedgauge.operators.filters import filter_date_range
-from feedgauge.plans.inputs import MAIN_PAIR, TEST_WEEK, TESTED_ARMS, TESTED_PAIRS, UNTREATED_WEEK, DataFolder
+from feedgauge.plans.inputs import MAIN_PAIR, RUN_DATE, TEST_WEEK, TESTED_ARMS, TESTED_PAIRS, UNTREATED_WEEK, DataFolder
 
 
 def user_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,12 @@ def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_balance_check(*_feed_and_registry(spark, data_dir))
 
 
+def rollout_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to roll out each registered experiment, with the checks and tests behind that decision."""
+    data, outbox = DataFolder(spark, data_dir), scratch_location(spark, "outbox")
+    return decide_rollouts(spark, *data.log_paths, data.path("experiments"), outbox, RUN_DATE)
+
+
 def arm_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who switch from one arm to another, by day."""
     return splits.arm_crossovers(DataFolder(spark, data_dir).feed())

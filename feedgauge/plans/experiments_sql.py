@@ -202,6 +202,37 @@ SPLIT_BALANCE_CHECK_SQL = f"""
     SELECT *, coalesce(p_value <= 0.05, false) AS mismatch
     FROM (SELECT *, {normal_p_value("chi_square")} AS p_value FROM sizes)"""
 
+SHOWN_FIGURES = ", ".join(
+    f"coalesce(printf('%.4f', round({figure}, 4) + 0.0), 'n/a')"
+    for figure in ("p_split", "p_before", "effect", "p_effect", "guardrail", "p_guardrail")
+)
+
+ROLLOUT_DECISIONS_SQL = f"""
+    WITH feed_actions AS (SELECT * FROM main.feed_actions WHERE time < '2022-11-15'),
+    message_actions AS (SELECT * FROM main.message_actions WHERE time < '2022-11-15'),
+    week_before AS (
+        WITH experiments AS (
+            SELECT * REPLACE (first_date - 7 AS first_date, first_date - 1 AS last_date) FROM main.experiments)
+        SELECT experiment_id, p_value AS p_before FROM ({EXPERIMENT_SCORECARD_SQL}) WHERE metric = 'ctr'
+    ), decided AS (
+        SELECT experiment_id, sizes.p_value AS p_split, p_before, liking.difference AS effect,
+            liking.p_value AS p_effect, sending.difference AS guardrail, sending.p_value AS p_guardrail,
+            CASE WHEN last_date >= '2022-11-15' THEN 'unfinished' WHEN p_effect IS NULL THEN 'no_data'
+                WHEN p_split <= 0.05 OR p_before <= 0.05 THEN 'suspect_split'
+                WHEN p_effect <= 0.05 AND effect < 0 OR p_guardrail <= 0.05 AND guardrail < 0 THEN 'reject'
+                WHEN p_effect <= 0.05 AND effect > 0 THEN 'roll_out' ELSE 'inconclusive' END AS decision
+        FROM experiments JOIN ({SPLIT_BALANCE_CHECK_SQL}) sizes USING (experiment_id)
+        JOIN week_before USING (experiment_id)
+        JOIN ({EXPERIMENT_SCORECARD_SQL}) liking USING (experiment_id)
+        JOIN ({MESSAGING_GUARDRAIL_TEST_SQL}) sending USING (experiment_id)
+        WHERE liking.metric = 'linearized_likes' AND sending.metric = 'messages_sent'
+    )
+    SELECT *, if(decision = 'unfinished', NULL, printf(concat_ws(chr(10), 'Experiment %d: %s',
+        'Split: p = %s for the arm sizes, p = %s for the CTR of the week before',
+        'Linearized likes: %s, p = %s', 'Messages sent: %s, p = %s'),
+        experiment_id, decision, {SHOWN_FIGURES})) AS message
+    FROM decided"""
+
 ARM_CROSSOVERS_SQL = f"""
     SELECT time::DATE AS date, from_arm, exp_group AS to_arm, count(*) AS switches, count(DISTINCT user_id) AS users
     FROM (SELECT *, lag(exp_group) OVER (PARTITION BY user_id ORDER BY time, exp_group) AS from_arm
