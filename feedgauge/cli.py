@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.clock import Period
-from feedgauge.jobs import alerts, experiments, logs, reports, slices, summaries
+from feedgauge.jobs import alerts, delivery, experiments, logs, reports, slices, summaries, user_days
 from feedgauge.operators.detectors import Tuning
 from feedgauge.plans.catalog import named_queries
 from feedgauge.sources.outbox import DEFAULT_CHAT
+from feedgauge.streaming.alerts import start_alerts
 from feedgauge.streaming.attribution import compact_likes, start_like_attribution
-from feedgauge.streaming.buckets import start_alerts, start_bucket_metrics
+from feedgauge.streaming.buckets import missed_rows, start_bucket_metrics
 from feedgauge.streaming.daily import start_daily_slices, start_feed_kpis
 from feedgauge.streaming.dedup import start_message_dedup
 from feedgauge.streaming.experiments import start_experiment_monitor
+from feedgauge.streaming.revisions import start_bucket_revisions
 
 QUERIES = named_queries()
 
@@ -39,19 +41,27 @@ COMMANDS = {
     "rebuild-outbox": reports.rebuild_report_outbox,
     "check-alerts": alerts.check_alerts,
     "correct-alerts": alerts.correct_alerts,
+    "pending-texts": delivery.pending_texts,
+    "confirm-deliveries": delivery.confirm_deliveries,
+    "replay-deliveries": delivery.replay_deliveries,
     "aa-test": experiments.run_aa_test,
     "ab-test": experiments.run_ab_test,
     "linearized-test": experiments.run_linearized_test,
+    "decide-rollouts": experiments.decide_rollouts,
     "load-feed-export": logs.load_feed_export,
     "load-message-export": logs.load_message_export,
     "audit-logs": logs.audit_logs,
+    "map-zones": logs.map_zones,
     "store-by-day": logs.store_logs_by_day,
     "compact-feed": logs.compact_feed_log,
     "merge-totals": summaries.merge_user_totals,
     "merge-profiles": summaries.merge_profile_history,
     "store-sketches": summaries.store_audience_sketches,
+    "store-user-days": user_days.store_user_days,
     "stream-buckets": start_bucket_metrics,
     "stream-alerts": start_alerts,
+    "stream-revisions": start_bucket_revisions,
+    "missed-rows": missed_rows,
     "stream-slices": start_daily_slices,
     "stream-kpis": start_feed_kpis,
     "stream-experiments": start_experiment_monitor,
@@ -89,10 +99,15 @@ OPTIONS = {
     "data": {"help": "a folder that holds each table as NAME.parquet"},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
     "table": {"help": "the folder of the table to write"},
-    "name": {"help": "also keep the table in the catalog under this name"},
+    "name": {"help": "also keep a view of the table in the catalog under this name"},
     "target": {"help": "the folder for everything that the job writes"},
     "output": {"help": "the folder for the histograms"},
     "outbox": {"help": "the folder of the outbox"},
+    "ledger": {"help": "the folder of the record of delivered texts"},
+    "message_ids": {"nargs": "+", "metavar": "ID", "help": "the texts that have been delivered"},
+    "run_id": {"type": int, "help": "the scheduler's number for this attempt"},
+    "state": {"help": "a folder in which buckets are kept from one poll to the next"},
+    "buckets": {"type": int, "help": "how many buckets new tables get; the number of cores if unset"},
     "chat": {"help": "who gets the texts, if not the fallback chat"},
     "fallback_chat": {"help": f"who gets the texts for which no chat is given; {DEFAULT_CHAT} if unset"},
     "due": {"type": time.fromisoformat, "metavar": "HH:MM", "help": "when the report is scheduled; 11:00 if unset"},

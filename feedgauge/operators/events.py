@@ -42,13 +42,21 @@ def stack_logs(feed: DataFrame, messages: DataFrame, label: str) -> DataFrame:
     return from_feed.unionByName(messages.select(F.lit("messages").alias(label), "*"))
 
 
+def counted_feed(feed: DataFrame) -> DataFrame:
+    """The feed with the ``ROW_COUNTS`` of each row."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return feed.select("*", one.alias("feed_rows"), *action_flags(), zero.alias("messages"))
+
+
+def counted_messages(messages: DataFrame) -> DataFrame:
+    """The message log with the ``ROW_COUNTS`` of each row."""
+    return messages.withColumns({name: F.lit(name == "messages").cast("long") for name in ROW_COUNTS})
+
+
 def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both logs as one, each row counting 0 or 1 ``feed_rows``, ``views``, ``likes`` and ``messages``."""
-    shared = [name for name in feed.columns if name in messages.columns]
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    from_feed = feed.select(*shared, one.alias("feed_rows"), *action_flags(), zero.alias("messages"))
-    counts = {"feed_rows": zero, "views": zero, "likes": zero, "messages": one}
-    return from_feed.unionByName(messages.select(*shared).withColumns(counts))
+    shared = [*(name for name in feed.columns if name in messages.columns), *ROW_COUNTS]
+    return counted_feed(feed).select(*shared).union(counted_messages(messages).select(*shared))
 
 
 def in_both_logs() -> Column:

@@ -16,6 +16,21 @@ STREAM_BUCKET_METRICS_SQL = f"""
 
 STREAM_ALERTS_SQL = alerts(STREAM_BUCKET_METRICS_SQL)
 
+LATE_ROWS = f"""
+    SELECT {BUCKET} AS ts, time_bucket(INTERVAL 15 MINUTES, received_at) + INTERVAL 15 MINUTES AS revised_at,
+        count(*) FILTER (in_feed) AS late_feed_rows, count(*) FILTER (NOT in_feed) AS late_message_rows
+    FROM (SELECT time, received_at, true AS in_feed FROM feed_actions
+        UNION ALL SELECT time, received_at, false FROM message_actions)
+    WHERE NOT ({IN_TIME}) GROUP BY ALL"""
+
+BEFORE_REVISION = f"(SELECT revised_at, log.* FROM late JOIN {{}} log ON {BUCKET} = ts AND received_at < revised_at)"
+
+STREAM_BUCKET_REVISIONS_SQL = f"""
+    WITH late AS ({LATE_ROWS})
+    SELECT * FROM late
+    LEFT JOIN ({buckets(*map(BEFORE_REVISION.format, ("feed_actions", "message_actions")), "revised_at,")})
+        USING (ts, revised_at)"""
+
 STREAM_DAILY_SLICES_SQL = ALL_SLICES
 
 STREAM_FEED_KPIS_SQL = DAILY_FEED_KPIS_SQL

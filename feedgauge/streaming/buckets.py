@@ -1,166 +1,200 @@
-"""The six metrics of each bucket as it closes, and the alerts on them.
+"""The six metrics of each bucket as it closes.
 
-Whether a row is too late is read from its own ``received_at``, so it does not depend on the batching. Device clocks
-can run ahead, so buckets are closed by the collector's clock, of which each log shows its own reading. The slower one
-counts for as long as the query runs, because the other log may just have been read further. When a run has caught up
-with both logs and ends, the faster one counts.
+Whether a row is too late is read from its own ``received_at``, so it does not depend on the batching. Device clocks can
+run ahead, so buckets are closed by the collector's clock. Each log has a watermark on it, and Spark goes by the slower
+of the two. A row opens a session window that lasts until its bucket closes; the rows of one user and bucket thus merge
+in Spark's state store, and leave it together with the rest of their bucket.
+
+Each log's *mark* is the bucket before which it is complete. Marks are stored after every micro-batch, and fed back into
+the watermarks after a restart, through which Spark remembers only the slower one. When a run has read every file of
+both logs and ends, the slower log is given the mark of the faster one. A run that is stopped does no such thing.
 
 A row that was received in time can still land after its bucket has closed. It then goes to ``missed_table``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date, timedelta
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.clock import (
-    BUCKET_MINUTES,
-    BUCKETS_PER_DAY,
-    EPOCH,
-    buckets_between,
-    event_day,
-    minutes_long,
-    moment,
-)
+from feedgauge.functions.clock import BUCKET_MINUTES, EPOCH, minutes_long, moment
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.operators.alerts import DASHBOARD, alert_messages
-from feedgauge.operators.buckets import METRICS, unpivot_metrics
-from feedgauge.operators.detectors import DEFAULT_TUNING, Tuning, judge, raised
-from feedgauge.operators.events import ROW_COUNTS, activity_rows, in_both_logs
-from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
-from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
-from feedgauge.sources.tables import EventTable, PartitionedTable, literal_rows
+from feedgauge.operators.buckets import METRICS
+from feedgauge.operators.events import ROW_COUNTS, counted_feed, counted_messages, in_both_logs
+from feedgauge.sources.commits import CommitLog
+from feedgauge.sources.schemas import BIGINT, DOUBLE, TIMESTAMP, columns
+from feedgauge.sources.tables import EventTable, PartitionedTable
 from feedgauge.streaming.runtime import BATCH_ID, FileStreams, held, with_batch_id
 
 LATENESS_MINUTES = 15
-LIVE_ALERT = "live_alert"
 NO_DELAY = "0 seconds"
+BUCKET_SECONDS = 60 * BUCKET_MINUTES
+
+BUCKET_METRICS = columns(ts=TIMESTAMP, **{name: DOUBLE if name == "ctr" else BIGINT for name in METRICS})
+MISSED = columns(ts=TIMESTAMP, user_id=BIGINT, **dict.fromkeys(ROW_COUNTS, BIGINT), batch_id=BIGINT)
+MARKS = columns(feed_mark=BIGINT, message_mark=BIGINT)
+
+
+def bucket_table(spark: SparkSession, target: str) -> PartitionedTable:
+    """The closed buckets, by the micro-batch that closed them."""
+    return PartitionedTable(spark, f"{target}/buckets", columns(BUCKET_METRICS, batch_id=BIGINT), BATCH_ID)
+
+
+def missed_table(spark: SparkSession, target: str) -> EventTable:
+    """The counts, per bucket and user, that landed after their bucket had closed. ``landing_delay`` prevents them."""
+    return EventTable(spark, f"{target}/missed", MISSED, BATCH_ID)
+
+
+def missed_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Count, per bucket, the rows that a bucket stream left out because they landed after it had closed."""
+    return missed_table(spark, target).read().groupBy("ts").agg(*totals(ROW_COUNTS)).orderBy("ts")
 
-# Buckets are numbered from the epoch, because Parquet skips row groups by integers but not by zoneless timestamps.
-BEFORE_ANY_BUCKET = -(2**40)
 
-BUCKETS = columns(ts=TIMESTAMP, **{name: DOUBLE if name == "ctr" else BIGINT for name in METRICS}, batch_id=BIGINT)
-ALERTS = columns(
-    metric=STRING, ts=TIMESTAMP, detector=STRING, value=DOUBLE, baseline=DOUBLE, deviation=DOUBLE, batch_id=BIGINT
-)
-TALLIES = columns(
-    bucket=BIGINT, ts=TIMESTAMP, user_id=BIGINT, **dict.fromkeys(ROW_COUNTS, BIGINT), date=DATE, batch_id=BIGINT
-)
+def _epoch_seconds(time: Column) -> Column:
+    return (time - moment(EPOCH)).cast("long")
 
 
-class _Step(NamedTuple):
-    """One closing of the buckets from ``first`` up to ``stop``, and up to which bucket each log's clock would close.
+@dataclass(frozen=True)
+class Closing:
+    """A bucket takes the rows received until ``lateness`` minutes after its end, and waits ``landing_delay`` for them.
 
-    Micro-batch ``n`` takes the step with the ``batch_id`` ``2 * n``, and the end of a run takes the odd one after it.
+    Buckets are numbered from the epoch here, which is where Spark's watermarks begin.
     """
 
-    feed: int = BEFORE_ANY_BUCKET
-    messages: int = BEFORE_ANY_BUCKET
-    first: int = BEFORE_ANY_BUCKET
-    stop: int = BEFORE_ANY_BUCKET
-    batch_id: int = -1
+    lateness: int = LATENESS_MINUTES
+    landing_delay: str = NO_DELAY
+
+    def arrivals(self, log: DataFrame) -> DataFrame:
+        """Each row with its ``bucket``, unless it is late or undated, and with the ``mark`` that its log reaches."""
+        waited = _epoch_seconds(F.col("received_at")) - 60 * self.lateness
+        delay = _epoch_seconds(moment(EPOCH) + F.lit(self.landing_delay).cast("interval"))
+        clocks = _epoch_seconds(F.col("time")), waited, waited - delay
+        own, first_open, mark = (F.floor(seconds / BUCKET_SECONDS) for seconds in clocks)
+        return log.select(F.when(own >= first_open, own).alias("bucket"), mark.alias("mark"), "user_id", *ROW_COUNTS)
 
 
-class _Closer:
-    """Keeps one tally per bucket, user and micro-batch, and turns them into metrics when their bucket closes.
+def _watermarked(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of a log that count, from the ``clock`` of their mark for as long as their bucket ``stays_open``.
 
-    A step is recorded before it is carried out, so one that was interrupted is repeated with the same result.
+    Every mark also puts a blank row into the last bucket that it closes. That tells the sink how far Spark has closed,
+    even where buckets are empty.
     """
+    mark, bucket, is_blank = F.col("mark"), F.col("bucket"), F.col("is_blank")
+    rows = arrivals.unionByName(marks.toDF("mark"), allowMissingColumns=True)
+    both = rows.withColumn("is_blank", F.explode(F.lit([False, True]))).select(
+        *(F.when(is_blank, mark - 1).otherwise(F.col(name)).alias(name) for name in ("bucket", "mark")),
+        *(F.when(~is_blank, F.col(name)).alias(name) for name in ("user_id", *ROW_COUNTS)),
+    )
+    # A row without a bucket stays open for no time. It moves the watermark, and the window then drops it.
+    minutes = F.coalesce(bucket + 1 - mark, F.lit(0)) * BUCKET_MINUTES
+    stays_open = F.make_interval(hours=F.floor(minutes / 60), mins=minutes % 60)
+    timed = both.withColumns({"clock": F.timestamp_seconds(mark * BUCKET_SECONDS), "stays_open": stays_open})
+    return timed.withWatermark("clock", NO_DELAY)
+
+
+def _closings_and_arrivals(feed: DataFrame, messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """The totals of each user in each bucket that ``is_closed`` now, followed by the rows of the micro-batch."""
+    rows = (
+        _watermarked(feed, marks.select("feed_mark"))
+        .union(_watermarked(messages, marks.select("message_mark")))
+        .groupBy(F.session_window("clock", F.col("stays_open")), "bucket", "user_id")
+        .agg(*totals(ROW_COUNTS))
+        .select(F.lit(True).alias("is_closed"), "bucket", "user_id", *ROW_COUNTS)
+    )
+    for log, mark in zip((feed, messages), MARKS.names):
+        arrived = log.withColumnRenamed("mark", mark).withColumn("is_closed", F.lit(False))
+        rows = rows.unionByName(arrived, allowMissingColumns=True)
+    return rows
+
+
+class Progress(NamedTuple):
+    """Where a stream stands after a micro-batch, and how many ``closings`` have added to the bucket table so far."""
 
-    def __init__(self, streams: FileStreams, lateness: int, delay: str, after_storing: Callable[[int], None]) -> None:
-        spark, target = streams.spark, streams.target
-        self._lateness, self._delay, self._after_storing = lateness, delay, after_storing
-        self._buckets, self._missed = bucket_table(spark, target), missed_table(spark, target)
-        self._tallies = EventTable(spark, f"{target}/state", TALLIES, "date", BATCH_ID)
-        schema = columns(**dict.fromkeys(_Step._fields, BIGINT))
-        self._steps = PartitionedTable(spark, f"{target}/steps", schema, BATCH_ID)
-        recorded = self._steps.read_partitions(sorted(map(int, self._steps.partitions()))[-1:]).collect()
-        self._latest = _Step(*recorded[0]) if recorded else _Step()
-
-    def resume(self) -> None:
-        self._carry_out(self._latest)
-
-    def take_batch(self, events: DataFrame, batch_id: int) -> None:
-        before = self._latest
-        if before.batch_id >= 2 * batch_id:
-            return
-        with held(self._tally(events)) as tallies:
-            is_missed = F.col("bucket") < before.stop
-            reaches = self._reach("feed_rows", before.feed), self._reach("messages", before.messages)
-            feed, messages, missed = tallies.agg(*reaches, F.count_if(is_missed)).first()
-            if missed:
-                self._missed.replace_partitions(with_batch_id(tallies.where(is_missed), batch_id))
-            self._tallies.replace_partitions(with_batch_id(tallies.where(~is_missed), batch_id))
-        self._take(_Step(feed, messages, before.stop, max(before.stop, min(feed, messages)), 2 * batch_id))
-
-    def finish_run(self) -> None:
-        before = self._latest
-        if (stop := max(before.feed, before.messages)) > before.stop:
-            self._take(before._replace(first=before.stop, stop=stop, batch_id=before.batch_id + 1))
-
-    def _tally(self, events: DataFrame) -> DataFrame:
-        """Counts per bucket and user. Late and undated rows have no bucket, and serve only to move the clocks."""
-        received = F.col("received_at")
-        in_time = F.col("time").isNotNull() & (received - F.col("span.end") < minutes_long(self._lateness))
-        clocks = (F.max(F.when(F.col(log) > 0, received)).alias(f"{log}_clock") for log in ("feed_rows", "messages"))
-        return (
-            events.withColumn("span", F.window(F.coalesce("time", received), f"{BUCKET_MINUTES} minutes"))
-            .withColumns({"ts": F.when(in_time, F.col("span.start")), "user_id": F.when(in_time, F.col("user_id"))})
-            .groupBy("ts", "user_id")
-            .agg(*totals(ROW_COUNTS), *clocks)
-            .withColumns({"bucket": buckets_between(moment(EPOCH), F.col("ts")), "date": event_day("ts")})
-        )
-
-    def _reach(self, log: str, before: int) -> Column:
-        clock = F.max(f"{log}_clock") - F.lit(self._delay).cast("interval") - minutes_long(self._lateness)
-        return F.greatest(buckets_between(moment(EPOCH), clock), F.lit(before))
-
-    def _take(self, step: _Step) -> None:
-        self._steps.replace_partitions(literal_rows(self._steps.spark, [step], self._steps.schema))
-        self._latest = step
-        self._carry_out(step)
-
-    def _carry_out(self, step: _Step) -> None:
-        def is_closing(day: str) -> bool:
-            first = (date.fromisoformat(day) - EPOCH.date()) // timedelta(minutes=BUCKET_MINUTES)
-            return step.first - BUCKETS_PER_DAY < first < step.stop
-
-        def users(count: str) -> Column:
-            return F.count(F.when(F.col(count) > 0, F.col("user_id")))
-
-        if step.first == step.stop:
-            return
-        closed = (
-            self._tallies.read_partitions(filter(is_closing, self._tallies.partitions()))
-            .where(F.col("bucket").between(step.first, step.stop - 1))
-            .groupBy("ts", "user_id")
-            .agg(*totals(ROW_COUNTS))
-            .groupBy("ts")
-            .agg(users("feed_rows").alias("feed_users"), users("messages").alias("message_users"), *totals(ROW_COUNTS))
-            .where(in_both_logs())
-        )
-        self._buckets.replace_partitions(with_batch_id(closed.withColumn("ctr", ctr()), step.batch_id))
-        self._after_storing(step.batch_id)
+    batch_id: int = -1
+    feed_mark: int = 0
+    message_mark: int = 0
+    first_open: int = 0
+    closings: int = 0
 
 
-def missed_table(spark: SparkSession, target: str) -> EventTable:
-    """The counts, per bucket and user, that landed after their bucket had closed. ``landing_delay`` prevents them."""
-    return EventTable(spark, f"{target}/missed", TALLIES, BATCH_ID)
+class BucketStream:
+    """Appends each closed bucket once to ``bucket_table``. A subclass can do more with the buckets and missed rows.
 
+    The progress is committed after all writes of a micro-batch, so a replay repeats them with the same rows.
+    """
 
-def bucket_table(spark: SparkSession, target: str) -> PartitionedTable:
-    """The closed buckets, by the step that closed them."""
-    return PartitionedTable(spark, f"{target}/buckets", BUCKETS, BATCH_ID)
+    def __init__(self, streams: FileStreams, closing: Closing = Closing()) -> None:
+        self._streams, self._closing = streams, closing
+        self._log = CommitLog(streams.spark, f"{streams.target}/progress")
+        self._marks = CommitLog(streams.spark, f"{streams.target}/marks")
+        self._commit = self._log.latest()
+        self._spark_knows_marks = not self._commit.number
+
+    @property
+    def progress(self) -> Progress:
+        return Progress(**self._commit.record.get("progress", {}))
+
+    def start(self, feed: str, messages: str) -> StreamingQuery:
+        """Start the query. A run without an interval has ended by the time that this returns."""
+        streams = self._streams
+        logs = counted_feed(streams.feed(feed)), counted_messages(streams.messages(messages))
+        rows = _closings_and_arrivals(*map(self._closing.arrivals, logs), streams.records(self._marks, MARKS))
+        if streams.interval:
+            return streams.start(rows, self._take_batch)
+        return streams.catch_up(rows, self._take_batch, then=self._declare_complete)
+
+    def store_closed(self, buckets: DataFrame, batch_id: int) -> None:
+        bucket_table(self._streams.spark, self._streams.target).replace_partitions(with_batch_id(buckets, batch_id))
+
+    def store_missed(self, counts: DataFrame, batch_id: int) -> None:
+        missed_table(self._streams.spark, self._streams.target).replace_partitions(with_batch_id(counts, batch_id))
+
+    def _announce(self, *marks: int) -> None:
+        if max(marks) > self.progress.first_open:
+            self._marks.append(dict(zip(MARKS.names, marks)), after=self._marks.latest())
+        self._spark_knows_marks = True
+
+    def _declare_complete(self) -> None:
+        furthest = max(self.progress.feed_mark, self.progress.message_mark)
+        self._announce(furthest, furthest)
+
+    def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        before = self.progress
+        if batch_id <= before.batch_id:
+            # All of this batch is stored, but Spark saves its state only while the rows are read.
+            rows.write.format("noop").mode("append").save()
+            return
 
+        is_closed, bucket = F.col("is_closed"), F.col("bucket")
+        is_kept, is_missed = is_closed & in_both_logs(), ~is_closed & (bucket < before.first_open)
+        audiences = {"feed_users": "feed_rows", "message_users": "messages"}
+        users = (F.count(F.when(F.col(count) > 0, F.col("user_id"))).alias(name) for name, count in audiences.items())
+        groups = rows.groupBy(
+            is_closed,
+            F.when(is_closed | is_missed, bucket).alias("bucket"),
+            F.when(is_missed, F.col("user_id")).alias("user_id"),
+        ).agg(*users, *totals(ROW_COUNTS), *(F.max(mark).alias(mark) for mark in MARKS.names))
+
+        start = moment(EPOCH) + minutes_long(BUCKET_MINUTES) * bucket
+        with held(groups.withColumns({"ts": start, "ctr": ctr()})) as summary:
+            kept, missed, *reached = summary.agg(
+                F.count_if(is_kept), F.count_if(is_missed), *map(F.max, (*MARKS.names, F.when(is_closed, bucket + 1)))
+            ).first()
+            if missed:
+                self.store_missed(summary.where(is_missed).select("ts", "user_id", *ROW_COUNTS), batch_id)
+            if kept:
+                self.store_closed(summary.where(is_kept).select(*BUCKET_METRICS.names), batch_id)
 
-def alert_table(spark: SparkSession, target: str) -> PartitionedTable:
-    """The alerts, by the step that raised them."""
-    return PartitionedTable(spark, f"{target}/alerts", ALERTS, BATCH_ID)
+        moves = zip((before.feed_mark, before.message_mark, before.first_open), reached)
+        after = Progress(batch_id, *(max(old, new or 0) for old, new in moves), before.closings + bool(kept))
+        self._commit = self._log.append({"progress": after._asdict()}, after=self._commit)
+        marks = after.feed_mark, after.message_mark
+        if not self._spark_knows_marks and marks != (before.feed_mark, before.message_mark):
+            self._announce(*marks)
 
 
 def start_bucket_metrics(
@@ -175,55 +209,4 @@ def start_bucket_metrics(
 ) -> StreamingQuery:
     """Append each closed bucket once to ``bucket_table``."""
     streams = FileStreams(spark, target, interval, files_per_batch)
-    return _start(streams, feed, messages, lateness, landing_delay, after_storing=lambda batch_id: None)
-
-
-def start_alerts(
-    spark: SparkSession,
-    feed: str,
-    messages: str,
-    target: str,
-    outbox: str,
-    chat: str | None = None,
-    dashboard: str = DASHBOARD,
-    interval: str | None = None,
-    files_per_batch: int | None = None,
-    lateness: int = LATENESS_MINUTES,
-    landing_delay: str = NO_DELAY,
-    tuning: Tuning = DEFAULT_TUNING,
-    fallback_chat: str = DEFAULT_CHAT,
-) -> StreamingQuery:
-    """Judge each bucket as it closes, and store every alert once, in ``alert_table`` and in the outbox."""
-    history, alerts, texts = bucket_table(spark, target), alert_table(spark, target), Outbox(spark, outbox)
-
-    def judge_closed(batch_id: int) -> None:
-        stored = sorted(map(int, history.partitions()))
-        if batch_id not in stored:
-            return
-        # Every stored batch has a bucket, so this many of them cover all that the detectors look back on.
-        recent = history.read_partitions(stored[-tuning.memory - 1 :])
-        alerts.replace_partitions(raised(judge(unpivot_metrics(recent), tuning)).where(F.col(BATCH_ID) == batch_id))
-        new = alerts.read_partitions([batch_id]).withColumn("recipient", recipient(chat, fallback_chat))
-        texts.write_texts(LIVE_ALERT, F.min("ts").over(Window.partitionBy(BATCH_ID)), alert_messages(new, dashboard))
-
-    streams = FileStreams(spark, target, interval, files_per_batch)
-    return _start(streams, feed, messages, lateness, landing_delay, after_storing=judge_closed)
-
-
-def _start(
-    streams: FileStreams,
-    feed: str,
-    messages: str,
-    lateness: int,
-    landing_delay: str,
-    after_storing: Callable[[int], None],
-) -> StreamingQuery:
-    """A run without an interval has ended by the time that this returns."""
-    closer = _Closer(streams, lateness, landing_delay, after_storing)
-    closer.resume()
-    events = activity_rows(streams.feed(feed), streams.messages(messages))
-    query = streams.start(events.select("user_id", "time", "received_at", *ROW_COUNTS), closer.take_batch)
-    if streams.interval is None:
-        query.awaitTermination()
-        closer.finish_run()
-    return query
+    return BucketStream(streams, Closing(lateness, landing_delay)).start(feed, messages)

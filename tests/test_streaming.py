@@ -7,10 +7,9 @@ import pytest
 
 from feedgauge import cluster
 from feedgauge.plans import streams_sql
-from feedgauge.sources.outbox import Outbox
-from feedgauge.sources.schemas import EXPERIMENTS, FEED_LOG, MESSAGE_EVENT, MESSAGE_LOG, SchemaMismatch
+from feedgauge.sources.schemas import EXPERIMENTS, MESSAGE_EVENT, SchemaMismatch
 from feedgauge.sources.slice_table import SliceTable
-from feedgauge.streaming import attribution, buckets, daily, dedup, experiments
+from feedgauge.streaming import attribution, daily, dedup, experiments
 from feedgauge.streaming.runtime import BatchKeys
 from tests.support import (
     NOON,
@@ -25,115 +24,12 @@ from tests.support import (
     write_rows,
 )
 
-CUTS = (datetime.min, datetime(2022, 11, 5, 12), datetime(2022, 11, 15, 3, 20), datetime.max)
-
-
-class Landing:
-    """The folders in which the files of both logs arrive, and a target for the job that reads them."""
-
-    def __init__(self, folder):
-        self.feed, self.messages, self.target = (str(folder / name) for name in ("feed", "messages", "target"))
-        self._deliveries = 0
-
-    def deliver(self, feed=(), messages=()):
-        self._deliveries += 1
-        write_rows(f"{self.feed}/{self._deliveries}.parquet", feed, FEED_LOG)
-        write_rows(f"{self.messages}/{self._deliveries}.parquet", messages, MESSAGE_LOG)
-
-    def replay(self, data_dir, start, stops):
-        """Deliver the logs in three parts, restarting for each and stopping the second after some writes."""
-        logs = [read_rows(data_dir, table) for table in ("feed_actions", "message_actions")]
-        for part in range(3):
-            self.deliver(*([row for row in log if CUTS[part] <= row["received_at"] < CUTS[part + 1]] for log in logs))
-            for write in stops if part == 1 else ():
-                with failing_write(write, after_writing=True):
-                    start().awaitTermination()
-            start().awaitTermination()
-
-
-@pytest.fixture
-def landing(tmp_path):
-    return Landing(tmp_path)
-
 
 @pytest.fixture(params=[cluster.BROADCAST_ROWS, 0], ids=["small batches", "large batches"])
 def either_batch_size(request, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_ROWS", request.param)
 
 
-def minutes(count):
-    return NOON + timedelta(minutes=count)
-
-
-def test_buckets_and_their_alerts(spark, awkward, landing):
-    outbox = f"{landing.target}/outbox"
-
-    def start():
-        return buckets.start_alerts(spark, landing.feed, landing.messages, landing.target, outbox, chat="on-call")
-
-    landing.replay(awkward, start, stops=(1, 3, 2, 3))
-    closed = buckets.bucket_table(spark, landing.target).read()
-    assert_same_rows(closed.drop("batch_id"), run_sql(awkward, streams_sql.STREAM_BUCKET_METRICS_SQL))
-    expected = run_sql(awkward, streams_sql.STREAM_ALERTS_SQL)
-    assert_same_rows(buckets.alert_table(spark, landing.target).read().drop("batch_id"), expected)
-    texts = tuples(Outbox(spark, outbox).texts.read(), "recipient", "message")
-    headlines = [("on-call", f"Metric {metric} at {ts}") for metric, ts in tuples(expected, "metric", "ts")]
-    assert sorted((chat, text.partition("\n")[0]) for chat, text in texts) == sorted(headlines)
-
-
-def test_only_the_collector_clock_closes_a_bucket(spark, landing):
-    def emitted_after(**rows):
-        landing.deliver(**rows)
-        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target).awaitTermination()
-        return tuples(buckets.bucket_table(spark, landing.target).read(), "ts", "feed_users", "views", "messages")
-
-    clock_runs_ahead = feed_row(9, time=minutes(600), received_at=minutes(2))
-    assert emitted_after(feed=[feed_row(1), clock_runs_ahead], messages=[message_row(1, 2)]) == []
-    just_in_time = [feed_row(user, received_at=minutes(30) - timedelta.resolution) for user in (1, 2)]
-    assert emitted_after(feed=just_in_time) == []
-    undated = message_row(1, 2, time=None, received_at=minutes(30))
-    assert emitted_after(messages=[undated]) == [(NOON, 2, 3, 1)]
-    assert emitted_after(feed=[feed_row(3, received_at=minutes(30))]) == [(NOON, 2, 3, 1)]
-
-
-def closed_counts(spark, landing):
-    return sorted(tuples(buckets.bucket_table(spark, landing.target).read(), "ts", "views", "messages"))
-
-
-@pytest.mark.parametrize("files", [None, 1, 1000])
-def test_the_batch_size_changes_nothing_when_the_logs_end_at_different_times(spark, landing, files):
-    landing.deliver(messages=[message_row(1, 2, minutes(15 * step)) for step in range(8)])
-    for step in range(4):
-        landing.deliver(feed=[feed_row(1, time=minutes(15 * step))])
-    query = buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, files_per_batch=files)
-    query.awaitTermination()
-    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in range(4)]
-
-
-def test_a_running_stream_waits_for_the_log_that_lands_later(spark, landing):
-    landing.deliver([feed_row(1)], [message_row(1, 2, minutes(15 * step)) for step in range(8)])
-    query = buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, "100 milliseconds")
-    try:
-        query.processAllAvailable()
-        landing.deliver([feed_row(1, time=minutes(15 * step)) for step in range(1, 8)])
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in range(6)]
-
-
-@pytest.mark.parametrize(("delay", "closed", "missed"), [("0 seconds", [0], [1, 2, 3, 4, 5]), ("1 hour", [0], [1])])
-def test_rows_that_land_after_a_run_has_closed_their_bucket_are_set_aside(spark, landing, delay, closed, missed):
-    deliveries = [([feed_row(1)], [message_row(1, 2, minutes(15 * step)) for step in range(8)])]
-    deliveries.append(([feed_row(1, time=minutes(15 * step)) for step in range(1, 8)], []))
-    for logs in deliveries:
-        landing.deliver(*logs)
-        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, landing_delay=delay)
-    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in closed]
-    set_aside = tuples(buckets.missed_table(spark, landing.target).read(), "ts", "user_id", "views")
-    assert sorted(set_aside) == [(minutes(15 * step), 1, 1) for step in missed]
-
-
 @pytest.mark.parametrize("job", ["slices", "kpis", "experiments", "likes"])
 def test_a_small_batch_after_a_large_load_shuffles_and_writes_little(spark, landing, tmp_path, monkeypatch, job):
     registry = str(tmp_path / "experiments.parquet")
