@@ -90,6 +90,13 @@ class Spill:
         self._folder.remove()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to every core before each of them is multiplied. By their size, Spark would give them to one task."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def can_broadcast(rows: int) -> bool:
     return rows <= BROADCAST_ROWS
 
@@ -136,6 +143,18 @@ def counted_join(rows: DataFrame, facts: DataFrame, key: str, count: str, spread
     return salted.drop("_groups").join(copies, [key, "_salt"]).drop("_salt")
 
 
+def split_hot_keys(rows: DataFrame, count: int, key: str, spread_by: Column | str) -> DataFrame:
+    """Deal at most ``count`` rows to tasks by ``key`` and ``share``, so that windows over those two need no shuffle.
+
+    ``share`` is null for a key that stays whole. A key with more than one part in ``BROADCAST_ROWS`` of all rows is cut
+    by ``spread_by`` into shares of about that size, which bounds the list of such keys. ``rows`` is read twice.
+    """
+    shares = F.ceil(F.count("*") / max(UNSPLIT_ROWS, count / BROADCAST_ROWS))
+    hot = F.broadcast(rows.groupBy(key).agg(shares.alias("share")).where(F.col("share") > 1))
+    split = rows.join(hot, key, "left").withColumn("share", F.pmod(F.xxhash64(spread_by), "share"))
+    return split.repartition(key, "share")
+
+
 def look_up(
     rows: DataFrame, facts: DataFrame, count: int, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

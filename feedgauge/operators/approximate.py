@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import checkpoint
 from feedgauge.functions.clock import days_between, seconds_between
-from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, labelled_rows
+from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, each_slice, labelled_rows
 from feedgauge.functions.measures import ratio, total, totals
 from feedgauge.functions.sketches import estimate, estimate_from_registers, rank_of, register_of, sketch
-from feedgauge.operators.activity import daily_feed_kpis
 from feedgauge.operators.audience import SERVICES, visits
 from feedgauge.operators.calendar import every_day
-from feedgauge.operators.engagement import USER_DAY, message_ends
+from feedgauge.operators.engagement import USER_DAY, USER_PROFILE_DAY, drop_unknown_profiles, feed_tallies, message_ends
 from feedgauge.operators.events import dated, stack_logs
 from feedgauge.operators.filters import filter_attributed
-from feedgauge.operators.slices import engagement_slices
 from feedgauge.operators.units import FEED_METRICS
 
 # An approximate percentile is off by at most one rank in this many.
@@ -61,18 +59,32 @@ def approx_user_contacts(messages: DataFrame) -> DataFrame:
 
 
 def daily_estimate_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each distinct count that the daily load and the feed report publish, ``exact`` and as an ``estimate``."""
-
-    def published(name: str, approximate: bool) -> DataFrame:
-        # The feed adds nothing to the contacts but slices without any, and one side is enough to list those.
-        slices = engagement_slices(feed.limit(0) if approximate else feed, messages, approximate)
-        contacts = slices.unpivot(["event_date", *SLICE], ["users_sent", "users_received"], "measure", name)
-        users = daily_feed_kpis(feed, approximate).select("date", F.lit("all"), F.lit("all"), F.lit("users"), "users")
-        return contacts.withColumnRenamed("event_date", "date").union(users)
-
-    both = published("exact", False).unionByName(published("estimate", True), allowMissingColumns=True)
-    paired = both.groupBy("date", *SLICE, "measure").agg(*totals(("exact", "estimate")))
-    return paired.withColumn("relative_error", ratio(F.col("estimate") - F.col("exact"), "exact"))
+    """Each distinct count that the daily load and the feed report publish, ``exact`` and as an ``estimate``.
+
+    Both come from the same distinct ids, since repeats do not change a sketch.
+    """
+    figures, is_sender = ("exact", "estimate"), F.col("is_sender")
+
+    def counted(rows: DataFrame, keys: Sequence[str], ids: str) -> DataFrame:
+        distinct = rows.select(*keys, ids).distinct().groupBy(*keys)
+        return distinct.agg(F.count(ids).alias("exact"), estimate(sketch(ids)).alias("estimate"))
+
+    receipts = F.max(F.when(~is_sender, F.struct(*figures))).over(Window.partitionBy(*USER_DAY))
+    contacts = counted(message_ends(messages), [*USER_PROFILE_DAY, "is_sender"], "contact")
+    senders = contacts.withColumns({"users_sent": F.struct(*figures), "users_received": receipts}).where(is_sender)
+    # The feed adds nothing to the contacts but the slices that have none.
+    slices = (
+        senders.unionByName(feed_tallies(feed).select("event_date", *PROFILE), allowMissingColumns=True)
+        .transform(drop_unknown_profiles)
+        .unpivot(["event_date", *PROFILE], ["users_sent", "users_received"], "measure", "counts")
+        .groupBy(F.col("event_date").alias("date"), *PROFILE, "measure")
+        .agg(*(total(f"counts.{name}").alias(name) for name in figures))
+        .select("date", each_slice(), "measure", *figures)
+        .groupBy("date", *SLICE, "measure")
+        .agg(*totals(figures))
+    )
+    users = counted(dated(feed), ["date"], "user_id").select("date", *map(F.lit, ("all", "all", "users")), *figures)
+    return slices.union(users).withColumn("relative_error", ratio(F.col("estimate") - F.col("exact"), "exact"))
 
 
 def audience_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:

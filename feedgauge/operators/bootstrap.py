@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.cluster import spread
 from feedgauge.functions.distributions import seeded_hash, seeded_uniform, unit_poisson
 from feedgauge.functions.measures import ratio, totals
 from feedgauge.operators.units import UNIT, unit_cells
@@ -25,7 +26,7 @@ def poisson_weights(units: DataFrame, replicates: int = REPLICATES, seed: int =
 
     This bootstraps any statistic, at a cost of units times replicates. ``bootstrap_ctr`` is far cheaper.
     """
-    copies = units.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    copies = spread(units, *UNIT).withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     drawn = copies.withColumn("weight", seeded_uniform(seed, *UNIT, "replicate"))
     return drawn.withColumn("weight", unit_poisson(F.col("weight")))
 

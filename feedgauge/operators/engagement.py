@@ -38,13 +38,17 @@ def message_tallies(messages: DataFrame) -> DataFrame:
 
 
 def message_ends(messages: DataFrame) -> DataFrame:
-    """Each message once for its sender and once for its receiver, with ``is_sender`` and the other as ``contact``."""
+    """Each message once for its sender and once for its receiver, with ``is_sender`` and the other as ``contact``.
+
+    Only the sender has a profile.
+    """
     parties = F.array("user_id", "receiver_id")
     ends = message_tallies(messages).select("*", F.posexplode(parties).alias("end", "party"))
     is_sender = F.col("end") == 0
     return ends.where(F.col("party").isNotNull()).select(
         F.col("party").alias("user_id"),
         "event_date",
+        *(F.when(is_sender, F.col(name)).alias(name) for name in PROFILE),
         is_sender.alias("is_sender"),
         F.when(is_sender, F.col("receiver_id")).otherwise(F.col("user_id")).alias("contact"),
     )

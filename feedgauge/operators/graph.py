@@ -111,24 +111,26 @@ def _with_shortcuts(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``sources``, with its ``hops`` and its smallest nearest ``source``.
 
-    Edges lead from ``sender`` to ``receiver``. They are written once, and a pass follows only those that leave a
-    node whose path has just improved. Shortcuts take a chain of any length in a logarithmic number of passes.
+    Edges lead from ``sender`` to ``receiver``. They are written once. A pass follows only those that leave a node whose
+    path has just improved, and writes only the paths that it improves. Shortcuts take a chain of any length in a
+    logarithmic number of passes.
     """
+
+    def best(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("path")).select("node", "path.*")
+
     distinct = edges.select("sender", "receiver").where(F.col("sender") != F.col("receiver")).distinct()
     routes = _with_shortcuts(Spill(distinct).rows)
-    start = (F.lit(0).alias("hops"), F.col("node").alias("source"), F.lit(True).alias("improved"))
-    paths = Spill(sources.select("node", *start))
-    while count := paths.rows.where("improved").count():
-        frontier = paths.rows.where("improved").withColumnRenamed("node", "sender")
-        offers = look_up(routes, frontier, count, "sender", spread_by="receiver").select(
-            "receiver", F.col("hops") + F.col("length"), "source", "improved"
-        )
-        # False sorts first, so an offer that only equals the known path does not count as an improvement.
-        known = paths.rows.withColumn("improved", F.lit(False))
-        best = known.union(offers).groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("path"))
-        earlier, paths = paths, Spill(best.select("node", "path.*"))
-        earlier.discard()
-    return paths.rows.drop("improved")
+    improved = Spill(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    known = improved.rows
+    is_no_better = F.expr("offer.node = known.node AND (offer.hops, offer.source) >= (known.hops, known.source)")
+    while improved.count:
+        frontier = improved.rows.withColumnRenamed("node", "sender")
+        steps = look_up(routes, frontier, improved.count, "sender", spread_by="receiver")
+        offers = best(steps.withColumns({"node": F.col("receiver"), "hops": F.col("hops") + F.col("length")}))
+        improved = Spill(offers.alias("offer").join(known.alias("known"), is_no_better, "left_anti"))
+        known = known.union(improved.rows)
+    return best(known)
 
 
 def treatment_spillover_hops(feed: DataFrame, messages: DataFrame, control: int, treatment: int) -> DataFrame:

@@ -16,3 +16,10 @@ def test_a_counted_join_equals_a_plain_one_whether_broadcast_or_salted(spark, mo
     joined = cluster.counted_join(rows, facts, "key", "count", spread_by="id")
     assert sorted(tuples(joined)) == sorted(tuples(rows.join(facts, "key")))
     assert cluster.counted_join(rows, facts.where(F.lit(False)), "key", "count", spread_by="id").isEmpty()
+
+
+def test_only_hot_keys_are_split_and_no_row_is_lost(spark):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50))
+    groups = tuples(cluster.split_hot_keys(rows, 6000, "key", spread_by="id").groupBy("key", "share").count())
+    assert {key for key, share, _ in groups if share is not None} == {-1}
+    assert sum(size for *_, size in groups) == 6000 and max(size for *_, size in groups) < 1.3 * cluster.UNSPLIT_ROWS

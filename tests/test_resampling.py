@@ -147,3 +147,12 @@ def test_unit_weights_are_independent_with_mean_and_variance_one(spark, sample):
     assert table.shape[1] == 2000
     assert (table.mean(), table.var()) == pytest.approx((1, 1), abs=0.02)
     assert [table.sum(axis).var() / table.shape[axis] for axis in (0, 1)] == pytest.approx([1, 1], abs=0.3)
+
+
+def test_unit_weights_are_drawn_in_many_tasks_and_do_not_depend_on_them(spark):
+    units = unit_frame(spark, {1: [(1, 2)] * 100, 2: [(0, 3)] * 100}).coalesce(1)
+    weights = bootstrap.poisson_weights(units, replicates=20)
+    by_task = [rows for _, rows in weights.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(by_task) >= 8 and max(by_task) < sum(by_task) / 4
+    with patch.object(bootstrap, "spread", lambda rows, *keys: rows):
+        assert_same_rows(weights, bootstrap.poisson_weights(units, replicates=20))
