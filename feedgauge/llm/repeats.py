@@ -8,10 +8,13 @@ words therefore serve as units too. They start where the text itself says, at th
 (Schleimer, Wilkerson and Aiken, 2003), so all copies of a long enough passage have such a unit in common.
 
 These runs are only seeds: a passage may go on beyond the outermost of them. Where a repeated seed has uncut words
-nearby, a second pass lengthens all its occurrences word by word and groups the digests of those runs in the same way.
-A match thus ends at the last word that any earlier occurrence shares with it.
+nearby, a second pass brings its occurrences together, each with the digests of the seed lengthened word by word on that
+side. A match thus ends at the last word that any earlier occurrence shares with it.
 
-Digests have 64 bits: among a trillion units, about one in twenty million is taken for a repeat by mistake.
+The occurrences of a frequent unit are compared in shares of a bounded size, and only the earliest of each share meet.
+
+Words are hashed to 64 bits, and lines and paragraphs from those hashes to 128. Runs have 64 bits: among a trillion of
+them, about one in twenty million is taken for a repeat by mistake.
 """
 
 from __future__ import annotations
@@ -19,18 +22,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill, counted_join, look_up
-from feedgauge.llm.arrays import RunDigests, Words, hashes_of, lists, owners, text_slices
+from feedgauge.cluster import Spill, look_up, split_hot_keys
+from feedgauge.llm.arrays import GOLDEN, Words, hashes_of, lists, owners, scramble, text_slices
 from feedgauge.llm.tasks import Batches, map_batches
-from feedgauge.llm.text import id_order, or_empty, row_key
+from feedgauge.llm.text import or_empty, row_key
 
 LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 WHITE_SPACE = " \t\n\v\f\r"
@@ -38,8 +43,14 @@ WHITE_SPACE = " \t\n\v\f\r"
 # The share of a passage's length that one of its units spans.
 RUN_SHARE = 0.7
 
+# A task hashes this much text at a time.
+HASHED_BYTES = 1 << 20
+
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
+# An occurrence covers the words from ``first`` up to ``stop`` in the text with that ``key``.
+_OCCURRENCE = "key struct<doc_id: long, text_hash: long>, rank double, first int, stop int, ends_text boolean"
+
 
 @dataclass(frozen=True)
 class Units:
@@ -73,104 +84,165 @@ def _whole_units(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1][is_long], bounds[1:][is_long]
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """One result for every ``width`` consecutive values, from stretches that double in length."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = extreme(values[:-step], values[step:]), covered + step
+        values, covered = combine(values[:-step], values[step:]), covered + step
     return values
 
 
-def _passage_units(words: Words, digests: RunDigests, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The runs that have the smallest digest of all runs in some stretch of ``passage_words`` words."""
-    run, choices = units.seed_words, units.reach + 1
-    firsts = np.flatnonzero(np.arange(len(words.starts)) + run <= np.repeat(words.offsets[1:], words.counts))
-    padded = np.full(len(words.starts) + 2 * choices, np.iinfo(np.uint64).max, np.uint64)
-    padded[firsts + choices - 1] = digests.of(firsts, firsts + run)
-    lowest = _sliding(np.maximum, _sliding(np.minimum, padded, choices), choices)
-    firsts = firsts[padded[firsts + choices - 1] == lowest[firsts]]
-    return firsts, firsts + run
-
-
-def _run_digests(words: Words) -> RunDigests:
-    return RunDigests(hashes_of(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))[words.codes])
-
-
-def _occurrences(
-    places: pa.Array, words: Words, runs: RunDigests, firsts: np.ndarray, stops: np.ndarray
-) -> pa.RecordBatch:
-    """The first occurrence of each digest in each text, and with a null digest, what repeats within the text."""
-    digests = runs.of(firsts, stops).view(np.int64)
-    texts = np.searchsorted(words.offsets, firsts, "right") - 1
-    order = np.lexsort((firsts, digests))
-    firsts, stops, digests, texts = firsts[order], stops[order], digests[order], texts[order]
-    is_first = (np.diff(digests, prepend=0) != 0) | (np.diff(texts, prepend=-1) != 0)
-
-    # In a periodic text a repeat overlaps its own first occurrence, which has to stay.
-    originals = np.cumsum(is_first) - 1
-    repeat_firsts = np.maximum(firsts, stops[is_first][originals])
-    # A line that is also a seed comes twice without being a repeat.
-    is_inner = repeat_firsts < stops
-    inner_firsts, inner_stops, inner_texts = (np.sort(values[is_inner]) for values in (repeat_firsts, stops, texts))
-    opens = (inner_firsts > np.roll(inner_stops, 1)) | (np.diff(inner_texts, prepend=-1) != 0)
-
-    firsts, texts = np.append(firsts[is_first], inner_firsts[opens]), np.append(texts[is_first], inner_texts[opens])
-    stops = np.append(stops[is_first], inner_stops[np.roll(opens, -1)])
-    return pa.record_batch(
-        {
-            "place": places.take(texts),
-            "digest": pa.concat_arrays([pa.array(digests[is_first]), pa.nulls(opens.sum(), pa.int64())]),
-            "first": (firsts - words.offsets[texts]).astype(np.int32),
-            "stop": (stops - words.offsets[texts]).astype(np.int32),
-            "ends_text": stops == words.offsets[texts + 1],
-            "recurs": np.bincount(originals[is_inner], minlength=len(firsts)) > 0,
-        }
-    ).take(np.argsort(firsts))
+def _chained(digests: np.ndarray, following: np.ndarray | int) -> np.ndarray:
+    """Unlike a polynomial in the word hashes, this has no pattern of words that cancels out."""
+    return scramble(digests * np.uint64(GOLDEN) + following)
+
+
+class _Texts:
+    """A batch of texts as the hashes of their normalised words. Positions count the words of the whole batch."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self._places, self.words = batch.select(["key", "rank"]), Words(batch["text"])
+        self.hashes = hashes_of(pc.utf8_lower(pc.utf8_normalize(self.words.vocabulary, "NFKD")))[self.words.codes]
+        self.text_of = owners(self.words.counts)
+
+    def whole_units(self, units: Units) -> tuple[np.ndarray, ...]:
+        """Where each line or paragraph begins and stops, and the two halves of its digest."""
+        firsts, stops = _whole_units(self.words, units)
+        stretches = (self.hashes[first:stop] for first, stop in zip(firsts.tolist(), stops.tolist()))
+        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, stretches)), np.uint64)
+        return firsts, stops, halves[::2], halves[1::2]
+
+    def seeds(self, units: Units) -> tuple[np.ndarray, ...]:
+        """The beginning, stop and digest of each run that has the smallest digest in a stretch of ``passage_words``."""
+        if not units.passage_words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        run, choices = units.seed_words, units.reach + 1
+        firsts = np.flatnonzero(np.arange(len(self.hashes)) + run <= self.words.offsets[1:][self.text_of])
+        padded = np.full(len(self.hashes) + 2 * choices, np.iinfo(np.uint64).max, np.uint64)
+        padded[firsts + choices - 1] = digests = _sliding(_chained, self.hashes, run)[firsts]
+        is_lowest = digests == _sliding(np.maximum, _sliding(np.minimum, padded, choices), choices)[firsts]
+        return firsts[is_lowest], firsts[is_lowest] + run, digests[is_lowest]
+
+    def compare_within(self, firsts: np.ndarray, stops: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The occurrences that are the first of their digest in their text, and whether each of them recurs there.
+
+        Last come the beginnings and stops of what the other occurrences repeat.
+        """
+        order = np.lexsort((firsts, digests))
+        firsts, stops, digests = firsts[order], stops[order], digests[order]
+        is_first = (digests != np.roll(digests, 1)) | (np.diff(self.text_of[firsts], prepend=-1) != 0)
+        originals = (np.cumsum(is_first) - 1)[~is_first]
+        # In a periodic text a repeat overlaps its own first occurrence, which has to stay.
+        repeated = np.stack((np.maximum(firsts[~is_first], stops[is_first][originals]), stops[~is_first]))
+        by_place, recurs = np.argsort(firsts[is_first]), np.bincount(originals, minlength=is_first.sum()) > 0
+        return order[is_first][by_place], recurs[by_place], repeated
+
+    def rows(self, firsts: np.ndarray, stops: np.ndarray, repeated: np.ndarray, **facts: pa.Array) -> Batches:
+        """Occurrences with some facts, and without any, the stretches that are ``repeated`` within their own text."""
+        yield self._rows(firsts, stops, facts)
+        firsts, stops = np.sort(repeated)
+        opens = (firsts > np.roll(stops, 1)) | (np.diff(self.text_of[firsts], prepend=-1) != 0)
+        blanks = {name: pa.nulls(opens.sum(), values.type) for name, values in facts.items()}
+        yield self._rows(firsts[opens], stops[np.roll(opens, -1)], blanks)
+
+    def _rows(self, firsts: np.ndarray, stops: np.ndarray, facts: dict[str, pa.Array]) -> pa.RecordBatch:
+        texts, offsets = self.text_of[firsts], self.words.offsets
+        span = {name: (at - offsets[texts]).astype(np.int32) for name, at in (("first", firsts), ("stop", stops))}
+        places = {name: self._places[name].take(texts) for name in self._places.column_names}
+        return pa.record_batch(places | span | {"ends_text": stops == offsets[texts + 1]} | facts)
 
 
 def _hash_units(batches: Batches, units: Units) -> Batches:
-    for batch in text_slices(batches):
-        words = Words(batch["text"])
-        runs, found = _run_digests(words), [_whole_units(words, units)]
-        if units.passage_words:
-            found.append(_passage_units(words, runs, units))
-        yield _occurrences(batch["place"], words, runs, *map(np.concatenate, zip(*found)))
+    """Each text's lines and seeds. The second half of a line's digest is its ``check``; a seed has none."""
+    for batch in text_slices(batches, HASHED_BYTES):
+        texts = _Texts(batch)
+        *lines, checks = texts.whole_units(units)
+        firsts, stops, digests = map(np.concatenate, zip(lines, texts.seeds(units)))
+        checks = pa.concat_arrays([pa.array(checks.view(np.int64)), pa.nulls(len(firsts) - len(checks), pa.int64())])
+        own, recurs, repeated = texts.compare_within(firsts, stops, digests)
+        facts = {"digest": pa.array(digests[own].view(np.int64)), "check": checks.take(own), "recurs": pa.array(recurs)}
+        yield from texts.rows(firsts[own], stops[own], repeated, **facts)
+
+
+def _lengthened(texts: _Texts, seeds: list[np.ndarray], room: np.ndarray, side: int) -> Batches:
+    """Some seeds with the digests of the ``longer`` runs that each has ``room`` for, to its left (-1) or right (1)."""
+    firsts, stops, digests = seeds
+    chain = digests = _chained(digests, side + 1)
+    longer, repeated = np.zeros((len(firsts), room.max()), np.uint64), []
+    for more in range(1, room.max() + 1):
+        span, fits = np.stack((firsts + min(side * more, 0), stops + max(side * more, 0))), room >= more
+        added = texts.hashes.take(span[0] if side < 0 else span[1] - 1, mode="clip")
+        longer[:, more - 1] = chain = _chained(chain, added)
+        repeated.append(texts.compare_within(*span[:, fits], chain[fits])[-1])
+    own = texts.compare_within(firsts, stops, longer[np.arange(len(room)), room - 1])[0]
+    facts = {
+        "digest": pa.array(digests[own].view(np.int64)),
+        "side": pa.array(np.full(len(own), side, np.int32)),
+        "longer": lists(longer[own][np.arange(room.max()) < room[own, None]].view(np.int64), room[own]),
+    }
+    return texts.rows(firsts[own], stops[own], np.concatenate(repeated, axis=1), **facts)
 
 
 def _hash_extensions(batches: Batches, units: Units) -> Batches:
-    """The occurrences of each text's ``seeds``, lengthened on their ``side`` by each number of words within reach."""
-    for batch in text_slices(batches):
-        words, seeds = Words(batch["text"]), batch["seeds"].flatten()
-        runs = _run_digests(words)
-        firsts, stops = _passage_units(words, runs, units)
-        digests, texts = runs.of(firsts, stops).view(np.int64), owners(words.counts)[firsts]
-        for side, room in ((-1, firsts - words.offsets[texts]), (1, words.offsets[texts + 1] - stops)):
-            is_wanted = np.isin(digests, seeds.field("digest").to_numpy()[seeds.field("side").to_numpy() == side])
-            for more in range(1, units.reach + 1):
-                fits, shift = is_wanted & (room >= more), side * more
-                if fits.any():
-                    longer = firsts[fits] + min(shift, 0), stops[fits] + max(shift, 0)
-                    yield _occurrences(batch["place"], words, runs, *longer)
-
-
-def _hashed(placed: DataFrame, task: Callable[..., Batches], units: Units) -> Spill:
-    place = placed.schema["place"].dataType.simpleString()
-    schema = f"place {place}, digest long, first int, stop int, ends_text boolean, recurs boolean"
-    return Spill(map_batches(placed, task, schema, units=units))
-
-
-def _repeats(hashed: DataFrame) -> DataFrame:
-    """All occurrences but the earliest of each digest, with the ``key`` of their text."""
-    occurrences = hashed.where(F.col("digest").isNotNull())
-    shared = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
-    later = counted_join(occurrences, shared.where(F.col("count") > 1), "digest", "count", spread_by="place")
-    repeats = later.where(F.col("place.row") != F.col("earliest.row")).select(*hashed.columns)
-    inner = hashed.where(F.col("digest").isNull())
-    return repeats.union(inner).select("place.row.key", "digest", "first", "stop", "ends_text")
+    """One row for each occurrence of a text's ``seeds`` and each ``side`` on which they are wanted."""
+    for batch in text_slices(batches, HASHED_BYTES):
+        texts, wanted = _Texts(batch), batch["seeds"].flatten()
+        firsts, stops, digests = seeds = texts.seeds(units)
+        begins, ends = (texts.words.offsets[texts.text_of[firsts] + edge] for edge in (0, 1))
+        for side, room in ((-1, firsts - begins), (1, ends - stops)):
+            on_this_side = wanted.field("digest").to_numpy()[wanted.field("side").to_numpy() == side]
+            if (chosen := np.isin(digests, on_this_side) & (room > 0)).any():
+                yield from _lengthened(texts, [part[chosen] for part in seeds], room[chosen].clip(0, units.reach), side)
+
+
+def _in_rank_order(*group: Column | str) -> WindowSpec:
+    return Window.partitionBy("digest", *group).orderBy("rank", F.asc_nulls_last("key.doc_id"), "key.text_hash")
+
+
+def _has_earlier_text(*group: Column | str) -> Column:
+    return F.rank().over(_in_rank_order(*group)) > 1
+
+
+def _in_shares(hashed: Spill) -> DataFrame:
+    return split_hot_keys(hashed.rows.where(F.col("digest").isNotNull()), hashed.count, "digest", spread_by="key")
+
+
+def _settled(ranked: DataFrame, hashed: DataFrame) -> DataFrame:
+    """From occurrences that know whether they are a repeat within their share, all repeats of the corpus."""
+    leads_a_share = F.col("share").isNotNull() & ~F.col("is_repeat")
+    contested = ranked.where(leads_a_share).withColumn("is_repeat", _has_earlier_text("check"))
+    within_texts = hashed.where(F.col("digest").isNull())
+    return ranked.union(contested).where("is_repeat").unionByName(within_texts, allowMissingColumns=True)
+
+
+def _shared_units(hashed: Spill) -> DataFrame:
+    """The occurrences of units that have, or may have, more than one. Nearly all units are dropped here."""
+    marks = {
+        "is_repeat": _has_earlier_text("share", "check"),
+        "has_repeat": F.lead("first").over(_in_rank_order("share", "check")).isNotNull(),
+    }
+    return _in_shares(hashed).withColumns(marks).where("is_repeat OR has_repeat OR recurs OR share IS NOT NULL")
+
+
+def _longest_matches(hashed: Spill) -> DataFrame:
+    """By how many ``more`` words each seed repeats an earlier one. A frequent one also keeps its unmatched lengths."""
+    is_copy, room = _has_earlier_text("share", F.element_at("longer", -1)), F.size("longer")
+    return (
+        _in_shares(hashed)
+        .withColumn("more", F.when(is_copy, room).otherwise(1))
+        .withColumn("more", F.explode(F.sequence("more", room)))
+        .withColumn("check", F.element_at("longer", F.col("more")))
+        .withColumn("is_repeat", _has_earlier_text("share", "check"))
+        .where("is_repeat OR share IS NOT NULL")
+        .withColumn("check", F.when(~F.col("is_repeat"), F.col("check")))
+        .groupBy("digest", "share", "check", "is_repeat", "key", "rank", "first", "stop", "side")
+        .agg(F.max("more").alias("more"))
+    )
 
 
-def _is_seed(units: Units) -> Column:
-    return F.col("digest").isNotNull() & (F.col("stop") - F.col("first") == units.seed_words)
+def _is_seed() -> Column:
+    return F.col("digest").isNotNull() & F.col("check").isNull()
 
 
 def _stretches(repeats: DataFrame, units: Units) -> DataFrame:
@@ -178,7 +250,7 @@ def _stretches(repeats: DataFrame, units: Units) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("first")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("first") > F.coalesce(reached, F.lit(-1)), F.col("first"))
-    seed = F.when(_is_seed(units), F.struct("digest", "first", "stop"))
+    seed = F.when(_is_seed(), F.struct("digest", "first", "stop"))
     stretches = (
         repeats.select("key", F.max(opening).over(in_order).alias("first"), "stop", "ends_text", seed.alias("seed"))
         .groupBy("key", "first")
@@ -189,25 +261,37 @@ def _stretches(repeats: DataFrame, units: Units) -> DataFrame:
     return stretches.select("key", "first", "stop", before["digest"].alias("before"), after["digest"].alias("after"))
 
 
-def _seeds_to_extend(hashed: DataFrame, stretches: DataFrame, units: Units) -> Spill:
+def _seeds_to_extend(shared: DataFrame, stretches: DataFrame) -> Spill:
     """For each ``key``, the ``seeds`` in its text whose match may go on, there or in another text, and on which side.
 
     Repeats within one text have no digests of their own, so a seed that recurs there is extended on both sides.
     """
-    recurring = hashed.where(F.col("recurs") & _is_seed(units))
+    recurring = shared.where(F.col("recurs") & _is_seed())
     loose = Spill(
         recurring.select("digest", F.explode(F.lit([-1, 1])).alias("side"))
         .union(stretches.select(F.explode("before"), F.lit(-1)))
         .union(stretches.select(F.explode("after"), F.lit(1)))
         .distinct()
     )
-    seeds = hashed.where(_is_seed(units)).select("place.row.key", "digest")
+    seeds = shared.where(_is_seed()).select("key", "digest")
     holders = look_up(seeds, loose.rows, loose.count, "digest", spread_by="key")
     wanted = Spill(holders.groupBy("key").agg(F.collect_set(F.struct("digest", "side")).alias("seeds")))
     loose.discard()
     return wanted
 
 
+def _extensions(texts: DataFrame, wanted: DataFrame, units: Units) -> Spill:
+    """The ``wanted`` seeds of each text, lengthened for as far as they repeat."""
+    schema = f"{_OCCURRENCE}, digest long, side int, longer array<long>"
+    hashed = Spill(map_batches(texts.join(wanted.hint("merge"), "key"), _hash_extensions, schema, units=units))
+    matches, shift = Spill(_longest_matches(hashed)), F.col("side") * F.col("more")
+    span = {"first": F.col("first") + F.least(shift, F.lit(0)), "stop": F.col("stop") + F.greatest(shift, F.lit(0))}
+    found = Spill(_settled(matches.rows, hashed.rows).withColumns(span).select("key", *span))
+    hashed.discard()
+    matches.discard()
+    return found
+
+
 def _merged(text: str, spans: list[dict]) -> list[dict]:
     """Ordered spans joined where only white space parts them, each with the lesser of the gaps around it."""
     merged = spans[:1]
@@ -262,26 +346,26 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     A span runs from ``start`` up to ``end``, in code points of the original text from 0. Documents are ranked by the
     number ``rank``, if one is given, and then by id, with nulls last; occurrences within one by their position.
 
-    A null text comes back empty, as does one that consists of repeats. Rows with the same id and text are one
-    document and get the same result. Other columns are ignored, and no rows give no rows.
+    A null text comes back empty, as does one that consists of repeats. A very long one is hashed and cut whole, in a
+    batch of its own. Rows with the same id and text are one document and get the same result; different texts that tie
+    in rank and id are ordered by their hash. Other columns are ignored, and no rows give no rows.
     """
-    ranking = [] if rank is None else [F.coalesce(rank.cast("double"), F.lit(math.inf)).alias("rank")]
-    texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"), *ranking)
-    place = F.struct(*texts.columns[2:], id_order("key").alias("row")).alias("place")
-    hashed = _hashed(texts.select(place, "text"), _hash_units, units)
-    stretches = Spill(_stretches(_repeats(hashed.rows), units))
-    found = stretches.rows.select("key", "first", "stop")
+    ranking = F.coalesce(F.lit(rank).cast("double"), F.lit(math.inf)).alias("rank")
+    texts = docs.select(row_key().alias("key"), ranking, or_empty("text").alias("text"))
+    schema = f"{_OCCURRENCE}, digest long, check long, recurs boolean"
+    hashed = Spill(map_batches(texts, _hash_units, schema, units=units))
+    shared = Spill(_shared_units(hashed))
+    found = [Spill(_stretches(_settled(shared.rows, hashed.rows), units))]
+    hashed.discard()
     if units.reach:
-        wanted = _seeds_to_extend(hashed.rows, stretches.rows, units)
-        hashed.discard()
-        seeded = texts.join(wanted.rows.hint("merge"), "key").select(place, "text", "seeds")
-        hashed = _hashed(seeded, _hash_extensions, units)
+        wanted = _seeds_to_extend(shared.rows, found[0].rows)
+        found.append(_extensions(texts, wanted.rows, units))
         wanted.discard()
-        found = found.union(_repeats(hashed.rows).select(*found.columns))
 
-    spans = Spill(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("spans")))
-    hashed.discard()
-    stretches.discard()
+    repeats = reduce(DataFrame.union, (part.rows.select("key", "first", "stop") for part in found))
+    spans = Spill(repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("spans")))
+    for step in (shared, *found):
+        step.discard()
     marked = texts.join(spans.rows.hint("merge"), "key", "left").select("key.doc_id", "text", "spans")
     schema = "doc_id long, text string, removed_chars long, removed_spans array<struct<start: long, end: long>>"
     return map_batches(marked, _cut, schema)

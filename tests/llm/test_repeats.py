@@ -108,7 +108,8 @@ def test_passages_are_found_in_the_middle_of_lines_and_short_ones_are_left(spark
 def test_a_passage_goes_whole_whichever_earlier_copy_it_repeats(spark, monkeypatch, broadcast):
     if not broadcast:
         monkeypatch.setattr(cluster, "BROADCAST_ROWS", 1)
-        monkeypatch.setattr(cluster, "COUNTED_BROADCAST_ROWS", 0)
+    else:
+        monkeypatch.setattr(cluster, "UNSPLIT_ROWS", 2)
     texts, expected = {}, {}
     for n in range(20):
         whole, own = prose(n, 70), prose(100 + n, 50 + n)
@@ -134,6 +135,19 @@ def test_a_line_as_long_as_a_seed_does_not_repeat_itself(spark):
     assert not any(row["removed_spans"] for row in found)
 
 
+def test_a_passage_that_most_documents_hold_is_cut_to_its_ends_from_all_but_the_first(spark):
+    passage = prose(1, 64)
+    texts = {n: f"<{n}> start{n % 3} {passage} end{n % 2} </{n}>" for n in range(1500)}
+    expected = {0: texts[0], 1: "<1> start1 end1 </1>", 2: "<2> start2 </2>"}
+    found = cleaned(remove_repeats(documents(spark, texts.items())), texts)
+    assert found == {n: f"<{n}> </{n}>" for n in texts} | expected
+
+
+def test_lines_whose_difference_cancels_in_a_polynomial_hash_both_stay(spark):
+    texts = {flip: " ".join("ab"[(at.bit_count() + flip) % 2] for at in range(2048)) for flip in (0, 1)}
+    assert cleaned(remove_repeats(documents(spark, texts.items()), Units(passage_words=None)), texts) == texts
+
+
 def test_odd_rows_and_no_rows(spark):
     found = remove_repeats(documents(spark, ODD_ROWS), Units(min_words=1))
     expected = [(doc_id, "" if (doc_id, text) == (None, "one") else text or "") for doc_id, text, *_ in ODD_ROWS]
