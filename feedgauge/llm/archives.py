@@ -115,8 +115,8 @@ def write_archives(
     others revisit it, in whichever package they are. ``captured_at`` is in UTC.
 
     Null html is an empty payload. A missing address is written as ``about:blank``, and characters that a URI cannot
-    hold are percent-encoded. A page without an id ranks last, and a repeated row revisits its first copy. Other
-    columns are ignored, and no rows give no packages.
+    hold are percent-encoded. A page without an id ranks last, and a repeated row revisits its first copy. A very long
+    page is one record, even if that exceeds ``package_bytes``. Other columns are ignored, and no rows give no packages.
     """
     folder = Folder(pages.sparkSession, f"{location}/packages").uri()
     captures = _captures(pages, min_revisit_bytes)

@@ -77,7 +77,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTED_GROUPS, digest: Digest
 
     Of equal texts, the one with the smallest id is kept. A null text equals an empty one. A row that is repeated
     counts each time and is kept at most once. A row without an id is kept only if no equal text has one, and
-    ``keep_id`` is then null. Other columns are ignored, and no rows give no rows.
+    ``keep_id`` is then null. Very long texts are compared in full. Other columns are ignored, and no rows give no rows.
     """
     return _memberships(docs, salts, digest).select("key.doc_id", "keep_id", "group_size", "kept", "digest")
 

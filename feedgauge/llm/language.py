@@ -221,7 +221,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     A span runs from ``start`` up to ``end``, in code points from 0. The score is the share of the letters that lie in
     spans of the main language, each span discounted by the doubt about it. A text that is null or has no letter is
     ``und`` with score 0 and no spans. Every row is judged by its text alone, also if it repeats another or has no
-    id. Other columns are ignored, and no rows give no rows.
+    id, and every word of a very long text is labelled. Of languages that tie, the first in alphabetical order wins.
+    Other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -176,7 +176,8 @@ def quality_verdicts(
     A stratum with too few labels to certify anything has level 0, where only the base check rejects. Null is a
     stratum like any other. A null or empty text has no words and fails the base check. Repeated rows are all
     returned but count once as evidence. Null labels and rows without an id are no evidence, and a document that
-    is labelled both ways counts as good. Other columns are ignored, and no rows give no rows.
+    is labelled both ways counts as good. A very long text is counted whole and held to the same shares. Other columns
+    are ignored, and no rows give no rows.
     """
     signals = Spill(quality_signals(docs, stratum)).rows
     # Inside a struct, the null stratum joins like any other.

@@ -3,10 +3,13 @@
 import random
 import re
 from collections import Counter
+from functools import reduce
 
 import duckdb
 import pyarrow as pa
 
+from feedgauge.llm.arrays import GOLDEN
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
 # Names that the operators use for their own results and working columns.
@@ -48,6 +51,13 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def gram_hashes(word, orders):
+    """The hashes of the character n-grams of a word that has a space on either side."""
+    padded = f" {word} "
+    grams = (padded[at : at + order] for order in orders for at in range(len(padded) - order + 1))
+    return [reduce(lambda state, letter: (state + ord(letter)) * GOLDEN % 2**64, gram, 1) for gram in grams]
+
+
 def by_id(doc_id):
     """A sort key that puts a missing id last."""
     return doc_id is None, doc_id or 0

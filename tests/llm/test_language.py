@@ -1,13 +1,17 @@
 """Language spans on made-up languages, Viterbi against trying every path, and held-out accuracy."""
 
-from itertools import pairwise, product
+import math
+import random
+import unicodedata
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 
 from feedgauge.llm import queries
 from feedgauge.llm.language import identify_languages, learn_languages, viterbi
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, gram_hashes, prose
 from tests.support import read_rows, records
 
 SYLLABLES = {"en": ("th", "ing", "er", "ou"), "de": ("sch", "ung", "er", "ü"), "ru": ("но", "ст", "ая"), "zh": "日本語中文"}
@@ -36,6 +40,58 @@ def test_viterbi_finds_the_best_paths(penalty):
         assert worth[tuple(found)] == pytest.approx(max(worth.values()))
 
 
+def buckets_of(word):
+    return [gram >> 47 for gram in gram_hashes(word, (1, 2, 3, 4))]
+
+
+def script_of(word):
+    return unicodedata.name(word[0]).split()[0]
+
+
+def plain_word_scores(word, grams):
+    candidates = [lang for lang in SYLLABLES if script_of(SYLLABLES[lang][0]) == script_of(word)]
+    scores = Counter(dict.fromkeys(candidates, 0.0))
+    for bucket, lang in product(buckets_of(word), candidates):
+        shares = {other: counts[bucket] / counts.total() for other, counts in grams.items()}
+        pooled = sum(shares.values()) / len(shares)
+        scores[lang] += math.log(0.01 + 0.99 * shares[lang] / pooled) / 4 if pooled else 0
+    return {lang: scores[lang] - max(scores.values()) if lang in scores else -1e4 for lang in SYLLABLES}
+
+
+def plain_verdict(words, grams, penalty):
+    """The languages of the spans, the main language and its score, by trying every labelling."""
+    scores = [plain_word_scores(word, grams) for word in words]
+
+    def worth(path):
+        return sum(own[lang] for own, lang in zip(scores, path)) - penalty * sum(a != b for a, b in pairwise(path))
+
+    best, support = max(product(SYLLABLES, repeat=len(words)), key=worth), Counter()
+    spans = [(lang, list(places)) for lang, places in groupby(range(len(words)), best.__getitem__)]
+    for lang, places in spans:
+        odds = {other: math.exp(sum(scores[at][other] for at in places)) for other in SYLLABLES}
+        support[lang] += sum(len(words[at]) for at in places) * odds[lang] / sum(odds.values())
+    ((main, letters),) = support.most_common(1)
+    return [lang for lang, _ in spans], main, pytest.approx(letters / sum(map(len, words)), rel=1e-4)
+
+
+def test_spans_and_scores_equal_those_from_plain_counts_and_every_labelling(spark, model):
+    taught = {lang: " ".join(text_in(lang, 60, seed) for seed in range(20)).split() for lang in SYLLABLES}
+    grams = {lang: Counter(bucket for word in words for bucket in buckets_of(word)) for lang, words in taught.items()}
+    chance, texts = random.Random(5), []
+    for _ in range(40):
+        main, other = chance.sample(sorted(SYLLABLES), 2)
+        texts.append([*chance.sample(taught[main], 3), chance.choice(["erer", "thung", "ouer"]), taught[other][0][:3]])
+    docs = documents(spark, [(n, ", ".join(words).upper()) for n, words in enumerate(texts)])
+    for row in records(identify_languages(docs, model, switch_penalty=3.0)):
+        found = [span["lang"] for span in row["spans"]], row["lang_pred"], row["score"]
+        assert found == plain_verdict(texts[row["doc_id"]], grams, 3.0)
+
+
+def test_of_languages_that_tie_the_first_in_alphabetical_order_wins(spark):
+    docs = documents(spark, [(1, "same words", "sv"), (2, "same words", "da")])
+    assert bag(identify_languages(docs, learn_languages(docs)), "lang_pred", "score") == {("da", 0.5): 2}
+
+
 def test_the_spans_of_a_mixed_text(spark, model):
     lengths = [("de", 12), ("ru", 1), ("en", 20_000), ("de", 9), ("zh", 2)]
     parts = [(lang, text_in(lang, words)) for lang, words in lengths]

@@ -67,6 +67,16 @@ def test_no_stratum_exceeds_its_false_rejection_limit(spark):
         assert row["p_value"] == pytest.approx(tail) and tail <= 0.05 / strata
 
 
+def test_of_levels_that_tie_in_their_mistakes_the_most_lenient_is_chosen(spark):
+    rows = [(n, "en", 0 if n < 200 else 150, 1000, False) for n in range(220)]
+    columns = "doc_id long, stratum string, n_symbols long, word_chars long, base_failed boolean"
+    signals, control = spark.createDataFrame(rows, columns), RiskControl(rules=RULES[:1])
+    (chosen,) = records(select_cutoffs(signals, labels(spark, [(n, int(n < 200), 0) for n in range(220)]), control))
+    assert (chosen["good_rejected"], chosen["bad_rejected"]) == (0, 20)
+    assert chosen["level"] == min(level for (level,) in signals.select(control.first_rejecting_level()).collect())
+    assert chosen["level"] < control.levels
+
+
 def test_no_documents_and_no_labels(spark):
     assert quality_verdicts(documents(spark, []), labels(spark, [(1, 1, 0)])).count() == 0
     assert bag(quality_verdicts(documents(spark, [(1, prose(1, 20))]), labels(spark, [])), "kept") == {(True,): 1}

@@ -1,16 +1,18 @@
 """The network's gradients against finite differences, and the classifier on held-out documents."""
 
+import string
 from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from feedgauge.llm import queries, toxicity
 from feedgauge.llm.gru import Network, Pass
 from feedgauge.llm.toxicity import SampleBound, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_ROWS, bag, documents, labels, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, gram_hashes, labels, prose, words_of
 from tests.support import read_rows, records
 
 # The insults are made up for the test: nonsense words that all start alike.
@@ -48,6 +50,45 @@ def test_gradients():
             assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def plain_score(model, text):
+    """Runs the network one window, one direction and one word at a time."""
+    network, design = model.network, model.design
+    embeddings, blank = dict(zip(model.features.tolist(), model.embeddings)), np.zeros(design.width)
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def embedded(word):
+        spelling = word.lower().strip(string.punctuation)
+        of_grams = sum((embeddings.get(gram, blank) for gram in gram_hashes(spelling, (3, 4, 5, 6))), blank)
+        return np.concatenate((embeddings.get(xxhash.xxh3_64_intdigest(spelling.encode()), blank), of_grams))
+
+    def states(inputs, direction):
+        state = np.zeros(design.hidden)
+        for vector in inputs:
+            new = np.split(network.from_input[direction] @ vector + network.gate_bias[direction, :, 0], 3)
+            old = np.split(network.from_state[direction] @ state, 3)
+            update, reset = logistic(new[0] + old[0]), logistic(new[1] + old[1])
+            state = update * state + (1 - update) * np.tanh(new[2] + reset * old[2])
+            yield state
+
+    def window_score(inputs):
+        padded = inputs + [np.zeros(2 * design.width)] * (design.window - len(inputs))
+        both = np.hstack((list(states(padded, 0)), list(states(padded[::-1], 1))[::-1]))[: len(inputs)]
+        pooled = np.average(both, axis=0, weights=np.exp(both @ network.attention))
+        return logistic(pooled @ network.output + network.output_bias[0])
+
+    inputs = [embedded(word) for word in words_of(text)]
+    last = max(0, len(inputs) - design.window)
+    return max(window_score(inputs[start : start + design.window]) for start in {*range(0, last, design.stride), last})
+
+
+def test_a_score_is_that_of_the_worst_window_under_a_plain_network(model):
+    texts = [text(seed, words, INSULTS[: seed % 3]) for seed, words in enumerate((1, 5, 95, 96, 97, 168, 169, 400), 99)]
+    texts += [f"{text(1, 250)} GRUMPHAX!", "?! É"]
+    assert model.score(pa.array(texts)) == pytest.approx([plain_score(model, one) for one in texts], rel=1e-3)
+
+
 def test_insults_are_found_anywhere_in_a_long_text_and_by_their_spelling(model):
     words = prose(5000, 20_000).split()
     planted = [" ".join([*words[:at], "Grumphax,", "grumphel", *words[at:]]) for at in (0, 71, 95, 9999, 20_000)]
