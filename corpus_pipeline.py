@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds ``documents`` and
 ``labels``, and works on all that the stage before it kept. All but the last return the columns that they were given.
-Odd rows are treated as the operator behind each stage documents, and no rows give no rows.
+In every stage a null text counts as empty, a very long one is read whole, columns that the stage does not name are
+left alone whatever they are called, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -22,27 +23,45 @@ NEAR_DUPLICATES = Similarity(words=5, percent=80)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's labels, rejects. Texts without words stay."""
+    """Drop the documents that a classifier, fitted to the folder's labels, rejects.
+
+    Each row is judged by its text alone, also if it is repeated or has no id. Texts without words stay, and so does
+    everything if there are no labels. A score exactly at the threshold rejects.
+    """
     return drop_toxic(docs, toxicity_classifier(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of the texts that differ only in their runs of white space."""
+    """Keep one row, with the smallest id, of the texts that differ only in their runs of white space.
+
+    Null and empty texts are one group. A row without an id ranks last, a tie between ids goes by the hash of the text,
+    and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group that the n-gram Jaccard join links."""
+    """Keep one row, with the smallest id, of each group that the n-gram Jaccard join links.
+
+    Texts without words are linked with nothing and stay. Missing and tied ids, and repeated rows, fare as in the stage
+    before.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target weight. The copies of a document keep its id."""
+    """Repeat or thin each source to its target weight. The copies of a document keep its id.
+
+    The null source is one of its own and comes last. Repeated rows share a draw, and a source without words is dropped.
+    """
     return mix_sources(docs, source_targets(docs, cycling_weights(SOURCE_WEIGHTS)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces, each with its token ids, their checksum, and its place in a sequence."""
+    """Cut every row into pieces, each with its token ids, their checksum, and its place in a sequence.
+
+    An empty text is just the end id. Rows without an id are packed too, and copies go to different sequences.
+    """
     return with_checksum(pack_documents(docs, Vocabulary.load(spark)))
 
 
