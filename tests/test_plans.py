@@ -68,3 +68,7 @@ def test_both_detectors_share_one_shuffle(spark, sample):
 def test_no_step_runs_in_python_or_in_a_single_task(spark, sample, name):
     plan = physical_plan(QUERIES[name](spark, sample))
     assert not re.search("EvalPython|InPandas|InArrow|SinglePartition|NestedLoop|Cartesian", plan)
+
+
+def test_exact_and_estimated_counts_share_their_scans(spark, sample):
+    assert len(scanned_columns(physical_plan(QUERIES["daily_estimate_audit"](spark, sample)))) == 3
