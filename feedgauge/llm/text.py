@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.cluster import Spill, broadcast_if_small
+
 # A word is a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,8 +68,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in the single column of ``keys``."""
-    key = unused_name(docs, "row_key")
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(keys.toDF(key).hint("merge"), key, "left_semi").drop(key)
+def keep_rows(docs: DataFrame, kept: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` in the single column of ``kept``.
+
+    Most rows stay, so it is the others that are looked up. The ``keys`` of all rows save a pass if they are at hand.
+    """
+    key, keys = unused_name(docs, "row_key"), docs.select(row_key()) if keys is None else keys
+    marked = keys.toDF(key).withColumn("stays", F.lit(False)).union(kept.withColumn("stays", F.lit(True)))
+    verdicts = marked.groupBy(key).agg(F.bool_or("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+    affected, keyed = Spill(verdicts.where("NOT stays OR rows > 1")), docs.withColumn(key, row_key())
+    if not affected.rows.where("rows > 1").isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    dropped = broadcast_if_small(affected.rows.where("NOT stays").select(key), affected.count)
+    return keyed.join(dropped, key, "left_anti").drop(key)
