@@ -1,18 +1,20 @@
 """An exact Jaccard self-join on word shingles with prefix trees, and the groups of near duplicates that it links.
 
 With all sets in one global order, rarest shingle first, two similar sets must share a shingle within a short prefix
-of each (Bayardo, Ma and Srikant, 2007). The join runs in four steps:
+of each (Bayardo, Ma and Srikant, 2007). In the smaller of the two it lies within about half of that, the part that the
+set *indexes* (Xiao et al., 2008). The join runs in four steps:
 
 1. Equal sets become one. A set with a whole prefix of shingles that nothing else has is done; most are.
 2. The others are ordered by the exact frequency of their shingles.
-3. Each prefix shingle belongs to the block of the first set that has it, and a set goes to the blocks of its
+3. Each indexed shingle belongs to the block of the first set that indexes it, and a set goes to the blocks of its
    prefix. Near copies share their prefixes, so a set goes to few blocks. A large block is cut into tiles.
 4. A tile stores one side in a trie and walks the other through it. It reports a count and a leader for each set,
    never the pairs, and the leaders are then joined into components.
 
 A huge group of near copies fills a block whose tiles would grow with its square. So only neighbouring sides meet at
 first, which connects most of the group, and after that only the sets outside its main component meet all the others.
-The comparisons that this skips are between sets that are already connected.
+The comparisons that this skips are between sets that are already connected. Nor do two sets meet in a block where
+neither indexes a shingle, which spares the pages that share a template but too little else.
 
 Shingles are compared by hash, so two different ones are confused with a chance of one in 2**56.
 """
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import Spill, broadcast_if_small, counted_join, look_up
+from feedgauge.functions.measures import total
 from feedgauge.llm.arrays import RunDigests, Words, hashes_of, lists, offsets_of, ranges, text_slices
 from feedgauge.llm.tasks import Batches, map_batches
 from feedgauge.llm.text import id_order, keep_rows, or_empty, row_key
@@ -40,6 +43,13 @@ from feedgauge.operators.graph import connected_components
 HASH_BITS = 56
 FREQUENCY_CLASSES_PER_DOUBLING = 3
 
+# The kind of a block's member is a sum of these flags. Two members that have a flag in common need not meet.
+ONLY_PROBES = 1
+SETTLED = 2
+
+# The number of a side is its kind times this, plus its place among the sides of that kind.
+SIDES_PER_KIND = 2**32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,6 +71,10 @@ class Similarity:
         """One more than the number of a set's shingles that a partner may lack."""
         return F.floor(size * (100 - self.percent) / 100) + 1
 
+    def index_length(self, size: Column) -> Column:
+        """The same for a partner that is at least as large."""
+        return F.floor(size * (100 - self.percent) / (100 + self.percent)) + 1
+
     def sides(self, sets: Column, tokens: Column) -> Column:
         """The number of sides that this many sets, with this many tokens in all, are dealt to."""
         return F.least(F.ceil(F.greatest(sets / self.tile_sets, tokens / self.tile_tokens)), sets)
@@ -138,33 +152,54 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _block_members(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``set_id`` once for every ``block`` that it is in, with its ``length`` and the ``starts`` that led there."""
-    private = F.col("size") - F.size("tokens")
-    prefix = F.slice("tokens", 1, F.greatest(similarity.prefix_length(F.col("size")) - private, F.lit(0)).cast("int"))
-    postings = ordered.select("set_id", F.size("tokens").alias("length"), F.explode(prefix).alias("token"))
-    homes = postings.groupBy("token").agg(F.min("set_id").alias("block"), F.count("*").alias("holders"))
+    """Each ``set_id`` once for every ``block`` that it is in, with its ``length`` and the ``starts`` that led there.
+
+    Its ``kind`` says whether it indexes any of those.
+    """
+    size, length = F.col("size"), F.col("length")
+    prefix = F.slice("tokens", 1, F.greatest(similarity.prefix_length(size) - (size - length), F.lit(0)).cast("int"))
+    postings = (
+        ordered.withColumn("length", F.size("tokens"))
+        .select("set_id", length, size, F.posexplode(prefix).alias("place", "token"))
+        .withColumn("indexes", size - length + F.col("place") < similarity.index_length(size))
+    )
+    first_to_index = F.min(F.when(F.col("indexes"), F.col("set_id")))
+    homes = postings.groupBy("token").agg(first_to_index.alias("block"), F.count("*").alias("holders"))
+    kind = F.when(F.bool_or("indexes"), 0).otherwise(ONLY_PROBES)
     return (
-        counted_join(postings, homes.where(F.col("holders") > 1), "token", "holders", spread_by="set_id")
+        counted_join(postings, homes.dropna().where(F.col("holders") > 1), "token", "holders", spread_by="set_id")
         .groupBy("block", "set_id", "length")
-        .agg(F.collect_list("token").alias("starts"))
+        .agg(F.collect_list("token").alias("starts"), kind.alias("kind"))
     )
 
 
+def _loads() -> list[Column]:
+    """Aggregate members into ``sets`` and ``tokens``: two arrays, for those that index and those that only probe."""
+    kinds = [F.col("kind") == kind for kind in (0, ONLY_PROBES)]
+    tokens = (total(F.when(is_kind, F.col("length"))) for is_kind in kinds)
+    return [F.array(*map(F.count_if, kinds)).alias("sets"), F.array(*tokens).alias("tokens")]
+
+
 def _tiles(members: DataFrame, ordered: DataFrame, only_neighbours: bool = False) -> DataFrame:
     """Each member's set and ``label`` once for every ``tile`` in which its ``side`` meets an ``other`` one.
 
-    A block has ``loose_sides``, followed by ``settled_sides`` for its ``settled`` members, which never meet each other.
+    ``sides`` holds the number of sides that the member's block has for each kind.
     """
-    settled, side, loose_sides = F.col("settled"), F.col("side"), F.col("loose_sides")
-    spread = F.pmod(F.xxhash64("set_id"), F.when(settled, F.col("settled_sides")).otherwise(loose_sides))
-    first, last = F.lit(0), loose_sides + F.when(settled, 0).otherwise(F.col("settled_sides")) - 1
-    if only_neighbours:
-        first, last = F.greatest(first, side - 1), F.least(last, side + 1)
+    kind, place = F.col("kind"), F.col("place")
+
+    def to_meet(sides: Column, other_kind: Column) -> Column:
+        first, last = F.lit(0), sides - 1
+        if only_neighbours:
+            first, last = F.greatest(first, place - 1), F.least(last, place + 1)
+        numbers = F.sequence(other_kind * SIDES_PER_KIND + first, other_kind * SIDES_PER_KIND + last)
+        return F.when((kind.bitwiseAND(other_kind) == 0) & (sides > 0), numbers).otherwise(F.array())
+
     tile = F.struct("block", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     return (
         members.join(ordered, "set_id")
-        .withColumn("side", F.when(settled, loose_sides).otherwise(0) + spread)
-        .withColumn("other", F.explode(F.sequence(first, last)))
+        .withColumn("place", F.pmod(F.xxhash64("set_id"), F.col("sides")[kind]))
+        .withColumn("side", kind * SIDES_PER_KIND + place)
+        .withColumn("other", F.explode(F.flatten(F.transform("sides", to_meet))))
         .select(tile.alias("tile"), "side", "other", "set_id", "label", "size", "copies", "tokens", "starts")
     )
 
@@ -211,18 +246,21 @@ def _labels(found: DataFrame) -> DataFrame:
 
 
 def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the blocks that hold several components. Those of a block's main component are ``settled``."""
+    """The members of the blocks that hold several components. Those of a block's main component are ``SETTLED``."""
     labelled = Spill(members.join(labels, "set_id", "left").withColumn("label", F.nvl("label", "set_id"))).rows
-    shares = labelled.groupBy("block", "label").agg(F.count("*").alias("sets"), F.sum("length").alias("tokens"))
-    main = F.max(F.struct("sets", "tokens", "label"))
+    shares = labelled.groupBy("block", "label").agg(F.count("*").alias("members"), *_loads())
+    main, loose, settled = F.max(F.struct("members", "label", "sets", "tokens")), [], []
+    for kind in (0, ONLY_PROBES):
+        sets, tokens = main.sets[kind], main.tokens[kind]
+        settled.append(similarity.sides(sets, tokens))
+        loose.append(similarity.sides(F.sum(F.col("sets")[kind]) - sets, F.sum(F.col("tokens")[kind]) - tokens))
     blocks = shares.groupBy("block").agg(
-        main.label.alias("main"),
-        similarity.sides(main.sets, main.tokens).alias("settled_sides"),
-        similarity.sides(F.sum("sets") - main.sets, F.sum("tokens") - main.tokens).alias("loose_sides"),
-        F.sum("sets").alias("sets"),
+        F.when(F.count("*") > 1, main.label).alias("main"),
+        F.array(*loose, *settled).alias("sides"),
+        F.sum("members").alias("members"),
     )
-    mixed = counted_join(labelled, blocks.where(F.col("loose_sides") > 0), "block", "sets", spread_by="set_id")
-    return mixed.withColumn("settled", F.col("label") == F.col("main"))
+    mixed = counted_join(labelled, blocks.dropna(), "block", "members", spread_by="set_id")
+    return mixed.withColumn("kind", F.col("kind") + F.when(F.col("label") == F.col("main"), SETTLED).otherwise(0))
 
 
 def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
@@ -238,18 +276,18 @@ def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
 def _search(ordered: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Each ``set_id`` with a link to another set, the ``label`` of its component, and for ``every_link`` its count."""
     members = Spill(_block_members(ordered, similarity)).rows
-    blocks = members.groupBy("block").agg(
-        F.count("*").alias("sets"), similarity.sides(F.count("*"), F.sum("length")).alias("loose_sides")
-    )
-    loose = counted_join(members, blocks, "block", "sets", spread_by="set_id").withColumns(
-        {"label": F.col("set_id"), "settled": F.lit(False), "settled_sides": F.lit(0)}
-    )
+    # Where only neighbours meet, the work is linear anyway, and small blocks are finished if they have just one kind.
+    first_kind = F.col("kind") if every_link else F.lit(0)
+    starting = members.withColumns({"label": F.col("set_id"), "own_kind": F.col("kind"), "kind": first_kind})
+    sides = F.zip_with("sets", "tokens", similarity.sides).alias("sides")
+    loads = starting.groupBy("block").agg(F.count("*").alias("members"), *_loads())
+    loose = counted_join(starting, loads.select("block", "members", sides), "block", "members", spread_by="set_id")
     found = _join_tiles(_tiles(loose, ordered, only_neighbours=not every_link), similarity.percent)
     labels = _labels(found)
     if every_link:
         return labels.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
 
-    unfinished = loose.where(F.col("loose_sides") > 2).select(*members.columns)
+    unfinished = loose.where(F.col("sides")[0] > 2).withColumn("kind", F.col("own_kind")).select(*members.columns)
     if unfinished.isEmpty():
         return labels
     return _merged(labels, _join_tiles(_tiles(_settle(unfinished, labels, similarity), ordered), similarity.percent))
@@ -284,8 +322,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), c
 
     Words are compared with A to Z in lower case. A text with fewer words than a shingle is one shingle, and a text
     that is null or has no words is linked with nothing. Every row is a document, so a repeated row is linked with
-    its copies. A row without an id links like any other but gives no component its id. Other columns are ignored,
-    and no rows give no rows.
+    its copies. A row without an id links like any other but gives no component its id. All shingles of a very long
+    text count, and a pair exactly at the threshold is linked. Other columns are ignored, and no rows give no rows.
     """
     columns = ["key.doc_id", F.col("size").alias("n_shingles"), F.col("head.doc_id").alias("component_id")]
     if count_links:
@@ -299,4 +337,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows, sets, labels = _self_join(docs, similarity, every_link=False)
     labelled = sets.where(F.col("size") > 0).join(labels, "set_id", "left")
     heads = labelled.groupBy(F.nvl("label", "set_id")).agg(F.min("first").key.alias("key"))
-    return keep_rows(docs, heads.select("key").union(rows.where(F.col("size") == 0).select("key")))
+    return keep_rows(docs, heads.select("key").union(rows.where(F.col("size") == 0).select("key")), rows.select("key"))

@@ -91,6 +91,25 @@ def test_the_work_on_a_cloud_of_near_copies_does_not_grow_with_its_square(spark)
     assert sum(call.args[0].count() for call in join.call_args_list) <= 3 * len(rows)
 
 
+def tile_rows_and_components(spark, texts):
+    with patch.object(jaccard, "_join_tiles", wraps=jaccard._join_tiles) as join:
+        found = jaccard_components(documents(spark, enumerate(texts)), Similarity(3, 90, tile_sets=20))
+    return sum(call.args[0].count() for call in join.call_args_list), bag(found, "component_id")
+
+
+def test_pages_that_share_only_a_template_do_not_meet_in_all_pairs(spark):
+    template = prose(1, 100)
+    pages = [" ".join([template, *(f"own{n}-{at}" for at in range(7))]) for n in range(1500)]
+    tile_rows, components = tile_rows_and_components(spark, [" ".join(template.split()[:-9]), *pages])
+    assert len(components) == 1 + len(pages) and tile_rows <= 6 * len(pages)
+
+
+def test_two_clouds_that_are_not_linked_do_not_meet_in_all_pairs(spark):
+    copies = [f"{prose(1, 100)} {prose(2 + n % 2, 6)} {n}" for n in range(1500)]
+    tile_rows, components = tile_rows_and_components(spark, copies)
+    assert components == {(0,): 750, (1,): 750} and tile_rows <= 3 * len(copies)
+
+
 def test_later_links_merge_whole_components_and_bring_in_lone_sets(spark):
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 4), (4, 4), (5, 5), (6, 5)], "set_id long, label long")
     links = [(2, 1, 7), (3, 4, 7), (7, 7, 7), (5, 5, 5), (6, 5, 5), (8, 8, 9), (9, 9, 9)]
