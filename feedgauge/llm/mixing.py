@@ -3,7 +3,7 @@
 A source's rate is its target over its size. Each of its documents is taken ``floor(rate)`` times, and once more
 with the probability of the rate's fraction. That draw is a hash of the document, so reruns and retried tasks
 agree. Documents are only summed and looked up, never grouped by source, so a dominant source costs nothing extra.
-The windows here run over one row per source.
+The sources are never gathered in one place either, so there may be one for every host.
 
 Only DataFrame functions are used.
 """
@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.cluster import Spill, look_up
 from feedgauge.functions.distributions import seeded_uniform
+from feedgauge.functions.measures import total
 from feedgauge.llm.text import or_empty, word_count
+from feedgauge.operators.ranking import with_preceding
 
 MAX_REPEATS = 3
-SEEDS = range(16)
+SEED = 0
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
@@ -33,8 +35,7 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
     """Weights dealt in turn to the sources in code point order, with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in cycle])[place % len(cycle)]
+    return F.lit([float(weight) for weight in cycle])[F.col("source_rank") % len(cycle)]
 
 
 def _source() -> Column:
@@ -46,76 +47,74 @@ def _fingerprint() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), or_empty("text")).alias("fingerprint")
 
 
-def _copies(seed: Column | int) -> Column:
+def _copies(seed: int) -> Column:
     whole = F.floor("rate")
     return whole + (seeded_uniform(seed, "fingerprint") < F.col("rate") - whole).cast("long")
 
 
-def _rates(sizes: DataFrame, weight: Column, share: float, max_repeats: float) -> DataFrame:
-    sources = sizes.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    size, weight = F.col("source_size"), F.col("weight")
-    room = F.when(weight > 0, size * float(max_repeats)).otherwise(0.0)
+def _ranked(sizes: DataFrame) -> DataFrame:
+    """Add each source's ``source_rank`` in code point order, from 0 and with the null source last."""
+    order = F.struct(F.isnull("source").alias("is_null"), "source")
+    ranges = Spill(sizes.withColumn("order", order)).rows.repartitionByRange("order")
+    numbered = Spill(ranges.withColumn("range", F.spark_partition_id())).rows
+    return with_preceding(numbered, [], F.col("range"), "order", F.lit(1)).withColumnRenamed("preceding", "source_rank")
 
-    # Sources fill up in the order of their room per weight. Supposing that all before a source are full gives a
-    # number of words per weight for the rest. No such guess exceeds the true level, and the right one reaches it.
-    filling = Window.orderBy(F.try_divide(room, weight), "source")
-    full = F.coalesce(F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(Window.orderBy(F.try_divide(room, weight).desc(), F.desc("source")))
-    everything = Window.partitionBy()
-    guesses = sources.withColumn("guess", F.try_divide(F.sum(size).over(everything) * share - full, open_weight))
-    target = F.least(room, weight * F.max("guess").over(everything))
-    rate = F.when(size > 0, F.least(F.col("target") / size, F.lit(float(max_repeats)))).otherwise(0.0)
-    return guesses.select(_source(), "source_size", "weight", target.alias("target")).withColumn("rate", rate)
 
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Share out what the full sources leave, again and again until that fills the ``room`` of no further one."""
+    level, full_before = 0.0, None
+    while True:
+        is_full = F.col("room") <= F.col("weight") * level
+        parts = "source_size", F.when(is_full, F.col("room")), F.when(~is_full, F.col("weight"))
+        full, words, filled, open_weight = sources.agg(F.count_if(is_full), *map(total, parts)).first()
+        if full == full_before or not open_weight:
+            return level
+        level, full_before = max(level, (share * words - filled) / open_weight), full
 
-def source_targets(
-    docs: DataFrame, weight: Column, share: float = 1.0, max_repeats: float = MAX_REPEATS, seeds: Sequence[int] = SEEDS
-) -> DataFrame:
-    """Each ``source`` with its ``source_size`` in words, ``weight``, ``target`` in words, ``rate`` and ``seed``.
 
-    The sources divide ``share`` of all words by ``weight``, an expression over ``source`` and ``source_size``. No
-    target exceeds ``max_repeats`` times its source; the excess goes to the others by weight, for as long as any
-    has room. Null is a source like any other. One without words or without a positive weight gets nothing.
+def source_targets(docs: DataFrame, weight: Column, share: float = 1.0, max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """Each ``source`` with its ``source_size`` in words, ``weight``, ``target`` in words and ``rate``.
 
-    The draws of a small source can miss its target widely, so of the ``seeds`` it gets the one that comes nearest.
+    The sources divide ``share`` of all words by ``weight``, an expression over ``source``, ``source_size`` and
+    ``source_rank``. No target exceeds ``max_repeats`` times its source; the excess goes to the others by weight, for as
+    long as any has room. Null is a source like any other. One without words or without a positive weight gets nothing.
     """
-    rows = Spill(docs.select(_source(), word_count("text").alias("size"), _fingerprint())).rows
-    sizes = rows.groupBy("source.source").agg(F.sum("size").alias("source_size"))
-    rates = Spill(_rates(sizes, weight, share, max_repeats))
-    misses = (F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")) for seed in seeds)
-    trials = F.array(*(F.struct(miss.alias("miss"), F.lit(seed).alias("seed")) for miss, seed in zip(misses, seeds)))
-    return (
-        look_up(rows, rates.rows, rates.count, "source", spread_by="fingerprint")
-        .groupBy("source.source", "source_size", "weight", "target", "rate")
-        .agg(F.array_min(trials).seed.alias("seed"))
-    )
-
-
-def _with_copies(docs: DataFrame, targets: DataFrame, carried: Column) -> DataFrame:
+    size, sizes = F.col("source_size"), docs.groupBy("source").agg(F.sum(word_count("text")).alias("source_size"))
+    weighted = _ranked(sizes).select("source", size, F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight"))
+    room = F.when(F.col("weight") > 0, size * float(max_repeats)).otherwise(0.0)
+    sources = Spill(weighted.withColumn("room", room)).rows
+    target = F.least("room", F.col("weight") * _words_per_weight(sources, share))
+    rate = F.when(size > 0, F.least(F.col("target") / size, F.lit(float(max_repeats)))).otherwise(0.0)
+    return sources.withColumn("target", target).withColumn("rate", rate).drop("room")
+
+
+def _with_copies(docs: DataFrame, targets: DataFrame, carried: Column, seed: int) -> DataFrame:
     """For each document, the struct ``carried``, the figures of its source, and its number of ``copies``."""
     rows = docs.select(carried.alias("carried"), _source(), _fingerprint())
     rates = Spill(targets.withColumn("source", _source()))
     rated = look_up(rows, rates.rows, rates.count, "source", spread_by="fingerprint")
-    return rated.withColumn("copies", _copies(F.col("seed")))
+    return rated.withColumn("copies", _copies(seed))
 
 
-def mix_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def mix_plan(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
     """What ``mix_sources`` does with each row, including those that it leaves out.
 
     The columns are ``doc_id``, its ``size``, the ``source_size`` and ``target`` of its source, the words ``taken``,
     the number of ``copies`` and the ``source``.
     """
-    rows = _with_copies(docs, targets, F.struct("doc_id", word_count("text").alias("size")))
+    rows = _with_copies(docs, targets, F.struct("doc_id", word_count("text").alias("size")), seed)
     taken = (F.col("copies") * F.col("carried.size")).alias("taken")
     return rows.select("carried.*", "source_size", "target", taken, "copies", "source.source")
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
     """The documents with all their columns, each as often as the ``targets`` of ``source_targets`` call for.
 
-    A null text has size 0 and is repeated like the rest of its source. Rows that repeat an id and a text count
-    each time and share one draw. A source that ``targets`` lacks is left out, and no rows give no rows.
+    Documents are taken whole and by independent draws, so a source meets its target on average, and the closer the more
+    documents it has. A very long text gets one draw like any other, and so does a null one, whose size is 0. Rows that
+    repeat an id and a text count each time and share one draw. A source that ``targets`` lacks is left out, and no rows
+    give no rows.
     """
-    rows = _with_copies(docs, targets, F.struct("*"))
+    rows = _with_copies(docs, targets, F.struct("*"), seed)
     repeated = rows.select("carried", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return repeated.select("carried.*")

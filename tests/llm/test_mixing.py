@@ -4,10 +4,11 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from feedgauge import cluster
 from feedgauge.llm import queries
-from feedgauge.llm.mixing import cycling_weights, mix_plan, mix_sources, named_weights, source_targets
+from feedgauge.llm.mixing import SEED, cycling_weights, mix_plan, mix_sources, named_weights, source_targets
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 from tests.support import physical_plan, read_rows, records, tuples
 
@@ -40,11 +41,11 @@ def test_targets(spark, weights, share):
     assert found == pytest.approx(expected_targets([row[1::2] for row in ROWS], weights, share))
 
 
-@pytest.mark.parametrize(("seeds", "deviations"), [([5], 4), (range(16), 0.5)])
-def test_each_document_is_taken_floor_of_its_rate_times_or_once_more(spark, seeds, deviations):
+@pytest.mark.parametrize("seed", [SEED, 5])
+def test_each_document_is_taken_floor_of_its_rate_times_or_once_more(spark, seed):
     docs = documents(spark, ROWS)
     by_source = defaultdict(list)
-    for row in records(mix_plan(docs, source_targets(docs, cycling_weights((1, 2, 3)), seeds=seeds))):
+    for row in records(mix_plan(docs, source_targets(docs, cycling_weights((1, 2, 3))), seed)):
         by_source[row["source"]].append(row)
     assert sum(map(len, by_source.values())) == len(ROWS)
     for rows in by_source.values():
@@ -52,7 +53,37 @@ def test_each_document_is_taken_floor_of_its_rate_times_or_once_more(spark, seed
         rate = target / size if size else 0
         assert {row["copies"] for row in rows} <= {math.floor(rate), math.ceil(rate)} <= {0, 1, 2, 3}
         deviation = math.sqrt(sum(row["size"] ** 2 for row in rows) * (rate % 1) * (1 - rate % 1))
-        assert abs(sum(row["taken"] for row in rows) - target) <= deviations * deviation + 1e-6
+        assert abs(sum(row["taken"] for row in rows) - target) <= 4 * deviation + 1e-6
+
+
+def uniform_of(doc_id, text):
+    def chained(*values):
+        state = 42
+        for value in values:
+            state = xxhash.xxh64_intdigest(value, state)
+        return state
+
+    fingerprint = chained(doc_id.to_bytes(8, "little"), text.encode())
+    return (chained(SEED.to_bytes(8, "little"), fingerprint.to_bytes(8, "little")) >> 11) / 2**53
+
+
+def test_the_extra_copy_is_one_draw_with_the_probability_of_the_fraction(spark):
+    rows = [(n, prose(n, 10), "en", f"host {n:04}") for n in range(3000)]
+    docs = documents(spark, rows)
+    plan = mix_plan(docs, source_targets(docs, cycling_weights((1, 2, 3)), share=1.2))
+    copies, rates = dict(tuples(plan, "doc_id", "copies")), (0.6, 1.2, 1.8)
+    assert copies == {n: int(rates[n % 3]) + (uniform_of(n, text) < rates[n % 3] % 1) for n, text, *_ in rows}
+    for first, rate in enumerate(rates):
+        error = math.sqrt(rate % 1 * (1 - rate % 1) / 1000)
+        assert sum(copies[n] for n in range(first, 3000, 3)) / 1000 == pytest.approx(rate, abs=3.5 * error)
+
+
+def test_a_very_long_text_is_counted_and_repeated_whole(spark):
+    rows = [(1, prose(1, 200_000), "en", "books"), (2, "short", "en", "web")]
+    docs = documents(spark, rows)
+    targets = source_targets(docs, named_weights({"books": 1}), share=9)
+    assert tuples(targets, "source_size", "target") == [(1, 0), (200_000, 600_000)]
+    assert bag(mix_sources(docs, targets), "doc_id", "text") == {rows[0][:2]: 3}
 
 
 def test_the_mix_follows_its_plan_however_it_is_partitioned_and_joined(spark, monkeypatch):
