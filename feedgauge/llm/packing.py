@@ -7,13 +7,16 @@ sequences by next fit.
 
 Left whole, a piece may waste up to half of its slot. So a document is cut at slot sizes until the rest nearly fills
 a slot of its own, and the pieces of classes that a worker cannot complete join the short ones.
+
+A sequence that holds the same piece twice teaches a model to copy. So the copies of a repeated document open further
+sequences of their class.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import count
 from typing import NamedTuple
 
@@ -35,6 +38,9 @@ COUNTER_BITS = 32
 # A task packs this much text at a time. Its words, ids and pieces take over ten times as much memory.
 PACKED_BYTES = 1 << 20
 
+# A class has at most this many open sequences, so that many copies of a piece are sure to be kept apart.
+OPEN_SEQUENCES = 8
+
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
@@ -79,29 +85,29 @@ class Piece(NamedTuple):
     ids: bytes
 
 
+@dataclass(eq=False)
+class _Sequence:
+    pieces: list[Piece] = field(default_factory=list)
+    tokens: int = 0
+
+
 class _Bins:
-    """One worker's open sequences: one for each class and one for short pieces."""
+    """One worker's open sequences. Without repeated documents there is one for each class and one for short pieces."""
 
     def __init__(self, layout: Harmonic, first_id: int) -> None:
         self._layout, self._sequence_ids = layout, count(first_id)
-        self._open: dict[int | None, list[Piece]] = defaultdict(list)
-        self._short_tokens = 0
+        self._open: dict[int | None, list[_Sequence]] = defaultdict(list)
         self._placed: list[tuple] = []
 
     def add(self, piece: Piece) -> None:
-        size_class = self._layout.size_class(piece.length)
-        if size_class is None:
-            self._next_fit(piece)
-        else:
-            self._open[size_class].append(piece)
-            if len(self._open[size_class]) == size_class:
-                self._close(size_class)
+        self._place(piece, self._layout.size_class(piece.length))
 
     def finish(self) -> None:
-        incomplete = [piece for size_class, pieces in self._open.items() if size_class for piece in pieces]
-        for piece in sorted(incomplete, key=lambda piece: piece.length):
-            self._next_fit(piece)
-        self._close(None)
+        incomplete = [sequence for size_class, sequences in self._open.items() if size_class for sequence in sequences]
+        for piece in sorted((piece for each in incomplete for piece in each.pieces), key=lambda piece: piece.length):
+            self._place(piece, None)
+        for sequence in list(self._open[None]):
+            self._close(sequence, None)
 
     def drain(self) -> Batches:
         """The pieces of the sequences that were closed since the last call."""
@@ -109,16 +115,28 @@ class _Bins:
         if placed:
             yield pa.record_batch([list(column) for column in zip(*placed)], schema=_PIECES)
 
-    def _next_fit(self, piece: Piece) -> None:
-        if self._short_tokens + piece.length > self._layout.capacity:
-            self._close(None)
-            self._short_tokens = 0
-        self._open[None].append(piece)
-        self._short_tokens += piece.length
-
-    def _close(self, size_class: int | None) -> None:
+    def _place(self, piece: Piece, size_class: int | None) -> None:
+        """A class closes a sequence by its count. Only next fit, which has no class, meets pieces that overflow."""
+        while (sequence := self._without(piece, size_class)).tokens + piece.length > self._layout.capacity:
+            self._close(sequence, size_class)
+        sequence.pieces.append(piece)
+        sequence.tokens += piece.length
+        if len(sequence.pieces) == size_class:
+            self._close(sequence, size_class)
+
+    def _without(self, piece: Piece, size_class: int | None) -> _Sequence:
+        sequences = self._open[size_class]
+        for sequence in sequences:
+            if piece not in sequence.pieces:
+                return sequence
+        if len(sequences) < OPEN_SEQUENCES:
+            sequences.append(_Sequence())
+        return sequences[-1]
+
+    def _close(self, sequence: _Sequence, size_class: int | None) -> None:
+        self._open[size_class].remove(sequence)
         sequence_id, offset = next(self._sequence_ids), 0
-        for piece in self._open.pop(size_class, []):
+        for piece in sequence.pieces:
             self._placed.append((*piece[:-1], sequence_id, offset, size_class, piece.ids))
             offset += piece.length
 
@@ -141,7 +159,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, layout: Harmonic = H
     A piece has ``length`` tokens from ``start`` of the ``doc_tokens`` of ``doc_id``, as little-endian 32-bit ``ids``.
     It lies at ``offset`` in ``sequence_id``, whose ``size_class`` is null if it was filled by next fit.
 
-    A null or empty text is just the end id. Every row is packed, also if it repeats another or has no id. Other
+    A null or empty text is just the end id. A very long one fills as many sequences as it needs. Every row is packed,
+    also if it has no id or repeats another; up to ``OPEN_SEQUENCES`` copies of a piece never share a sequence. Other
     columns are ignored, and no rows give no rows.
     """
     # The order makes a retried task place its pieces as before, in whatever order its rows arrive.

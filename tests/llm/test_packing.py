@@ -40,6 +40,16 @@ def test_every_token_lies_in_one_piece_and_classes_fill_their_sequences(spark, v
         assert {layout.capacity // piece["length"] for piece in members} == {len(members)} == {members[0]["size_class"]}
 
 
+def test_the_copies_of_a_repeated_document_go_to_different_sequences_at_little_cost(spark, vocabulary):
+    rows = [(n, prose(n, 3 + n % 300)) for n in range(900) for _ in range(1 + n % 3)] + [(-1, "ever again")] * 3000
+    pieces = records(pack_documents(documents(spark, rows, 1), vocabulary))
+    sequences = sequences_of(pieces, 2048)
+    places = Counter((piece["sequence_id"], piece["doc_id"], piece["start"]) for piece in pieces)
+    assert {doc_id for (_, doc_id, _), copies in places.items() if copies > 1} == {-1}
+    assert sum(piece["start"] == 0 for piece in pieces) == len(rows)
+    assert sum(piece["length"] for piece in pieces) > 0.96 * 2048 * len(sequences)
+
+
 def test_with_enough_slack_only_overlong_documents_are_cut():
     assert list(Harmonic(100, 8, 50).cut(260)) == [(0, 100), (100, 100), (200, 60)]
     assert list(Harmonic(100, 8, 2).cut(260)) == [(0, 100), (100, 100), (200, 50), (250, 10)]

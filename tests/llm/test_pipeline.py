@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, labels, prose
 
 # The insults are made up for the test.
 TOXIC = {n: f"{prose(n, 30)} grumphax {prose(-n - 0.5, 9)} grumphel" for n in range(0, 200, 5)}
@@ -50,6 +50,13 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, folder, ids_o
         lengths[doc_id, len(ids_of(text))] += copies
     assert bag(pieces.where("start = 0"), "doc_id", "doc_tokens") == lengths
     assert pieces.selectExpr("sum(length)").first()[0] == sum(tokens for _, tokens in lengths.elements())
+    assert set(bag(pieces, "sequence_id", "doc_id", "start", "ids").values()) == {1}
+
+
+def test_a_folder_without_documents_or_labels_gives_no_pieces(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    labels(spark, []).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
 def test_every_stage_passes_on_an_empty_table(spark, folder):
