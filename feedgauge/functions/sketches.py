@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 registers: at most 16 KB and a standard error of 0.8%. Small sets take a few bytes per member.
 SKETCH_PRECISION = 14
 
-# Registers that are kept as rows cost nothing while they are empty, so there can be more: the error is 0.4%.
-ROW_REGISTER_BITS = 16
-
 
 def sketch(ids: Column | str) -> Column:
     """Aggregate the non-null ids into a sketch that ``hll_union_agg`` can merge."""
@@ -31,26 +26,3 @@ def estimate(members: Column | str) -> Column:
 def distinct_count(ids: Column | str, approximate: bool = False) -> Column:
     """Aggregate the number of distinct non-null ids, exactly unless an estimate is asked for."""
     return estimate(sketch(ids)) if approximate else F.count_distinct(ids)
-
-
-def register_of(ids: Column | str) -> Column:
-    """The register that an id falls in, for sketches that are kept as one row per register; null for a null id."""
-    return F.when(F.isnotnull(ids), F.shiftrightunsigned(F.xxhash64(ids), 64 - ROW_REGISTER_BITS))
-
-
-def rank_of(ids: Column | str) -> Column:
-    """One more than the trailing zeros of an id's hash. A register holds the greatest rank of its ids."""
-    hashed = F.xxhash64(ids).bitwiseOR(1 << (64 - ROW_REGISTER_BITS))
-    return F.when(F.isnotnull(ids), F.bit_count(hashed.bitwiseXOR(hashed - 1)))
-
-
-def estimate_from_registers(rank: Column) -> Column:
-    """Aggregate the ranks of the registers in use into a number of distinct ids (Ertl, 2017).
-
-    While a tenth of the registers is empty, their number alone gives the better estimate.
-    """
-    registers = 1 << ROW_REGISTER_BITS
-    empty = 1 - F.count(rank) / registers
-    weight = F.sum(F.pow(0.5, rank)) + registers * (empty + empty**2 + 2 * empty**4)
-    ids = F.when(empty >= 0.1, -registers * F.log(empty)).otherwise(registers**2 / (2 * math.log(2) * weight))
-    return F.rint(ids).cast("long")

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import checkpoint
+from feedgauge.cluster import Spill, broadcast_if_small, checkpoint
 from feedgauge.functions.clock import days_between, seconds_between
+from feedgauge.functions.distributions import seeded_hash
 from feedgauge.functions.labels import PROFILE, SLICE, dimension_value, each_slice, labelled_rows
 from feedgauge.functions.measures import ratio, total, totals
-from feedgauge.functions.sketches import estimate, estimate_from_registers, rank_of, register_of, sketch
+from feedgauge.functions.sketches import estimate, sketch
 from feedgauge.operators.audience import SERVICES, visits
 from feedgauge.operators.calendar import every_day
 from feedgauge.operators.engagement import USER_DAY, USER_PROFILE_DAY, drop_unknown_profiles, feed_tallies, message_ends
@@ -22,6 +23,12 @@ from feedgauge.operators.units import FEED_METRICS
 # An approximate percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
 
+# A sample of this many of an account's contacts has a standard error of about 0.55%.
+SAMPLED_CONTACTS = 2**15
+
+# To find the accounts that have more, it is enough to look at one contact in this many.
+SCOUTED_ONE_IN = 2**10
+
 
 def approx_daily_users(feed: DataFrame) -> DataFrame:
     """Estimated ``users`` and exact ``actions`` per day, for each slice and for ``all``.
@@ -42,20 +49,31 @@ def approx_daily_users(feed: DataFrame) -> DataFrame:
 
 
 def approx_user_contacts(messages: DataFrame) -> DataFrame:
-    """Each user's daily message counts and estimated distinct contacts, from one scan and without a join.
+    """Each user's daily message counts and estimated distinct contacts, by distinct sampling (Gibbons, 2001).
 
-    Nearly all users have a handful of contacts, for which a sketch object would cost more than it saves. Registers
-    are rows here instead, and an account with millions of contacts has a bounded number of them.
+    Nearly all users have a handful of contacts, for which a sketch would cost more than it saves; they are counted
+    exactly. A sparse first pass finds the accounts with very many, and these count only one in ``every`` so many. Both
+    choices go by hashes of the contacts, so repeated rows change nothing, and no account keeps many more than
+    ``SAMPLED_CONTACTS``.
     """
-    registers = (
-        message_ends(messages)
-        .groupBy(*USER_DAY, "is_sender", register_of("contact"))
-        .agg(F.count("*").alias("messages"), F.max(rank_of("contact")).alias("rank"))
+    ends, account, contact = message_ends(messages), [*USER_DAY, "is_sender"], F.col("contact")
+    scouted = ends.where(seeded_hash(0, contact) % SCOUTED_ONE_IN == 0).groupBy(*account)
+    every = F.ceil(F.count_distinct(contact) * SCOUTED_ONE_IN / SAMPLED_CONTACTS)
+    crowded = Spill(scouted.agg(every.alias("every")).where(F.col("every") > 1))
+    sample = (
+        ends.join(broadcast_if_small(crowded.rows, crowded.count), account, "left")
+        .fillna(1, ["every"])
+        .groupBy(*account, "every", F.when(seeded_hash(1, contact) % F.col("every") == 0, contact).alias("contact"))
+        .agg(F.count("*").alias("messages"))
+        .withColumn("users", F.when(contact.isNotNull(), F.col("every")))
+    )
+    sides = {"sent": F.col("is_sender"), "received": ~F.col("is_sender")}
+    figures = (
+        total(F.when(is_side, F.col(count))).alias(f"{count}_{side}")
+        for count in ("messages", "users")
+        for side, is_side in sides.items()
     )
-    ends = {"sent": F.col("is_sender"), "received": ~F.col("is_sender")}
-    figures = [total(F.when(at, F.col("messages"))).alias(f"messages_{end}") for end, at in ends.items()]
-    figures += [estimate_from_registers(F.when(at, F.col("rank"))).alias(f"users_{end}") for end, at in ends.items()]
-    return registers.groupBy("event_date", "user_id").agg(*figures)
+    return sample.groupBy("event_date", "user_id").agg(*figures)
 
 
 def daily_estimate_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -77,6 +77,9 @@ def test_contacts_of_accounts_of_every_size(spark):
     messages = sent.withColumns({"user_id": -F.col("size"), **dict.fromkeys(("os", "gender", "age"), F.lit(None))})
     found = dict(tuples(approximate.approx_user_contacts(messages).where("user_id < 0"), "user_id", "users_sent"))
     assert found == pytest.approx({-size: size for size in sizes}, rel=0.02)
+    assert [size for size in sizes if found[-size] == size] == sizes[:3]
+    redelivered = approximate.approx_user_contacts(messages.union(messages.where("receiver_id % 9 = 0")))
+    assert dict(tuples(redelivered.where("user_id < 0"), "user_id", "users_sent")) == found
 
 
 def test_the_estimate_audit_lists_every_published_count(spark, data_dir):
