@@ -128,6 +128,7 @@ OPTIONS = {
     "files_per_batch": {"type": int, "help": "the most files of a log that one micro-batch takes"},
     "lateness": {"type": int, "metavar": "MINUTES", "help": "how long after its end a bucket closes"},
     "landing_delay": {"help": "how far out of order files may land, such as '2 minutes'"},
+    "wait_for_both": {"action": "store_true", "help": "close no bucket until both logs have passed it"},
 }
 
 

@@ -96,8 +96,10 @@ def start_alerts(
     landing_delay: str = NO_DELAY,
     tuning: Tuning = DEFAULT_TUNING,
     fallback_chat: str = DEFAULT_CHAT,
+    wait_for_both: bool = False,
 ) -> StreamingQuery:
     """Judge each bucket as it closes, and store every alert once, in ``alert_table`` and in the outbox."""
-    streams, closing = FileStreams(spark, target, interval, files_per_batch), Closing(lateness, landing_delay)
+    streams = FileStreams(spark, target, interval, files_per_batch)
+    closing = Closing(lateness, landing_delay, wait_for_both)
     stream = AlertStream(streams, closing, Outbox(spark, outbox), recipient(chat, fallback_chat), dashboard, tuning)
     return stream.start(feed, messages)

@@ -62,11 +62,13 @@ def _epoch_seconds(time: Column) -> Column:
 class Closing:
     """A bucket takes the rows received until ``lateness`` minutes after its end, and waits ``landing_delay`` for them.
 
-    Buckets are numbered from the epoch here, which is where Spark's watermarks begin.
+    With ``wait_for_both``, the end of a run does not count as the end of the slower log, so either log may fall behind
+    by any number of runs. Buckets are numbered from the epoch here, which is where Spark's watermarks begin.
     """
 
     lateness: int = LATENESS_MINUTES
     landing_delay: str = NO_DELAY
+    wait_for_both: bool = False
 
     def arrivals(self, log: DataFrame) -> DataFrame:
         """Each row with its ``bucket``, unless it is late or undated, and with the ``mark`` that its log reaches."""
@@ -159,8 +161,9 @@ class BucketStream:
         self._spark_knows_marks = True
 
     def _declare_complete(self) -> None:
-        furthest = max(self.progress.feed_mark, self.progress.message_mark)
-        self._announce(furthest, furthest)
+        marks = self.progress.feed_mark, self.progress.message_mark
+        complete_before = min(marks) if self._closing.wait_for_both else max(marks)
+        self._announce(complete_before, complete_before)
 
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
         before = self.progress
@@ -206,7 +209,8 @@ def start_bucket_metrics(
     files_per_batch: int | None = None,
     lateness: int = LATENESS_MINUTES,
     landing_delay: str = NO_DELAY,
+    wait_for_both: bool = False,
 ) -> StreamingQuery:
     """Append each closed bucket once to ``bucket_table``."""
     streams = FileStreams(spark, target, interval, files_per_batch)
-    return BucketStream(streams, Closing(lateness, landing_delay)).start(feed, messages)
+    return BucketStream(streams, Closing(lateness, landing_delay, wait_for_both)).start(feed, messages)

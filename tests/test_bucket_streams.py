@@ -95,6 +95,16 @@ def test_rows_that_land_after_a_run_has_closed_their_bucket_are_set_aside(spark,
     assert sorted(set_aside) == [(minutes(15 * step), 1, 1) for step in missed]
 
 
+def test_runs_can_wait_for_a_log_that_lags_and_remember_how_far_the_other_had_come(spark, landing):
+    deliveries = [([feed_row(1)], [message_row(1, 2, minutes(15 * step)) for step in range(8)])]
+    deliveries.append(([feed_row(1, time=minutes(15 * step)) for step in range(1, 12)], []))
+    for logs in deliveries:
+        landing.deliver(*logs)
+        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, wait_for_both=True)
+    assert closed_counts(spark, landing) == [(minutes(15 * step), 1, 1) for step in range(6)]
+    assert buckets.missed_rows(spark, landing.target).isEmpty()
+
+
 def test_a_stop_after_every_micro_batch_changes_nothing(spark, landing):
     landing.deliver([feed_row(1)], [message_row(1, 2, minutes(15 * step)) for step in range(8)])
     for steps in ((0, 1, 2), (2, 3), (4, 5)):
