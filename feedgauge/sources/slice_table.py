@@ -56,7 +56,10 @@ class SliceTable:
 
     def read(self, days: list[date] | None = None, version: int | None = None) -> DataFrame:
         """The slices of some days, or of all, as they are now or as an earlier commit left them."""
-        return self._table.snapshot(version).read(days)
+        stored = self._table.snapshot(version)
+        if not stored.version and (plain := self._plain()) is not None:
+            return plain if days is None else plain.where(F.col("event_date").isin(days))
+        return stored.read(days)
 
     def append(self, slices: DataFrame) -> None:
         """Add slices without looking at what is stored. A retried append doubles them."""
@@ -88,14 +91,19 @@ class SliceTable:
         self._table.update(merge)
         self._sync_catalog()
 
-    def _take_over(self, stored: Snapshot) -> None:
+    def _plain(self) -> DataFrame | None:
         location = self._folder.location
-        if self._folder.partition_values("event_date"):
-            plain = self._spark.read.option("basePath", location).parquet(f"{location}/event_date=*")
-            check_schema(plain.schema, SLICES, location)
+        if not self._folder.partition_values("event_date"):
+            return None
+        plain = self._spark.read.option("basePath", location).parquet(f"{location}/event_date=*")
+        check_schema(plain.schema, SLICES, location)
+        return plain.select(*SLICES.names)
+
+    def _take_over(self, stored: Snapshot) -> None:
+        if (plain := self._plain()) is not None:
             stored.replace(plain)
         elif self._folder.holds_data(besides=WRITES):
-            raise SchemaMismatch(f"{location} holds data that is not partitioned by event_date")
+            raise SchemaMismatch(f"{self._folder.location} holds data that is not partitioned by event_date")
         else:
             self._folder.create()
 

@@ -93,3 +93,18 @@ def test_hops_along_chains_with_ties_cycles_and_dead_ends(spark, passes):
     assert (999 + chain, chain, huge) in expected
     assert sorted(tuples(found)) == expected
     assert passes.call_count < 30
+
+
+def test_a_pass_writes_only_the_paths_that_it_improves(spark):
+    rungs, written = 6, []
+    edges = [(node, node // 3 * 3 + 3 + other) for node in range(3 * rungs) for other in range(3)]
+
+    def spill(rows):
+        written.append(cluster.Spill(rows))
+        return written[-1]
+
+    with patch.object(graph, "Spill", spill):
+        ladder = spark.createDataFrame(edges, "sender long, receiver long")
+        found = graph.nearest_sources(ladder, spark.range(2).toDF("node"))
+    assert {node: tuple(path) for node, *path in tuples(found)} == search(edges, [0, 1])
+    assert [step.count for step in written if "hops" in step.rows.columns] == [2, *[3] * rungs, 0]

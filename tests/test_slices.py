@@ -197,5 +197,6 @@ def test_plain_parquet_by_day_is_taken_over_once(spark, tmp_path):
     figures(spark, (1, "old", 1), (2, "old", 1)).write.partitionBy("event_date").parquet(location)
     with failing_write(1, after_writing=False):
         create_slice_table(spark, location)
+    assert figures_in(SliceTable(spark, location).read([DAY.replace(day=2)])) == [(2, "old", 1)]
     create_slice_table(spark, location).replace_days(figures(spark, (2, "new", 2)))
     assert figures_in(create_slice_table(spark, location).read()) == [(1, "old", 1), (2, "new", 2)]
