@@ -154,7 +154,8 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
 def _block_members(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``set_id`` once for every ``block`` that it is in, with its ``length`` and the ``starts`` that led there.
 
-    Its ``kind`` says whether it indexes any of those.
+    Its ``kind`` says whether it indexes any of those. A shingle is no start if the rest of the set from there on would
+    be too little even for the smallest set that has it.
     """
     size, length = F.col("size"), F.col("length")
     prefix = F.slice("tokens", 1, F.greatest(similarity.prefix_length(size) - (size - length), F.lit(0)).cast("int"))
@@ -164,10 +165,14 @@ def _block_members(ordered: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("indexes", size - length + F.col("place") < similarity.index_length(size))
     )
     first_to_index = F.min(F.when(F.col("indexes"), F.col("set_id")))
-    homes = postings.groupBy("token").agg(first_to_index.alias("block"), F.count("*").alias("holders"))
+    homes = postings.groupBy("token").agg(
+        first_to_index.alias("block"), F.count("*").alias("holders"), F.min(size).alias("smallest")
+    )
+    rest, percent = length - F.col("place"), similarity.percent
     kind = F.when(F.bool_or("indexes"), 0).otherwise(ONLY_PROBES)
     return (
         counted_join(postings, homes.dropna().where(F.col("holders") > 1), "token", "holders", spread_by="set_id")
+        .where((100 + percent) * rest >= percent * (size + F.col("smallest")))
         .groupBy("block", "set_id", "length")
         .agg(F.collect_list("token").alias("starts"), kind.alias("kind"))
     )

@@ -104,6 +104,12 @@ def test_pages_that_share_only_a_template_do_not_meet_in_all_pairs(spark):
     assert len(components) == 1 + len(pages) and tile_rows <= 6 * len(pages)
 
 
+def test_pages_with_too_many_words_of_their_own_do_not_meet_those_with_few(spark):
+    own = [" ".join(f"own{n}-{at}" for at in range(10 if n % 2 else 3)) for n in range(1500)]
+    tile_rows, components = tile_rows_and_components(spark, [f"{prose(1, 100)} {words}" for words in own])
+    assert components == {(0,): 750} | {(n,): 1 for n in range(1, 1500, 2)} and tile_rows <= 3 * 750
+
+
 def test_two_clouds_that_are_not_linked_do_not_meet_in_all_pairs(spark):
     copies = [f"{prose(1, 100)} {prose(2 + n % 2, 6)} {n}" for n in range(1500)]
     tile_rows, components = tile_rows_and_components(spark, copies)
