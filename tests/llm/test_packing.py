@@ -40,6 +40,17 @@ def test_every_token_lies_in_one_piece_and_classes_fill_their_sequences(spark, v
         assert {layout.capacity // piece["length"] for piece in members} == {len(members)} == {members[0]["size_class"]}
 
 
+def test_the_pieces_of_a_class_are_taken_in_order_and_so_many_at_a_time(spark, vocabulary, ids_of):
+    layout, by_class = Harmonic(100, 5, 2), defaultdict(list)
+    for doc_id, text in ROWS[:200]:
+        for start, length in layout.cut(len(ids_of(text))):
+            by_class[100 // length].append((doc_id, start))
+    expected = [by_class[k][at : at + k] for k in range(1, 6) for at in range(0, len(by_class[k]) - k + 1, k)]
+    sequences = sequences_of(records(pack_documents(documents(spark, ROWS[:200], 1), vocabulary, layout)), 100)
+    classed = (members for members in sequences.values() if members[0]["size_class"])
+    assert sorted([(piece["doc_id"], piece["start"]) for piece in members] for members in classed) == sorted(expected)
+
+
 def test_the_copies_of_a_repeated_document_go_to_different_sequences_at_little_cost(spark, vocabulary):
     rows = [(n, prose(n, 3 + n % 300)) for n in range(900) for _ in range(1 + n % 3)] + [(-1, "ever again")] * 3000
     pieces = records(pack_documents(documents(spark, rows, 1), vocabulary))
