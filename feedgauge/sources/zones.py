@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from feedgauge.functions.clock import EPOCH, bucket_start, moment
-from feedgauge.sources.schemas import BIGINT, STRING, TIMESTAMP, columns
+from feedgauge.sources.schemas import BIGINT, TIMESTAMP, columns
 from feedgauge.sources.snapshots import Snapshot, SnapshotTable
 from feedgauge.sources.tables import no_rows
 

@@ -11,19 +11,7 @@ from feedgauge.sources.schemas import EXPERIMENTS, MESSAGE_EVENT, SchemaMismatch
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.streaming import attribution, daily, dedup, experiments
 from feedgauge.streaming.runtime import BatchKeys
-from tests.support import (
-    NOON,
-    assert_same_rows,
-    failing_write,
-    feed_row,
-    log_paths,
-    message_row,
-    read_rows,
-    run_sql,
-    tuples,
-    write_rows,
-)
-
+from tests.support import NOON, assert_same_rows, feed_row, log_paths, message_row, run_sql, tuples, write_rows
 
 @pytest.fixture(params=[cluster.BROADCAST_ROWS, 0], ids=["small batches", "large batches"])
 def either_batch_size(request, monkeypatch):
