@@ -12,9 +12,10 @@ set *indexes* (Xiao et al., 2008). The join runs in four steps:
    never the pairs, and the leaders are then joined into components.
 
 A huge group of near copies fills a block whose tiles would grow with its square. So only neighbouring sides meet at
-first, which connects most of the group, and after that only the sets outside its main component meet all the others.
-The comparisons that this skips are between sets that are already connected. Nor do two sets meet in a block where
-neither indexes a shingle, which spares the pages that share a template but too little else.
+first, which connects most of the group. After that, a large component never meets itself again, and it meets the rest
+of its block only where the overlaps with one of its sets leave room for a link. The comparisons that this skips are
+between sets that are already connected or cannot be similar. Nor do two sets meet in a block where neither indexes a
+shingle, which spares the pages that share a template but too little else.
 
 Shingles are compared by hash, so two different ones are confused with a chance of one in 2**56.
 """
@@ -45,7 +46,9 @@ FREQUENCY_CLASSES_PER_DOUBLING = 3
 
 # The kind of a block's member is a sum of these flags. Two members that have a flag in common need not meet.
 ONLY_PROBES = 1
-SETTLED = 2
+HOSTS = 2
+VISITS = 4
+KINDS = range(VISITS + ONLY_PROBES + 1)
 
 # The number of a side is its kind times this, plus its place among the sides of that kind.
 SIDES_PER_KIND = 2**32
@@ -178,18 +181,16 @@ def _block_members(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _loads() -> list[Column]:
-    """Aggregate members into ``sets`` and ``tokens``: two arrays, for those that index and those that only probe."""
-    kinds = [F.col("kind") == kind for kind in (0, ONLY_PROBES)]
-    tokens = (total(F.when(is_kind, F.col("length"))) for is_kind in kinds)
-    return [F.array(*map(F.count_if, kinds)).alias("sets"), F.array(*tokens).alias("tokens")]
+def _with_sides(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the number of ``sides`` that each member's block has for each kind."""
+    kinds = [F.col("kind") == kind for kind in KINDS]
+    sides = (similarity.sides(F.count_if(is_kind), total(F.when(is_kind, F.col("length")))) for is_kind in kinds)
+    blocks = members.groupBy("block").agg(F.count("*").alias("members"), F.array(*sides).alias("sides"))
+    return counted_join(members, blocks, "block", "members", spread_by="set_id")
 
 
 def _tiles(members: DataFrame, ordered: DataFrame, only_neighbours: bool = False) -> DataFrame:
-    """Each member's set and ``label`` once for every ``tile`` in which its ``side`` meets an ``other`` one.
-
-    ``sides`` holds the number of sides that the member's block has for each kind.
-    """
+    """Each member's set and ``label`` once for every ``tile`` in which its ``side`` meets an ``other`` one."""
     kind, place = F.col("kind"), F.col("place")
 
     def to_meet(sides: Column, other_kind: Column) -> Column:
@@ -250,22 +251,59 @@ def _labels(found: DataFrame) -> DataFrame:
     return connected_components(found.select("leader", "label").toDF("low", "high")).toDF("set_id", "label")
 
 
-def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the blocks that hold several components. Those of a block's main component are ``SETTLED``."""
-    labelled = Spill(members.join(labels, "set_id", "left").withColumn("label", F.nvl("label", "set_id"))).rows
-    shares = labelled.groupBy("block", "label").agg(F.count("*").alias("members"), *_loads())
-    main, loose, settled = F.max(F.struct("members", "label", "sets", "tokens")), [], []
-    for kind in (0, ONLY_PROBES):
-        sets, tokens = main.sets[kind], main.tokens[kind]
-        settled.append(similarity.sides(sets, tokens))
-        loose.append(similarity.sides(F.sum(F.col("sets")[kind]) - sets, F.sum(F.col("tokens")[kind]) - tokens))
-    blocks = shares.groupBy("block").agg(
-        F.when(F.count("*") > 1, main.label).alias("main"),
-        F.array(*loose, *settled).alias("sides"),
-        F.sum("members").alias("members"),
+def _shared_blocks(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the blocks that hold several components, with their ``label`` and whether it ``is_large`` there.
+
+    A component is large in a block if it needs more than one side.
+    """
+    labelled = members.join(labels, "set_id", "left").withColumn("label", F.nvl("label", "set_id"))
+    labelled = Spill(labelled.withColumn("share", F.struct("block", "label"))).rows
+    is_large = similarity.sides(F.count("*"), F.sum("length")) > 1
+    shares = labelled.groupBy("block", "share").agg(F.count("*").alias("members"), is_large.alias("is_large"))
+    mixed = shares.groupBy("block").count().where(F.col("count") > 1)
+    shared = shares.where("is_large").join(mixed, "block", "left_semi").union(shares.where(~F.col("is_large")))
+    return counted_join(labelled, shared.drop("block"), "share", "members", "set_id").drop("share", "members")
+
+
+def _visits(members: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """A block for each large component of a block, in which it ``HOSTS`` the other members that might link with it.
+
+    The set that labels the component is its pivot. Two sets overlap by no more than what the visitor has in common
+    with the pivot plus what the host has beyond it. That turns the threshold into a ``level`` for each of them alone,
+    and a link needs a visitor whose level is at least that of the host.
+    """
+    large = members.where("is_large").select("block", F.col("label").alias("host")).distinct()
+    pivots = Spill(large.join(ordered.select("set_id", "tokens").toDF("host", "pivot"), "host")).rows
+    sets = members.join(ordered, "set_id")
+    paired = look_up(sets, pivots, pivots.agg(total(F.size("pivot"))).first()[0], "block", spread_by="set_id")
+
+    is_host, common = F.col("label") == F.col("host"), F.size(F.array_intersect("tokens", "pivot"))
+    needed = percent * F.col("size") - (100 + percent) * (F.col("length") - common)
+    offered = (100 + percent) * common - percent * F.col("size")
+    changes = {
+        "block": F.struct("block", "host"),
+        "kind": F.col("kind") + F.when(is_host, HOSTS).otherwise(VISITS),
+        "level": F.when(is_host, needed).otherwise(offered),
+    }
+    one_way = paired.where(~F.col("is_large") | (F.col("label") <= F.col("host")))
+    levelled = Spill(one_way.withColumns(changes).select(*members.columns, "level")).rows
+
+    level, visits = F.col("level"), F.col("kind") >= VISITS
+    limits = levelled.groupBy("block").agg(
+        F.min(F.when(~visits, level)).alias("lowest"),
+        F.max(F.when(visits, level)).alias("highest"),
+        F.count("*").alias("members"),
     )
-    mixed = counted_join(labelled, blocks.dropna(), "block", "members", spread_by="set_id")
-    return mixed.withColumn("kind", F.col("kind") + F.when(F.col("label") == F.col("main"), SETTLED).otherwise(0))
+    limited = counted_join(levelled, limits, "block", "members", spread_by="set_id")
+    return limited.where(level.between(F.col("lowest"), F.col("highest"))).select(*members.columns)
+
+
+def _still_to_meet(members: DataFrame, labels: DataFrame, ordered: DataFrame, similarity: Similarity) -> DataFrame:
+    """Blocks that hold all links between the components of ``labels``: the visits, and the small ones of each block."""
+    shared = _shared_blocks(members, labels, similarity)
+    no_host = F.struct("block", F.lit(None).cast("long").alias("host"))
+    small = shared.where(~F.col("is_large")).withColumn("block", no_host)
+    return _with_sides(Spill(small.unionByName(_visits(shared, ordered, similarity.percent))).rows, similarity)
 
 
 def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
@@ -284,9 +322,7 @@ def _search(ordered: DataFrame, similarity: Similarity, every_link: bool) -> Dat
     # Where only neighbours meet, the work is linear anyway, and small blocks are finished if they have just one kind.
     first_kind = F.col("kind") if every_link else F.lit(0)
     starting = members.withColumns({"label": F.col("set_id"), "own_kind": F.col("kind"), "kind": first_kind})
-    sides = F.zip_with("sets", "tokens", similarity.sides).alias("sides")
-    loads = starting.groupBy("block").agg(F.count("*").alias("members"), *_loads())
-    loose = counted_join(starting, loads.select("block", "members", sides), "block", "members", spread_by="set_id")
+    loose = _with_sides(starting, similarity)
     found = _join_tiles(_tiles(loose, ordered, only_neighbours=not every_link), similarity.percent)
     labels = _labels(found)
     if every_link:
@@ -295,7 +331,8 @@ def _search(ordered: DataFrame, similarity: Similarity, every_link: bool) -> Dat
     unfinished = loose.where(F.col("sides")[0] > 2).withColumn("kind", F.col("own_kind")).select(*members.columns)
     if unfinished.isEmpty():
         return labels
-    return _merged(labels, _join_tiles(_tiles(_settle(unfinished, labels, similarity), ordered), similarity.percent))
+    remaining = _still_to_meet(unfinished, labels, ordered, similarity)
+    return _merged(labels, _join_tiles(_tiles(remaining, ordered), similarity.percent))
 
 
 def _self_join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame, DataFrame]:

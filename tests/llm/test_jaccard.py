@@ -116,6 +116,29 @@ def test_two_clouds_that_are_not_linked_do_not_meet_in_all_pairs(spark):
     assert components == {(0,): 750, (1,): 750} and tile_rows <= 3 * len(copies)
 
 
+def syndicated_pages(copies):
+    """Four articles under each of three footers. A footer is the more common, so all pages index their article."""
+    return [f"{prose(n % 4, 100)} {footer(n % 3, 7)} {n}" for n in range(12 * copies)]
+
+
+def footer(site, words):
+    return " ".join(f"site{site}-{at}" for at in range(words))
+
+
+def test_clouds_that_index_the_same_shingles_do_not_meet_in_all_pairs(spark):
+    pages = syndicated_pages(150)
+    tile_rows, components = tile_rows_and_components(spark, pages)
+    # A page is in at most two blocks, and meets only its own and both neighbouring sides there.
+    assert components == {(n,): 150 for n in range(12)} and tile_rows <= 2 * 3 * len(pages)
+
+
+def test_the_only_link_between_two_large_clouds_is_found(spark):
+    pages = syndicated_pages(150)
+    bridges = [f"{prose(article, 100)} {footer(site, 5)}" for article in range(4) for site in (0, 1)]
+    _, components = tile_rows_and_components(spark, pages + bridges)
+    assert components == {(n,): 302 for n in (0, 1, 3, 6)} | {(n,): 150 for n in (2, 5, 8, 11)}
+
+
 def test_later_links_merge_whole_components_and_bring_in_lone_sets(spark):
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 4), (4, 4), (5, 5), (6, 5)], "set_id long, label long")
     links = [(2, 1, 7), (3, 4, 7), (7, 7, 7), (5, 5, 5), (6, 5, 5), (8, 8, 9), (9, 9, 9)]
