@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.clock import event_day, minutes_long
-from feedgauge.functions.measures import is_like, is_view
+from feedgauge.functions.measures import is_like, is_view, total
 from feedgauge.operators.events import stack_logs
 from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT
 
@@ -28,9 +28,12 @@ def collapse_deliveries(log: DataFrame, event: StructType) -> DataFrame:
 
 
 def audit_log(log: DataFrame, event: StructType, invalid: Column) -> DataFrame:
-    """Count each kind of defect per day of arrival. A row can have several."""
+    """Count each kind of defect per day of arrival. A row can have several.
+
+    One scan is grouped in two ways: by day and defects, which counts the rows, and by event, which finds the day of
+    each original. The rest of a day's rows are ``repeated``.
+    """
     time, received = F.col("time"), F.col("received_at")
-    arrival_day = event_day(received).alias("received_date")
     defects = {
         "null_user": F.col("user_id").isNull(),
         "null_time": time.isNull(),
@@ -39,14 +42,22 @@ def audit_log(log: DataFrame, event: StructType, invalid: Column) -> DataFrame:
         "long_os": F.length("os") > OS_WIDTH,
     }
     timing = {"late": received > time + minutes_long(LATE_AFTER_MINUTES), "early": received < time}
-    counts = log.groupBy(arrival_day).agg(
-        F.count("*").alias("total_rows"),
-        *(F.count_if(found).alias(name) for name, found in (defects | timing).items()),
+    findings = F.struct(*(found.alias(name) for name, found in (defects | timing).items()))
+    checked = log.select(*event.names, event_day(received).alias("day"), findings.alias("findings"))
+    groups = checked.groupingSets([event.names, ["day", "findings"]], *checked.columns).agg(
+        F.min("day").alias("received_date"), F.count("*").alias("rows")
     )
-    originals = collapse_deliveries(log, event).groupBy(arrival_day).agg(F.count("*").alias("originals"))
-    repeated = F.col("total_rows") - F.coalesce("originals", F.lit(0))
-    return counts.join(originals, "received_date", "left").select(
-        "received_date", "total_rows", *defects, repeated.alias("repeated"), *timing
+
+    def rows_with(name: str) -> Column:
+        return total(F.when(F.col("findings")[name], F.col("rows"))).alias(name)
+
+    is_original = F.col("findings").isNull()
+    all_rows = total(F.when(~is_original, F.col("rows")))
+    return groups.groupBy("received_date").agg(
+        all_rows.alias("total_rows"),
+        *map(rows_with, defects),
+        (all_rows - F.count_if(is_original)).alias("repeated"),
+        *map(rows_with, timing),
     )
 
 

@@ -72,3 +72,7 @@ def test_no_step_runs_in_python_or_in_a_single_task(spark, sample, name):
 
 def test_exact_and_estimated_counts_share_their_scans(spark, sample):
     assert len(scanned_columns(physical_plan(QUERIES["daily_estimate_audit"](spark, sample)))) == 3
+
+
+def test_the_audit_scans_each_log_once(spark, sample):
+    assert len(scanned_columns(physical_plan(QUERIES["log_quality_audit"](spark, sample)))) == 2
