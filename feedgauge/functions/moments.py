@@ -18,11 +18,16 @@ SUM_FIELDS = ("n", "x", "y", "xx", "xy", "yy")
 CANCELLATION = 1e-15
 
 
-def summarize(value: Column) -> Column:
-    """Aggregate the summary of the non-null values. Equal values have a variance of exactly 0."""
-    n = F.count(value)
-    variance = F.when((n > 1) & (F.min(value) == F.max(value)), 0.0).otherwise(F.var_samp(value))
-    return F.struct(n.alias("n"), F.avg(value).alias("mean"), variance.alias("variance"))
+def summarize(value: Column, frequency: Column | None = None) -> Column:
+    """Aggregate the summary of the non-null values, each ``frequency`` times. Equal ones have a variance of 0."""
+    if frequency is None:
+        n, mean, variance = F.count(value), F.avg(value), F.var_samp(value)
+    else:
+        n = total(F.when(value.isNotNull(), frequency))
+        summary = summary_of_sums(n, F.sum(frequency * value), F.sum(frequency * value * value))
+        mean, variance = summary["mean"], summary["variance"]
+    variance = F.when((n > 1) & (F.min(value) == F.max(value)), 0.0).otherwise(variance)
+    return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
 
 
 def summary_of_sums(n: Column, values: Column, squares: Column) -> Column:

@@ -81,9 +81,9 @@ def run_linearized_test(
     Writes ``metric_histogram``.
     """
     arms = {arm for pair in pairs for arm in pair}
-    units = checkpoint(user_experiment_metrics(scan_feed_actions(spark, feed), period, arms))
-    _store(histograms.metric_histogram(units, pairs), f"{output}/metric_histogram", period, pairs)
-    return compare_sensitivity(units, pairs)
+    cells = checkpoint(unit_cells(user_experiment_metrics(scan_feed_actions(spark, feed), period, arms)))
+    _store(histograms.metric_histogram(cells, pairs), f"{output}/metric_histogram", period, pairs)
+    return compare_sensitivity(cells, pairs)
 
 
 def decide_rollouts(

@@ -43,6 +43,7 @@ from feedgauge.operators.units import (
     experiment_units,
     is_on,
     lead_in_periods,
+    unit_count,
     within_periods,
 )
 from feedgauge.operators.welch import TEST_COLUMNS, welch_ttest, with_welch
@@ -74,13 +75,13 @@ def scorecard(compared: DataFrame, comparisons: DataFrame, metrics: Sequence[str
     """Welch's test per comparison and metric, with the ``control_ctr``.
 
     ``comparisons`` has the key columns of the comparisons to report. A metric is a column of the units or
-    ``linearized_likes``.
+    ``linearized_likes``. The units may come as ``unit_cells``.
     """
-    keys = comparisons.columns
+    keys, users = comparisons.columns, F.col("users") if "users" in compared.columns else None
     plain = [(metric, side) for metric in metrics if metric != LINEARIZED for side in SIDES]
     summaries = compared.groupBy(*keys).agg(
-        *_side_sums("likes", "views"),
-        *(summarize(F.when(is_on(side), F.col(metric))).alias(f"{side}_{metric}") for metric, side in plain),
+        *_side_sums("likes", "views", unit_count(compared)),
+        *(summarize(F.when(is_on(side), F.col(metric)), users).alias(f"{side}_{metric}") for metric, side in plain),
     )
     cases = {
         metric: _linearized() if metric == LINEARIZED else {side: F.col(f"{side}_{metric}") for side in SIDES}
