@@ -60,6 +60,11 @@ class SnapshotTable:
                 return change(self.snapshot())
         return change(self.snapshot())
 
+    def load(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders, whichever versions they belong to."""
+        paths = [f"{self.location}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
     def stage(self, rows: DataFrame) -> Folders:
         """Write rows to where no reader looks yet."""
         folder = f"{WRITES}/{uuid.uuid4().hex}"
@@ -90,9 +95,8 @@ class Snapshot:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
-        table, wanted = self.table, self.folders if partitions is None else set(map(str, partitions))
-        paths = [f"{table.location}/{folder}" for value in sorted(wanted) for folder in self.folders.get(value, ())]
-        return table.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(table.spark, table.schema)
+        wanted = self.folders if partitions is None else set(map(str, partitions))
+        return self.table.load(folder for value in sorted(wanted) for folder in self.folders.get(value, ()))
 
     def append(self, rows: DataFrame) -> Snapshot:
         """Add rows. That conflicts with no other write."""

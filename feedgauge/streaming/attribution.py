@@ -10,14 +10,13 @@ from feedgauge.functions.clock import Period, event_day
 from feedgauge.operators.attribution import READER, attribute_likes, reactions
 from feedgauge.sources.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from feedgauge.sources.tables import EventTable, LandingTable
-from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, add_batch, with_batch_id
+from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, with_batch_id
+from feedgauge.streaming.state import StateTable
 
 LIKES = columns(
     user_id=BIGINT, post_id=BIGINT, like_time=TIMESTAMP, view_time=TIMESTAMP, delay_seconds=BIGINT, date=DATE
 )
-REACTIONS = columns(
-    user_id=BIGINT, post_id=BIGINT, time=TIMESTAMP, is_like=BOOLEAN, slot=TIMESTAMP, date=DATE, batch_id=BIGINT
-)
+REACTIONS = columns(user_id=BIGINT, post_id=BIGINT, time=TIMESTAMP, is_like=BOOLEAN, slot=TIMESTAMP, date=DATE)
 
 
 def _matches(spark: SparkSession, target: str) -> EventTable:
@@ -46,10 +45,10 @@ def start_like_attribution(
     kept in a table by day instead. A micro-batch matches again only the users, posts and slots that it names,
     and appends those matches without rewriting any others.
     """
-    state, group = LandingTable(spark, f"{target}/state", REACTIONS, "date", BATCH_ID), [*READER, "slot"]
+    state, group = StateTable(spark, f"{target}/state", REACTIONS, "date", LandingTable), [*READER, "slot"]
 
     def rematch(arrived: DataFrame, batch_id: int) -> None:
-        new, old = add_batch(state, arrived, batch_id)
+        new, old = state.add(arrived, batch_id)
         related = BatchKeys(new, *group).touched(old).join(new, group, "left_semi")
         matched = attribute_likes(new.unionByName(related)).withColumn("date", event_day("like_time"))
         _matches(spark, target).replace_partitions(with_batch_id(matched, batch_id))

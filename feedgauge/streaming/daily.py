@@ -24,13 +24,14 @@ from feedgauge.operators.slices import profile_slices
 from feedgauge.sources.schemas import BIGINT, DATE, DOUBLE, INT, MEASURES, STRING, columns
 from feedgauge.sources.slice_table import create_slice_table
 from feedgauge.sources.tables import EventTable, PartitionedTable
-from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, add_batch, before_batch, held
+from feedgauge.streaming.runtime import BatchKeys, FileStreams, held
+from feedgauge.streaming.state import StateTable
 
 KPIS = columns(date=DATE, users=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE)
-FIRST_VISITS = columns(user_id=BIGINT, date=DATE, batch_id=BIGINT)
-KPI_GAINS = columns(users=BIGINT, views=BIGINT, likes=BIGINT, date=DATE, batch_id=BIGINT)
+FIRST_VISITS = columns(user_id=BIGINT, date=DATE)
+KPI_GAINS = columns(users=BIGINT, views=BIGINT, likes=BIGINT, date=DATE)
 
-PROFILE_DAY = columns(os=STRING, gender=INT, age=INT, event_date=DATE, batch_id=BIGINT)
+PROFILE_DAY = columns(os=STRING, gender=INT, age=INT, event_date=DATE)
 
 # A row is either the messages from a user to a receiver or, without a user, the feed counts of a profile.
 TALLIES = columns(PROFILE_DAY, **dict.fromkeys(("user_id", "receiver_id", *ACTIVITY), BIGINT))
@@ -47,17 +48,17 @@ def start_feed_kpis(
     spark: SparkSession, feed: str, target: str, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the daily users, views, likes and CTR in ``kpi_table`` current."""
-    visits = EventTable(spark, f"{target}/visits", FIRST_VISITS, "date", BATCH_ID)
-    gains = PartitionedTable(spark, f"{target}/gains", KPI_GAINS, "date", BATCH_ID)
+    visits = StateTable(spark, f"{target}/visits", FIRST_VISITS, "date", EventTable)
+    gains = StateTable(spark, f"{target}/gains", KPI_GAINS, "date", summed=("users", *FEED_MEASURES))
 
     def upsert_days(events: DataFrame, batch_id: int) -> None:
         with held(count_actions(dated(events), ["user_id", "date"])) as counts:
             visitors = counts.where(F.col("user_id").isNotNull())
-            earlier = before_batch(visits.read_partitions(distinct_days(counts, "date")), batch_id)
+            earlier = visits.before(batch_id, distinct_days(counts, "date"))
             known = BatchKeys(visitors, "user_id", "date").touched(earlier)
-            newcomers, _ = add_batch(visits, visitors.join(known, ["user_id", "date"], "left_anti"), batch_id)
+            newcomers, _ = visits.add(visitors.join(known, ["user_id", "date"], "left_anti"), batch_id)
             gained = newcomers.unionByName(counts.drop("user_id"), allowMissingColumns=True).groupBy("date")
-            new, old = add_batch(gains, gained.agg(F.count("user_id").alias("users"), *totals(FEED_MEASURES)), batch_id)
+            new, old = gains.add(gained.agg(F.count("user_id").alias("users"), *totals(FEED_MEASURES)), batch_id)
         kpis = new.union(old).groupBy("date").agg(*totals(("users", *FEED_MEASURES)))
         kpi_table(spark, target).replace_partitions(kpis.withColumn("ctr", ctr()))
 
@@ -98,18 +99,18 @@ def start_daily_slices(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the slice table at ``table`` current, correcting earlier days when late rows arrive."""
-    tallies = EventTable(spark, f"{target}/tallies", TALLIES, "event_date", BATCH_ID)
-    user_gains = EventTable(spark, f"{target}/user-gains", USER_GAINS, "event_date", BATCH_ID)
-    profile_gains = PartitionedTable(spark, f"{target}/profile-gains", PROFILE_GAINS, "event_date", BATCH_ID)
+    tallies = StateTable(spark, f"{target}/tallies", TALLIES, "event_date", EventTable, ACTIVITY)
+    user_gains = StateTable(spark, f"{target}/user-gains", USER_GAINS, "event_date", EventTable, (*SENT, *RECEIVED))
+    profile_gains = StateTable(spark, f"{target}/profile-gains", PROFILE_GAINS, "event_date", summed=MEASURES)
     slices, is_message = create_slice_table(spark, table), F.col("user_id").isNotNull()
 
     def upsert_days(events: DataFrame, batch_id: int) -> None:
-        new, old = add_batch(tallies, events.groupBy(*USER_PROFILE_DAY, "receiver_id").agg(*totals(ACTIVITY)), batch_id)
+        new, old = tallies.add(events.groupBy(*USER_PROFILE_DAY, "receiver_id").agg(*totals(ACTIVITY)), batch_id)
         of_users = _gain(_by_user, new.where(is_message), old.where(is_message), (*USER_DAY, "receiver_id"))
-        users = add_batch(user_gains, of_users.groupBy(*USER_PROFILE_DAY).agg(*totals((*SENT, *RECEIVED))), batch_id)
+        users = user_gains.add(of_users.groupBy(*USER_PROFILE_DAY).agg(*totals((*SENT, *RECEIVED))), batch_id)
         gained = _gain(_by_sender, *users, USER_DAY).unionByName(new.where(~is_message), allowMissingColumns=True)
         of_profiles = engagement.drop_unknown_profiles(gained).groupBy("event_date", *PROFILE).agg(*totals(MEASURES))
-        latest, earlier = add_batch(profile_gains, of_profiles, batch_id)
+        latest, earlier = profile_gains.add(of_profiles, batch_id)
         slices.replace_days(profile_slices(latest.union(earlier)))
 
     streams = FileStreams(spark, target, interval, files_per_batch)

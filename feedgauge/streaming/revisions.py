@@ -20,7 +20,8 @@ from feedgauge.sources.outbox import DEFAULT_CHAT, Outbox, recipient
 from feedgauge.sources.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from feedgauge.sources.tables import EventTable, PartitionedTable
 from feedgauge.streaming.buckets import BUCKET_METRICS, LATENESS_MINUTES
-from feedgauge.streaming.runtime import BATCH_ID, BatchKeys, FileStreams, add_batch, before_batch, held
+from feedgauge.streaming.runtime import BatchKeys, FileStreams, held
+from feedgauge.streaming.state import StateTable
 
 REVISION = "bucket_revision"
 REVISION_TEXT = "Revision of %s\nLate rows: %d\nRevised buckets: %d"
@@ -30,9 +31,9 @@ GAINED = (*ROW_COUNTS, "feed_users", "message_users")
 
 # A visitor gets a further row only if an earlier arrival turns up. It then names the moment that it ``replaces``.
 FIRST_VISITS = columns(
-    ts=TIMESTAMP, in_feed=BOOLEAN, user_id=BIGINT, revised_at=TIMESTAMP, replaces=TIMESTAMP, date=DATE, batch_id=BIGINT
+    ts=TIMESTAMP, in_feed=BOOLEAN, user_id=BIGINT, revised_at=TIMESTAMP, replaces=TIMESTAMP, date=DATE
 )
-GAINS = columns(ts=TIMESTAMP, revised_at=TIMESTAMP, **dict.fromkeys(GAINED, BIGINT), date=DATE, batch_id=BIGINT)
+GAINS = columns(ts=TIMESTAMP, revised_at=TIMESTAMP, **dict.fromkeys(GAINED, BIGINT), date=DATE)
 REVISIONS = columns(
     columns(ts=TIMESTAMP, revised_at=TIMESTAMP, late_feed_rows=BIGINT, late_message_rows=BIGINT),
     BUCKET_METRICS[1:],
@@ -113,18 +114,18 @@ def start_bucket_revisions(
     fallback_chat: str = DEFAULT_CHAT,
 ) -> StreamingQuery:
     """Keep the revisions that late rows cause in ``table``, and one notice per quarter-hour of them in the outbox."""
-    visits = EventTable(spark, f"{target}/visits", FIRST_VISITS, "date", BATCH_ID)
-    by_bucket = PartitionedTable(spark, f"{target}/gains-by-bucket", GAINS, "date", BATCH_ID)
-    by_arrival = PartitionedTable(spark, f"{target}/gains-by-arrival", GAINS, "date", BATCH_ID)
+    visits = StateTable(spark, f"{target}/visits", FIRST_VISITS, "date", EventTable)
+    by_bucket = StateTable(spark, f"{target}/gains-by-bucket", GAINS, "date", summed=GAINED)
+    by_arrival = StateTable(spark, f"{target}/gains-by-arrival", GAINS, "date", summed=GAINED)
     texts, revised_at = Outbox(spark, outbox), F.col("revised_at")
 
     def revise(events: DataFrame, batch_id: int) -> None:
         with held(_tallies(events)) as tallies:
-            stored = before_batch(visits.read_partitions(distinct_days(tallies, "date")), batch_id)
-            moved, _ = add_batch(visits, _earlier_visits(tallies, stored), batch_id)
-            new, old = add_batch(by_bucket, _gains(tallies, moved), batch_id)
+            stored = visits.before(batch_id, distinct_days(tallies, "date"))
+            moved, _ = visits.add(_earlier_visits(tallies, stored), batch_id)
+            new, old = by_bucket.add(_gains(tallies, moved), batch_id)
         revision_table(spark, table).replace_partitions(_revisions(new.union(old)))
-        new, old = add_batch(by_arrival, new.where(_is_late()).withColumn("date", event_day(revised_at)), batch_id)
+        new, old = by_arrival.add(new.where(_is_late()).withColumn("date", event_day(revised_at)), batch_id)
         notices = _notices(new.union(old)).withColumn("recipient", recipient(chat, fallback_chat))
         texts.write_texts(REVISION, event_day(revised_at), notices, ts=revised_at)
 

@@ -221,7 +221,10 @@ class Landing:
         return self.deliver(*([row for row in log if first <= row["received_at"] < stop] for log in logs))
 
     def replay(self, data_dir, start, stops):
-        """Deliver the logs in three parts, restarting for each and stopping the second after some writes."""
+        """Deliver the logs in three parts, restarting for each and stopping the second after some writes.
+
+        Each stop counts the writes of its own attempt, which does not repeat the state that is already committed.
+        """
         for part, span in enumerate(pairwise(self.CUTS)):
             self.deliver_part(data_dir, *span)
             for write in stops if part == 1 else ():

@@ -9,10 +9,17 @@ from feedgauge import cluster
 from feedgauge.plans import streams_sql
 from feedgauge.sources.schemas import EXPERIMENTS, MESSAGE_EVENT, SchemaMismatch
 from feedgauge.sources.slice_table import SliceTable
-from feedgauge.streaming import attribution, daily, dedup, experiments
+from feedgauge.streaming import attribution, daily, dedup, experiments, state
 from feedgauge.streaming.runtime import BatchKeys
 from tests.support import NOON, assert_same_rows, feed_row, log_paths, message_row, run_sql, tuples, write_rows
 
+
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    """The third batch of a day already reads state that has been merged."""
+    monkeypatch.setattr(state, "FAN_IN", 2)
+
+
 @pytest.fixture(params=[cluster.BROADCAST_ROWS, 0], ids=["small batches", "large batches"])
 def either_batch_size(request, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_ROWS", request.param)
@@ -53,12 +60,12 @@ def test_daily_slices(spark, awkward, landing):
     def start():
         return daily.start_daily_slices(spark, landing.feed, landing.messages, landing.target, table)
 
-    landing.replay(awkward, start, stops=(2, 4))
+    landing.replay(awkward, start, stops=(2, 2))
     assert_same_rows(SliceTable(spark, table).read(), run_sql(awkward, streams_sql.STREAM_DAILY_SLICES_SQL))
 
 
 def test_feed_kpis(spark, awkward, landing):
-    landing.replay(awkward, lambda: daily.start_feed_kpis(spark, landing.feed, landing.target), stops=(1, 2))
+    landing.replay(awkward, lambda: daily.start_feed_kpis(spark, landing.feed, landing.target), stops=(1, 1, 1))
     assert_same_rows(daily.kpi_table(spark, landing.target).read(), run_sql(awkward, streams_sql.STREAM_FEED_KPIS_SQL))
 
 
@@ -84,7 +91,7 @@ def test_experiment_monitor(spark, awkward, landing):
     def start():
         return experiments.start_experiment_monitor(spark, landing.feed, registry, landing.target)
 
-    landing.replay(awkward, start, stops=(1, 3))
+    landing.replay(awkward, start, stops=(1, 2))
     standings = experiments.standings_table(spark, landing.target).read()
     assert_same_rows(standings, run_sql(awkward, streams_sql.STREAM_EXPERIMENT_MONITOR_SQL))
 
@@ -98,7 +105,7 @@ def test_message_dedup(spark, awkward, landing, either_batch_size):
 
 
 def test_like_attribution(spark, awkward, landing, either_batch_size):
-    landing.replay(awkward, lambda: attribution.start_like_attribution(spark, landing.feed, landing.target), (1, 2))
+    landing.replay(awkward, lambda: attribution.start_like_attribution(spark, landing.feed, landing.target), (1, 1))
     likes = attribution.compact_likes(spark, landing.target, f"{landing.target}/likes").drop("date")
     assert_same_rows(likes, run_sql(awkward, streams_sql.STREAM_LIKE_ATTRIBUTION_SQL))
 
