@@ -16,6 +16,7 @@ from feedgauge.llm.jaccard import Similarity, drop_near_duplicates
 from feedgauge.llm.mixing import cycling_weights, mix_sources, source_targets
 from feedgauge.llm.packing import pack_documents
 from feedgauge.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_classifier, with_checksum
+from feedgauge.llm.tasks import prefer_small_batches
 from feedgauge.llm.tokens import Vocabulary
 from feedgauge.llm.toxicity import drop_toxic
 
@@ -28,6 +29,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each row is judged by its text alone, also if it is repeated or has no id. Texts without words stay, and so does
     everything if there are no labels. A score exactly at the threshold rejects.
     """
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_classifier(spark, sf_dir))
 
 
@@ -46,6 +48,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts without words are linked with nothing and stay. Missing and tied ids, and repeated rows, fare as in the stage
     before.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
@@ -62,6 +65,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     An empty text is just the end id. Rows without an id are packed too, and copies go to different sequences.
     """
+    prefer_small_batches(spark)
     return with_checksum(pack_documents(docs, Vocabulary.load(spark)))
 
 

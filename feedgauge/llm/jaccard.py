@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from feedgauge.cluster import Spill, broadcast_if_small, counted_join, look_up
 from feedgauge.functions.measures import total
 from feedgauge.llm.arrays import RunDigests, Words, hashes_of, lists, offsets_of, ranges, text_slices
-from feedgauge.llm.tasks import Batches, map_batches
+from feedgauge.llm.tasks import Batches, lean_memory, map_batches
 from feedgauge.llm.text import id_order, keep_rows, or_empty, row_key
 from feedgauge.llm.trie import SetTrie
 from feedgauge.operators.graph import connected_components
@@ -210,6 +210,7 @@ def _tiles(members: DataFrame, ordered: DataFrame, only_neighbours: bool = False
     )
 
 
+@lean_memory()
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Each set that has partners in a tile, with its ``label`` and with their rows as ``links``.
 

@@ -23,6 +23,9 @@ from feedgauge.sources.folders import Folder
 
 LIBRARY = __name__.partition(".")[0]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -47,6 +50,15 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python tasks about ``BATCH_BYTES`` at a time, unless the session has chosen a size of its own.
+
+    An executor holds several copies of each batch outside its heap, and 10,000 documents are tens of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @contextmanager
 def lean_memory() -> Iterator[None]:
     """Let Arrow and NumPy reuse each other's freed memory within a block, and hand it back at the end.
