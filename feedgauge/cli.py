@@ -19,7 +19,7 @@ from feedgauge.streaming.alerts import start_alerts
 from feedgauge.streaming.attribution import compact_likes, start_like_attribution
 from feedgauge.streaming.buckets import missed_rows, start_bucket_metrics
 from feedgauge.streaming.daily import start_daily_slices, start_feed_kpis
-from feedgauge.streaming.dedup import start_message_dedup
+from feedgauge.streaming.dedup import compact_messages, start_message_dedup
 from feedgauge.streaming.experiments import start_experiment_monitor
 from feedgauge.streaming.revisions import start_bucket_revisions
 
@@ -67,6 +67,7 @@ COMMANDS = {
     "stream-experiments": start_experiment_monitor,
     "stream-messages": start_message_dedup,
     "stream-likes": start_like_attribution,
+    "compact-messages": compact_messages,
     "compact-likes": compact_likes,
     "query": run_query,
 }

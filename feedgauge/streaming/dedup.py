@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.clock import event_day
+from feedgauge.functions.clock import Period, event_day
 from feedgauge.operators.calendar import distinct_days
 from feedgauge.operators.quality import collapse_deliveries
 from feedgauge.sources.schemas import BIGINT, DATE, LOG_DATE, MESSAGE_EVENT, MESSAGE_LOG, columns
@@ -25,6 +25,21 @@ def undated_table(spark: SparkSession, target: str) -> EventTable:
     return EventTable(spark, f"{target}/quarantine", columns(MESSAGE_LOG, batch_id=BIGINT), BATCH_ID)
 
 
+def compact_messages(spark: SparkSession, target: str, table: str, period: Period | None = None) -> DataFrame:
+    """Store the landed messages, for a period or for all days, as a log by day without a folder for each micro-batch.
+
+    A day is written only if the stream has landed more of it than ``table`` holds, so a run after some late rows
+    rewrites just their days. The stream only ever adds messages, which is why counting them is enough.
+    """
+    landed = message_table(spark, target).read().drop(BATCH_ID)
+    compacted = EventTable(spark, table, columns(MESSAGE_LOG, log_date=DATE), LOG_DATE)
+    wanted = F.col(LOG_DATE).between(period.first, period.last) if period else F.lit(True)
+    now, stored = (rows.where(wanted).groupBy(LOG_DATE).count() for rows in (landed, compacted.read()))
+    if changed := distinct_days(now.subtract(stored), F.col(LOG_DATE)):
+        compacted.replace_partitions(landed.where(F.col(LOG_DATE).isin(changed)))
+    return compacted.read()
+
+
 def start_message_dedup(
     spark: SparkSession,
     messages: str,

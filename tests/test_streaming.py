@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedgauge import cluster
+from feedgauge.functions.clock import Period
 from feedgauge.plans import streams_sql
+from feedgauge.sources.readers import scan_message_actions
 from feedgauge.sources.schemas import EXPERIMENTS, MESSAGE_EVENT, SchemaMismatch
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.streaming import attribution, daily, dedup, experiments, state
@@ -102,6 +104,32 @@ def test_message_dedup(spark, awkward, landing, either_batch_size):
     assert_same_rows(landed, run_sql(awkward, streams_sql.STREAM_MESSAGE_DEDUP_SQL))
     undated = run_sql(awkward, "SELECT * FROM message_actions WHERE time IS NULL")
     assert_same_rows(dedup.undated_table(spark, landing.target).read().drop("batch_id"), undated)
+    compacted = dedup.compact_messages(spark, landing.target, f"{landing.target}/by-day")
+    assert_same_rows(compacted.select(*MESSAGE_EVENT.names), run_sql(awkward, streams_sql.STREAM_MESSAGE_DEDUP_SQL))
+
+
+def test_message_compaction_rewrites_only_the_days_that_have_grown(spark, landing, tmp_path):
+    table, yesterday = tmp_path / "by-day", NOON - timedelta(1)
+
+    def land(*messages):
+        landing.deliver([], messages)
+        dedup.start_message_dedup(spark, landing.messages, landing.target).awaitTermination()
+
+    def compact(period=None):
+        dedup.compact_messages(spark, landing.target, str(table), period)
+        return sorted(table.glob("*/*.parquet"))
+
+    assert compact() == []
+    land(message_row(1, 2), message_row(3, 4, time=yesterday))
+    land(message_row(1, 2), message_row(5, 6))
+    (today_file,) = compact(Period(NOON.date(), NOON.date()))
+    files = compact()
+    assert files[1:] == [today_file] and compact() == files
+
+    land(message_row(7, 8, time=yesterday), message_row(5, 6))
+    rewritten, untouched = compact()
+    assert rewritten != files[0] and untouched == today_file
+    assert sorted(tuples(scan_message_actions(spark, str(table)), "user_id")) == [(1,), (3,), (5,), (7,)]
 
 
 def test_like_attribution(spark, awkward, landing, either_batch_size):
