@@ -9,11 +9,17 @@ Each log's *mark* is the bucket before which it is complete. Marks are stored af
 the watermarks after a restart, through which Spark remembers only the slower one. When a run has read every file of
 both logs and ends, the slower log is given the mark of the faster one. A run that is stopped does no such thing.
 
+Spark learns a watermark only after a micro-batch, so every user of every bucket of a backlog would pass through the
+state store. A run therefore starts by finding each log's *horizon*, the mark that its landed files reach. Rows from
+before it wait in Parquet files instead, and are counted with those from the state store when Spark closes their bucket.
+A horizon decides only where a row waits, never whether it counts.
+
 A row that was received in time can still land after its bucket has closed. It then goes to ``missed_table``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,7 +32,8 @@ from feedgauge.functions.measures import ctr, totals
 from feedgauge.operators.buckets import METRICS
 from feedgauge.operators.events import ROW_COUNTS, counted_feed, counted_messages, in_both_logs
 from feedgauge.sources.commits import CommitLog
-from feedgauge.sources.schemas import BIGINT, DOUBLE, TIMESTAMP, columns
+from feedgauge.sources.folders import ScratchFolder
+from feedgauge.sources.schemas import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, columns
 from feedgauge.sources.tables import EventTable, PartitionedTable
 from feedgauge.streaming.runtime import BATCH_ID, FileStreams, held, with_batch_id
 
@@ -37,6 +44,7 @@ BUCKET_SECONDS = 60 * BUCKET_MINUTES
 BUCKET_METRICS = columns(ts=TIMESTAMP, **{name: DOUBLE if name == "ctr" else BIGINT for name in METRICS})
 MISSED = columns(ts=TIMESTAMP, user_id=BIGINT, **dict.fromkeys(ROW_COUNTS, BIGINT), batch_id=BIGINT)
 MARKS = columns(feed_mark=BIGINT, message_mark=BIGINT)
+USER_COUNTS = columns(bucket=BIGINT, user_id=BIGINT, **dict.fromkeys(ROW_COUNTS, BIGINT))
 
 
 def bucket_table(spark: SparkSession, target: str) -> PartitionedTable:
@@ -58,6 +66,10 @@ def _epoch_seconds(time: Column) -> Column:
     return (time - moment(EPOCH)).cast("long")
 
 
+def _bucket_start(bucket: Column) -> Column:
+    return moment(EPOCH) + minutes_long(BUCKET_MINUTES) * bucket
+
+
 @dataclass(frozen=True)
 class Closing:
     """A bucket takes the rows received until ``lateness`` minutes after its end, and waits ``landing_delay`` for them.
@@ -70,13 +82,26 @@ class Closing:
     landing_delay: str = NO_DELAY
     wait_for_both: bool = False
 
-    def arrivals(self, log: DataFrame) -> DataFrame:
-        """Each row with its ``bucket``, unless it is late or undated, and with the ``mark`` that its log reaches."""
-        waited = _epoch_seconds(F.col("received_at")) - 60 * self.lateness
-        delay = _epoch_seconds(moment(EPOCH) + F.lit(self.landing_delay).cast("interval"))
-        clocks = _epoch_seconds(F.col("time")), waited, waited - delay
-        own, first_open, mark = (F.floor(seconds / BUCKET_SECONDS) for seconds in clocks)
-        return log.select(F.when(own >= first_open, own).alias("bucket"), mark.alias("mark"), "user_id", *ROW_COUNTS)
+    def mark(self) -> Column:
+        """The mark that a log reaches with a row."""
+        return F.floor((self._waited() - self._delay()) / BUCKET_SECONDS).alias("mark")
+
+    def arrivals(self, log: DataFrame, horizon: int = 0) -> DataFrame:
+        """Each row with its ``bucket``, unless it is late or undated, its ``mark``, and whether it ``is_backlog``."""
+        time = F.col("time")
+        own, first_open = (F.floor(seconds / BUCKET_SECONDS) for seconds in (_epoch_seconds(time), self._waited()))
+        bucket = F.when(own >= first_open, own).alias("bucket")
+        # Per row, comparing timestamps is far cheaper than numbering their buckets.
+        begins = _bucket_start(F.lit(horizon))
+        reached = begins + F.expr("INTERVAL 1 SECOND") * (self._delay() + 60 * self.lateness)
+        is_backlog = (F.col("received_at") < reached) & (time.isNull() | (time < begins))
+        return log.select(bucket, self.mark(), "user_id", *ROW_COUNTS, is_backlog.alias("is_backlog"))
+
+    def _delay(self) -> Column:
+        return _epoch_seconds(moment(EPOCH) + F.lit(self.landing_delay).cast("interval"))
+
+    def _waited(self) -> Column:
+        return _epoch_seconds(F.col("received_at")) - 60 * self.lateness
 
 
 def _watermarked(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
@@ -86,7 +111,7 @@ def _watermarked(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
     even where buckets are empty.
     """
     mark, bucket, is_blank = F.col("mark"), F.col("bucket"), F.col("is_blank")
-    rows = arrivals.unionByName(marks.toDF("mark"), allowMissingColumns=True)
+    rows = arrivals.where(~F.col("is_backlog")).unionByName(marks.toDF("mark"), allowMissingColumns=True)
     both = rows.withColumn("is_blank", F.explode(F.lit([False, True]))).select(
         *(F.when(is_blank, mark - 1).otherwise(F.col(name)).alias(name) for name in ("bucket", "mark")),
         *(F.when(~is_blank, F.col(name)).alias(name) for name in ("user_id", *ROW_COUNTS)),
@@ -113,14 +138,30 @@ def _closings_and_arrivals(feed: DataFrame, messages: DataFrame, marks: DataFram
     return rows
 
 
+def _metrics(counts: DataFrame) -> DataFrame:
+    """The metrics of the buckets that both logs have, from any number of ``USER_COUNTS`` per bucket and user."""
+    audiences = {"feed_users": "feed_rows", "message_users": "messages"}
+    users = (F.count(F.when(F.col(count) > 0, F.col("user_id"))).alias(name) for name, count in audiences.items())
+    per_user = counts.groupBy("bucket", "user_id").agg(*totals(ROW_COUNTS))
+    kept = per_user.groupBy("bucket").agg(*users, *totals(ROW_COUNTS)).where(in_both_logs())
+    return kept.withColumns({"ts": _bucket_start(F.col("bucket")), "ctr": ctr()}).select(*BUCKET_METRICS.names)
+
+
 class Progress(NamedTuple):
-    """Where a stream stands after a micro-batch, and how many ``closings`` have added to the bucket table so far."""
+    """Where a stream stands after a micro-batch, and how many ``closings`` have added to the bucket table so far.
+
+    The ``horizons`` of the two logs cover the files that had ``landed`` by those times. ``waiting`` lists the folders
+    that hold backlog rows of open buckets, each with its last bucket.
+    """
 
     batch_id: int = -1
     feed_mark: int = 0
     message_mark: int = 0
     first_open: int = 0
     closings: int = 0
+    horizons: Sequence[int] = (0, 0)
+    landed: Sequence[int] = (-1, -1)
+    waiting: Sequence[tuple[str, int]] = ()
 
 
 class BucketStream:
@@ -134,7 +175,9 @@ class BucketStream:
         self._log = CommitLog(streams.spark, f"{streams.target}/progress")
         self._marks = CommitLog(streams.spark, f"{streams.target}/marks")
         self._commit = self._log.latest()
-        self._spark_knows_marks = not self._commit.number
+        self._spark_knows_marks = self.progress.batch_id < 0
+        self._backlog = f"{streams.target}/backlog"
+        self._own_folders: dict[str, ScratchFolder] = {}
 
     @property
     def progress(self) -> Progress:
@@ -144,7 +187,11 @@ class BucketStream:
         """Start the query. A run without an interval has ended by the time that this returns."""
         streams = self._streams
         logs = counted_feed(streams.feed(feed)), counted_messages(streams.messages(messages))
-        rows = _closings_and_arrivals(*map(self._closing.arrivals, logs), streams.records(self._marks, MARKS))
+        # Limited batches close their buckets as they go, and a replay must divide its rows as it did the first time.
+        if not streams.files_per_batch and not streams.will_replay(self.progress.batch_id):
+            self._move_horizons(feed, messages)
+        arrivals = map(self._closing.arrivals, logs, self.progress.horizons)
+        rows = _closings_and_arrivals(*arrivals, streams.records(self._marks, MARKS))
         if streams.interval:
             return streams.start(rows, self._take_batch)
         return streams.catch_up(rows, self._take_batch, then=self._declare_complete)
@@ -155,6 +202,30 @@ class BucketStream:
     def store_missed(self, counts: DataFrame, batch_id: int) -> None:
         missed_table(self._streams.spark, self._streams.target).replace_partitions(with_batch_id(counts, batch_id))
 
+    def _record(self, progress: Progress) -> None:
+        self._commit = self._log.append({"progress": progress._asdict()}, after=self._commit)
+
+    def _move_horizons(self, *sources: str) -> None:
+        before, horizons, landed = self.progress, [], []
+        for source, horizon, seen in zip(sources, before.horizons, before.landed):
+            last = self._streams.last_arrival(source, seen).select(self._closing.mark(), "landed").first()
+            horizons.append(max(horizon, last.mark or 0))
+            landed.append(seen if last.landed is None else last.landed)
+        if horizons != list(before.horizons):
+            self._record(before._replace(horizons=horizons, landed=landed))
+
+    def _set_down(self, rows: DataFrame) -> tuple[DataFrame, str]:
+        """Write a micro-batch to a new backlog folder, and return it as read from there, with the folder's name."""
+        folder = ScratchFolder(self._streams.spark, self._backlog, "batch")
+        self._own_folders[folder.name] = folder
+        rows.write.parquet(folder.location)
+        return self._streams.spark.read.schema(rows.schema).parquet(folder.location), folder.name
+
+    def _waiting_rows(self, folders: Sequence[str], first: int, stop: int) -> DataFrame:
+        reader = self._streams.spark.read.schema(columns(USER_COUNTS, is_backlog=BOOLEAN))
+        rows = reader.parquet(*(f"{self._backlog}/{name}" for name in folders))
+        return rows.where(F.col("is_backlog") & F.col("bucket").between(first, stop - 1)).drop("is_backlog")
+
     def _announce(self, *marks: int) -> None:
         if max(marks) > self.progress.first_open:
             self._marks.append(dict(zip(MARKS.names, marks)), after=self._marks.latest())
@@ -172,29 +243,40 @@ class BucketStream:
             rows.write.format("noop").mode("append").save()
             return
 
+        rows, folder = self._set_down(rows) if max(before.horizons) > before.first_open else (rows, None)
         is_closed, bucket = F.col("is_closed"), F.col("bucket")
-        is_kept, is_missed = is_closed & in_both_logs(), ~is_closed & (bucket < before.first_open)
-        audiences = {"feed_users": "feed_rows", "message_users": "messages"}
-        users = (F.count(F.when(F.col(count) > 0, F.col("user_id"))).alias(name) for name, count in audiences.items())
-        groups = rows.groupBy(
-            is_closed,
-            F.when(is_closed | is_missed, bucket).alias("bucket"),
-            F.when(is_missed, F.col("user_id")).alias("user_id"),
-        ).agg(*users, *totals(ROW_COUNTS), *(F.max(mark).alias(mark) for mark in MARKS.names))
-
-        start = moment(EPOCH) + minutes_long(BUCKET_MINUTES) * bucket
-        with held(groups.withColumns({"ts": start, "ctr": ctr()})) as summary:
-            kept, missed, *reached = summary.agg(
-                F.count_if(is_kept), F.count_if(is_missed), *map(F.max, (*MARKS.names, F.when(is_closed, bucket + 1)))
+        is_missed = ~is_closed & (bucket < before.first_open)
+        keys = (F.when(is_closed | is_missed, F.col(name)).alias(name) for name in ("bucket", "user_id"))
+        groups = rows.groupBy(is_closed, *keys).agg(
+            *totals(ROW_COUNTS),
+            *(F.max(mark).alias(mark) for mark in MARKS.names),
+            F.max(F.when(F.col("is_backlog") & ~is_missed, bucket)).alias("last_waiting"),
+        )
+
+        with held(groups) as summary:
+            missed, last_waiting, *reached = summary.agg(
+                F.count_if(is_missed), *map(F.max, ("last_waiting", *MARKS.names, F.when(is_closed, bucket + 1)))
             ).first()
             if missed:
-                self.store_missed(summary.where(is_missed).select("ts", "user_id", *ROW_COUNTS), batch_id)
-            if kept:
-                self.store_closed(summary.where(is_kept).select(*BUCKET_METRICS.names), batch_id)
-
-        moves = zip((before.feed_mark, before.message_mark, before.first_open), reached)
-        after = Progress(batch_id, *(max(old, new or 0) for old, new in moves), before.closings + bool(kept))
-        self._commit = self._log.append({"progress": after._asdict()}, after=self._commit)
+                counts = summary.where(is_missed).select(_bucket_start(bucket).alias("ts"), "user_id", *ROW_COUNTS)
+                self.store_missed(counts, batch_id)
+
+            moves = zip((*MARKS.names, "first_open"), reached)
+            after = before._replace(**{name: max(getattr(before, name), new or 0) for name, new in moves})
+            waiting = dict(before.waiting) | ({} if last_waiting is None else {folder: last_waiting})
+            if after.first_open > before.first_open:
+                counts = summary.where(is_closed).select(*USER_COUNTS.names)
+                if waiting:
+                    counts = self._waiting_rows(list(waiting), before.first_open, after.first_open).union(counts)
+                with held(_metrics(counts)) as kept:
+                    if kept.count():
+                        self.store_closed(kept, batch_id)
+                        after = after._replace(closings=before.closings + 1)
+
+        waiting = {name: last for name, last in waiting.items() if last >= after.first_open}
+        self._record(after._replace(batch_id=batch_id, waiting=list(waiting.items())))
+        for name in self._own_folders.keys() - waiting.keys():
+            self._own_folders.pop(name).remove()
         marks = after.feed_mark, after.message_mark
         if not self._spark_knows_marks and marks != (before.feed_mark, before.message_mark):
             self._announce(*marks)

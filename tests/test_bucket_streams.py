@@ -143,6 +143,27 @@ def test_the_state_holds_only_open_buckets(spark, landing):
     assert tuples(state) == [(progress.first_open + step, user) for step in (0, 1) for user in (1, 2, 3)]
 
 
+def deliver_visits(landing, steps, users=(1, 2, 3)):
+    visits = [(user, minutes(15 * step)) for step in steps for user in users]
+    landing.deliver([feed_row(user, time=at) for user, at in visits], [message_row(user, 9, at) for user, at in visits])
+
+
+def most_users_in_state(spark, landing):
+    """The most pairs of a bucket and a user that the state store held after any micro-batch."""
+    batches = range(buckets.BucketStream(FileStreams(spark, landing.target)).progress.batch_id + 1)
+    states = (spark.read.load(f"{landing.target}/checkpoint", "statestore", batchId=batch) for batch in batches)
+    return max(state.where("value.user_id IS NOT NULL").count() for state in states)
+
+
+def test_a_backlog_is_judged_without_entering_the_state_store(spark, landing):
+    deliver_visits(landing, range(20))
+    deliver_visits(landing, [12], users=range(10, 40))
+    alerts.start_alerts(spark, landing.feed, landing.messages, landing.target, f"{landing.target}/outbox")
+    raised = tuples(alerts.alert_table(spark, landing.target).read(), "metric", "ts", "value")
+    assert raised == [(metric, minutes(180), 33) for metric in ("feed_users", "message_users", "messages", "views")]
+    assert most_users_in_state(spark, landing) == 6
+
+
 def test_alerts_come_from_a_bounded_buffer_that_survives_a_repeated_step(spark, landing, tmp_path):
     outbox, feed, messages = f"{landing.target}/outbox", [], []
 
