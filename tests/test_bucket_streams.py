@@ -16,6 +16,7 @@ from feedgauge.streaming.runtime import FileStreams
 from tests.support import (
     NOON,
     assert_same_rows,
+    failing_write,
     feed_row,
     message_row,
     minutes,
@@ -155,6 +156,27 @@ def most_users_in_state(spark, landing):
     return max(state.where("value.user_id IS NOT NULL").count() for state in states)
 
 
+def test_a_backlog_never_enters_the_state_store(spark, landing, tmp_path):
+    for steps in (range(20), range(18, 40)):
+        deliver_visits(landing, steps)
+        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target)
+    closed = tuples(buckets.bucket_table(spark, landing.target).read(), "ts", "feed_users", "message_users", "views")
+    assert sorted(closed) == [(minutes(15 * step), 3, 3, 6 if step in (18, 19) else 3) for step in range(38)]
+    # Three users in the two buckets that the first run left open, and in the two that the second one does.
+    assert most_users_in_state(spark, landing) == 12
+    assert not list(tmp_path.glob("target/backlog/*"))
+
+
+@pytest.mark.parametrize(("write", "after_writing"), [(2, False), (2, True), (3, True), (4, True)])
+def test_a_backlog_counts_once_when_more_files_land_during_a_stop(spark, landing, write, after_writing):
+    deliver_visits(landing, range(6))
+    with failing_write(write, after_writing):
+        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target)
+    deliver_visits(landing, range(6, 12))
+    buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target)
+    assert closed_counts(spark, landing) == [(minutes(15 * step), 3, 3) for step in range(10)]
+
+
 def test_a_backlog_is_judged_without_entering_the_state_store(spark, landing):
     deliver_visits(landing, range(20))
     deliver_visits(landing, [12], users=range(10, 40))
