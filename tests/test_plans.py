@@ -76,3 +76,8 @@ def test_exact_and_estimated_counts_share_their_scans(spark, sample):
 
 def test_the_audit_scans_each_log_once(spark, sample):
     assert len(scanned_columns(physical_plan(QUERIES["log_quality_audit"](spark, sample)))) == 2
+
+
+def test_the_cube_copies_totals_to_its_subsets_and_never_users(spark, awkward):
+    keys = re.findall(r"Keys .*subset.*", physical_plan(QUERIES["profile_cube"](spark, awkward)))
+    assert keys and not any("user_id" in key for key in keys)
