@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill, look_up
+from feedgauge.cluster import BROADCAST_ROWS, Spill, can_broadcast, look_up
 from feedgauge.functions.clock import DAYS_PER_WEEK, MINUTES_PER_DAY, event_day, microseconds_between, minutes_long
 from feedgauge.functions.measures import is_like
 from feedgauge.operators.events import activity_rows
@@ -20,18 +20,33 @@ from feedgauge.operators.ranking import exact_quantiles
 from feedgauge.operators.sessions import MICROSECONDS
 
 STEPS = ("view", "like", "message", "answer")
+SPANS = BROADCAST_ROWS
 
 
 def _conversation(user: str, contact: str) -> Column:
     return F.struct(F.col(user).alias("user_id"), F.col(contact).alias("contact")).alias("conversation")
 
 
+def _within_reach(events: DataFrame, before: DataFrame, key: str, deadline: Column) -> DataFrame:
+    """At least the events between their key's step before and its deadline, found without shuffling them.
+
+    Keys share ``SPANS`` time spans by their hash. That bounds the broadcast; more keys only make the spans wider.
+    """
+    span, time = F.pmod(F.xxhash64(key), F.lit(SPANS)), F.col("time")
+    reached = before.where(F.col("reached") < deadline)
+    spans = reached.groupBy(span.alias("span")).agg(F.min("reached").alias("opens"), F.max(deadline).alias("closes"))
+    is_inside = (span == F.col("span")) & (time >= F.col("opens")) & (time < F.col("closes"))
+    return events.join(F.broadcast(Spill(spans).rows), is_inside, "left_semi")
+
+
 def _steps(feed: DataFrame, messages: DataFrame, days: int) -> list[DataFrame]:
     """Every user with their ``start``, and then for each step those who have ``reached`` it, and when."""
     time, reached = F.col("time"), F.col("reached")
     deadline = F.col("start") + minutes_long(days * MINUTES_PER_DAY)
 
-    def earliest(events: DataFrame, before: Spill, key: str, follows: Column, per: str) -> Spill:
+    def earliest(events: DataFrame, before: Spill, key: str, follows: Column, per: Column | str) -> Spill:
+        if not can_broadcast(before.count):
+            events = _within_reach(events, before.rows, key, deadline)
         in_turn = look_up(events, before.rows, before.count, key, spread_by="time").where(follows & (time < deadline))
         return Spill(in_turn.groupBy(per, "start").agg(F.min(time).alias("reached")))
 
@@ -43,8 +58,8 @@ def _steps(feed: DataFrame, messages: DataFrame, days: int) -> list[DataFrame]:
     liked = earliest(feed.where(is_like()).select("user_id", time), users, "user_id", time >= reached, per="user_id")
 
     between_two = messages.where(F.col("user_id") != F.col("receiver_id"))
-    sent = between_two.select("user_id", _conversation("user_id", "receiver_id"), time)
-    wrote = earliest(sent, liked, "user_id", time >= reached, per="conversation")
+    sent = between_two.select("user_id", "receiver_id", time)
+    wrote = earliest(sent, liked, "user_id", time >= reached, per=_conversation("user_id", "receiver_id"))
     received = between_two.select(_conversation("receiver_id", "user_id"), time)
     answered = earliest(received, wrote, "conversation", time > reached, per="conversation")
     return [users.rows, users.rows.where(reached < deadline), liked.rows, with_anyone(wrote), with_anyone(answered)]

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
@@ -145,6 +146,21 @@ def physical_plan(rows):
     return text.getvalue()
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Yield a list that afterwards holds how many rows each stage of the block wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 @contextmanager
 def failing_write(ordinal, after_writing):
     """Make one change to a table, counted from 1, stop its job just before or after it."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge import cluster
-from tests.support import tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, cluster.COUNTED_BROADCAST_ROWS])
@@ -23,3 +23,15 @@ def test_only_hot_keys_are_split_and_no_row_is_lost(spark):
     groups = tuples(cluster.split_hot_keys(rows, 6000, "key", spread_by="id").groupBy("key", "share").count())
     assert {key for key, share, _ in groups if share is not None} == {-1}
     assert sum(size for *_, size in groups) == 6000 and max(size for *_, size in groups) < 1.3 * cluster.UNSPLIT_ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_look_up_copies_only_the_facts_of_hot_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
+    number = F.col("id")
+    rows = spark.range(30_000).withColumn("key", F.when(number % 3 == 0, -1).when(number % 7 > 0, number % 200))
+    facts = spark.range(-1, 150).select(number.cast("int").alias("key"), F.explode(F.lit([1, 2])).alias("fact"))
+    with shuffled_rows(spark) as shuffles:
+        joined = cluster.look_up(rows, facts, 302, "key", spread_by="id", how=how).toArrow()
+    assert_same_rows(joined, rows.join(facts, "key", how))
+    assert 0 < sum(shuffles) < 33_000

@@ -5,8 +5,11 @@ from datetime import timedelta
 import pytest
 
 from feedgauge import cluster
+from feedgauge.operators import funnel
 from feedgauge.operators.funnel import activation_funnel
-from tests.support import NOON, feed_frame, feed_row, message_frame, message_row, tuples
+from feedgauge.plans.behaviour_sql import ACTIVATION_FUNNEL_SQL
+from feedgauge.plans.inputs import DataFolder
+from tests.support import NOON, assert_same_rows, feed_frame, feed_row, message_frame, message_row, run_sql, tuples
 
 WEEK = 168 * 3600
 
@@ -36,3 +39,9 @@ def test_steps_count_only_in_order_and_within_the_week(spark, monkeypatch, broad
         (NOON.date(), 3, "message", 5, 3, 21),
         (NOON.date(), 4, "answer", 5, 1, 30),
     ]
+
+
+def test_users_who_share_a_time_span_lose_no_step(spark, monkeypatch, awkward):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(funnel, "SPANS", 7)
+    assert_same_rows(activation_funnel(*DataFolder(spark, awkward).logs()), run_sql(awkward, ACTIVATION_FUNNEL_SQL))
