@@ -9,17 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.cluster import Census, tasks_for
 from feedgauge.functions.labels import PROFILE
 from feedgauge.operators.engagement import drop_unknown_profiles
 from feedgauge.operators.events import dated
 from feedgauge.operators.filters import filter_attributed
 
 
+def profile_sightings(events: DataFrame) -> DataFrame:
+    """The user, ``time``, profile and ``date`` of each event that has a user, a time and a known profile."""
+    return dated(drop_unknown_profiles(filter_attributed(events)).select("user_id", "time", *PROFILE))
+
+
+def thinned_sightings(events: DataFrame) -> DataFrame:
+    """``profile_sightings``, without repeats where a user's day has too many for a task. Only those are shuffled."""
+    seen = profile_sightings(events)
+    is_crowded = Census(seen, "user_id", "date").is_crowded
+    return seen.where(~is_crowded).union(seen.where(is_crowded).distinct())
+
+
 def greatest_profiles(events: DataFrame) -> DataFrame:
-    """One row per user and ``time``, with its ``date`` and the greatest of the known profiles shown then."""
-    known = drop_unknown_profiles(filter_attributed(events))
-    shown = known.groupBy("user_id", "time").agg(F.max(F.struct(*PROFILE)).alias("profile"))
-    return dated(shown.select("user_id", "time", "profile.*"))
+    """One row per user and ``time``, with its ``date`` and the greatest of the known profiles shown then.
+
+    The rows are left in order within each user's day, so windows over those need no further shuffle or sort.
+    """
+    seen = profile_sightings(events)
+    day = Window.partitionBy("user_id", "date").orderBy("time", *map(F.desc_nulls_last, PROFILE))
+    dealt = seen.repartition(tasks_for(seen.sparkSession, seen.count()), "user_id", "date")
+    return dealt.withColumn("tied", F.col("time").eqNullSafe(F.lag("time").over(day))).where("NOT tied").drop("tied")
 
 
 def daily_runs(events: DataFrame) -> DataFrame:

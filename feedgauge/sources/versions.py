@@ -26,13 +26,14 @@ USER_BUCKETS = 32
 MARKS = columns(file=STRING, merged_before=TIMESTAMP)
 
 
-def _user_bucket() -> Column:
+def user_bucket() -> Column:
+    """The partition of a ``table_by_user`` that a row belongs to."""
     return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
 
 
 def table_by_user(spark: SparkSession, location: str, schema: StructType) -> SnapshotTable:
     """A table whose partitions are buckets of ``user_id``."""
-    return SnapshotTable(spark, location, schema, _user_bucket(), EventTable)
+    return SnapshotTable(spark, location, schema, user_bucket(), EventTable)
 
 
 class _Backlog:
@@ -95,7 +96,7 @@ class MergedTable:
             if not any(backlogs):
                 return stored
             batch = Spill(summarize(*(backlog.rows() for backlog in backlogs)))
-            buckets = batch.rows.agg(F.collect_set(_user_bucket())).first()[0]
+            buckets = batch.rows.agg(F.collect_set(user_bucket())).first()[0]
             moved = reduce(DataFrame.union, (backlog.marks() for backlog in backlogs), marks).groupBy("file")
             folder = f"marks/{uuid.uuid4().hex}"
             moved.agg(F.max("merged_before").alias("merged_before")).write.parquet(f"{self._table.location}/{folder}")

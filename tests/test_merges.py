@@ -3,7 +3,9 @@
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
+from feedgauge import cluster
 from feedgauge.jobs.summaries import merge_profile_history, merge_user_totals
 from feedgauge.plans.behaviour_sql import USER_PROFILE_HISTORY_SQL
 from feedgauge.sources.schemas import FEED_LOG
@@ -16,6 +18,7 @@ from tests.support import (
     message_row,
     overtaken_by,
     run_sql,
+    shuffled_rows,
     tuples,
     write_folder,
     write_rows,
@@ -94,3 +97,22 @@ def test_a_lagging_log_is_merged_in_full_and_rewrites_only_what_it_touches(spark
     ]
     assert merge().count() == 3003
     assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("target/**/*.parquet")) - before) < 750
+
+
+@pytest.mark.parametrize("broadcast_rows", [cluster.BROADCAST_ROWS, 0])
+def test_a_profile_merge_shuffles_its_events_once_and_no_flood_of_copies(spark, monkeypatch, tmp_path, broadcast_rows):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(cluster, "TASK_ROWS", 2000)
+    feed = [feed_row(user, time=NOON + timedelta(seconds=second)) for user in range(5) for second in range(1000)]
+    folder = write_folder(tmp_path / "data", feed_actions=feed + [feed_row(9)] * 3000)
+    with shuffled_rows(spark) as shuffles:
+        history = merge_profile_history(spark, *log_paths(folder), str(tmp_path / "history"))
+    assert_same_rows(history, run_sql(folder, USER_PROFILE_HISTORY_SQL))
+    assert 5000 < sum(shuffles) < 5500
+
+
+def test_batches_too_large_to_broadcast_give_the_same_profile_history(spark, monkeypatch, awkward, tmp_path):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
+    for received_before in (datetime(2022, 11, 5, 12), datetime(2022, 11, 15, 23), None):
+        history = merge_profile_history(spark, *log_paths(awkward), str(tmp_path), received_before)
+    assert_same_rows(history, run_sql(awkward, USER_PROFILE_HISTORY_SQL))
