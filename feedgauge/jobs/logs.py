@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from feedgauge.functions.clock import Period, event_day, moment
 from feedgauge.operators.events import stack_logs
 from feedgauge.operators.filters import filter_date_range
-from feedgauge.operators.quality import collapse_deliveries, log_quality_audit
+from feedgauge.operators.quality import collapse_in_time_order, log_quality_audit
 from feedgauge.sources import schemas
 from feedgauge.sources.exports import parse_feed_lines, parse_message_lines
 from feedgauge.sources.readers import scan_feed_actions, scan_logs
@@ -123,7 +123,7 @@ def compact_feed_log(spark: SparkSession, feed: str, target: str, period: Period
 
     Events without a time get a partition of their own. A rerun replaces the days that it writes.
     """
-    events = collapse_deliveries(filter_date_range(scan_feed_actions(spark, feed), period), schemas.FEED_EVENT)
-    table = EventTable(spark, target, COMPACTED_FEED, LOG_DATE)
-    table.replace_partitions(events.withColumn(LOG_DATE, event_day()))
+    events = collapse_in_time_order(filter_date_range(scan_feed_actions(spark, feed), period), schemas.FEED_EVENT)
+    table = LandingTable(spark, target, COMPACTED_FEED, LOG_DATE)
+    table.replace_partitions(events.withColumn(LOG_DATE, event_day()).sortWithinPartitions(LOG_DATE, "time"))
     return table.read().drop(LOG_DATE)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.cluster import Census
 from feedgauge.functions.clock import event_day, minutes_long
 from feedgauge.functions.measures import is_like, is_view, total
 from feedgauge.operators.events import stack_logs
@@ -27,6 +28,19 @@ def collapse_deliveries(log: DataFrame, event: StructType) -> DataFrame:
     )
 
 
+def collapse_in_time_order(log: DataFrame, event: StructType) -> DataFrame:
+    """``collapse_deliveries`` into even partitions of few days each, which can be stored by day as they are.
+
+    Nearly every event is delivered once, so aggregating before the shuffle would save nothing. Rows go straight to
+    their range of times, and only floods of copies shrink first.
+    """
+    census = Census(log, *event.names)
+    order = ["time", *(name for name in event.names if name != "time")]
+    ranges = log.where(~census.is_crowded).repartitionByRange(census.tasks, *order)
+    floods = collapse_deliveries(log.where(census.is_crowded), event).repartitionByRange(*order)
+    return collapse_deliveries(ranges, event).union(floods)
+
+
 def audit_log(log: DataFrame, event: StructType, invalid: Column) -> DataFrame:
     """Count each kind of defect per day of arrival. A row can have several.
 
