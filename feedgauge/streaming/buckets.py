@@ -11,8 +11,8 @@ both logs and ends, the slower log is given the mark of the faster one. A run th
 
 Spark learns a watermark only after a micro-batch, so every user of every bucket of a backlog would pass through the
 state store. A run therefore starts by finding each log's *horizon*, the mark that its landed files reach. Rows from
-before it wait in Parquet files instead, and are counted with those from the state store when Spark closes their bucket.
-A horizon decides only where a row waits, never whether it counts.
+before it wait in Parquet files instead, as totals per bucket and user, and are counted with those from the state store
+when Spark closes their bucket. A horizon decides only where a row waits, never whether it counts.
 
 A row that was received in time can still land after its bucket has closed. It then goes to ``missed_table``.
 """
@@ -20,6 +20,7 @@ A row that was received in time can still land after its bucket has closed. It t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -70,6 +71,10 @@ def _bucket_start(bucket: Column) -> Column:
     return moment(EPOCH) + minutes_long(BUCKET_MINUTES) * bucket
 
 
+def _bucket_number(ts: Column) -> Column:
+    return F.floor(_epoch_seconds(ts) / BUCKET_SECONDS)
+
+
 @dataclass(frozen=True)
 class Closing:
     """A bucket takes the rows received until ``lateness`` minutes after its end, and waits ``landing_delay`` for them.
@@ -82,36 +87,37 @@ class Closing:
     landing_delay: str = NO_DELAY
     wait_for_both: bool = False
 
-    def mark(self) -> Column:
-        """The mark that a log reaches with a row."""
-        return F.floor((self._waited() - self._delay()) / BUCKET_SECONDS).alias("mark")
+    def mark(self, received_at: Column) -> Column:
+        """The mark that a log reaches with a row received then."""
+        return F.floor((_epoch_seconds(received_at) - 60 * self.lateness - self._delay()) / BUCKET_SECONDS)
 
     def arrivals(self, log: DataFrame, horizon: int = 0) -> DataFrame:
-        """Each row with its ``bucket``, unless it is late or undated, its ``mark``, and whether it ``is_backlog``."""
-        time = F.col("time")
-        own, first_open = (F.floor(seconds / BUCKET_SECONDS) for seconds in (_epoch_seconds(time), self._waited()))
-        bucket = F.when(own >= first_open, own).alias("bucket")
-        # Per row, comparing timestamps is far cheaper than numbering their buckets.
+        """Each row with the start ``ts`` of its bucket, unless it is late or undated, and whether it ``is_backlog``."""
+        time, received_at, second = F.col("time"), F.col("received_at"), F.expr("INTERVAL 1 SECOND")
+        # Per row, comparing timestamps is far cheaper than adding to them or numbering their buckets.
+        windowed = log.withColumn("own", F.window(F.coalesce(time, moment(EPOCH)), f"{BUCKET_MINUTES} minutes"))
+        is_prompt = F.lit(self.lateness >= 0) & (received_at < F.col("own.end"))
+        is_in_time = is_prompt | (received_at < F.col("own.end") + second * (60 * self.lateness))
+        ts = F.when(time.isNotNull() & is_in_time, F.col("own.start")).alias("ts")
         begins = _bucket_start(F.lit(horizon))
-        reached = begins + F.expr("INTERVAL 1 SECOND") * (self._delay() + 60 * self.lateness)
-        is_backlog = (F.col("received_at") < reached) & (time.isNull() | (time < begins))
-        return log.select(bucket, self.mark(), "user_id", *ROW_COUNTS, is_backlog.alias("is_backlog"))
+        reached = begins + second * (self._delay() + 60 * self.lateness)
+        is_backlog = (received_at < reached) & (time.isNull() | (time < begins))
+        return windowed.select(ts, "received_at", "user_id", *ROW_COUNTS, is_backlog.alias("is_backlog"))
 
     def _delay(self) -> Column:
         return _epoch_seconds(moment(EPOCH) + F.lit(self.landing_delay).cast("interval"))
 
-    def _waited(self) -> Column:
-        return _epoch_seconds(F.col("received_at")) - 60 * self.lateness
-
 
-def _watermarked(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
+def _watermarked(arrivals: DataFrame, marks: DataFrame, closing: Closing) -> DataFrame:
     """The rows of a log that count, from the ``clock`` of their mark for as long as their bucket ``stays_open``.
 
     Every mark also puts a blank row into the last bucket that it closes. That tells the sink how far Spark has closed,
     even where buckets are empty.
     """
     mark, bucket, is_blank = F.col("mark"), F.col("bucket"), F.col("is_blank")
-    rows = arrivals.where(~F.col("is_backlog")).unionByName(marks.toDF("mark"), allowMissingColumns=True)
+    numbers = {"bucket": _bucket_number(F.col("ts")), "mark": closing.mark(F.col("received_at"))}
+    live = arrivals.where(~F.col("is_backlog")).withColumns(numbers)
+    rows = live.unionByName(marks.toDF("mark"), allowMissingColumns=True)
     both = rows.withColumn("is_blank", F.explode(F.lit([False, True]))).select(
         *(F.when(is_blank, mark - 1).otherwise(F.col(name)).alias(name) for name in ("bucket", "mark")),
         *(F.when(~is_blank, F.col(name)).alias(name) for name in ("user_id", *ROW_COUNTS)),
@@ -123,26 +129,45 @@ def _watermarked(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
     return timed.withWatermark("clock", NO_DELAY)
 
 
-def _closings_and_arrivals(feed: DataFrame, messages: DataFrame, marks: DataFrame) -> DataFrame:
+def _closings_and_arrivals(feed: DataFrame, messages: DataFrame, marks: DataFrame, closing: Closing) -> DataFrame:
     """The totals of each user in each bucket that ``is_closed`` now, followed by the rows of the micro-batch."""
     rows = (
-        _watermarked(feed, marks.select("feed_mark"))
-        .union(_watermarked(messages, marks.select("message_mark")))
+        _watermarked(feed, marks.select("feed_mark"), closing)
+        .union(_watermarked(messages, marks.select("message_mark"), closing))
         .groupBy(F.session_window("clock", F.col("stays_open")), "bucket", "user_id")
         .agg(*totals(ROW_COUNTS))
-        .select(F.lit(True).alias("is_closed"), "bucket", "user_id", *ROW_COUNTS)
+        .select(F.lit(True).alias("is_closed"), _bucket_start(F.col("bucket")).alias("ts"), "user_id", *ROW_COUNTS)
     )
-    for log, mark in zip((feed, messages), MARKS.names):
-        arrived = log.withColumnRenamed("mark", mark).withColumn("is_closed", F.lit(False))
-        rows = rows.unionByName(arrived, allowMissingColumns=True)
-    return rows
+    return rows.unionByName(feed.union(messages).withColumn("is_closed", F.lit(False)), allowMissingColumns=True)
+
+
+def _tallies(rows: DataFrame, closing: Closing, first_open: int) -> DataFrame:
+    """The ``USER_COUNTS`` and ``MARKS`` of a micro-batch. Rows that wait in the state store keep no bucket or user."""
+    is_closed, is_backlog, ts = F.col("is_closed"), F.col("is_backlog"), F.col("ts")
+    is_needed = is_backlog | is_closed | (ts < _bucket_start(F.lit(first_open)))
+    keys = (F.when(is_needed, F.col(name)).alias(name) for name in ("ts", "user_id"))
+    latest = (F.max(F.when(F.col(count) > 0, F.col("received_at"))) for count in ("feed_rows", "messages"))
+    marks = (closing.mark(received_at).alias(name) for name, received_at in zip(MARKS.names, latest))
+    groups = rows.groupBy(*keys, is_closed, is_backlog).agg(*totals(ROW_COUNTS), *marks)
+    return groups.withColumn("bucket", _bucket_number(ts)).drop("ts")
 
 
-def _metrics(counts: DataFrame) -> DataFrame:
-    """The metrics of the buckets that both logs have, from any number of ``USER_COUNTS`` per bucket and user."""
+def _merged(waiting: DataFrame, closed: DataFrame) -> DataFrame:
+    """One row of ``USER_COUNTS`` per bucket and user.
+
+    A bucket that lies wholly in the backlog of one micro-batch has that form already, so only the others are shuffled.
+    """
+    counts, batch = waiting.unionByName(closed, allowMissingColumns=True), F.col(BATCH_ID)
+    is_whole = F.every(batch.isNotNull()) & (F.min(batch) == F.max(batch))
+    split = F.broadcast(counts.groupBy("bucket").agg(is_whole.alias("is_whole")).where(~F.col("is_whole")))
+    regrouped = counts.join(split, "bucket", "left_semi").groupBy("bucket", "user_id").agg(*totals(ROW_COUNTS))
+    return counts.join(split, "bucket", "left_anti").drop(BATCH_ID).unionByName(regrouped)
+
+
+def _metrics(per_user: DataFrame) -> DataFrame:
+    """The metrics of the buckets that both logs have, from one row of ``USER_COUNTS`` per bucket and user."""
     audiences = {"feed_users": "feed_rows", "message_users": "messages"}
     users = (F.count(F.when(F.col(count) > 0, F.col("user_id"))).alias(name) for name, count in audiences.items())
-    per_user = counts.groupBy("bucket", "user_id").agg(*totals(ROW_COUNTS))
     kept = per_user.groupBy("bucket").agg(*users, *totals(ROW_COUNTS)).where(in_both_logs())
     return kept.withColumns({"ts": _bucket_start(F.col("bucket")), "ctr": ctr()}).select(*BUCKET_METRICS.names)
 
@@ -191,7 +216,7 @@ class BucketStream:
         if not streams.files_per_batch and not streams.will_replay(self.progress.batch_id):
             self._move_horizons(feed, messages)
         arrivals = map(self._closing.arrivals, logs, self.progress.horizons)
-        rows = _closings_and_arrivals(*arrivals, streams.records(self._marks, MARKS))
+        rows = _closings_and_arrivals(*arrivals, streams.records(self._marks, MARKS), self._closing)
         if streams.interval:
             return streams.start(rows, self._take_batch)
         return streams.catch_up(rows, self._take_batch, then=self._declare_complete)
@@ -207,8 +232,9 @@ class BucketStream:
 
     def _move_horizons(self, *sources: str) -> None:
         before, horizons, landed = self.progress, [], []
+        mark = self._closing.mark(F.col("received_at")).alias("mark")
         for source, horizon, seen in zip(sources, before.horizons, before.landed):
-            last = self._streams.last_arrival(source, seen).select(self._closing.mark(), "landed").first()
+            last = self._streams.last_arrival(source, seen).select(mark, "landed").first()
             horizons.append(max(horizon, last.mark or 0))
             landed.append(seen if last.landed is None else last.landed)
         if horizons != list(before.horizons):
@@ -222,7 +248,7 @@ class BucketStream:
         return self._streams.spark.read.schema(rows.schema).parquet(folder.location), folder.name
 
     def _waiting_rows(self, folders: Sequence[str], first: int, stop: int) -> DataFrame:
-        reader = self._streams.spark.read.schema(columns(USER_COUNTS, is_backlog=BOOLEAN))
+        reader = self._streams.spark.read.schema(columns(USER_COUNTS, is_backlog=BOOLEAN, batch_id=BIGINT))
         rows = reader.parquet(*(f"{self._backlog}/{name}" for name in folders))
         return rows.where(F.col("is_backlog") & F.col("bucket").between(first, stop - 1)).drop("is_backlog")
 
@@ -243,31 +269,27 @@ class BucketStream:
             rows.write.format("noop").mode("append").save()
             return
 
-        rows, folder = self._set_down(rows) if max(before.horizons) > before.first_open else (rows, None)
+        tallies = with_batch_id(_tallies(rows, self._closing, before.first_open), batch_id)
+        tallies, folder = self._set_down(tallies) if max(before.horizons) > before.first_open else (tallies, None)
         is_closed, bucket = F.col("is_closed"), F.col("bucket")
         is_missed = ~is_closed & (bucket < before.first_open)
-        keys = (F.when(is_closed | is_missed, F.col(name)).alias(name) for name in ("bucket", "user_id"))
-        groups = rows.groupBy(is_closed, *keys).agg(
-            *totals(ROW_COUNTS),
-            *(F.max(mark).alias(mark) for mark in MARKS.names),
-            F.max(F.when(F.col("is_backlog") & ~is_missed, bucket)).alias("last_waiting"),
-        )
-
-        with held(groups) as summary:
-            missed, last_waiting, *reached = summary.agg(
-                F.count_if(is_missed), *map(F.max, ("last_waiting", *MARKS.names, F.when(is_closed, bucket + 1)))
+        waits_in = F.when(F.col("is_backlog") & ~is_missed, bucket)
+
+        with nullcontext() if folder else held(tallies):
+            missed, last_waiting, *reached = tallies.agg(
+                F.count_if(is_missed), *map(F.max, (waits_in, *MARKS.names, F.when(is_closed, bucket + 1)))
             ).first()
             if missed:
-                counts = summary.where(is_missed).select(_bucket_start(bucket).alias("ts"), "user_id", *ROW_COUNTS)
+                counts = tallies.where(is_missed).select(_bucket_start(bucket).alias("ts"), "user_id", *ROW_COUNTS)
                 self.store_missed(counts, batch_id)
 
             moves = zip((*MARKS.names, "first_open"), reached)
             after = before._replace(**{name: max(getattr(before, name), new or 0) for name, new in moves})
             waiting = dict(before.waiting) | ({} if last_waiting is None else {folder: last_waiting})
             if after.first_open > before.first_open:
-                counts = summary.where(is_closed).select(*USER_COUNTS.names)
+                counts = tallies.where(is_closed).select(*USER_COUNTS.names)
                 if waiting:
-                    counts = self._waiting_rows(list(waiting), before.first_open, after.first_open).union(counts)
+                    counts = _merged(self._waiting_rows(list(waiting), before.first_open, after.first_open), counts)
                 with held(_metrics(counts)) as kept:
                     if kept.count():
                         self.store_closed(kept, batch_id)

@@ -8,7 +8,9 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from feedgauge.operators.events import counted_feed
 from feedgauge.plans import streams_sql
 from feedgauge.sources.outbox import Outbox
 from feedgauge.streaming import alerts, buckets
@@ -21,6 +23,7 @@ from tests.support import (
     message_row,
     minutes,
     run_sql,
+    shuffled_rows,
     tuples,
     unreadable,
     write_folder,
@@ -177,6 +180,45 @@ def test_a_backlog_counts_once_when_more_files_land_during_a_stop(spark, landing
     assert closed_counts(spark, landing) == [(minutes(15 * step), 3, 3) for step in range(10)]
 
 
+def test_backlogs_wait_as_totals_and_a_user_in_several_counts_once(spark, landing):
+    def run_after(**rows):
+        landing.deliver(**rows)
+        buckets.start_bucket_metrics(spark, landing.feed, landing.messages, landing.target, wait_for_both=True)
+
+    run_after(feed=[feed_row(user, time=minutes(15 * step)) for step in range(4) for user in (1, 2, None)] * 50)
+    waiting = spark.read.parquet(f"{landing.target}/backlog/*").where("is_backlog")
+    assert tuples(waiting, "views") == [(50,)] * 6
+    messages = [message_row(1, 2, minutes(15 * step)) for step in range(4)]
+    run_after(feed=[feed_row(2), feed_row(3)], messages=messages)
+    closed = tuples(buckets.bucket_table(spark, landing.target).read(), "ts", "feed_users", "views", "message_users")
+    assert closed == [(NOON, 3, 152, 1), (minutes(15), 2, 150, 1)]
+
+
+def test_only_buckets_that_may_hold_a_user_twice_are_shuffled_again(spark):
+    def visits(bucket, users, **batch):
+        counts = {"bucket": bucket, "feed_rows": 1, "views": 1, "likes": 0, "messages": 0} | batch
+        return spark.range(users).selectExpr("id AS user_id", *(f"bigint({n}) AS {name}" for name, n in counts.items()))
+
+    whole = visits(0, 5000, batch_id=0)
+    in_two_batches = visits(1, 2, batch_id=0).union(visits(1, 3, batch_id=1))
+    single_events = visits(2, 2, batch_id="NULL").union(visits(2, 2, batch_id="NULL"))
+    waiting = whole.union(in_two_batches).union(single_events).union(visits(3, 4, batch_id=1))
+    with shuffled_rows(spark) as shuffled:
+        merged = buckets._merged(waiting, closed=visits(3, 2))
+        sizes = tuples(merged.groupBy("bucket").agg(F.count("user_id"), F.sum("views")))
+    assert sizes == [(0, 5000, 5000), (1, 3, 5), (2, 2, 4), (3, 4, 6)]
+    assert sum(shuffled) < 100
+
+
+@pytest.mark.parametrize("lateness", [-5, 0, 15, 20])
+def test_a_row_is_late_from_the_moment_that_its_bucket_closes(spark, landing, lateness):
+    closes = minutes(15 + lateness)
+    rows = [feed_row(1, received_at=closes - timedelta.resolution), feed_row(2, received_at=closes)]
+    landing.deliver([*rows, feed_row(3, time=None, received_at=NOON)])
+    arrivals = buckets.Closing(lateness).arrivals(counted_feed(spark.read.parquet(landing.feed)))
+    assert tuples(arrivals, "user_id", "ts") == [(1, NOON), (2, None), (3, None)]
+
+
 def test_a_backlog_is_judged_without_entering_the_state_store(spark, landing):
     deliver_visits(landing, range(20))
     deliver_visits(landing, [12], users=range(10, 40))
