user_profile_history: count a batch once and reuse the counts

Symptom: A profile merge read its log files up to four times, and its sightings and stored runs twice each.
Evidence: 13.0 million log rows cost 112.3 million rows read. Separate scans found crowded days, listed user-days and sized the shuffle, files wholly after the cut were read every time, and one key list was broadcast three times.
Fix: One count per user and day now serves all three purposes. The pass that marks files also rules out those after the cut, for merged totals too. Stored runs are scanned once and the user-days are broadcast once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1706 -> 1461 s, shuffle 4.52 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 6.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 7704 -> 6093 s, shuffle 26.97 -> 26.76 GB, spill 5.65 -> 6.30 GB, read 67.89 -> 39.67 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 2343 -> 1649 s, shuffle 5.38 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 6.79 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -129,13 +129,14 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 class Census:
     """What one counting pass tells about rows that are to be shuffled by ``keys`` without being aggregated first.
 
-    They fill so many ``tasks``. ``is_crowded`` holds for the rows of every key that would overfill one, and for the few
-    others with the same ``salt``. Those rows should shrink before they travel.
+    Their ``count`` fills so many ``tasks``. ``is_crowded`` holds for the rows of every key that would overfill one, and
+    for the few others with the same ``salt``. Those rows should shrink before they travel. Rows that have been counted
+    already need not be read again: pass their summary by key, and name its column of counts as ``weight``.
     """
 
-    def __init__(self, rows: DataFrame, *keys: Column | str) -> None:
-        sizes = dict(rows.groupBy(salt(*keys)).count().collect())
-        count = sum(sizes.values())
+    def __init__(self, rows: DataFrame, *keys: Column | str, weight: str | None = None) -> None:
+        sizes = dict(rows.groupBy(salt(*keys)).agg(F.sum(weight) if weight else F.count("*")).collect())
+        self.count = count = sum(sizes.values())
         self.tasks = tasks_for(rows.sparkSession, count)
         self.is_crowded = salt(*keys).isin([group for group, size in sizes.items() if size > TASK_ROWS + count / SALTS])
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill, can_broadcast, setting
+from feedgauge.cluster import Census, Spill, can_broadcast, setting
 from feedgauge.functions.clock import Period
 from feedgauge.operators.approximate import audience_sketches
 from feedgauge.operators.calendar import distinct_days
 from feedgauge.operators.events import activity_rows
 from feedgauge.operators.filters import filter_date_range
-from feedgauge.operators.profiles import daily_runs, profile_versions, thinned_sightings
+from feedgauge.operators.profiles import daily_runs, profile_sightings, profile_versions, thinned_sightings
 from feedgauge.operators.units import merge_unit_totals, unit_tallies
 from feedgauge.sources.readers import scan_logs
 from feedgauge.sources.schemas import (
@@ -58,12 +59,19 @@ def merge_user_totals(
     def summarize(arrivals: DataFrame) -> DataFrame:
         return merge_unit_totals(unit_tallies(arrivals))
 
-    def update(known: DataFrame, batch: Spill, buckets: list[int]) -> DataFrame:
+    def update(known: DataFrame, batch: Spill, buckets: list[int], arrivals: list[DataFrame]) -> DataFrame:
         return merge_unit_totals(known.unionByName(batch.rows))
 
     return MergedTable(spark, table, UNIT_TOTALS).merge({feed: FEED_LOG}, summarize, update, received_before)
 
 
+def _redone(stored: DataFrame, redo: Callable[..., DataFrame], basis: DataFrame, keys: DataFrame) -> DataFrame:
+    """``stored``, with the rows of some ``keys`` made anew from ``basis``. The keys must be few enough to broadcast."""
+    touched = F.broadcast(keys)
+    kept = stored.join(touched, keys.columns, "left_anti")
+    return kept.unionByName(redo(basis.join(touched, keys.columns, "left_semi")))
+
+
 def merge_profile_history(
     spark: SparkSession, feed: str, messages: str, table: str, received_before: datetime | None = None
 ) -> DataFrame:
@@ -77,26 +85,23 @@ def merge_profile_history(
     runs = table_by_user(spark, f"{table}/runs", PROFILE_RUNS)
 
     def summarize(*arrivals: DataFrame) -> DataFrame:
-        seen = thinned_sightings(activity_rows(*arrivals))
+        return profile_sightings(activity_rows(*arrivals)).groupBy("user_id", "date").count()
+
+    def update(known: DataFrame, user_days: Spill, buckets: list[int], arrivals: list[DataFrame]) -> DataFrame:
+        days, census = distinct_days(user_days.rows, "date"), Census(user_days.rows, "user_id", "date", weight="count")
+        runs_of = partial(daily_runs, at_most=sightings.read_partitions(days).count() + census.count)
         # A sighting that an interrupted merge has stored already changes nothing by being there twice.
         with setting(spark, OPEN_FILES_SETTING, OPEN_DAYS):
-            sightings.append(seen)
-        return seen.select("user_id", "date").distinct()
-
-    def update(known: DataFrame, user_days: Spill, buckets: list[int]) -> DataFrame:
-        def redone(stored: DataFrame, redo: Callable[..., DataFrame], basis: DataFrame, *keys: str) -> DataFrame:
-            if not can_broadcast(user_days.count):
-                return redo(basis)
-            touched = F.broadcast(user_days.rows.select(*keys).distinct())
-            kept = stored.join(touched, list(keys), "left_anti")
-            return kept.unionByName(redo(basis.join(touched, list(keys), "left_semi")))
-
-        days, before = distinct_days(user_days.rows, "date"), runs.snapshot()
-        stored, on_days = before.read(buckets), F.col("date").isin(days)
-        seen = sightings.read_partitions(days).where(user_bucket().isin(buckets))
-        of_days = redone(stored.where(on_days), daily_runs, seen, "user_id", "date")
-        after = before.replace(stored.where(~on_days).unionByName(of_days))
-        return redone(known, profile_versions, after.read(buckets), "user_id")
+            sightings.append(thinned_sightings(activity_rows(*arrivals), census))
+
+        before = runs.snapshot()
+        stored, seen = before.read(buckets), sightings.read_partitions(days)
+        if can_broadcast(user_days.count):
+            after = before.replace(_redone(stored, runs_of, seen, user_days.rows.select("user_id", "date")))
+            return _redone(known, profile_versions, after.read(buckets), user_days.rows.select("user_id").distinct())
+        of_days = runs_of(seen.where(user_bucket().isin(buckets)))
+        after = before.replace(stored.where(~F.col("date").isin(days)).unionByName(of_days))
+        return profile_versions(after.read(buckets))
 
     logs = {feed: FEED_LOG, messages: MESSAGE_LOG}
     return MergedTable(spark, table, PROFILE_VERSIONS).merge(logs, summarize, update, received_before)

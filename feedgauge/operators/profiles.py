@@ -21,28 +21,33 @@ def profile_sightings(events: DataFrame) -> DataFrame:
     return dated(drop_unknown_profiles(filter_attributed(events)).select("user_id", "time", *PROFILE))
 
 
-def thinned_sightings(events: DataFrame) -> DataFrame:
-    """``profile_sightings``, without repeats where a user's day has too many for a task. Only those are shuffled."""
+def thinned_sightings(events: DataFrame, census: Census | None = None) -> DataFrame:
+    """``profile_sightings``, without repeats where a user's day has too many for a task. Only those are shuffled.
+
+    A ``census`` of the sightings by ``user_id`` and ``date`` saves the pass that finds those days.
+    """
     seen = profile_sightings(events)
-    is_crowded = Census(seen, "user_id", "date").is_crowded
+    is_crowded = (census or Census(seen, "user_id", "date")).is_crowded
     return seen.where(~is_crowded).union(seen.where(is_crowded).distinct())
 
 
-def greatest_profiles(events: DataFrame) -> DataFrame:
+def greatest_profiles(events: DataFrame, at_most: int | None = None) -> DataFrame:
     """One row per user and ``time``, with its ``date`` and the greatest of the known profiles shown then.
 
-    The rows are left in order within each user's day, so windows over those need no further shuffle or sort.
+    The rows are left in order within each user's day, so windows over those need no further shuffle or sort. Knowing
+    that there are ``at_most`` so many events saves the pass that counts them to size the tasks.
     """
     seen = profile_sightings(events)
     day = Window.partitionBy("user_id", "date").orderBy("time", *map(F.desc_nulls_last, PROFILE))
-    dealt = seen.repartition(tasks_for(seen.sparkSession, seen.count()), "user_id", "date")
+    tasks = tasks_for(seen.sparkSession, seen.count() if at_most is None else at_most)
+    dealt = seen.repartition(tasks, "user_id", "date")
     return dealt.withColumn("tied", F.col("time").eqNullSafe(F.lag("time").over(day))).where("NOT tied").drop("tied")
 
 
-def daily_runs(events: DataFrame) -> DataFrame:
+def daily_runs(events: DataFrame, at_most: int | None = None) -> DataFrame:
     """The versions of each user's profile within each ``date``. ``valid_to`` is null for the last one of a day."""
     day, profile = Window.partitionBy("user_id", "date").orderBy("time"), F.struct(*PROFILE)
-    changes = greatest_profiles(events).withColumn("before", F.lag(profile).over(day))
+    changes = greatest_profiles(events, at_most).withColumn("before", F.lag(profile).over(day))
     return changes.where(~profile.eqNullSafe(F.col("before"))).select(
         "user_id",
         F.col("time").alias("valid_from"),

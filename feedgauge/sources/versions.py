@@ -5,13 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.cluster import Spill
+from feedgauge.cluster import Spill, checkpoint
 from feedgauge.functions.clock import moment
 from feedgauge.sources.readers import scan
 from feedgauge.sources.schemas import STRING, TIMESTAMP, columns
@@ -36,6 +36,10 @@ def table_by_user(spark: SparkSession, location: str, schema: StructType) -> Sna
     return SnapshotTable(spark, location, schema, user_bucket(), EventTable)
 
 
+def _names_by_mark(files: DataFrame) -> dict[datetime | None, list[str]]:
+    return dict(files.groupBy("merged_before").agg(F.collect_list("file")).collect())
+
+
 class _Backlog:
     """The files of a log that may still hold unmerged rows from before ``end``. The others are not opened."""
 
@@ -43,14 +47,25 @@ class _Backlog:
         self._spark, self._declared, self._end = marks.sparkSession, declared, end
         listed = log_files(self._spark, source).join(marks, "file", "left")
         self._files = listed.where(~(F.col("merged_before") >= moment(end or datetime.max)).eqNullSafe(True))
-        self._by_mark = dict(self._files.groupBy("merged_before").agg(F.collect_list("file")).collect())
+        self._by_mark = _names_by_mark(self._files)
 
     def __bool__(self) -> bool:
         return bool(self._by_mark)
 
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """The files with their ``oldest`` and ``newest`` arrival, from one pass over that column."""
+        rows = read_files(self._spark, [file for files in self._by_mark.values() for file in files], self._declared)
+        spans = rows.groupBy(LOG_FILE).agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
+        return checkpoint(self._files.join(spans, LOG_FILE, "left"))
+
     def rows(self) -> DataFrame:
+        """The rows to merge. A file that begins at ``end`` or later has none, and is left out."""
+        due = self._by_mark
+        if self._end:
+            due = _names_by_mark(self._spans.where(~(F.col("oldest") >= moment(self._end)).eqNullSafe(True)))
         received, rows = F.col("received_at"), read_files(self._spark, [], self._declared)
-        for mark, files in self._by_mark.items():
+        for mark, files in due.items():
             part = read_files(self._spark, files, self._declared)
             rows = rows.union(part.where(received >= moment(mark)) if mark else part)
         return (rows.where(received < moment(self._end)) if self._end else rows).drop(LOG_FILE)
@@ -59,10 +74,8 @@ class _Backlog:
         """The marks of these files once ``rows`` have been merged."""
         if self._end is None:
             return self._files.select("file", moment(datetime.max))
-        rows = read_files(self._spark, [file for files in self._by_mark.values() for file in files], self._declared)
-        newest = rows.groupBy(LOG_FILE).agg(F.max("received_at").alias("newest"))
         mark = F.when(F.col("newest") >= moment(self._end), moment(self._end)).otherwise(moment(datetime.max))
-        return self._files.join(newest, LOG_FILE, "left").select("file", mark)
+        return self._spans.select("file", mark)
 
 
 class MergedTable:
@@ -79,13 +92,13 @@ class MergedTable:
         self,
         logs: dict[str, StructType],
         summarize: Callable[..., DataFrame],
-        update: Callable[[DataFrame, Spill, list[int]], DataFrame],
+        update: Callable[[DataFrame, Spill, list[int], list[DataFrame]], DataFrame],
         received_before: datetime | None,
     ) -> DataFrame:
         """Merge all new rows of the logs, or those ``received_before`` a moment, and return the table.
 
-        ``summarize(*new rows of each log)`` gives a batch of rows by user. ``update(stored rows, batch, buckets)`` then
-        gives the new content of the buckets that the batch has users for.
+        ``summarize(*new rows of each log)`` gives a batch of rows by user. ``update(stored rows, batch, buckets, new
+        rows of each log)`` then gives the new content of the buckets that the batch has users for.
         """
         for source, declared in logs.items():
             scan(self._spark, source, declared)
@@ -95,12 +108,13 @@ class MergedTable:
             backlogs = [_Backlog(source, declared, marks, received_before) for source, declared in logs.items()]
             if not any(backlogs):
                 return stored
-            batch = Spill(summarize(*(backlog.rows() for backlog in backlogs)))
+            arrivals = [backlog.rows() for backlog in backlogs]
+            batch = Spill(summarize(*arrivals))
             buckets = batch.rows.agg(F.collect_set(user_bucket())).first()[0]
             moved = reduce(DataFrame.union, (backlog.marks() for backlog in backlogs), marks).groupBy("file")
             folder = f"marks/{uuid.uuid4().hex}"
             moved.agg(F.max("merged_before").alias("merged_before")).write.parquet(f"{self._table.location}/{folder}")
-            merged = stored.replace(update(stored.read(buckets), batch, buckets), buckets, note=folder)
+            merged = stored.replace(update(stored.read(buckets), batch, buckets, arrivals), buckets, note=folder)
             batch.discard()
             return merged
 

@@ -146,9 +146,18 @@ def physical_plan(rows):
     return text.getvalue()
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Yield a list that afterwards holds how many rows each stage of the block wrote to a shuffle."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    """Yield a list that afterwards holds how many rows each stage of the block read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark, measure):
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -158,7 +167,7 @@ def shuffled_rows(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    counts += [measure(store.lastStageAttempt(stage)) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from tests.support import (
     message_row,
     overtaken_by,
     run_sql,
+    scanned_rows,
     shuffled_rows,
     tuples,
     write_folder,
@@ -116,3 +117,33 @@ def test_batches_too_large_to_broadcast_give_the_same_profile_history(spark, mon
     for received_before in (datetime(2022, 11, 5, 12), datetime(2022, 11, 15, 23), None):
         history = merge_profile_history(spark, *log_paths(awkward), str(tmp_path), received_before)
     assert_same_rows(history, run_sql(awkward, USER_PROFILE_HISTORY_SQL))
+
+
+def test_a_profile_merge_reads_its_arrivals_twice_and_its_sightings_once(spark, landing):
+    def merge(received_before=None):
+        with scanned_rows(spark) as scans:
+            merge_profile_history(spark, landing.feed, landing.messages, landing.target, received_before)
+        return sum(scans)
+
+    for day in (0, 2):
+        landing.deliver([feed_row(second % 5, time=days(day) + timedelta(seconds=second)) for second in range(5000)])
+    # A cut also takes one pass over the arrival times of both files, after which the later one stays closed.
+    assert (2 + 3) * 5000 <= merge(days(1)) < (2 + 3) * 5000 + 500
+    assert 3 * 5000 <= merge() < 3 * 5000 + 500
+
+
+def test_files_on_either_side_of_a_cut_and_odd_rows_give_the_history_of_one_pass(spark, landing, tmp_path):
+    def merge(received_before=None):
+        return merge_profile_history(spark, landing.feed, landing.messages, landing.target, received_before)
+
+    def one_pass(*feed):
+        return run_sql(write_folder(tmp_path / str(len(feed)), feed_actions=feed), USER_PROFILE_HISTORY_SQL)
+
+    early = [feed_row(1), feed_row(1), feed_row(None), feed_row(2, time=None), feed_row(2, os=None)]
+    due, later = feed_row(1, time=days(0.1), gender=None, age=None), feed_row(3, time=days(2))
+    at_the_cut = [feed_row(1, time=days(0.05), os="", received_at=days(1)), feed_row(1, time=days(1))]
+    for file in (early, [due, later], at_the_cut, []):
+        landing.deliver(file)
+    assert merge(days(-1)).count() == 0
+    assert_same_rows(merge(days(1)), one_pass(*early, due))
+    assert_same_rows(merge(), one_pass(*early, due, later, *at_the_cut))
