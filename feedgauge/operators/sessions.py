user_sessions: shuffle the events of ordinary users once

Symptom: Cutting 0.16 GB of logs into sessions wrote and read 749 MB of shuffle, nearly five times the input.
Evidence: Sums per half hour shrank little, yet they, the viewed posts and the sessions went through eight shuffles of 44.3 million rows in all, for 13.0 million events.
Fix: Events go to their user's task once, where boundaries, totals and distinct posts are all worked out, and the number of tasks follows the number of events. Only crowded users, such as shared accounts, are still summed by slot first and joined.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1762 -> 852 s, shuffle 8.12 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.71 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 6542 -> 3602 s, shuffle 50.46 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 14.46 -> 16.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1364 -> 906 s, shuffle 7.07 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.80 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Spill
+from feedgauge.cluster import Census, Spill
 from feedgauge.functions.clock import EPOCH, MINUTES_PER_DAY, microseconds_between, minutes_long, moment
 from feedgauge.functions.labels import service_label
 from feedgauge.functions.measures import is_view, ratio, total, totals
@@ -17,29 +17,55 @@ PAUSE_MINUTES = 30
 MICROSECONDS = 1_000_000
 SESSION = ("user_id", "first_time")
 
+# A task holds each event this many times: in the sort, and in both steps of counting distinct posts.
+COPIES_IN_TASK = 3
 
-def user_sessions(feed: DataFrame, messages: DataFrame, pause: int = PAUSE_MINUTES) -> DataFrame:
-    """One row per run of a user's events in either service that has no break of more than ``pause`` minutes.
 
-    Events within one slot of that length always belong together. They are summed first, so the window over a user
-    sees one row per slot, however many events a shared account has. ``posts`` counts the distinct posts viewed.
+def _with_first_time(spans: DataFrame, begins: str, ends: str, pause: int) -> DataFrame:
+    """Give each event of a user, or each unbroken span of events, the ``first_time`` of its session."""
+    history = Window.partitionBy("user_id").orderBy(begins)
+    continues = F.col(begins) - F.lag(ends).over(history) <= minutes_long(pause)
+    opened = spans.withColumn("opens", F.when(continues, None).otherwise(F.col(begins)))
+    return opened.withColumn("first_time", F.max("opens").over(history)).drop("opens")
+
+
+def _sessions_by_event(events: DataFrame, tasks: int, pause: int) -> DataFrame:
+    """The sessions of users whose events fit in a task. One shuffle serves the window and all the counts."""
+    placed = _with_first_time(events.repartition(tasks, "user_id"), "time", "time", pause)
+    posts = F.count_distinct("post_id").alias("posts")
+    return placed.groupBy(*SESSION).agg(F.max("time").alias("last_time"), *totals(ROW_COUNTS), posts)
+
+
+def _sessions_by_slot(events: DataFrame, pause: int) -> DataFrame:
+    """The sessions of users with any number of events.
+
+    Events within one slot of ``pause`` minutes always belong together. They are summed first, so the window over a user
+    sees one row per slot, and the posts of a long session are counted by many tasks.
     """
-    feed, messages = filter_attributed(feed), filter_attributed(messages)
-    history = Window.partitionBy("user_id").orderBy("ts")
-    continues = F.col("begins") - F.lag("last_time").over(history) <= minutes_long(pause)
-    slots = Spill(
-        bucketed(activity_rows(feed, messages), pause)
-        .groupBy("user_id", "ts")
-        .agg(F.min("time").alias("begins"), F.max("time").alias("last_time"), *totals(ROW_COUNTS))
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("begins")))
-        .select("user_id", "ts", F.max("opens").over(history).alias("first_time"), "last_time", *ROW_COUNTS)
-    ).rows
-    viewed = bucketed(feed.where(is_view()), pause).select("user_id", "ts", "post_id").distinct()
+    sums = (F.min("begins").alias("begins"), F.max("last_time").alias("last_time"), *totals(ROW_COUNTS))
+    spans = bucketed(events, pause).withColumns({"begins": F.col("time"), "last_time": F.col("time")})
+    by_post = Spill(spans.groupBy("user_id", "ts", "post_id").agg(*sums)).rows
+    slots = Spill(_with_first_time(by_post.groupBy("user_id", "ts").agg(*sums), "begins", "last_time", pause)).rows
+    viewed = by_post.where(F.col("post_id").isNotNull()).select("user_id", "ts", "post_id")
     posts = viewed.join(slots, ["user_id", "ts"]).groupBy(*SESSION).agg(F.count_distinct("post_id").alias("posts"))
     sessions = slots.groupBy(*SESSION).agg(F.max("last_time").alias("last_time"), *totals(ROW_COUNTS))
+    return sessions.join(posts, list(SESSION), "left").fillna(0, ["posts"])
+
+
+def user_sessions(feed: DataFrame, messages: DataFrame, pause: int = PAUSE_MINUTES) -> DataFrame:
+    """One row per run of a user's events in either service that has no break of more than ``pause`` minutes.
+
+    Most visits have few events, so summing them before the shuffle would save little. Only the events of crowded users,
+    such as shared accounts, shrink first. ``posts`` counts the distinct posts viewed.
+    """
+    feed = filter_attributed(feed).withColumn("post_id", F.when(is_view(), F.col("post_id")))
+    messages = filter_attributed(messages).withColumn("post_id", F.lit(None).cast("long"))
+    events = activity_rows(feed, messages).select("user_id", "time", "post_id", *ROW_COUNTS)
+    census = Census(events.withColumn("copies", F.lit(COPIES_IN_TASK)), "user_id", weight="copies")
+    ordinary = _sessions_by_event(events.where(~census.is_crowded), census.tasks, pause)
+    sessions = ordinary.unionByName(_sessions_by_slot(events.where(census.is_crowded), pause))
     app = service_label(F.col("feed_rows") > 0, F.col("messages") > 0).alias("app")
-    described = sessions.join(posts, list(SESSION), "left").fillna(0, ["posts"])
-    return described.select(*SESSION, "last_time", app, *ACTIVITY, "posts")
+    return sessions.select(*SESSION, "last_time", app, *ACTIVITY, "posts")
 
 
 def _waits(messages: DataFrame) -> DataFrame:

@@ -2,8 +2,26 @@
 
 from datetime import date, timedelta
 
+import pytest
+
+from feedgauge import cluster
 from feedgauge.operators.sessions import message_reply_times, user_sessions
-from tests.support import NOON, feed_frame, feed_row, message_frame, message_row, tuples
+from feedgauge.plans.behaviour_sql import USER_SESSIONS_SQL
+from feedgauge.sources.readers import scan_logs
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    feed_frame,
+    feed_row,
+    log_paths,
+    message_frame,
+    message_row,
+    minutes,
+    run_sql,
+    shuffled_rows,
+    tuples,
+    write_folder,
+)
 
 
 def test_a_pause_of_exactly_the_limit_continues_a_session_even_past_midnight(spark):
@@ -17,6 +35,34 @@ def test_a_pause_of_exactly_the_limit_continues_a_session_even_past_midnight(spa
     ]
 
 
+@pytest.mark.parametrize("task_rows", [cluster.TASK_ROWS, 2], ids=["ordinary", "crowded"])
+def test_odd_rows_count_alike_for_ordinary_and_crowded_users(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(cluster, "TASK_ROWS", task_rows)
+    apart = minutes(90) + timedelta.resolution
+    feed = [feed_row(None), feed_row(0, time=None), feed_row(0), feed_row(0), feed_row(0, post_id=None)]
+    feed += [feed_row(0, action, post_id=2) for action in ("like", "View", "", None)]
+    feed += [feed_row(0, time=minutes(60)), feed_row(0, time=apart), feed_row(1, post_id=None)]
+    messages = [message_row(0, None, minutes(30)), message_row(2, 0), message_row(None, 0), message_row(2, 0, None)]
+    assert sorted(tuples(user_sessions(feed_frame(spark, feed), message_frame(spark, messages)))) == [
+        (0, NOON, minutes(60), "both", 4, 1, 1, 1),
+        (0, apart, apart, "feed", 1, 0, 0, 1),
+        (1, NOON, NOON, "feed", 1, 0, 0, 0),
+        (2, NOON, NOON, "messages", 0, 0, 1, 0),
+    ]
+    assert user_sessions(feed_frame(spark, []), message_frame(spark, [])).count() == 0
+
+
+def test_events_are_shuffled_once_and_those_of_a_shared_account_shrink_first(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cluster, "TASK_ROWS", 9000)
+    feed = [feed_row(user, time=minutes(step**2), post_id=step % 7) for user in range(1, 101) for step in range(40)]
+    shared = [feed_row(0, time=minutes(step / 100), post_id=step % 5) for step in range(6000)]
+    folder = write_folder(tmp_path, feed_actions=feed + shared)
+    with shuffled_rows(spark) as shuffles:
+        sessions = user_sessions(*scan_logs(spark, *log_paths(folder))).toArrow()
+    assert_same_rows(sessions, run_sql(folder, USER_SESSIONS_SQL))
+    assert len(feed) < sum(shuffles) < len(feed) + 200
+
+
 def test_a_reply_is_strictly_later_and_at_most_a_day_later(spark):
     day = timedelta(1)
     sent = [(1, 2, NOON), (1, 2, NOON), (2, 1, NOON), (2, 1, NOON + day), (5, 5, NOON)]
