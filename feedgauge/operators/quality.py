@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.cluster import Census
-from feedgauge.functions.clock import event_day, minutes_long
+from feedgauge.cluster import deal_in_order
+from feedgauge.functions.clock import bucket_start, event_day, minutes_long, moment
 from feedgauge.functions.measures import is_like, is_view, total
 from feedgauge.operators.events import stack_logs
-from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT
+from feedgauge.sources.schemas import FEED_EVENT, INT, MESSAGE_EVENT, columns
 
 LATE_AFTER_MINUTES = 15
 
@@ -32,13 +34,13 @@ def collapse_in_time_order(log: DataFrame, event: StructType) -> DataFrame:
     """``collapse_deliveries`` into even partitions of few days each, which can be stored by day as they are.
 
     Nearly every event is delivered once, so aggregating before the shuffle would save nothing. Rows go straight to
-    their range of times, and only floods of copies shrink first.
+    their range of times, and only floods of copies shrink first. Those without a time go with the earliest.
     """
-    census = Census(log, *event.names)
+    slotted = log.withColumn("ts", bucket_start(F.greatest("time", moment(datetime.min))))
+    ranges, crowded = deal_in_order(slotted, "ts", *event.names)
     order = ["time", *(name for name in event.names if name != "time")]
-    ranges = log.where(~census.is_crowded).repartitionByRange(census.tasks, *order)
-    floods = collapse_deliveries(log.where(census.is_crowded), event).repartitionByRange(*order)
-    return collapse_deliveries(ranges, event).union(floods)
+    floods = collapse_deliveries(crowded, event).repartitionByRange(*order)
+    return collapse_deliveries(ranges, columns(event, task=INT)).drop("task").union(floods)
 
 
 def audit_log(log: DataFrame, event: StructType, invalid: Column) -> DataFrame:

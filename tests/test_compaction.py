@@ -1,9 +1,23 @@
 """What it costs to rewrite the feed log by day."""
 
+from datetime import datetime, timedelta
+
+import pyarrow.parquet as pq
+
 from feedgauge import cluster
 from feedgauge.jobs.logs import compact_feed_log
 from feedgauge.plans.logs_sql import FEED_LOG_COMPACTION_SQL
-from tests.support import assert_same_rows, feed_row, log_paths, minutes, run_sql, shuffled_rows, write_folder
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    feed_row,
+    log_paths,
+    minutes,
+    run_sql,
+    scanned_rows,
+    shuffled_rows,
+    write_folder,
+)
 
 
 def test_events_are_shuffled_once_into_few_files_and_a_flood_shrinks_first(spark, monkeypatch, tmp_path):
@@ -17,3 +31,24 @@ def test_events_are_shuffled_once_into_few_files_and_a_flood_shrinks_first(spark
     assert len(feed) < sum(shuffles) < len(feed) + cluster.SALTS + 100
     days, files = list(tmp_path.glob("log/log_date=*")), list(tmp_path.glob("log/*/*.parquet"))
     assert len(files) <= 2 * (len(days) + cluster.tasks_for(spark, len(feed + flood)))
+
+
+def test_the_log_is_read_once_to_count_and_once_to_collapse_whatever_its_rows_hold(spark, tmp_path):
+    feed = [feed_row(step % 50, time=minutes(step / 10)) for step in range(5000)]
+    odd = [feed_row(None), feed_row(1, time=None), feed_row(1, None, os=None, post_id=None), feed_row(1, "", os="ios ")]
+    odd += [feed_row(1, time=datetime(year, 1, 1), received_at=NOON) for year in (1, 1969, 1970, 9999)]
+    feed += odd + [row | {"received_at": minutes(-1)} for row in odd]
+    folder = write_folder(tmp_path / "data", feed_actions=feed)
+    with scanned_rows(spark) as scans:
+        compacted = compact_feed_log(spark, log_paths(folder)[0], str(tmp_path / "log"))
+    assert_same_rows(compacted, run_sql(folder, FEED_LOG_COMPACTION_SQL))
+    assert 2 * len(feed) <= sum(scans) < 2 * len(feed) + 500
+
+
+def test_a_surge_is_split_evenly_and_the_copies_of_its_events_stay_together(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cluster, "TASK_ROWS", 1000)
+    surge = [feed_row(user, received_at=NOON + timedelta(copy)) for copy in range(2) for user in range(5000)]
+    folder = write_folder(tmp_path / "data", feed_actions=surge)
+    compacted = compact_feed_log(spark, log_paths(folder)[0], str(tmp_path / "log"))
+    assert_same_rows(compacted, run_sql(folder, FEED_LOG_COMPACTION_SQL))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("log/*/*.parquet")) < 600
