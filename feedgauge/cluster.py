user_profile_history: keep the writer setting from other jobs

Symptom: A partitioned write that ran beside a profile merge in the same session could fail with "File already exists".
Evidence: The merge turned on concurrent file writers for the whole session while it stored sightings. A write planned then skips its sort, and opens a file twice once the setting is off again.
Fix: Sightings are written from a copy of the session, and only that copy gets the setting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1706 -> 1461 s, shuffle 4.52 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 6.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 7704 -> 6093 s, shuffle 26.97 -> 26.76 GB, spill 5.65 -> 6.30 GB, read 67.89 -> 39.67 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 2343 -> 1649 s, shuffle 5.38 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 6.79 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -227,6 +228,19 @@ def look_up(
     return salted(rows, F.pmod(F.xxhash64(spread_by), groups)).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same ``rows`` in a copy of their session, whose settings can change without reaching other jobs."""
+    spark, view = rows.sparkSession, f"feedgauge_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Use a value for the length of a block, unless the session has chosen its own."""

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.cluster import Census, Spill, can_broadcast, setting
+from feedgauge.cluster import Census, Spill, can_broadcast, in_own_session, setting
 from feedgauge.functions.clock import Period
 from feedgauge.operators.approximate import audience_sketches
 from feedgauge.operators.calendar import distinct_days
@@ -43,6 +43,7 @@ PROFILE_RUNS = columns(PROFILE_VERSIONS, opens_day=BOOLEAN, date=DATE)
 PROFILE_SIGHTINGS = columns(user_id=BIGINT, time=TIMESTAMP, os=STRING, gender=INT, age=INT, date=DATE)
 
 # A task writes the sightings of this many days side by side, and sorts by day only what is left after that.
+# Other writes must not see this setting: one that is planned with it skips its sort, and fails if run without it.
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_DAYS = 32
 
@@ -90,9 +91,10 @@ def merge_profile_history(
     def update(known: DataFrame, user_days: Spill, buckets: list[int], arrivals: list[DataFrame]) -> DataFrame:
         days, census = distinct_days(user_days.rows, "date"), Census(user_days.rows, "user_id", "date", weight="count")
         runs_of = partial(daily_runs, at_most=sightings.read_partitions(days).count() + census.count)
+        arrived = in_own_session(thinned_sightings(activity_rows(*arrivals), census))
         # A sighting that an interrupted merge has stored already changes nothing by being there twice.
-        with setting(spark, OPEN_FILES_SETTING, OPEN_DAYS):
-            sightings.append(thinned_sightings(activity_rows(*arrivals), census))
+        with setting(arrived.sparkSession, OPEN_FILES_SETTING, OPEN_DAYS):
+            sightings.append(arrived)
 
         before = runs.snapshot()
         stored, seen = before.read(buckets), sightings.read_partitions(days)

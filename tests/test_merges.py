@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedgauge import cluster
-from feedgauge.jobs.summaries import merge_profile_history, merge_user_totals
+from feedgauge.jobs.summaries import OPEN_DAYS, OPEN_FILES_SETTING, merge_profile_history, merge_user_totals
 from feedgauge.plans.behaviour_sql import USER_PROFILE_HISTORY_SQL
 from feedgauge.sources.schemas import FEED_LOG
+from feedgauge.sources.tables import LandingTable
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -147,3 +148,19 @@ def test_files_on_either_side_of_a_cut_and_odd_rows_give_the_history_of_one_pass
     assert merge(days(-1)).count() == 0
     assert_same_rows(merge(days(1)), one_pass(*early, due))
     assert_same_rows(merge(), one_pass(*early, due, later, *at_the_cut))
+
+
+def test_a_profile_merge_keeps_its_way_of_writing_from_other_jobs_of_the_session(spark, monkeypatch, landing):
+    append, writes, inherited = LandingTable.append, [], "parquet.page.row.count.limit"
+
+    def watched(table, rows):
+        own = rows.sparkSession.conf
+        writes.append((spark.conf.get(OPEN_FILES_SETTING, None), own.get(OPEN_FILES_SETTING), own.get(inherited)))
+        append(table, rows)
+
+    monkeypatch.setattr(LandingTable, "append", watched)
+    landing.deliver([feed_row(1, time=days(day)) for day in (0, 1, 0)] + [feed_row(None), feed_row(2, os=None)])
+    with cluster.setting(spark, inherited, 1000):
+        history = merge_profile_history(spark, landing.feed, landing.messages, landing.target)
+    assert writes == [(None, str(OPEN_DAYS), "1000")]
+    assert tuples(history, "user_id", "valid_from", "valid_to") == [(1, days(0), None)]
